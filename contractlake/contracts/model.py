@@ -2,7 +2,7 @@
 
 import json
 import tomllib
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 from pathlib import Path
@@ -20,7 +20,11 @@ SEASON_NAMES = ("campana", "campaña")
 
 @dataclass(frozen=True)
 class Field:
-    """One declared column. Bounds are inclusive and apply to numeric columns only."""
+    """One declared column.
+
+    Bounds are inclusive and apply to numeric columns only. `aliases` are other names that the
+    column may have in the header of the raw file.
+    """
 
     name: str
     type: str = "string"
@@ -55,7 +59,8 @@ class Field:
 class Contract:
     """A dataset's columns, quality limits, storage layout and delivery agreement.
 
-    A limit that is left out switches its check off.
+    A limit that is left out switches its check off. `multiline` says whether quoted fields of the
+    raw file run over line ends, and `null_values` which texts in it stand for a missing value.
     """
 
     name: str
@@ -66,13 +71,14 @@ class Contract:
     partition_keys: tuple[str, ...] = ()
     max_delay_hours: int | None = None
     multiline: bool | None = None
+    null_values: tuple[str, ...] = ()
     version: str | None = None
     owner: str | None = None
     description: str | None = None
 
     @classmethod
     def from_document(cls, document: Mapping[str, Any]) -> Self:
-        quality = document.get("quality", {})
+        quality, csv = document.get("quality", {}), document.get("csv", {})
         days = quality.get("date_range")
         return cls(
             name=document.get("name", "unknown"),
@@ -82,7 +88,8 @@ class Contract:
             date_range=(_as_date(days["min"]), _as_date(days["max"])) if days else None,
             partition_keys=tuple(document.get("partitioning", {}).get("keys", ())),
             max_delay_hours=document.get("sla", {}).get("max_delay_hours"),
-            multiline=document.get("csv", {}).get("multiline"),
+            multiline=csv.get("multiline"),
+            null_values=tuple(csv.get("null_values", ())),
             version=document.get("version"),
             owner=document.get("owner"),
             description=document.get("description"),
@@ -101,6 +108,12 @@ class Contract:
     def season_column(self) -> str | None:
         return season_column(self.columns)
 
+    @property
+    def replaced_by(self) -> tuple[str, ...]:
+        """The columns by whose values a load replaces stored rows; never across seasons."""
+        season = [self.season_column] if self.season_column else []
+        return tuple(dict.fromkeys([*season, *self.partition_keys]))
+
     @property
     def date_field(self) -> Field:
         """The first date column: the day that a row is about."""
@@ -120,8 +133,17 @@ class Contract:
     def field(self, name: str) -> Field:
         return self.fields[self.columns.index(name)]
 
+    def declared_names(self, header: Sequence[str]) -> list[str]:
+        """The header, with an alias replaced by its column's name unless that is there too."""
+        names = list(header)
+        for field in self.fields:
+            for alias in field.aliases:
+                if alias in names and field.name not in names:
+                    names[names.index(alias)] = field.name
+        return names
+
 
-def season_column(columns: list[str]) -> str | None:
+def season_column(columns: Sequence[str]) -> str | None:
     """Which of `columns` holds the season, if any."""
     return next((name for name in SEASON_NAMES if name in columns), None)
 

@@ -6,14 +6,17 @@ from pyspark.sql import functions as F
 MICROS_PER_HOUR = 3_600_000_000
 SECONDS_PER_DAY = 86_400
 
+# A period is named by this many characters of its days' yyyy-MM-dd text.
+PERIODS = {"year": 4, "month": 7, "day": 10}
 
-def period_number(instant: Column, seconds: int) -> Column:
-    """The number of whole periods of that length from 1970 to `instant`."""
-    return F.floor(F.unix_seconds(instant) / seconds)
+
+def period_name(day: Column, period: str) -> Column:
+    """The year, month or day as text: 2024, 2024-03 or 2024-03-15."""
+    return F.substring(day.cast("string"), 1, PERIODS[period])
 
 
 def utc_day(instant: Column) -> Column:
-    return F.date_from_unix_date(period_number(instant, SECONDS_PER_DAY).cast("int"))
+    return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / SECONDS_PER_DAY).cast("int"))
 
 
 def utc_midnight(day: Column) -> Column:

@@ -44,16 +44,6 @@ def exact_mean(name: str) -> Column:
     return F.sum(in_units(F.col(name))) / F.nullif(F.count(name) * MICRO, F.lit(0))
 
 
-def rounded_sum(name: str, digits: int) -> Column:
-    """Aggregate: `exact_sum`, rounded half away from zero."""
-    return rounded_ratio(F.sum(in_units(F.col(name))), F.lit(MICRO), digits)
-
-
-def rounded_mean(name: str, digits: int) -> Column:
-    """Aggregate: `exact_mean`, rounded half away from zero."""
-    return rounded_ratio(F.sum(in_units(F.col(name))), F.count(name) * MICRO, digits)
-
-
 def rounded_weighted_mean(name: str, weight_name: str, digits: int) -> Column:
     """Aggregate: a mean with positive weights, rounded half away from zero.
 
@@ -63,8 +53,8 @@ def rounded_weighted_mean(name: str, weight_name: str, digits: int) -> Column:
     value, weight = F.col(name), F.col(weight_name)
     units = in_units(weight).cast("decimal(19,0)")
     exact = rounded_ratio(F.sum(in_units(value) * units), F.sum(units) * MICRO, digits)
-    countable = F.count_if(units > 0) == F.count(weight)
-    return F.when(countable, exact).otherwise(F.round(F.sum(value * weight) / F.sum(weight), digits))
+    approximate = F.round(F.sum(value * weight) / F.sum(weight), digits)
+    return F.when(F.count_if(units > 0) == F.count(weight), exact).otherwise(approximate)
 
 
 def percentage(part: Column, whole: Column) -> Column:

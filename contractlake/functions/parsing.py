@@ -1,4 +1,8 @@
-"""What counts as a null, a number and a date. Bad text gives null; it never fails a job."""
+"""What counts as a null, a number and a date. Bad text gives null; it never fails a job.
+
+Spark's `try_` functions throw and catch an exception for every value they refuse, which is fifty
+times slower than reading one. Faults that can affect a whole delivery are ruled out before that.
+"""
 
 import re
 from itertools import groupby
@@ -8,18 +12,18 @@ from pyspark.sql import functions as F
 
 ISO_DATE = "%Y-%m-%d"
 
-# strftime directives and the Spark pattern letters that read the same, zero-padded text.
-_PATTERN_LETTERS = {
-    "%Y": "yyyy",
-    "%y": "yy",
-    "%m": "MM",
-    "%b": "MMM",
-    "%B": "MMMM",
-    "%d": "dd",
-    "%j": "DDD",
-    "%H": "HH",
-    "%M": "mm",
-    "%S": "ss",
+# Per strftime directive: the Spark pattern letters that read it, and the shape of its text.
+_DIRECTIVES = {
+    "%Y": ("yyyy", r"(?!0000)\d{4}"),
+    "%y": ("yy", r"\d\d"),
+    "%m": ("MM", r"\d\d"),
+    "%b": ("MMM", r"[A-Za-z]{3}"),
+    "%B": ("MMMM", r"[A-Za-z]+"),
+    "%d": ("dd", r"\d\d"),
+    "%j": ("DDD", r"\d{3}"),
+    "%H": ("HH", r"\d\d"),
+    "%M": ("mm", r"\d\d"),
+    "%S": ("ss", r"\d\d"),
 }
 
 
@@ -28,9 +32,14 @@ def null_if_empty(text: Column) -> Column:
 
 
 def to_number(text: Column) -> Column:
-    """Decimal text as a double, ignoring surrounding white space. NaN is not a number."""
+    """Decimal text as a double, ignoring surrounding white space. NaN and 12,5 are no numbers."""
+    return as_double(F.when((text != "") & ~text.contains(","), text))
+
+
+def as_double(value: Column) -> Column:
+    """Any value as a double; null for NaN and for what cannot be converted."""
     # Adding zero turns -0.0 into 0.0, so that equal numbers also look the same.
-    return F.nanvl(text.try_cast("double"), F.lit(None)) + 0.0
+    return F.nanvl(value.try_cast("double"), F.lit(None)) + 0.0
 
 
 def spells_nan(text: Column) -> Column:
@@ -39,16 +48,21 @@ def spells_nan(text: Column) -> Column:
 
 def to_day(text: Column, date_format: str = ISO_DATE) -> Column:
     """The date, if `text` is a real day written exactly in the strftime format."""
+    shape = "".join(
+        _DIRECTIVES[token][1] if token in _DIRECTIVES else re.escape(token.replace("%%", "%"))
+        for token in _tokens(date_format)
+    )
     if date_format == ISO_DATE:
-        # The cast is faster than a date formatter but lenient, so the shape is checked first.
-        return F.when(text.rlike(r"\A(?!0000)\d{4}-\d\d-\d\d\z"), text.try_cast("date"))
-    return F.try_to_date(text, _spark_pattern(date_format))
+        day = text.try_cast("date")
+    else:
+        day = F.try_to_date(text, _spark_pattern(date_format))
+    return F.when(text.rlike(rf"\A{shape}\z"), day)
 
 
 def unknown_directives(date_format: str) -> list[str]:
     """The directives that `to_day` cannot interpret, and would take for literal text."""
     directives = [token for token in _tokens(date_format) if token.startswith("%")]
-    return [token for token in directives if token != "%%" and token not in _PATTERN_LETTERS]
+    return [token for token in directives if token != "%%" and token not in _DIRECTIVES]
 
 
 def _tokens(date_format: str) -> list[str]:
@@ -57,9 +71,9 @@ def _tokens(date_format: str) -> list[str]:
 
 def _spark_pattern(date_format: str) -> str:
     pattern = ""
-    for is_directive, tokens in groupby(_tokens(date_format), lambda t: t in _PATTERN_LETTERS):
+    for is_directive, tokens in groupby(_tokens(date_format), lambda token: token in _DIRECTIVES):
         if is_directive:
-            pattern += "".join(_PATTERN_LETTERS[token] for token in tokens)
+            pattern += "".join(_DIRECTIVES[token][0] for token in tokens)
         else:
             literal = "".join(tokens).replace("%%", "%").replace("'", "''")
             pattern += f"'{literal}'" if literal.strip("'") else literal

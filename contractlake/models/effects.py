@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from contractlake.operators.combine import union_all
-from contractlake.session import materialize
+from contractlake.sources.scratch import materialize
 
 GROUP = ["campana", "cultivo"]
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from contractlake.agronomy.growing_period import LOT_AND_HARVEST_DAY, growing_weather
 from contractlake.contracts import YIELD
-from contractlake.session import materialize
+from contractlake.sources.scratch import materialize
 
 CROPS = YIELD.field("cultivo").allowed_values
 YIELD_FIELD = YIELD.field("rinde_kg_ha")

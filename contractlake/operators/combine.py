@@ -37,22 +37,24 @@ def single_row(spark: SparkSession) -> DataFrame:
 
 
 class KeySet:
-    """The distinct values that some rows have in `columns`, for selecting rows of other tables.
+    """The distinct values that some rows have in `columns`, for narrowing down work on a table.
 
     Up to `MAX_LISTED_KEYS` values become a filter on their 64-bit hashes, with which Spark skips
-    all other partitions of a stored table unopened. Beyond that, selecting is a join. Without
-    columns, any rows at all stand for the whole table.
+    all other partitions of a stored table unopened; a collision could only add needless work.
+    Beyond that number, selecting is a join. Without columns, any rows at all select everything.
     """
 
     def __init__(self, rows: DataFrame, columns: Sequence[str]):
         self._columns = columns
         self._values = rows.select(*map(column, columns)).distinct()
-        hashed = [f"{quoted(name)} IS NULL, {quoted(name)}" for name in columns]
+        hashed = [f"{name} IS NULL, string({name})" for name in map(quoted, columns)]
         digest = f"xxhash64({', '.join(hashed) or 0})"
-        listed = [str(row[0]) for row in rows.selectExpr(digest).distinct().take(MAX_LISTED_KEYS + 1)]
+        listed = rows.selectExpr(digest).distinct().take(MAX_LISTED_KEYS + 1)
         self._is_empty = not listed
         self._is_listed = len(listed) <= MAX_LISTED_KEYS
-        self._filter = F.expr(f"{digest} IN ({', '.join(listed)})" if listed else "false")
+        # As SQL text, thousands of values reach the JVM in one call instead of one call each.
+        digests = ", ".join(str(row[0]) for row in listed)
+        self._filter = F.expr(f"{digest} IN ({digests})" if listed else "false")
 
     def __bool__(self) -> bool:
         return not self._is_empty

@@ -1,11 +1,15 @@
 """Summarising weather and attaching it to harvests."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructField
 
+from contractlake.contracts import MEASURES
 from contractlake.functions.columns import column
-from contractlake.functions.exact import rounded_mean, rounded_ratio, rounded_sum
+from contractlake.functions.exact import MICRO, in_units, rounded_ratio
+from contractlake.operators.combine import union_all
 
 # The columns that gold adds to a harvest.
 WEATHER_FIELDS = (
@@ -17,20 +21,23 @@ WEATHER_FIELDS = (
     StructField("rinde_por_mm_precip", DoubleType()),
 )
 
+BY_LOT = ("lote",)
+
+_TOTALS = ("days", *[f"{measure}_{total}" for measure in MEASURES for total in ("sum", "count")])
+
 
-def summarize_weather(weather: DataFrame, by: tuple[str, ...] = ("lote",)) -> DataFrame:
+def gold_rows(harvests: DataFrame, weather: DataFrame) -> DataFrame:
+    """Clean harvests with a summary of all the clean weather of their lot, whatever its date."""
+    return attach_weather(harvests, summarize_weather(weather))
+
+
+def summarize_weather(weather: DataFrame, by: Sequence[str] = BY_LOT) -> DataFrame:
     """Mean temperatures and humidity and total rain, to one decimal, and the number of days."""
-    return weather.groupBy(*by).agg(
-        rounded_mean("temp_max", 1).alias("avg_temp_max"),
-        rounded_mean("temp_min", 1).alias("avg_temp_min"),
-        rounded_sum("precipitacion_mm", 1).alias("total_precip_mm"),
-        rounded_mean("humedad_pct", 1).alias("avg_humedad_pct"),
-        F.count("*").alias("dias_con_datos_clima"),
-    )
+    return summarize_totals(weather_totals(weather, by), by)
 
 
 def attach_weather(
-    harvests: DataFrame, summary: DataFrame, on: tuple[str, ...] = ("lote",)
+    harvests: DataFrame, summary: DataFrame, on: Sequence[str] = BY_LOT
 ) -> DataFrame:
     """Give every harvest its weather summary, if any, and its yield per millimetre of rain.
 
@@ -38,7 +45,7 @@ def attach_weather(
     if its measured size is small, and otherwise shuffles and splits skewed partitions.
     """
     per_mm = rounded_ratio(
-        F.col("rinde_kg_ha").cast("decimal(27,18)"),
+        F.col("rinde_kg_ha").cast("decimal(30,18)"),
         F.col("total_precip_mm").cast("decimal(14,1)"),
         digits=2,
     )
@@ -49,6 +56,37 @@ def attach_weather(
     )
 
 
-def gold_rows(harvests: DataFrame, weather: DataFrame) -> DataFrame:
-    """Clean harvests with a summary of all the clean weather of their lot, whatever its date."""
-    return attach_weather(harvests, summarize_weather(weather))
+def weather_totals(weather: DataFrame, by: Sequence[str] = BY_LOT) -> DataFrame:
+    """Per group: its `days`, and each measure's count and sum in millionths.
+
+    These are whole numbers, so totals can be added and subtracted without any error.
+    """
+    totals = [F.count("*").alias("days")]
+    for measure in MEASURES:
+        totals.append(F.sum(in_units(F.col(measure))).alias(f"{measure}_sum"))
+        totals.append(F.count(measure).alias(f"{measure}_count"))
+    return weather.groupBy(*by).agg(*totals)
+
+
+def revise_totals(totals: DataFrame, removed: DataFrame, added: DataFrame) -> DataFrame:
+    """Each lot's totals, less those of the `removed` weather, plus those of the `added`."""
+    taken_back = removed.withColumns({name: -F.col(name) for name in _TOTALS})
+    lots = union_all([totals, taken_back, added]).groupBy(*BY_LOT)
+    return lots.agg(*[F.sum(name).alias(name) for name in _TOTALS])
+
+
+def summarize_totals(totals: DataFrame, by: Sequence[str] = BY_LOT) -> DataFrame:
+    """The summary of the weather that the totals stand for, rounded half away from zero."""
+
+    def mean(measure: str) -> Column:
+        return rounded_ratio(F.col(f"{measure}_sum"), F.col(f"{measure}_count") * MICRO, digits=1)
+
+    rain = rounded_ratio(F.col("precipitacion_mm_sum"), F.lit(MICRO), digits=1)
+    return totals.select(
+        *by,
+        mean("temp_max").alias("avg_temp_max"),
+        mean("temp_min").alias("avg_temp_min"),
+        F.when(F.col("precipitacion_mm_count") > 0, rain).alias("total_precip_mm"),
+        mean("humedad_pct").alias("avg_humedad_pct"),
+        F.col("days").alias("dias_con_datos_clima"),
+    )

@@ -1,31 +1,37 @@
-"""Turning a log of entries per key into numbered revisions with periods of validity."""
+"""Turning a log of entries per key into numbered revisions with periods of validity.
+
+One key may hold a large share of all entries, too many for a window over the key. So the sorted log
+is cut into slices of equal size. Changes are found within each slice, and one summary row per key
+and slice carries the numbering across the cuts.
+"""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from contractlake.functions.clock import period_number
 from contractlake.operators.cleaning import ARRIVAL
 from contractlake.operators.combine import join_null_safe
 
-SLICE_SECONDS = 60
+
+def slice_log(entries: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The distinct entries with a `slice` number that never falls along a key's arrivals.
+
+    The cuts come from a sample and differ from run to run, so store the result before using it.
+    """
+    in_order = entries.distinct().repartitionByRange(*keys, *ARRIVAL)
+    return in_order.withColumn("slice", F.spark_partition_id())
 
 
-def revisions(entries: DataFrame, keys: Sequence[str], figures: Sequence[str]) -> DataFrame:
+def revisions(log: DataFrame, keys: Sequence[str], figures: Sequence[str]) -> DataFrame:
     """The entries that change their key's `figures`, with revision, valid_from and valid_to.
 
-    Entries are ordered by arrival; one without an arrival time comes first. A key may have any
-    number of them, so its log is cut into slices of time. Changes are found within each slice, and
-    one summary row per slice carries the numbering across the cuts.
+    `log` is a stored result of `slice_log`. An entry without an arrival time comes first.
     """
     slice_key = [*keys, "slice"]
     in_slice = Window.partitionBy(*slice_key).orderBy(*ARRIVAL)
     changes = (
-        entries.select(*keys, *figures, *ARRIVAL)
-        .distinct()
-        .withColumn("slice", period_number(F.col("received_at"), SLICE_SECONDS))
-        .withColumn("figures", F.struct(*figures))
+        log.withColumn("figures", F.struct(*figures))
         .withColumn("previous", F.lag("figures").over(in_slice))
         .where(~F.col("figures").eqNullSafe(F.col("previous")))
         .withColumn("place", F.row_number().over(in_slice))
@@ -46,10 +52,10 @@ def revisions(entries: DataFrame, keys: Sequence[str], figures: Sequence[str]) -
 
 
 def _link_slices(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """What a slice has to know of the others.
+    """What a key's slice has to know of its others.
 
     `skipped` is 1 if its first entry only repeats the figures that the slice before ended on,
-    `earlier` counts the revisions before it, and `next_opening` is when the first one after it came.
+    `earlier` counts the revisions before it, and `next_opening` is when the first after it came.
     """
     slices = changes.groupBy(*keys, "slice").agg(
         F.count("*").alias("entries"),

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from contractlake.contracts import Contract, Field
 from contractlake.functions.clock import utc_day
 from contractlake.functions.columns import any_of, column, record
-from contractlake.functions.parsing import null_if_empty, spells_nan, to_day, to_number
+from contractlake.functions.parsing import as_double, null_if_empty, spells_nan, to_day, to_number
 
 _FLOATING = ("float", "double")
 
@@ -115,8 +115,9 @@ class ParsedTable:
                 rules.append(Rule("invalid_date", field.name, self.value(field).isNull()))
         for field in self.fields:
             if field.type == "numeric" and None not in (field.minimum, field.maximum):
-                outside = ~self.value(field).between(field.minimum, field.maximum)
-                rules.append(Rule("out_of_bounds", field.name, F.coalesce(outside, self._nan(field))))
+                within = self.value(field).between(field.minimum, field.maximum)
+                outside = F.coalesce(~within, self._is_nan(field))
+                rules.append(Rule("out_of_bounds", field.name, outside))
         return rules
 
     def offences(self, rules: Sequence[Rule]) -> DataFrame:
@@ -137,14 +138,15 @@ class ParsedTable:
         return self._kinds[field.name].partition("(")[0] in kinds
 
     def _parse(self, field: Field) -> Column:
-        raw = column(field.name) if self._is_typed(field) else _as_text(field.name)
-        if field.type == "numeric":
-            return to_number(raw)
         if not self._is_typed(field):
-            return to_day(raw, field.date_format)
+            text = _as_text(field.name)
+            return to_number(text) if field.type == "numeric" else to_day(text, field.date_format)
+        raw = column(field.name)
+        if field.type == "numeric":
+            return as_double(raw)
         return utc_day(raw) if self._kinds[field.name] == "timestamp" else raw.cast("date")
 
-    def _nan(self, field: Field) -> Column:
+    def _is_nan(self, field: Field) -> Column:
         if self._kinds[field.name] in _FLOATING:
             return column(f"_nan {field.name}")
         return spells_nan(_as_text(field.name))

@@ -5,12 +5,13 @@ from pyspark.sql import functions as F
 
 from contractlake.contracts import WEATHER, YIELD, Contract
 from contractlake.functions.columns import comma_list, labels_where
-from contractlake.operators.cleaning import ARRIVAL, clean, preference, usable_rows
+from contractlake.operators.cleaning import ARRIVAL, clean, group_by_key, preference, usable_rows
 from contractlake.operators.combine import union_all
 from contractlake.operators.enrich import attach_weather, summarize_weather
-from contractlake.operators.history import revisions
-from contractlake.operators.merge import upsert
+from contractlake.operators.history import revisions, slice_log
 from contractlake.sources.lake import Lake
+from contractlake.sources.merge import upsert
+from contractlake.sources.scratch import staged
 from contractlake.sources.table import Table
 
 
@@ -23,7 +24,7 @@ def merge_into_silver(lake: Lake, dataset: str, messages: DataFrame) -> Table:
 
 def merge_into_gold(lake: Lake, yield_messages: DataFrame, weather_summary: DataFrame) -> Table:
     """Carry yield corrections into gold, leaving partitions that they do not change untouched."""
-    contract, gold = lake.contract("yield"), lake.gold()
+    contract, gold = lake.harvests, lake.gold()
     rows = attach_weather(usable_rows(yield_messages, contract), weather_summary)
     upsert(gold, rows, contract.unique_keys)
     return gold
@@ -35,12 +36,14 @@ def write_history(lake: Lake, dataset: str, extract: DataFrame, messages: DataFr
     The clean extract row is the first revision and has no start; the last revision has no end.
     """
     contract = lake.contract(dataset)
+    keys = contract.unique_keys
     entries = union_all([clean(extract, contract), usable_rows(messages, contract)])
-    rows = revisions(entries, contract.unique_keys, contract.value_columns).select(
-        *contract.columns, "revision", "valid_from", "valid_to"
-    )
-    history = lake.table("silver", f"{dataset}_history", rows.schema)
-    history.overwrite(rows)
+    with staged(slice_log(entries.select(*contract.columns, *ARRIVAL), keys)) as log:
+        rows = revisions(log, keys, contract.value_columns).select(
+            *contract.columns, "revision", "valid_from", "valid_to"
+        )
+        history = lake.table("silver", f"{dataset}_history", rows.schema)
+        history.overwrite(rows)
     return history
 
 
@@ -80,13 +83,9 @@ def _both_versions(extract: DataFrame, messages: DataFrame, contract: Contract)
     """The clean rows as `version` "old", and the rows after merging the messages as "new"."""
     keys, values = contract.unique_keys, contract.value_columns
     is_message = F.col("message_id").isNotNull()
-    winners = (
-        usable_rows(union_all([extract, messages]), contract)
-        .groupBy(*keys)
-        .agg(
-            F.min(F.when(~is_message, preference(values))).alias("stored"),
-            F.max(F.when(is_message, F.struct(*ARRIVAL, *values))).alias("latest"),
-        )
+    winners = group_by_key(usable_rows(union_all([extract, messages]), contract), keys).agg(
+        F.min(F.when(~is_message, preference(values))).alias("stored"),
+        F.max(F.when(is_message, F.struct(*ARRIVAL, *values))).alias("latest"),
     )
     stored, latest = [
         F.when(winner.isNotNull(), F.struct(*[winner[name].alias(name) for name in values]))

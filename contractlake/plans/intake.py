@@ -4,22 +4,28 @@ Uploaded records go to `bronze/<dataset>_uploads`, apart from the table that eac
 file replaces. A record is known by its file and number, so loading a file again adds nothing.
 """
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StringType, StructType
+from pyspark.sql.types import StructField, StructType
 
 from contractlake.contracts import Contract
-from contractlake.functions.clock import utc_day
 from contractlake.functions.columns import column
 from contractlake.operators.checks import check_groups
 from contractlake.operators.combine import union_all
-from contractlake.operators.merge import insert_new
-from contractlake.session import materialize, side_by_side
+from contractlake.session import side_by_side
 from contractlake.sources.lake import Lake
+from contractlake.sources.merge import insert_new
+from contractlake.sources.scratch import materialize
 from contractlake.sources.table import Table
-from contractlake.sources.uploads import read_records, with_declared_columns, with_header
+from contractlake.sources.uploads import (
+    UPLOAD_SCHEMA,
+    read_records,
+    with_declared_columns,
+    with_header,
+)
 
 RECORD_KEY = ("file_id", "record_no")
 ACCEPTED = "accepted"
@@ -49,17 +55,16 @@ def gate_uploads(lake: Lake, uploads: DataFrame) -> DataFrame:
     verdicts = materialize(judge_files(uploads, lake.contracts))
     files = uploads.join(verdicts.select("file_id", "verdict"), "file_id")
     accepted = files.where(F.col("verdict") == ACCEPTED)
-    refused = _with_received_day(files.where(F.col("verdict") != ACCEPTED))
-    quarantine = lake.daily_table("quarantine", "files", refused.schema, "received_day", "file_id")
+    refused = files.where(F.col("verdict") != ACCEPTED)
     side_by_side(
         lake.spark,
         *[partial(load_uploads, lake, contract.name, accepted) for contract in lake.contracts],
-        partial(insert_new, quarantine, refused, ["file_id"]),
+        partial(insert_new, refused_files_table(lake), refused, ["file_id"]),
     )
     return verdicts
 
 
-def judge_files(uploads: DataFrame, contracts: tuple[Contract, ...]) -> DataFrame:
+def judge_files(uploads: DataFrame, contracts: Sequence[Contract]) -> DataFrame:
     """Each file's `record_count` and `verdict`: the first thing wrong with it, or "accepted"."""
     files = with_declared_columns(with_header(uploads), contracts).select(
         "file_id",
@@ -77,35 +82,36 @@ def judge_files(uploads: DataFrame, contracts: tuple[Contract, ...]) -> DataFram
 
 def uploads_table(lake: Lake, dataset: str) -> Table:
     """The dataset's uploaded records as raw text, each with its origin."""
-    schema = _origin_schema()
-    for field in lake.contract(dataset).text_schema:
-        schema.add(field)
-    schema.add("malformed", BooleanType())
-    return lake.daily_table("bronze", f"{dataset}_uploads", schema, "received_day", "file_id")
+    schema = _with_origin(*lake.contract(dataset).text_schema).add("malformed", "boolean")
+    return lake.growing_table("bronze", f"{dataset}_uploads", schema, key="file_id")
 
 
 def malformed_table(lake: Lake, dataset: str) -> Table:
     """The lines of the dataset's uploads that have another field count than their header."""
-    schema = _origin_schema().add("line", StringType())
-    return lake.daily_table("quarantine", f"{dataset}_lines", schema, "received_day", "file_id")
+    schema = _with_origin().add("line", "string")
+    return lake.growing_table("quarantine", f"{dataset}_lines", schema, key="file_id")
 
 
-def _origin_schema() -> StructType:
-    return StructType.fromDDL("file_id bigint, record_no int, received_day date")
+def refused_files_table(lake: Lake) -> Table:
+    """The files that the gate refused, whole and with their verdict."""
+    schema = StructType.fromDDL(f"{UPLOAD_SCHEMA}, verdict string")
+    return lake.growing_table("quarantine", "files", schema, key="file_id")
 
 
-def _add_records(table: Table, records: DataFrame) -> None:
-    insert_new(table, _with_received_day(records).select(*map(column, table.schema.names)), RECORD_KEY)
+def _with_origin(*fields: StructField) -> StructType:
+    origin = StructType.fromDDL("file_id bigint, record_no int, received_at timestamp")
+    return StructType([*origin, *fields])
 
 
-def _with_received_day(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("received_day", utc_day(F.col("received_at")))
+def _add_records(table: Table, records: DataFrame) -> None:
+    insert_new(table, records.select(*map(column, table.schema.names)), RECORD_KEY)
 
 
 def _record_faults(uploads: DataFrame, contract: Contract) -> DataFrame:
     records = read_records(uploads, contract)
     checked = check_groups(records, contract, ["file_id"], {"malformed": F.bool_or("malformed")})
-    fault = F.when(F.col("malformed"), "malformed").when(F.col("invalid_rows") > 0, "invalid_records")
+    fault = F.when(F.col("malformed"), "malformed")
+    fault = fault.when(F.col("invalid_rows") > 0, "invalid_records")
     for check in ("null_percentage", "unique_keys", "date_range"):
         fault = fault.when(F.array_contains("failed_checks", check), check)
     return checked.select("file_id", fault.alias("record_fault"))

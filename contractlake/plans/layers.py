@@ -1,106 +1,115 @@
 """The jobs between the layers: raw CSV to bronze, bronze to silver, silver to gold.
 
-Each can be run again at any time and leaves other seasons alone.
+Each takes one season or several, can be run again at any time and leaves other seasons alone.
 """
 
-from dataclasses import replace
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 
 from contractlake.contracts.model import season_column
 from contractlake.functions.columns import column
 from contractlake.operators.cleaning import ARRIVAL, clean
-from contractlake.operators.combine import KeySet
 from contractlake.operators.enrich import attach_weather, summarize_weather
-from contractlake.operators.merge import replace_groups
 from contractlake.operators.validation import require_columns
-from contractlake.session import staged
 from contractlake.sources.lake import Lake
+from contractlake.sources.merge import replace_groups
 from contractlake.sources.raw import read_csv
 from contractlake.sources.table import Table
 
+Seasons = str | Iterable[str]
 
-def ingest_bronze(lake: Lake, dataset: str, season: str) -> Table:
-    """Convert one season of a raw CSV file to Parquet, uncleaned.
+
+def ingest_bronze(lake: Lake, dataset: str, seasons: Seasons) -> Table:
+    """Convert the seasons of a raw CSV file to Parquet, uncleaned. Nothing is shuffled.
 
     A file without a season column replaces its bronze table whole. A dataset without a contract
     is ingested too, with inferred types.
     """
-    return write_bronze(lake, dataset, season, read_csv(lake.raw(dataset), lake.find_contract(dataset)))
+    raw = read_csv(lake.raw(dataset), lake.find_contract(dataset))
+    return write_bronze(lake, dataset, only_seasons(raw, seasons))
+
+
+def clean_silver(lake: Lake, dataset: str, seasons: Seasons) -> Table:
+    """Type, filter and deduplicate the seasons of bronze, or all of a dataset without seasons."""
+    has_seasons = lake.contract(dataset).season_column is not None
+    bronze = _read_layer(lake.bronze(dataset), seasons if has_seasons else None)
+    return write_silver(lake, dataset, bronze)
+
+
+def build_gold(lake: Lake, seasons: Seasons) -> Table:
+    """Join the seasons of silver yield to a summary of all silver weather."""
+    return write_gold(lake, silver_harvests(lake, seasons), silver_weather_summary(lake))
+
 
+def rebuild_gold(lake: Lake) -> Table:
+    """Replace gold whole with every season that silver holds, as after a change of rules."""
+    return replace_gold(lake, silver_harvests(lake), silver_weather_summary(lake))
 
-def write_bronze(lake: Lake, dataset: str, season: str, raw: DataFrame) -> Table:
-    """Store one season of raw rows as bronze. Nothing is shuffled."""
+
+def write_bronze(lake: Lake, dataset: str, raw: DataFrame) -> Table:
+    """Let raw rows replace the bronze seasons that they hold."""
     if contract := lake.find_contract(dataset):
         require_columns(raw, contract)
         bronze = lake.bronze(dataset)
     else:
-        layout = tuple(filter(None, [season_column(raw.columns)]))
-        bronze = replace(lake.table("bronze", dataset, raw.schema), partition_by=layout)
-    bronze.overwrite_partitions(only_season(raw, season))
+        season = season_column(raw.columns)
+        bronze = Table(lake.folder("bronze", dataset), raw.schema, (season,) if season else ())
+    bronze.overwrite_partitions(raw)
     return bronze
 
 
-def clean_silver(lake: Lake, dataset: str, season: str) -> Table:
-    """Type, filter and deduplicate one season of bronze, or all of a dataset without seasons."""
-    has_seasons = lake.contract(dataset).season_column is not None
-    return write_silver(lake, dataset, _read_layer(lake.bronze(dataset), season if has_seasons else None))
-
-
 def write_silver(lake: Lake, dataset: str, raw: DataFrame) -> Table:
     """Clean raw rows and let them replace the silver partitions that they hold.
 
     This also applies a partial redelivery: every other season and lot keeps its rows.
     """
     contract, silver = lake.contract(dataset), lake.silver(dataset)
-    replace_groups(silver, clean(raw, contract), contract.partition_keys)
+    require_columns(raw, contract)
+    replace_groups(silver, clean(raw, contract), contract.replaced_by)
     return silver
 
 
-def build_gold(lake: Lake, season: str, lots: KeySet | None = None) -> Table:
-    """Join one season of silver yield to a summary of all silver weather.
-
-    With `lots`, only those are read and replaced.
-    """
-    harvests = _read_layer(lake.silver("yield"), season).drop(*ARRIVAL)
-    if lots is not None:
-        harvests = lots.inside(harvests)
-    return write_gold(lake, harvests, silver_weather_summary(lake, lots))
-
-
-def silver_weather_summary(lake: Lake, lots: KeySet | None = None) -> DataFrame:
-    """The weather summary of every lot in silver, or of `lots` only."""
-    weather = _read_layer(lake.silver("weather"))
-    return summarize_weather(weather if lots is None else lots.inside(weather))
-
-
 def write_gold(lake: Lake, harvests: DataFrame, weather_summary: DataFrame) -> Table:
     """Enrich clean harvests and let them replace the gold partitions that they hold."""
     gold = lake.gold()
-    rows = attach_weather(harvests, weather_summary)
-    replace_groups(gold, rows, lake.contract("yield").partition_keys)
+    replace_groups(gold, attach_weather(harvests, weather_summary), lake.harvests.replaced_by)
     return gold
 
 
-def rebuild_gold(lake: Lake, harvests: DataFrame, weather_summary: DataFrame) -> Table:
-    """Replace gold whole with whatever seasons the clean harvests hold, as after a rule change.
-
-    The old table stays until all new rows have been computed.
-    """
+def replace_gold(lake: Lake, harvests: DataFrame, weather_summary: DataFrame) -> Table:
+    """Like `write_gold`, but nothing else survives. The old table stays until the new is whole."""
     gold = lake.gold()
-    with staged(attach_weather(harvests, weather_summary)) as rows:
-        gold.overwrite(rows)
+    write = gold.overwrite if gold.is_new() else gold.rewrite
+    write(attach_weather(harvests, weather_summary))
     return gold
 
 
-def only_season(rows: DataFrame, season: str) -> DataFrame:
-    """The rows of exactly that season, or all rows of a table that has no season column."""
+def silver_harvests(lake: Lake, seasons: Seasons | None = None) -> DataFrame:
+    """The stored clean harvests of the seasons, by default of all."""
+    return _read_layer(lake.silver(lake.harvests.name), seasons).drop(*ARRIVAL)
+
+
+def silver_weather_summary(lake: Lake) -> DataFrame:
+    """Each lot's summary of all its stored clean weather."""
+    return summarize_weather(_read_layer(lake.silver(lake.weather.name)))
+
+
+def only_seasons(rows: DataFrame, seasons: Seasons) -> DataFrame:
+    """The rows of exactly those seasons, or all rows of a table that has no season column."""
     name = season_column(rows.columns)
-    return rows.where(column(name).cast("string") == season) if name else rows
+    return rows.where(column(name).cast("string").isin(season_list(seasons))) if name else rows
+
+
+def season_list(seasons: Seasons) -> list[str]:
+    listed = [seasons] if isinstance(seasons, str) else sorted(set(seasons))
+    if not listed or not all(isinstance(season, str) and season for season in listed):
+        raise ValueError(f"Name one or more seasons as text, such as '2024', not {seasons!r}")
+    return listed
 
 
-def _read_layer(table: Table, season: str | None = None) -> DataFrame:
+def _read_layer(table: Table, seasons: Seasons | None = None) -> DataFrame:
     """A job's input, which an earlier job must have written, even if without rows."""
-    if not table.location.exists():
+    if table.is_new() and not table.location.exists():
         raise FileNotFoundError(f"{table.location.path} has not been written yet")
-    return table.read(season)
+    return table.read(None if seasons is None else season_list(seasons))

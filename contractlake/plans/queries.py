@@ -2,7 +2,8 @@
 
 Each function starts a new lake in the session's shared folder, loads the layer that its job reads,
 runs the job and returns the stored result. That shows what a delivery will turn into without
-touching a lake in use.
+touching a lake in use. Jobs that work across seasons or merge messages get a lake without a folder
+per lot, which is the layout that suits them.
 """
 
 import uuid
@@ -11,24 +12,26 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from contractlake.contracts import DATASETS, WEATHER, YIELD, Contract
-from contractlake.operators.cleaning import ARRIVAL
+from contractlake.operators.cleaning import ARRIVAL, clean
 from contractlake.operators.enrich import summarize_weather
-from contractlake.operators.merge import read_with_arrival
 from contractlake.plans import corrections, dashboard, gates, intake, layers
-from contractlake.plans.layers import only_season
+from contractlake.plans.layers import only_seasons
 from contractlake.plans.season import run_season
-from contractlake.session import materialize, side_by_side
+from contractlake.session import side_by_side
 from contractlake.sources.catalog import declare_table
 from contractlake.sources.deliveries import Deliveries
 from contractlake.sources.lake import Lake
+from contractlake.sources.merge import read_with_arrival
 from contractlake.sources.raw import write_csv
+from contractlake.sources.scratch import materialize, staged
+from contractlake.sources.table import partition_discovery
 
 SEASON = "2024"
 PREVIOUS_SEASON = "2023"
 
 
 def lake_with_raw_files(deliveries: Deliveries, *contracts: Contract) -> Lake:
-    """A new lake that holds the datasets' extracts as its raw CSV files."""
+    """A new lake that holds the datasets' extracts, row for row, as its raw CSV files."""
     lake = Lake.scratch(deliveries.spark)
     exports = [partial(write_csv, deliveries.extract(c), lake.raw(c.name)) for c in contracts]
     side_by_side(lake.spark, *exports)
@@ -50,14 +53,14 @@ def bronze_ingest_weather(spark: SparkSession, folder: str) -> DataFrame:
 def silver_clean_yield(spark: SparkSession, folder: str, season: str = SEASON) -> DataFrame:
     """One season of bronze yield, typed, filtered and deduplicated into silver."""
     lake = Lake.scratch(spark)
-    layers.write_bronze(lake, "yield", season, Deliveries(spark, folder).extract(YIELD))
+    layers.write_bronze(lake, "yield", Deliveries(spark, folder).extract(YIELD))
     return layers.clean_silver(lake, "yield", season).read()
 
 
 def silver_clean_weather(spark: SparkSession, folder: str) -> DataFrame:
     """All bronze weather, typed, filtered and deduplicated into silver."""
     lake = Lake.scratch(spark)
-    layers.write_bronze(lake, "weather", SEASON, Deliveries(spark, folder).extract(WEATHER))
+    layers.write_bronze(lake, "weather", Deliveries(spark, folder).extract(WEATHER))
     return layers.clean_silver(lake, "weather", SEASON).read()
 
 
@@ -66,7 +69,7 @@ def gold_yield_weather(spark: SparkSession, folder: str, season: str = SEASON) -
     lake, deliveries = Lake.scratch(spark), Deliveries(spark, folder)
     side_by_side(
         spark,
-        lambda: layers.write_silver(lake, "yield", only_season(deliveries.extract(YIELD), season)),
+        lambda: layers.write_silver(lake, "yield", only_seasons(deliveries.extract(YIELD), season)),
         lambda: layers.write_silver(lake, "weather", deliveries.extract(WEATHER)),
     )
     return layers.build_gold(lake, season).read()
@@ -87,36 +90,37 @@ def season_backfill(spark: SparkSession, folder: str) -> DataFrame:
 def gold_table_register(spark: SparkSession, folder: str) -> DataFrame:
     """Seasons and lots as SQL sees them, the last season added after gold was declared."""
     lake, deliveries, namespace = Lake.scratch(spark), Deliveries(spark, folder), _new_namespace()
-    harvests = deliveries.clean(YIELD)
-    summary = materialize(summarize_weather(deliveries.clean(WEATHER)))
-    for season in (PREVIOUS_SEASON, SEASON):
-        gold = layers.write_gold(lake, only_season(harvests, season), summary)
-        name = declare_table(gold, namespace)
-    return dashboard.lot_overview(spark, name)
+    raw = deliveries.extract(YIELD)
+    with staged(summarize_weather(deliveries.clean(WEATHER))) as summary:
+        for season in (PREVIOUS_SEASON, SEASON):
+            gold = layers.write_gold(lake, clean(only_seasons(raw, season), YIELD), summary)
+            name = declare_table(gold, namespace)
+    # A declared table's folders are listed when a query runs, so it has to run inside this block.
+    with partition_discovery(spark):
+        return materialize(dashboard.lot_overview(lake, name))
 
 
 def gold_sql_crop_report(spark: SparkSession, folder: str) -> DataFrame:
     """The crop report of the current season, as SQL on a gold table of two seasons."""
-    lake, deliveries = Lake.scratch(spark, season_folders_only=True), Deliveries(spark, folder)
-    harvests = deliveries.clean(YIELD)
-    recent = harvests.where(harvests.campana.isin(PREVIOUS_SEASON, SEASON))
-    gold = layers.write_gold(lake, recent, summarize_weather(deliveries.clean(WEATHER)))
-    return dashboard.crop_report(spark, declare_table(gold, _new_namespace()), SEASON)
+    lake, deliveries = Lake.scratch(spark, lot_folders=False), Deliveries(spark, folder)
+    harvests = clean(only_seasons(deliveries.extract(YIELD), [PREVIOUS_SEASON, SEASON]), YIELD)
+    gold = layers.write_gold(lake, harvests, summarize_weather(deliveries.clean(WEATHER)))
+    return dashboard.crop_report(lake, declare_table(gold, _new_namespace()), SEASON)
 
 
 def gold_full_rebuild(spark: SparkSession, folder: str) -> DataFrame:
     """Gold for every season in the extracts, in one pass over each of them."""
-    lake, deliveries = Lake.scratch(spark, season_folders_only=True), Deliveries(spark, folder)
+    lake, deliveries = Lake.scratch(spark, lot_folders=False), Deliveries(spark, folder)
     summary = summarize_weather(deliveries.clean(WEATHER))
-    return layers.rebuild_gold(lake, deliveries.clean(YIELD), summary).read()
+    return layers.replace_gold(lake, deliveries.clean(YIELD), summary).read()
 
 
 def gold_incremental_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Rebuilt gold after the yield feed was merged in; `message_id` marks the rows it set."""
-    lake, deliveries = Lake.scratch(spark, season_folders_only=True), Deliveries(spark, folder)
-    summary = materialize(summarize_weather(deliveries.clean(WEATHER)))
-    layers.rebuild_gold(lake, deliveries.clean(YIELD), summary)
-    gold = corrections.merge_into_gold(lake, deliveries.feed(YIELD), summary)
+    lake, deliveries = Lake.scratch(spark, lot_folders=False), Deliveries(spark, folder)
+    with staged(summarize_weather(deliveries.clean(WEATHER))) as summary:
+        layers.replace_gold(lake, deliveries.clean(YIELD), summary)
+        gold = corrections.merge_into_gold(lake, deliveries.feed(YIELD), summary)
     return read_with_arrival(gold).drop("received_at")
 
 
@@ -124,9 +128,9 @@ def gold_refresh_diff(spark: SparkSession, folder: str, season: str = SEASON) ->
     """The season's gold rows that the two feeds would add or change."""
     deliveries = Deliveries(spark, folder)
     return corrections.preview_gold_changes(
-        only_season(deliveries.extract(YIELD), season),
+        only_seasons(deliveries.extract(YIELD), season),
         deliveries.extract(WEATHER),
-        only_season(deliveries.feed(YIELD), season),
+        only_seasons(deliveries.feed(YIELD), season),
         deliveries.feed(WEATHER),
     )
 
@@ -134,14 +138,14 @@ def gold_refresh_diff(spark: SparkSession, folder: str, season: str = SEASON) ->
 def silver_partition_overwrite(spark: SparkSession, folder: str, season: str = SEASON) -> DataFrame:
     """Silver yield after the feed, taken as a redelivery, replaced the lots that it holds."""
     lake, deliveries = Lake.scratch(spark), Deliveries(spark, folder)
-    layers.write_silver(lake, "yield", only_season(deliveries.extract(YIELD), season))
-    redelivery = only_season(deliveries.feed(YIELD), season).drop(*ARRIVAL)
+    layers.write_silver(lake, "yield", only_seasons(deliveries.extract(YIELD), season))
+    redelivery = only_seasons(deliveries.feed(YIELD), season).drop(*ARRIVAL)
     return layers.write_silver(lake, "yield", redelivery).read()
 
 
 def silver_weather_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Silver weather after the feed was merged in; `message_id` marks the rows it set."""
-    lake, deliveries = Lake.scratch(spark), Deliveries(spark, folder)
+    lake, deliveries = Lake.scratch(spark, lot_folders=False), Deliveries(spark, folder)
     layers.write_silver(lake, "weather", deliveries.extract(WEATHER))
     silver = corrections.merge_into_silver(lake, "weather", deliveries.feed(WEATHER))
     return read_with_arrival(silver).drop("received_at")
@@ -156,13 +160,13 @@ def yield_revision_history(spark: SparkSession, folder: str) -> DataFrame:
 
 def quality_gate_publish(spark: SparkSession, folder: str) -> DataFrame:
     """Which seasons of clean yield keep their contract and were therefore published."""
-    lake = Lake.scratch(spark, season_folders_only=True)
+    lake = Lake.scratch(spark, lot_folders=False)
     return gates.publish_passing_seasons(lake, "yield", Deliveries(spark, folder).extract(YIELD))
 
 
 def yield_strict_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """The raw yield rows that break any row rule, with all their reasons."""
-    lake = Lake.scratch(spark, season_folders_only=True)
+    lake = Lake.scratch(spark, lot_folders=False)
     _, quarantine = gates.enforce_contract(lake, "yield", Deliveries(spark, folder).extract(YIELD))
     return quarantine.read()
 
@@ -175,7 +179,8 @@ def weather_rejected_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 def csv_files_to_bronze_weather(spark: SparkSession, folder: str) -> DataFrame:
     """The records of all uploaded weather files as one bronze table."""
-    bronze = intake.load_uploads(Lake.scratch(spark), "weather", Deliveries(spark, folder).uploads())
+    uploads = Deliveries(spark, folder).uploads()
+    bronze = intake.load_uploads(Lake.scratch(spark), "weather", uploads)
     return bronze.read().select("file_id", *WEATHER.columns, "malformed")
 
 

@@ -8,7 +8,7 @@ from contractlake.functions.parsing import to_day, to_number
 from contractlake.operators.combine import single_row
 from contractlake.operators.ranking import discrete_percentile, with_running_totals
 from contractlake.operators.rules import with_nulls
-from contractlake.session import materialize
+from contractlake.sources.scratch import materialize
 
 # Percentages that let a drafted contract see through dirt.
 TYPE_SHARE = 90

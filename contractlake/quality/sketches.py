@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from contractlake.contracts import Contract
+from contractlake.functions.clock import period_name
 from contractlake.functions.columns import column, record
-from contractlake.operators.merge import replace_groups
 from contractlake.operators.rules import ParsedTable
 from contractlake.sources.lake import Lake
+from contractlake.sources.merge import replace_groups
 from contractlake.sources.table import Table
 
 # A theta sketch keeps the 2^14 smallest hashes: exact up to that many values, and 0.8% standard
@@ -26,7 +27,8 @@ def store_monthly_sketches(lake: Lake, dataset: str, raw: DataFrame) -> Table:
     parsed = ParsedTable(raw, [contract.date_field])
     day = parsed.value(contract.date_field)
     dated = day.between(*contract.date_range) if contract.date_range else day.isNotNull()
-    key = F.xxhash64(*[F.coalesce(column(k).cast("string"), F.lit("")) for k in contract.unique_keys])
+    # The hash skips nulls, which would confuse keys that have them in different columns.
+    key = F.xxhash64(*[F.concat_ws("", column(name)) for name in contract.unique_keys])
     months = (
         parsed.rows.where(dated)
         .groupBy(F.trunc(day, "month").alias("month"))
@@ -43,8 +45,8 @@ def store_monthly_sketches(lake: Lake, dataset: str, raw: DataFrame) -> Table:
 
 def distinct_by_period(monthly_sketches: DataFrame) -> DataFrame:
     """Rows and estimated distinct lots and keys per month, per year and in all, from sketches."""
-    month = F.col("month").cast("string")
-    periods = F.array(month.substr(1, 7), month.substr(1, 4), F.lit("all"))
+    month = F.col("month")
+    periods = F.array(period_name(month, "month"), period_name(month, "year"), F.lit("all"))
     lots, keys = (F.theta_union_agg(name, SKETCH_SIZE_LOG2) for name in ("lots", "keys"))
     return (
         monthly_sketches.withColumn("period", F.explode(periods))

@@ -1,25 +1,26 @@
-"""Spark session set-up, and the shared folder that holds intermediate tables."""
+"""Starting a Spark session, and sharing one without disturbing its owner."""
 
-import tempfile
 import threading
-import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
-from contractlake.sources.files import Location
+Result = TypeVar("Result")
 
 _SETTINGS_LOCK = threading.RLock()
 
 
 def create_session(cores: int | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session on `cores` local cores, or, without them, wherever spark-submit points."""
+    """Start a session on `cores` local cores, or, without them, wherever spark-submit points.
+
+    These settings only affect speed. Every job gives the same rows in a session of your own.
+    """
     options = {
         "spark.ui.enabled": "false",
-        "spark.sql.session.timeZone": "UTC",
         # Recording a Python call site per expression triples the time it takes to build a plan.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
@@ -52,47 +53,8 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
                     spark.conf.set(key, value)
 
 
-def side_by_side(spark: SparkSession, *jobs: Callable[[], object]) -> None:
+def side_by_side(spark: SparkSession, *jobs: Callable[[], Result]) -> list[Result]:
     """Run independent jobs at once. All of them end before the first failure is raised."""
     with ThreadPoolExecutor(len(jobs)) as pool:
         outcomes = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
-    for outcome in outcomes:
-        outcome.result()
-
-
-def shared_folder(spark: SparkSession) -> str:
-    """The folder that every executor can reach, as named by `spark.checkpoint.dir`."""
-    context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if folder:
-        return folder
-    if context.master.split("[")[0] != "local":
-        raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="contractlake-"))
-    return context.getCheckpointDir()
-
-
-def new_folder(spark: SparkSession, purpose: str) -> str:
-    """An unused path in the shared folder."""
-    return f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
-
-
-def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
-    """Compute `rows` once into shared storage, where the result outlives any executor.
-
-    Unlike a cache, the copy also gives the optimizer a true size and lets it prune columns.
-    """
-    spark = rows.sparkSession
-    folder = folder or new_folder(spark, "rows")
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(Location(spark, folder).pattern)
-
-
-@contextmanager
-def staged(rows: DataFrame) -> Iterator[DataFrame]:
-    """Like `materialize`, for a copy that is needed only inside the block and is then removed."""
-    folder = Location(rows.sparkSession, new_folder(rows.sparkSession, "staged"))
-    try:
-        yield materialize(rows, folder.path)
-    finally:
-        folder.remove()
+    return [outcome.result() for outcome in outcomes]

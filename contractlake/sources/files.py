@@ -1,6 +1,7 @@
 """The few file operations that tables need, on any file system that Spark can reach."""
 
 import re
+import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
@@ -62,17 +63,13 @@ class Location:
         finally:
             stream.close()
 
-    def write_text(self, text: str = "") -> None:
+    def write_text(self, text: str) -> None:
         stream = self._system.create(self._path, True)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
 
-    def remove(self) -> None:
-        """Delete a scratch file or folder that the caller itself has just made."""
-        self._system.delete(self._path, True)
-
     @cached_property
     def _path(self):
         return self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
@@ -80,3 +77,13 @@ class Location:
     @cached_property
     def _system(self):
         return self._path.getFileSystem(self.spark._jsc.hadoopConfiguration())
+
+
+class NewFolder(Location):
+    """A folder under a name that has never been used. No other kind can be deleted."""
+
+    def __init__(self, parent: Location, purpose: str):
+        super().__init__(parent.spark, (parent / f"{purpose}-{uuid.uuid4().hex}").path)
+
+    def discard(self) -> None:
+        self._system.delete(self._path, True)

@@ -1,38 +1,58 @@
 """The folders of a lake: raw files, then bronze, silver and gold tables."""
 
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
-from contractlake.contracts import DATASETS, Contract
+from contractlake.contracts import WEATHER, YIELD, Contract
+from contractlake.functions.clock import PERIODS
 from contractlake.operators.enrich import WEATHER_FIELDS
-from contractlake.session import new_folder
-from contractlake.sources.files import Location
+from contractlake.sources.files import Location, NewFolder
+from contractlake.sources.scratch import shared_folder
 from contractlake.sources.table import Table
 
-GOLD_NAME = "yield_weather"
-
 
 @dataclass(frozen=True)
 class Lake:
     """A lake under `root`, which may be any path or URI that Spark can write to.
 
-    Silver and gold are partitioned as their contracts say: by season and lot. With
-    `season_folders_only`, new tables that have seasons get one folder per season instead, sorted
-    by lot inside. That spares a tiny file per season and lot when lots are many. Every job gives
-    the same rows in both layouts, and a table that holds data keeps the one it has.
+    Each dataset's raw file and tables are named after its contract.
+
+    Attributes:
+        harvests: The contract of the yield dataset, whose rows gold enriches.
+        weather: The contract of the daily weather that gold summarises.
+        other_contracts: Those of any further datasets.
+        lot_folders: Whether silver and gold are partitioned as their contracts say, down to the
+            lot. If not, they get a folder per season, or per `period` if they have no seasons,
+            sorted by lot inside. That spares a tiny file per lot, and lets a day's corrections
+            rewrite recent periods instead of every lot's history. All jobs give the same rows
+            either way, and a table that holds data keeps the layout it has.
+        period: "year", "month" or "day": how much time one folder of a growing table holds.
     """
 
     spark: SparkSession
     root: str
-    contracts: tuple[Contract, ...] = DATASETS
-    season_folders_only: bool = False
+    harvests: Contract = YIELD
+    weather: Contract = WEATHER
+    other_contracts: tuple[Contract, ...] = ()
+    gold_name: str = "yield_weather"
+    lot_folders: bool = True
+    period: str = "month"
+
+    def __post_init__(self) -> None:
+        if self.period not in PERIODS:
+            raise ValueError(f"The period must be one of {list(PERIODS)}, not {self.period!r}")
 
     @classmethod
-    def scratch(cls, spark: SparkSession, season_folders_only: bool = False) -> "Lake":
+    def scratch(cls, spark: SparkSession, lot_folders: bool = True) -> Self:
         """A new, empty lake in the session's shared folder."""
-        return cls(spark, new_folder(spark, "lake"), season_folders_only=season_folders_only)
+        return cls(spark, NewFolder(shared_folder(spark), "lake").path, lot_folders=lot_folders)
+
+    @property
+    def contracts(self) -> tuple[Contract, ...]:
+        return (self.harvests, self.weather, *self.other_contracts)
 
     def find_contract(self, dataset: str) -> Contract | None:
         return next((contract for contract in self.contracts if contract.name == dataset), None)
@@ -64,22 +84,26 @@ class Lake:
         return self._keyed(self.folder("silver", name or dataset), contract, contract.typed_schema)
 
     def gold(self) -> Table:
-        contract = self.contract("yield")
-        schema = StructType([*contract.typed_schema, *WEATHER_FIELDS])
-        return self._keyed(self.folder("gold", GOLD_NAME), contract, schema)
+        schema = StructType([*self.harvests.typed_schema, *WEATHER_FIELDS])
+        return self._keyed(self.folder("gold", self.gold_name), self.harvests, schema)
 
     def table(self, layer: str, name: str, schema: StructType) -> Table:
         """Any other table, without partitions."""
         return Table(self.folder(layer, name), schema)
 
-    def daily_table(self, layer: str, name: str, schema: StructType, day: str, key: str) -> Table:
-        """A table that grows with time, with a folder per `day`, sorted by `key` inside."""
-        return Table(self.folder(layer, name), schema, partition_by=(day,), sort_by=(key,))
+    def growing_table(
+        self, layer: str, name: str, schema: StructType, key: str, dated_by: str = "received_at"
+    ) -> Table:
+        """A table that grows with time: a folder per period, sorted by `key` inside."""
+        return Table(self.folder(layer, name), schema, (self.period,), (key,), dated_by)
 
     def _keyed(self, location: Location, contract: Contract, schema: StructType) -> Table:
+        keys = contract.unique_keys
+        days = [field.name for field in contract.fields_of_type("date") if field.name in keys][:1]
+        series = tuple(key for key in keys if key not in days)
         layout = contract.partition_keys
-        if self.season_folders_only and contract.season_column:
-            layout = (contract.season_column,)
-        days = [field.name for field in contract.fields_of_type("date")][:1]
-        series = tuple(key for key in contract.unique_keys if key not in days)
-        return Table(location, schema, layout, contract.unique_keys, series)
+        if not self.lot_folders and (contract.season_column or days):
+            layout = (contract.season_column or self.period,)
+        if not days:
+            return Table(location, schema, layout, sort_by=keys)
+        return Table(location, schema, layout, (*series, *days), days[0], daily_series=series)

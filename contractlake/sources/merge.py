@@ -2,7 +2,7 @@
 
 Only partitions that incoming rows fall into are read. Of those, only the ones in which a stored
 row is displaced are rewritten; the others just gain a file. Running any of these again, also
-after a stop midway, gives the same table. A row's key must determine its partition.
+after a stop midway, gives the same table.
 """
 
 from collections.abc import Sequence
@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 from contractlake.functions.columns import column
 from contractlake.operators.cleaning import ARRIVAL, ENVELOPE, latest_per_key
 from contractlake.operators.combine import KeySet, join_null_safe, union_all
-from contractlake.session import staged
+from contractlake.sources.scratch import staged
 from contractlake.sources.table import Table
 
 
@@ -23,27 +23,28 @@ def upsert(table: Table, messages: DataFrame, keys: Sequence[str]) -> None:
     """Let each key's latest message replace or add its row, unless the stored row arrived later.
 
     Arrival time and message id are stored with the row, so messages may come in any order. Rows
-    that came from no message have nulls there and lose to any message.
+    that came from no message have nulls there and lose to any message. A row's key must determine
+    its partition.
     """
-    latest = latest_per_key(messages, keys)
+    latest = table.with_partition_columns(latest_per_key(messages, keys))
     if table.is_new():
         table.append(latest)
         return
     with staged(latest) as incoming:
-        stored = _rows_beside(table, incoming)
-        stored = union_all([stored, incoming.select(*ARRIVAL).limit(0)])
+        stored = _rows_beside(_with_arrival(table), incoming)
         versions = stored.select(*map(column, keys), F.struct(*ARRIVAL).alias("_stored"))
         is_new = F.col("_stored").isNull()
-        changes = join_null_safe(incoming, versions, keys, "left").where(
+        winners = join_null_safe(incoming, versions, keys, "left").where(
             is_new | (F.struct(*ARRIVAL) > F.col("_stored"))
         )
-        with staged(changes.withColumn("_displaces", ~is_new).drop("_stored")) as changes:
+        with staged(winners.withColumn("_displaces", ~is_new).drop("_stored")) as changes:
             _apply(table, stored, changes.drop("_displaces"), changes.where("_displaces"), keys)
 
 
 def read_with_arrival(table: Table) -> DataFrame:
-    """The table's rows with the `message_id` and `received_at` that `upsert` stored, if any."""
-    return replace(table, schema=StructType([*table.schema, *ENVELOPE])).read(every_column=True)
+    """The declared columns, with the `message_id` and `received_at` that `upsert` stored."""
+    table = _with_arrival(table)
+    return table.read(all_columns=True).select(*map(column, table.schema.names))
 
 
 def replace_groups(table: Table, rows: DataFrame, keys: Sequence[str]) -> None:
@@ -51,38 +52,61 @@ def replace_groups(table: Table, rows: DataFrame, keys: Sequence[str]) -> None:
 
     Where the groups are the table's partitions, this is Spark's dynamic partition overwrite.
     """
-    if set(keys) == set(table.partition_columns()) or table.is_new():
+    layout = table.partition_columns()
+    if set(keys) == set(layout) or table.is_new():
         table.overwrite_partitions(rows)
         return
-    with staged(rows) as incoming:
-        stored = _rows_beside(table, incoming)
+    if not keys:
+        table.overwrite(rows)
+        return
+    with staged(table.with_partition_columns(rows)) as incoming:
         groups = incoming.select(*map(column, keys)).distinct()
-        _apply(table, stored, incoming, join_null_safe(stored, groups, keys, "left_semi"), keys)
+        if set(layout) <= set(keys):
+            stored = _rows_beside(table, incoming)
+            _apply(table, stored, incoming, join_null_safe(stored, groups, keys, "left_semi"), keys)
+        else:
+            # A group may have rows in any partition, as a lot has in every month.
+            table.finish_rewrites()
+            kept = join_null_safe(table.read(all_columns=True), groups, keys, "left_anti")
+            table.rewrite(union_all([kept, incoming]))
 
 
 def insert_new(table: Table, rows: DataFrame, keys: Sequence[str]) -> None:
-    """Append the rows whose key is not stored yet. `rows` must not repeat a key."""
+    """Append the rows whose key is not stored yet.
+
+    `rows` must not repeat a key, and a key that comes again must fall into the same partition.
+    """
     if table.is_new():
         table.append(rows)
         return
-    with staged(rows) as incoming:
+    with staged(table.with_partition_columns(rows)) as incoming:
         known = _rows_beside(table, incoming).select(*map(column, keys))
         table.append(join_null_safe(incoming, known, keys, "left_anti"))
 
 
+def partitions_of(table: Table, rows: DataFrame) -> KeySet:
+    """The partitions of the table that `rows` fall into."""
+    return KeySet(table.with_partition_columns(rows), table.partition_columns())
+
+
+def _with_arrival(table: Table) -> Table:
+    return replace(table, schema=StructType([*table.schema, *ENVELOPE]))
+
+
 def _rows_beside(table: Table, incoming: DataFrame) -> DataFrame:
     """The stored rows of the partitions that the incoming rows fall into."""
     table.finish_rewrites()
-    return KeySet(incoming, table.partition_columns()).inside(table.read(every_column=True))
+    return partitions_of(table, incoming).inside(table.read(all_columns=True))
 
 
 def _apply(
     table: Table, stored: DataFrame, incoming: DataFrame, clashes: DataFrame, keys: Sequence[str]
 ) -> None:
     """Store `incoming`: by rewriting the partitions of `clashes`, and by appending elsewhere."""
-    contested = KeySet(clashes, table.partition_columns())
+    contested = partitions_of(table, clashes)
     if contested:
         replaced = incoming.select(*map(column, keys)).distinct()
         kept = join_null_safe(contested.inside(stored), replaced, keys, "left_anti")
         table.rewrite_partitions(union_all([kept, contested.inside(incoming)]))
-    table.append(contested.outside(incoming))
+    if not (added := contested.outside(incoming)).isEmpty():
+        table.append(added)

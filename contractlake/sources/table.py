@@ -1,10 +1,10 @@
 """A table of the lake: a plain folder of Parquet files that any engine can read.
 
-A table has one writer at a time.
+All reading and writing is Spark's own. A table has one writer at a time.
 """
 
 import secrets
-import uuid
+from collections.abc import Collection
 from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from urllib.parse import unquote
@@ -13,15 +13,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from contractlake.functions.clock import PERIODS, period_name, utc_day
 from contractlake.functions.columns import column
 from contractlake.operators.combine import empty_table, join_null_safe
-from contractlake.session import materialize, settings
-from contractlake.sources.files import Location
+from contractlake.session import settings
+from contractlake.sources.files import Location, NewFolder
+from contractlake.sources.scratch import materialize
 
 # Rows may carry this column to say which file of their partition they go to. It is not stored.
 FILE_NUMBER = "_file_number"
 
-_READY, _APPLIED, _BUILT_FROM = "_READY", "_APPLIED", "_BUILT_FROM"
+# Spark's names for replacing a whole table, and only the partitions that the new rows hold.
+_WHOLE, _PARTITIONS = "static", "dynamic"
+
+_PENDING, _LABEL = "_PENDING", "_LABEL"
 
 
 def partition_discovery(spark: SparkSession) -> AbstractContextManager:
@@ -44,15 +49,19 @@ def partition_discovery(spark: SparkSession) -> AbstractContextManager:
 class Table:
     """A Parquet folder with declared columns; undeclared ones are stored and read as well.
 
-    `partition_by` is the layout of a new table. One that holds data keeps the layout it has.
-    `sort_by` orders the rows in each file, so that readers can skip by minimum and maximum.
-    `daily_series` names columns within which there is at most one row per calendar day.
+    Attributes:
+        partition_by: The layout of a new table; one that holds data keeps the layout it has.
+            Besides columns, it may name the "year", "month" or "day" of `dated_by`.
+        sort_by: The order of rows in a file, by which readers can skip most of it.
+        dated_by: The column with a row's day, or with an instant that falls on a day in UTC.
+        daily_series: Columns within which there is at most one row per day.
     """
 
     location: Location
     schema: StructType
     partition_by: tuple[str, ...] = ()
     sort_by: tuple[str, ...] = ()
+    dated_by: str | None = None
     daily_series: tuple[str, ...] = ()
 
     @property
@@ -67,89 +76,117 @@ class Table:
         stored = _stored_layout(self.location)
         return self.partition_by if stored is None else stored
 
-    def read(self, partition: str | None = None, *, every_column: bool = False) -> DataFrame:
-        """The table's rows, or those with one value of its first partition column.
-
-        Only that partition's folder is listed. Columns are taken from one file, unless
-        `every_column` asks for those of all files, as a job that rewrites rows must.
+    def with_partition_columns(self, rows: DataFrame) -> DataFrame:
+        """The rows with the period that each falls in, if the table has a folder per period."""
+        for period in self._periods(self.partition_columns()):
+            dated = column(self.dated_by)
+            is_instant = self.schema[self.dated_by].dataType.typeName() == "timestamp"
+            if period not in rows.columns:
+                day = utc_day(dated) if is_instant else dated
+                rows = rows.withColumn(period, period_name(day, period))
+        return rows
+
+    def read(self, only: Collection[str] | None = None, *, all_columns: bool = False) -> DataFrame:
+        """The table's rows, or `only` those with these values in its first partition column.
+
+        No other partition's folder is even listed. Undeclared columns are taken from one file,
+        unless `all_columns` asks for those of every file, as a job that rewrites rows must.
         """
         layout = self.partition_columns()
-        folder = self.location if partition is None else self._folder_of(partition)
-        if folder and _stored_layout(folder) is not None:
-            reader = self.spark.read.options(basePath=self.location.path, mergeSchema=every_column)
+        folders = [self.location] if only is None else self._folders_of(only)
+        if paths := [folder.pattern for folder in folders if _stored_layout(folder) is not None]:
+            reader = self.spark.read.options(basePath=self.location.path, mergeSchema=all_columns)
             with partition_discovery(self.spark):
-                rows = self._conform(reader.parquet(folder.pattern), layout)
+                rows = self._conform(reader.parquet(*paths), layout)
         else:
-            rows = empty_table(self.spark, self.schema)
-        for entry in self._unfinished_rewrites():
-            newer = self.spark.read.parquet(entry.pattern).drop(FILE_NUMBER)
-            kept = join_null_safe(rows, newer, layout, "left_anti") if layout else rows.limit(0)
-            rows = kept.unionByName(newer, allowMissingColumns=True)
-        return rows if partition is None else rows.where(column(layout[0]) == partition)
+            rows = self.with_partition_columns(empty_table(self.spark, self.schema))
+        for saved, extent in self._unfinished_rewrites():
+            newer = self.spark.read.parquet(saved.pattern).drop(FILE_NUMBER)
+            if extent == _PARTITIONS:
+                kept = join_null_safe(rows, newer, layout, "left_anti")
+                newer = kept.unionByName(newer, allowMissingColumns=True)
+            rows = newer
+        return rows if only is None else rows.where(column(layout[0]).isin(*only))
 
     def files(self) -> DataFrame:
-        """One row per data file: its partition columns and `bytes`. No file is opened."""
-        layout = self.partition_columns()
+        """One row per data file: its partition columns, as text, and `bytes`. None is opened."""
+        partition = [column(name).cast("string") for name in self.partition_columns()]
         if _stored_layout(self.location) is None:
-            return self.read().limit(0).select(*map(column, layout), F.lit(0).alias("bytes"))
-        with partition_discovery(self.spark):
-            listing = self.spark.read.format("binaryFile").load(self.location.pattern)
-        partition = [column(name).cast(self.schema[name].dataType) for name in layout]
+            listing = self.read().limit(0).withColumn("length", F.lit(0).cast("long"))
+        else:
+            with partition_discovery(self.spark):
+                listing = self.spark.read.format("binaryFile").load(self.location.pattern)
         return listing.select(*partition, F.col("length").alias("bytes"))
 
+    def append(self, rows: DataFrame) -> None:
+        self.finish_rewrites()
+        self._write(rows, replace=None)
+
     def overwrite(self, rows: DataFrame) -> None:
-        """Replace the whole table."""
+        """Replace the whole table with rows that can be computed again if the write fails."""
         self.finish_rewrites()
-        self._write(rows, "overwrite", "static")
+        self._write(rows, replace=_WHOLE)
 
     def overwrite_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that `rows` hold; all of the table if it is not partitioned."""
         self.finish_rewrites()
-        self._write(rows, "overwrite", "dynamic")
+        # With nothing to replace, appending spares moving each partition into place one by one.
+        self._write(rows, replace=None if self.is_new() else _PARTITIONS)
 
-    def append(self, rows: DataFrame) -> None:
-        self.finish_rewrites()
-        self._write(rows, "append", "static")
-
-    def rewrite_partitions(self, rows: DataFrame) -> None:
-        """`overwrite_partitions` for rows that were computed from the table itself.
+    def rewrite(self, rows: DataFrame) -> None:
+        """`overwrite` for rows that come from the table itself, or that must never be missing.
 
-        Spark drops a partition before it moves the new files in, and a stop in between would lose
-        the only copy. So the rows are first saved beside the table. Until they are all in place,
+        Spark drops old files before it moves the new ones in, and a stop in between would lose the
+        only copy. So the rows are first saved beside the table. Until they are all in place,
         `read` takes them from there, and the next write starts by finishing the job.
         """
-        self.finish_rewrites()
-        entry = self._journal / uuid.uuid4().hex
-        saved = materialize(rows, entry.path)
-        (entry / _READY).write_text()
-        self._write(saved, "overwrite", "dynamic")
-        (entry / _READY).remove()
-        entry.remove()
+        self._save_and_write(rows, _WHOLE)
+
+    def rewrite_partitions(self, rows: DataFrame) -> None:
+        """`overwrite_partitions` with the safety of `rewrite`."""
+        self._save_and_write(rows, _PARTITIONS if self.partition_columns() else _WHOLE)
 
     def finish_rewrites(self) -> None:
-        """Complete a rewrite that an earlier run left half done."""
-        for entry in self._unfinished_rewrites():
-            self._write(self.spark.read.parquet(entry.pattern), "overwrite", "dynamic")
-            (entry / _APPLIED).write_text()
+        """Complete a rewrite that an earlier run left half done. Do so before reading to write."""
+        for saved, extent in self._unfinished_rewrites():
+            self._write(self.spark.read.parquet(saved.pattern), replace=extent)
+            (saved / _PENDING).write_text("")
 
-    def built_from(self) -> str:
-        """What `mark_built_from` recorded; empty once the table has been written to again."""
-        return (self.location / _BUILT_FROM).read_text()
+    def label(self) -> str:
+        """What `set_label` said of the table's content; empty once it has been written to again."""
+        return (self.location / _LABEL).read_text()
 
-    def mark_built_from(self, inputs: str) -> None:
-        (self.location / _BUILT_FROM).write_text(inputs)
+    def set_label(self, label: str) -> None:
+        if label != self.label():
+            (self.location / _LABEL).write_text(label)
 
     @property
-    def _journal(self) -> Location:
+    def _saved_rewrites(self) -> Location:
         return self.location.parent / "_rewrites" / self.location.name
 
-    def _unfinished_rewrites(self) -> list[Location]:
-        entries = self._journal.children()
-        return [e for e in entries if (e / _READY).exists() and not (e / _APPLIED).exists()]
-
-    def _folder_of(self, partition: str) -> Location | None:
+    def _save_and_write(self, rows: DataFrame, extent: str) -> None:
+        self.finish_rewrites()
+        saved = NewFolder(self._saved_rewrites, "rows")
+        rows = materialize(self.with_partition_columns(rows), saved)
+        self.set_label("")
+        (saved / _PENDING).write_text(extent)
+        self._write(rows, replace=extent)
+        (saved / _PENDING).write_text("")
+        saved.discard()
+
+    def _unfinished_rewrites(self) -> list[tuple[Location, str]]:
+        return [
+            (saved, extent)
+            for saved in self._saved_rewrites.children()
+            if (extent := (saved / _PENDING).read_text())
+        ]
+
+    def _periods(self, layout: tuple[str, ...]) -> list[str]:
+        return [name for name in layout if name in PERIODS and name not in self.schema.names]
+
+    def _folders_of(self, values: Collection[str]) -> list[Location]:
         folders = self.location.children()
-        return next((f for f in folders if unquote(f.name.partition("=")[2]) == partition), None)
+        return [folder for folder in folders if unquote(folder.name.partition("=")[2]) in values]
 
     def _conform(self, stored: DataFrame, layout: tuple[str, ...]) -> DataFrame:
         """Put the declared columns first, typing those that are folder names or in no file."""
@@ -157,20 +194,20 @@ class Table:
         for field in self.schema:
             value = column(field.name) if field.name in stored.columns else F.lit(None)
             if field.name in layout or field.name not in stored.columns:
-                value = value.cast(field.dataType)
-            declared.append(value.alias(field.name))
+                value = value.cast(field.dataType).alias(field.name)
+            declared.append(value)
         others = [column(name) for name in stored.columns if name not in self.schema.names]
         return stored.select(*declared, *others)
 
-    def _write(self, rows: DataFrame, mode: str, overwrite_mode: str) -> None:
-        if self.built_from():
-            self.mark_built_from("")
+    def _write(self, rows: DataFrame, replace: str | None) -> None:
+        self.set_label("")
         layout = self.partition_columns()
-        writer = self._arrange(rows, layout).write.mode(mode).partitionBy(*layout)
-        writer.option("partitionOverwriteMode", overwrite_mode)
+        writer = self._arrange(self.with_partition_columns(rows), layout).write.partitionBy(*layout)
+        if replace:
+            writer.option("partitionOverwriteMode", replace)
         # With an attempt number of its own, a write never commits files left by a killed one.
         writer.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
-        writer.parquet(self.location.path)
+        writer.parquet(self.location.path, mode="overwrite" if replace else "append")
 
     def _arrange(self, rows: DataFrame, layout: tuple[str, ...]) -> DataFrame:
         """Distribute rows so that a partition gets few files, yet no task gets too many rows."""
@@ -182,6 +219,7 @@ class Table:
             # The calendar bounds such a partition, so it can be one file from one task.
             rows = rows.repartition(tasks, *partition)
         elif layout and self.sort_by:
+            # Rebalancing merges small partitions into one task and splits large ones over many.
             rows = rows.hint("rebalance", *partition)
         order = [column(name) for name in dict.fromkeys(layout + self.sort_by)]
         return rows.sortWithinPartitions(*order) if self.sort_by else rows

@@ -1,23 +1,22 @@
 """Streams that feed bronze, silver and gold."""
 
-from functools import partial
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import DateType, StructType
+from pyspark.sql.types import StructType
 
-from contractlake.functions.clock import utc_day
-from contractlake.operators.cleaning import ARRIVAL, ENVELOPE, usable_rows
-from contractlake.operators.combine import KeySet, union_all
+from contractlake.functions.columns import column
+from contractlake.operators.cleaning import ENVELOPE, usable_rows
+from contractlake.operators.combine import union_all
 from contractlake.operators.enrich import attach_weather
-from contractlake.operators.merge import insert_new
 from contractlake.plans.corrections import merge_into_silver
 from contractlake.plans.intake import load_wellformed_uploads
-from contractlake.plans.layers import build_gold
-from contractlake.session import side_by_side, staged
+from contractlake.plans.refresh import refresh_season
 from contractlake.sources.lake import Lake
+from contractlake.sources.merge import insert_new
+from contractlake.sources.scratch import staged
 from contractlake.sources.table import Table
 from contractlake.streaming.runner import start_stream
 
@@ -27,7 +26,7 @@ def stream_uploads(
 ) -> StreamingQuery:
     """Append each arriving file to bronze exactly once, and quarantine its malformed lines."""
 
-    def load(batch: DataFrame, _: int) -> None:
+    def load(batch: DataFrame) -> None:
         load_wellformed_uploads(lake, dataset, batch)
 
     return start_stream(lake, f"{dataset}_uploads", uploads, load, interval)
@@ -38,7 +37,7 @@ def stream_silver(
 ) -> StreamingQuery:
     """Keep silver current. An older message that arrives later never replaces a newer one."""
 
-    def merge(batch: DataFrame, _: int) -> None:
+    def merge(batch: DataFrame) -> None:
         merge_into_silver(lake, dataset, batch)
 
     return start_stream(lake, f"silver_{dataset}", messages, merge, interval)
@@ -49,23 +48,21 @@ def stream_enriched_reports(
 ) -> StreamingQuery:
     """Append every usable yield message once, with its lot's weather; corrections are rows too.
 
-    `weather_summary` is read for every batch, so it should be a stored table.
+    `weather_summary` is read for every batch, so it should be a stored table. Copies of a message
+    share its arrival time, so only the folder of that period is searched for its id.
     """
-    reports = enriched_reports_table(lake)
 
-    def append(batch: DataFrame, _: int) -> None:
-        rows = attach_weather(batch.distinct(), weather_summary)
-        # Copies of a message share its arrival day, so only that day is searched for its id.
-        dated = rows.withColumn("received_day", utc_day(F.col("received_at")))
-        insert_new(reports, dated, ["message_id"])
+    def append(batch: DataFrame) -> None:
+        reports = attach_weather(batch.distinct(), weather_summary)
+        insert_new(enriched_reports_table(lake), reports, ["message_id"])
 
-    usable = usable_rows(yield_messages, lake.contract("yield"))
-    return start_stream(lake, "yield_reports", usable, append, interval)
+    usable = usable_rows(yield_messages, lake.harvests)
+    return start_stream(lake, f"{lake.harvests.name}_reports", usable, append, interval)
 
 
 def enriched_reports_table(lake: Lake) -> Table:
-    schema = StructType([*ENVELOPE, *lake.gold().schema]).add("received_day", DateType())
-    return lake.daily_table("gold", "yield_reports", schema, "received_day", "message_id")
+    schema = StructType([*ENVELOPE, *lake.gold().schema])
+    return lake.growing_table("gold", f"{lake.harvests.name}_reports", schema, key="message_id")
 
 
 def stream_gold(
@@ -75,22 +72,18 @@ def stream_gold(
     weather_messages: DataFrame,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Merge both feeds into silver and keep one season of gold current.
+    """Merge both feeds into silver and keep one season of gold current; see `refresh_season`.
 
-    The feeds run as one stream, so gold has a single writer. The first batch builds the season;
-    later ones recompute only the lots that they mention, from silver, which by then has dropped
-    any reading that was corrected.
+    The feeds run as one stream, so gold has a single writer.
     """
     feeds = {"yield": yield_messages, "weather": weather_messages}
 
-    def merge(dataset: str, messages: DataFrame) -> None:
-        own = messages.where(F.col("dataset") == dataset)
-        merge_into_silver(lake, dataset, own.select(*lake.contract(dataset).columns, *ARRIVAL))
+    def part(messages: DataFrame, feed: str) -> DataFrame:
+        return messages.where(F.col("_feed") == feed).select(*map(column, feeds[feed].columns))
 
-    def refresh(batch: DataFrame, batch_id: int) -> None:
+    def refresh(batch: DataFrame) -> None:
         with staged(batch) as messages:
-            side_by_side(lake.spark, *[partial(merge, dataset, messages) for dataset in feeds])
-            build_gold(lake, season, KeySet(messages, ["lote"]) if batch_id else None)
+            refresh_season(lake, season, part(messages, "yield"), part(messages, "weather"))
 
-    both = union_all(feed.withColumn("dataset", F.lit(name)) for name, feed in feeds.items())
+    both = union_all(feed.withColumn("_feed", F.lit(name)) for name, feed in feeds.items())
     return start_stream(lake, f"gold_{quote(season, safe='')}", both, refresh, interval)

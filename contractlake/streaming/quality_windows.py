@@ -1,5 +1,7 @@
 """Checking a message stream against its contract in daily windows."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -9,10 +11,9 @@ from contractlake.contracts import Contract
 from contractlake.functions.clock import add_hours, utc_day, utc_midnight
 from contractlake.functions.columns import any_of, column
 from contractlake.functions.exact import exceeds_percentage, percentage
-from contractlake.operators.combine import KeySet
-from contractlake.operators.merge import insert_new, replace_groups
 from contractlake.operators.rules import ParsedTable
 from contractlake.sources.lake import Lake
+from contractlake.sources.merge import insert_new, partitions_of, replace_groups
 from contractlake.sources.table import Table
 from contractlake.streaming.runner import start_stream
 
@@ -35,11 +36,14 @@ def stream_window_checks(
     """
     contract, windows = lake.contract(dataset), windows_table(lake, dataset)
     flags = _flag_messages(messages, contract)
-    ledger = lake.daily_table("reports", f"{dataset}_messages", flags.schema, "day", "message_id")
+    # Windows are recounted one by one, so each has a folder of its own whatever the lake's period.
+    ledger = replace(lake, period="day").growing_table(
+        "reports", f"{dataset}_messages", flags.schema, key="message_id", dated_by="window_day"
+    )
 
-    def recount(batch: DataFrame, _: int) -> None:
+    def recount(batch: DataFrame) -> None:
         insert_new(ledger, batch.distinct(), ["message_id"])
-        touched = KeySet(batch, ["day"]).inside(ledger.read())
+        touched = partitions_of(ledger, batch).inside(ledger.read())
         replace_groups(windows, _count_windows(touched, contract), ["window_start"])
 
     return start_stream(lake, f"{dataset}_windows", flags, recount, interval)
@@ -53,7 +57,7 @@ def _flag_messages(messages: DataFrame, contract: Contract) -> DataFrame:
     parsed = ParsedTable(messages, contract.fields)
     return parsed.rows.select(
         "message_id",
-        utc_day(add_hours(F.col("received_at"), -WINDOW_START_HOUR_UTC)).alias("day"),
+        utc_day(add_hours(F.col("received_at"), -WINDOW_START_HOUR_UTC)).alias("window_day"),
         any_of(rule.broken for rule in parsed.row_rules()).alias("invalid"),
         any_of(rule.broken for rule in parsed.drop_rules(contract)).alias("dropped"),
         *[column(name).isNull().alias(f"{name}_is_null") for name in contract.columns],
@@ -65,7 +69,7 @@ def _count_windows(flags: DataFrame, contract: Contract) -> DataFrame:
     nulls = [F.count_if(column(f"{name}_is_null")) for name in contract.columns]
     most_nulls = F.array_max(F.array(*nulls))
     limit = 100 if contract.max_null_pct is None else contract.max_null_pct
-    start = add_hours(utc_midnight(F.col("day")), WINDOW_START_HOUR_UTC)
+    start = add_hours(utc_midnight(F.col("window_day")), WINDOW_START_HOUR_UTC)
     return flags.groupBy(start.alias("window_start")).agg(
         messages.alias("messages"),
         F.count_if("invalid").alias("invalid_messages"),

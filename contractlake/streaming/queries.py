@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from contractlake.contracts import WEATHER, YIELD
 from contractlake.operators.enrich import summarize_weather
-from contractlake.operators.merge import read_with_arrival
 from contractlake.plans.intake import uploads_table
 from contractlake.plans.layers import write_silver
-from contractlake.session import side_by_side, staged
+from contractlake.session import side_by_side
 from contractlake.sources.deliveries import Deliveries
 from contractlake.sources.lake import Lake
+from contractlake.sources.merge import read_with_arrival
+from contractlake.sources.scratch import staged
 from contractlake.streaming import layers
 from contractlake.streaming.quality_windows import stream_window_checks, windows_table
 from contractlake.streaming.silences import silences_table, stream_silences
@@ -30,7 +31,8 @@ def stream_csv_to_bronze_yield(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_silver_weather(spark: SparkSession, folder: str) -> DataFrame:
     """Silver weather as the message stream alone leaves it: each key's latest usable message."""
-    lake, messages = Lake.scratch(spark), Deliveries(spark, folder).feed_stream(WEATHER)
+    lake = Lake.scratch(spark, lot_folders=False)
+    messages = Deliveries(spark, folder).feed_stream(WEATHER)
     layers.stream_silver(lake, "weather", messages).awaitTermination()
     return read_with_arrival(lake.silver("weather"))
 
@@ -41,12 +43,14 @@ def stream_yield_enrich(spark: SparkSession, folder: str) -> DataFrame:
     with staged(summarize_weather(deliveries.clean(WEATHER))) as summary:
         messages = deliveries.feed_stream(YIELD)
         layers.stream_enriched_reports(lake, messages, summary).awaitTermination()
-    return layers.enriched_reports_table(lake).read().drop("received_day")
+    return layers.enriched_reports_table(lake).read().drop(lake.period)
 
 
-def stream_gold_refresh(spark: SparkSession, folder: str, season: str = RUNNING_SEASON) -> DataFrame:
+def stream_gold_refresh(
+    spark: SparkSession, folder: str, season: str = RUNNING_SEASON
+) -> DataFrame:
     """The running season's gold, after both feeds were streamed over the clean extracts."""
-    lake, deliveries = Lake.scratch(spark, season_folders_only=True), Deliveries(spark, folder)
+    lake, deliveries = Lake.scratch(spark, lot_folders=False), Deliveries(spark, folder)
     side_by_side(
         spark,
         lambda: write_silver(lake, "yield", deliveries.extract(YIELD)),

@@ -12,17 +12,18 @@ def start_stream(
     lake: Lake,
     name: str,
     stream: DataFrame,
-    apply_batch: Callable[[DataFrame, int], object],
+    apply_batch: Callable[[DataFrame], None],
     interval: str | None = None,
 ) -> StreamingQuery:
     """Hand each micro-batch to `apply_batch`, resuming where the last stream of this name stopped.
 
     With an `interval` such as "5 minutes" the stream keeps running. Without one it takes what has
-    arrived and ends.
+    arrived and ends. A batch that was cut short is handed over again, so `apply_batch` must be
+    safe to repeat.
     """
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (
-        stream.writeStream.foreachBatch(apply_batch)
+        stream.writeStream.foreachBatch(lambda batch, _: apply_batch(batch))
         .option("checkpointLocation", lake.folder("_streams", name).path)
         .trigger(**trigger)
         .start()

@@ -28,11 +28,11 @@ def stream_silences(
     spells = lake.table("reports", f"{dataset}_activity", StructType.fromDDL(SPELL_SCHEMA))
     silences = silences_table(lake, dataset)
 
-    def update(batch: DataFrame, _: int) -> None:
+    def update(batch: DataFrame) -> None:
         spells.finish_rewrites()
         known = spells.read().unionByName(_daily_activity(batch))
-        spells.rewrite_partitions(_merge_spells(known, limit_hours))
-        silences.rewrite_partitions(_silences_between(spells.read(), limit_hours))
+        spells.rewrite(_merge_spells(known, limit_hours))
+        silences.rewrite(_silences_between(spells.read(), limit_hours))
 
     return start_stream(lake, f"{dataset}_silences", messages, update, interval)
 
@@ -45,15 +45,19 @@ def silences_table(lake: Lake, dataset: str) -> Table:
 def _daily_activity(messages: DataFrame) -> DataFrame:
     """No silence fits within a day, so a lot's first and last message of each day say it all."""
     lot, received = null_if_empty(F.col("lote")).alias("lote"), F.col("received_at")
-    days = messages.groupBy(lot, utc_day(received).alias("day"))
-    return days.agg(F.min(received).alias("first_seen"), F.max(received).alias("last_seen")).drop("day")
+    return (
+        messages.groupBy(lot, utc_day(received).alias("day"))
+        .agg(F.min(received).alias("first_seen"), F.max(received).alias("last_seen"))
+        .drop("day")
+    )
 
 
 def _merge_spells(spells: DataFrame, limit_hours: int) -> DataFrame:
     in_order = Window.partitionBy("lote").orderBy("first_seen", "last_seen")
     heard_until = F.max("last_seen").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    after_silence = F.col("first_seen") > add_hours(heard_until, limit_hours)
     return (
-        spells.withColumn("after_silence", F.col("first_seen") > add_hours(heard_until, limit_hours))
+        spells.withColumn("after_silence", after_silence)
         .withColumn("spell", F.count_if("after_silence").over(in_order))
         .groupBy("lote", "spell")
         .agg(F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen"))

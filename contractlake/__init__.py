@@ -1,10 +1,16 @@
 """Contract-driven bronze, silver and gold tables of crop yield and weather, on Spark."""
 
 from contractlake.contracts import WEATHER, YIELD, Contract, Field, load_contract
-from contractlake.operators.checks import audit, check_quality
+from contractlake.operators.checks import (
+    audit,
+    check_quality,
+    date_range,
+    null_percentage,
+    unique_keys,
+)
 from contractlake.operators.cleaning import clean
 from contractlake.operators.validation import explain_failures, validate
-from contractlake.plans.layers import build_gold, clean_silver, ingest_bronze
+from contractlake.plans.layers import build_gold, clean_silver, ingest_bronze, rebuild_gold
 from contractlake.plans.season import Retry, StageFailed, run_season
 from contractlake.session import create_session
 from contractlake.sources.catalog import declare_table
@@ -26,10 +32,14 @@ __all__ = [
     "clean",
     "clean_silver",
     "create_session",
+    "date_range",
     "declare_table",
     "explain_failures",
     "ingest_bronze",
     "load_contract",
+    "null_percentage",
+    "rebuild_gold",
     "run_season",
+    "unique_keys",
     "validate",
 ]

@@ -47,10 +47,11 @@ def longest_dry_spells(
     """
     observed = growing_weather(harvests, weather.where(F.col("precipitacion_mm").isNotNull()), days)
     offset = days - F.datediff("fecha_cosecha", "fecha")
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), _DAYS_PER_WORD - 1 - offset % _DAYS_PER_WORD)
+    place = offset % _DAYS_PER_WORD
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), _DAYS_PER_WORD - 1 - place)
     is_dry = F.col("precipitacion_mm") < DRY_BELOW_MM
     words = [
-        F.bit_or(F.when(is_dry & offset.between(first, first + _DAYS_PER_WORD - 1), bit).otherwise(0))
+        F.bit_or(F.when(is_dry & (offset - place == first), bit).otherwise(0))
         for first in range(0, days, _DAYS_PER_WORD)
     ]
     periods = observed.groupBy(*LOT_AND_HARVEST_DAY).agg(

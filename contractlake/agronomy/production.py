@@ -29,7 +29,7 @@ def production_totals(harvests: DataFrame) -> DataFrame:
 
 
 def most_rain_efficient(gold: DataFrame, top: int = 10) -> DataFrame:
-    """The `top` lots of each season and crop, each by its harvest with most yield per millimetre."""
+    """The `top` lots of each season and crop, each by its best yield per millimetre of rain."""
     shown = ["fecha_cosecha", "rinde_kg_ha", "total_precip_mm", "rinde_por_mm_precip"]
     best = (
         gold.where(F.col("cultivo").isNotNull() & F.col("rinde_por_mm_precip").isNotNull())
@@ -39,8 +39,8 @@ def most_rain_efficient(gold: DataFrame, top: int = 10) -> DataFrame:
     )
     # Spark cuts each task's lots down to `top` before they meet in the window.
     order = Window.partitionBy(*SEASON_AND_CROP).orderBy(F.desc("rinde_por_mm_precip"), "lote")
-    ranked = best.withColumn("lot_rank", F.row_number().over(order))
-    return ranked.where(F.col("lot_rank") <= top).select(*SEASON_AND_CROP, "lot_rank", "lote", *shown)
+    rank = F.row_number().over(order).alias("lot_rank")
+    return best.select(*SEASON_AND_CROP, rank, "lote", *shown).where(F.col("lot_rank") <= top)
 
 
 def change_since_last_season(harvests: DataFrame) -> DataFrame:
@@ -79,7 +79,8 @@ def benchmark_lots(harvests: DataFrame) -> DataFrame:
         F.sum("count").over(ascending).alias("at_or_below"),
         F.sum("count").over(peers).alias("peer_count"),
     )
-    tenths, surplus = in_units(F.col("yield_kg_ha"), 10), F.col("at_or_below") * 2 - F.col("peer_count")
+    tenths = in_units(F.col("yield_kg_ha"), 10)
+    surplus = F.col("at_or_below") * 2 - F.col("peer_count")
     lower_middle = F.min(F.when(surplus >= 0, tenths)).over(peers)
     upper_middle = F.min(F.when(surplus > 0, tenths)).over(peers)
     standings = counted.select(

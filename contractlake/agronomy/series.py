@@ -79,7 +79,8 @@ def fill_gaps(
         neighbours[f"_after_{name}"] = F.first(known, ignorenulls=True).over(just_ahead)
 
     # Each row stands for itself and for the missing days up to the next one.
-    days = weather.withColumns(neighbours).withColumn("day", F.explode(F.sequence("fecha", "_until")))
+    covered = F.explode(F.sequence("fecha", "_until"))
+    days = weather.withColumns(neighbours).withColumn("day", covered)
     observed = F.col("day") == F.col("fecha")
     known = {name: F.when(observed, F.col(name)) for name in measures}
     estimated = days.withColumns(

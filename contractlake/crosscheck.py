@@ -2,7 +2,8 @@
 
 A query's statement is `sql/<its name>.sql` in its own package, over views named like the delivered
 tables. In a statement, `{name}` stands for the subquery in `name.sql`: one of the same folder, one
-of the jobs' results, or one of the shared definitions beside the operators.
+of the jobs' results, or one of the shared definitions beside the operators. `{name old=new}` is
+that subquery reading `new` wherever it names `old`.
 """
 
 import inspect
@@ -12,19 +13,22 @@ from pathlib import Path
 
 _PACKAGE = Path(__file__).parent
 _SHARED_FOLDERS = (_PACKAGE / "plans" / "sql", _PACKAGE / "operators" / "sql")
+_SUBQUERY = re.compile(r"\{([a-z_]+)((?: [a-z_]+=[a-z_]+)*)\}")
 
 
 def sql_for(query: Callable) -> str | None:
     """The statement that must give the query's rows; None if its result is not fixed exactly."""
     path = Path(inspect.getfile(query)).parent / "sql" / f"{query.__name__}.sql"
-    return _expand(path) if path.exists() else None
+    return _expand(path, (path.parent, *_SHARED_FOLDERS), {}) if path.exists() else None
 
 
-def _expand(path: Path) -> str:
+def _expand(path: Path, folders: tuple[Path, ...], replaced: dict[str, str]) -> str:
     def subquery(match: re.Match) -> str:
-        for folder in (path.parent, *_SHARED_FOLDERS):
-            if (candidate := folder / f"{match[1]}.sql").exists():
-                return f"(\n{_expand(candidate)})"
-        raise FileNotFoundError(f"{path} uses {match[0]}, which is defined nowhere")
-
-    return re.sub(r"\{([a-z_]+)\}", subquery, path.read_text(encoding="utf-8"))
+        name = replaced.get(match[1], match[1])
+        inputs = dict(pair.split("=") for pair in match[2].split())
+        for folder in folders:
+            if (candidate := folder / f"{name}.sql").exists():
+                return f"(\n{_expand(candidate, folders, inputs)})"
+        raise FileNotFoundError(f"{path} uses {name}, which is defined nowhere")
+
+    return _SUBQUERY.sub(subquery, path.read_text(encoding="utf-8"))

@@ -48,7 +48,8 @@ def _solve_groups(cells: DataFrame, penalty: float, tolerance: float, max_steps:
     )
     # A row's `margin` is by how much its diagonal dominates, which bounds the remaining error.
     start = _with_net_sums(means, cells, penalty, residual=_beyond_group(), margin=F.col("n"))
-    residual, direction, image, size = map(F.col, ("residual", "direction", "image", "observations"))
+    residual, direction, image = map(F.col, ("residual", "direction", "image"))
+    size = F.col("observations")
     state = materialize(start).withColumn("direction", residual / size)
 
     for _ in range(max_steps):
@@ -65,14 +66,17 @@ def _solve_groups(cells: DataFrame, penalty: float, tolerance: float, max_steps:
         step = sums.norm / sums.curvature
         next_norm = sums.norm - 2 * step * sums.overlap + step**2 * sums.image_norm
         state = (
-            state.withColumns({"b": F.col("b") + step * direction, "residual": residual - step * image})
+            state.withColumn("b", F.col("b") + step * direction)
+            .withColumn("residual", residual - step * image)
             .withColumn("direction", residual / size + max(next_norm, 0) / sums.norm * direction)
             .drop("image")
         )
     raise RuntimeError(f"The effects did not converge within {max_steps} steps")
 
 
-def _with_net_sums(groups: DataFrame, cells: DataFrame, penalty: float, **amounts: Column) -> DataFrame:
+def _with_net_sums(
+    groups: DataFrame, cells: DataFrame, penalty: float, **amounts: Column
+) -> DataFrame:
     """Add to each group the sum of an amount per cell, less what the lots' effects absorb of it."""
     valued = cells.join(groups, GROUP).select(
         "lote", *GROUP, "n", *[amount.alias(name) for name, amount in amounts.items()]

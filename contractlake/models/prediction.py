@@ -47,10 +47,10 @@ def predict_yields(
         harvests.join(_period_means(harvests, weather), list(LOT_AND_HARVEST_DAY), "left")
     ).withColumn("known_yield", F.when(is_training, F.col("rinde_kg_ha")))
 
-    conditions = _conditions()
+    conditions, known = _conditions(), F.col("known_yield")
     typical = rows.where(is_training).agg(
-        F.avg("known_yield").alias("any_crop"),
-        *[F.avg(F.when(F.col("cultivo") == crop, F.col("known_yield"))).alias(crop) for crop in CROPS],
+        F.avg(known).alias("any_crop"),
+        *[F.avg(F.when(F.col("cultivo") == crop, known)).alias(crop) for crop in CROPS],
         *[F.avg(value).alias(name) for name, value in conditions.items()],
     ).first()
     baseline = F.coalesce(*[F.when(F.col("cultivo") == crop, typical[crop]) for crop in CROPS])
@@ -60,9 +60,10 @@ def predict_yields(
     estimate = level
     if typical.any_crop:
         departures = {
-            name: F.coalesce(value - typical[name], F.lit(0.0)) for name, value in conditions.items()
+            name: F.coalesce(value - typical[name], F.lit(0.0))
+            for name, value in conditions.items()
         }
-        ratio = _clamp(F.try_divide("known_yield", level), 1 / MAX_RATIO, MAX_RATIO)
+        ratio = _clamp(F.try_divide(known, level), 1 / MAX_RATIO, MAX_RATIO)
         rows = _regress(rows.withColumns({"label": F.log(ratio), **departures}), list(departures))
         estimate = level * F.exp("prediction")
     return rows.where(~is_training).select(

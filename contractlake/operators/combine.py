@@ -42,6 +42,9 @@ class KeySet:
     Up to `MAX_LISTED_KEYS` values become a filter on their 64-bit hashes, with which Spark skips
     all other partitions of a stored table unopened; a collision could only add needless work.
     Beyond that number, selecting is a join. Without columns, any rows at all select everything.
+
+    Attributes:
+        leading_values: The values of the first column, as text; None if they are not all known.
     """
 
     def __init__(self, rows: DataFrame, columns: Sequence[str]):
@@ -49,9 +52,11 @@ class KeySet:
         self._values = rows.select(*map(column, columns)).distinct()
         hashed = [f"{name} IS NULL, string({name})" for name in map(quoted, columns)]
         digest = f"xxhash64({', '.join(hashed) or 0})"
-        listed = rows.selectExpr(digest).distinct().take(MAX_LISTED_KEYS + 1)
+        leading = [f"string({quoted(name)})" for name in columns[:1]]
+        listed = rows.selectExpr(digest, *leading).distinct().take(MAX_LISTED_KEYS + 1)
         self._is_empty = not listed
         self._is_listed = len(listed) <= MAX_LISTED_KEYS
+        self.leading_values = {row[1] for row in listed} if leading and self._is_listed else None
         # As SQL text, thousands of values reach the JVM in one call instead of one call each.
         digests = ", ".join(str(row[0]) for row in listed)
         self._filter = F.expr(f"{digest} IN ({digests})" if listed else "false")

@@ -42,7 +42,8 @@ def with_running_totals(
         )
     )
 
-    within = Window.partitionBy(*by, "_band").orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
+    band = Window.partitionBy(*by, "_band").orderBy(value)
+    within = band.rowsBetween(Window.unboundedPreceding, 0)
     local = banded.withColumns({f"_{w}_within": F.sum(w).over(within) for w in weights})
     through = {f"{w}_through": F.col(f"{w}_through") + F.col(f"_{w}_within") for w in weights}
     joined = join_null_safe(local, offsets, [*by, "_band"])

@@ -22,19 +22,19 @@ WITH delivered AS (
         nullif(temp_min, '') AS temp_min,
         nullif(precipitacion_mm, '') AS precipitacion_mm,
         nullif(humedad_pct, '') AS humedad_pct
-    ), '\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*' AS number
+    )
     FROM delivered
 ), parsed AS (
-    SELECT * EXCLUDE (number),
+    SELECT *,
            CASE WHEN regexp_full_match(fecha, '\d{4}-\d\d-\d\d') AND fecha >= '0001'
                 THEN TRY_CAST(fecha AS DATE) END AS on_day,
-           CASE WHEN regexp_full_match(temp_max, number)
+           CASE WHEN regexp_full_match(temp_max, {number_pattern})
                 THEN CAST(regexp_extract(temp_max, '\S+') AS DOUBLE) END AS high,
-           CASE WHEN regexp_full_match(temp_min, number)
+           CASE WHEN regexp_full_match(temp_min, {number_pattern})
                 THEN CAST(regexp_extract(temp_min, '\S+') AS DOUBLE) END AS low,
-           CASE WHEN regexp_full_match(precipitacion_mm, number)
+           CASE WHEN regexp_full_match(precipitacion_mm, {number_pattern})
                 THEN CAST(regexp_extract(precipitacion_mm, '\S+') AS DOUBLE) END AS rain,
-           CASE WHEN regexp_full_match(humedad_pct, number)
+           CASE WHEN regexp_full_match(humedad_pct, {number_pattern})
                 THEN CAST(regexp_extract(humedad_pct, '\S+') AS DOUBLE) END AS humidity
     FROM raw
 )

@@ -22,15 +22,15 @@ WITH delivered AS (
         nullif(rinde_kg_ha, '') AS rinde_kg_ha,
         nullif(superficie_ha, '') AS superficie_ha,
         nullif(fecha_cosecha, '') AS fecha_cosecha
-    ), '\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*' AS number
+    )
     FROM delivered
 ), parsed AS (
-    SELECT * EXCLUDE (number),
+    SELECT *,
            CASE WHEN regexp_full_match(fecha_cosecha, '\d{4}-\d\d-\d\d') AND fecha_cosecha >= '0001'
                 THEN TRY_CAST(fecha_cosecha AS DATE) END AS on_day,
-           CASE WHEN regexp_full_match(rinde_kg_ha, number)
+           CASE WHEN regexp_full_match(rinde_kg_ha, {number_pattern})
                 THEN CAST(regexp_extract(rinde_kg_ha, '\S+') AS DOUBLE) END AS kg_ha,
-           CASE WHEN regexp_full_match(superficie_ha, number)
+           CASE WHEN regexp_full_match(superficie_ha, {number_pattern})
                 THEN CAST(regexp_extract(superficie_ha, '\S+') AS DOUBLE) END AS area
     FROM raw
 )

@@ -1,6 +1,6 @@
 -- How often each extract column holds each text, with the number and the date that it spells.
 SELECT dataset, column_name, cell, count(*) AS n,
-       CASE WHEN regexp_full_match(cell, '\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*')
+       CASE WHEN regexp_full_match(cell, {number_pattern})
             THEN CAST(regexp_extract(cell, '\S+') AS DOUBLE) END AS number,
        CASE WHEN regexp_full_match(cell, '\d{4}-\d\d-\d\d') AND cell >= '0001'
             THEN TRY_CAST(cell AS DATE) END AS on_day

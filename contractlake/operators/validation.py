@@ -28,7 +28,10 @@ def count_violations(table: DataFrame, contract: Contract) -> DataFrame:
         for name, columns in column_differences(table, contract).items()
     }
     counts |= {(rule.name, rule.column): F.count_if(rule.broken) for rule in parsed.row_rules()}
-    rows = [record(rule_name=rule, column_name=on, violations=n) for (rule, on), n in counts.items()]
+    rows = [
+        record(rule_name=rule, column_name=name, violations=count)
+        for (rule, name), count in counts.items()
+    ]
     report = parsed.rows.agg(F.array(*rows).alias("rows")).select(F.inline("rows"))
     return report.withColumn("passed", F.col("violations") == 0)
 
@@ -36,7 +39,10 @@ def count_violations(table: DataFrame, contract: Contract) -> DataFrame:
 def column_differences(table: DataFrame, contract: Contract) -> dict[str, list[str]]:
     """The sorted names of the "missing_columns" and of the "extra_columns"."""
     declared, actual = set(contract.columns), set(table.columns)
-    return {"missing_columns": sorted(declared - actual), "extra_columns": sorted(actual - declared)}
+    return {
+        "missing_columns": sorted(declared - actual),
+        "extra_columns": sorted(actual - declared),
+    }
 
 
 def require_columns(table: DataFrame, contract: Contract) -> None:
@@ -91,9 +97,8 @@ def severity(rule_name: Column) -> Column:
 
 def with_dataset_valid(report: DataFrame) -> DataFrame:
     """Add each rule's severity and the overall verdict to counted rules."""
-    graded = report.select(
-        "rule_name", "column_name", severity(F.col("rule_name")).alias("severity"), "violations", "passed"
-    )
+    grade = severity(F.col("rule_name")).alias("severity")
+    graded = report.select("rule_name", "column_name", grade, "violations", "passed")
     return with_verdict(graded, "dataset_valid", F.col("passed") | (F.col("severity") != "error"))
 
 

@@ -32,9 +32,7 @@ def ingest_bronze(lake: Lake, dataset: str, seasons: Seasons) -> Table:
 
 def clean_silver(lake: Lake, dataset: str, seasons: Seasons) -> Table:
     """Type, filter and deduplicate the seasons of bronze, or all of a dataset without seasons."""
-    has_seasons = lake.contract(dataset).season_column is not None
-    bronze = _read_layer(lake.bronze(dataset), seasons if has_seasons else None)
-    return write_silver(lake, dataset, bronze)
+    return write_silver(lake, dataset, bronze_rows(lake, dataset, seasons))
 
 
 def build_gold(lake: Lake, seasons: Seasons) -> Table:
@@ -85,6 +83,11 @@ def replace_gold(lake: Lake, harvests: DataFrame, weather_summary: DataFrame) ->
     return gold
 
 
+def bronze_rows(lake: Lake, dataset: str, seasons: Seasons | None = None) -> DataFrame:
+    """The dataset's stored raw rows of the seasons, by default of all."""
+    return _read_layer(lake.bronze(dataset), seasons)
+
+
 def silver_harvests(lake: Lake, seasons: Seasons | None = None) -> DataFrame:
     """The stored clean harvests of the seasons, by default of all."""
     return _read_layer(lake.silver(lake.harvests.name), seasons).drop(*ARRIVAL)
@@ -97,8 +100,8 @@ def silver_weather_summary(lake: Lake) -> DataFrame:
 
 def only_seasons(rows: DataFrame, seasons: Seasons) -> DataFrame:
     """The rows of exactly those seasons, or all rows of a table that has no season column."""
-    name = season_column(rows.columns)
-    return rows.where(column(name).cast("string").isin(season_list(seasons))) if name else rows
+    name, wanted = season_column(rows.columns), season_list(seasons)
+    return rows.where(column(name).cast("string").isin(wanted)) if name else rows
 
 
 def season_list(seasons: Seasons) -> list[str]:
@@ -112,4 +115,7 @@ def _read_layer(table: Table, seasons: Seasons | None = None) -> DataFrame:
     """A job's input, which an earlier job must have written, even if without rows."""
     if table.is_new() and not table.location.exists():
         raise FileNotFoundError(f"{table.location.path} has not been written yet")
-    return table.read(None if seasons is None else season_list(seasons))
+    season = season_column(table.schema.names)
+    if season is None or seasons is None:
+        return table.read()
+    return table.read_where(season, season_list(seasons))

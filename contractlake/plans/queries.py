@@ -7,6 +7,7 @@ per lot, which is the layout that suits them.
 """
 
 import uuid
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,7 @@ from contractlake.operators.enrich import summarize_weather
 from contractlake.plans import corrections, dashboard, gates, intake, layers
 from contractlake.plans.layers import only_seasons
 from contractlake.plans.season import run_season
+from contractlake.plans.staleness import audit_gold
 from contractlake.session import side_by_side
 from contractlake.sources.catalog import declare_table
 from contractlake.sources.deliveries import Deliveries
@@ -38,6 +40,12 @@ def lake_with_raw_files(deliveries: Deliveries, *contracts: Contract) -> Lake:
     return lake
 
 
+def load_silver(lake: Lake, deliveries: Deliveries) -> None:
+    """Clean both extracts, with all their seasons, straight into the lake's silver tables."""
+    loads = [partial(layers.write_silver, lake, c.name, deliveries.extract(c)) for c in DATASETS]
+    side_by_side(lake.spark, *loads)
+
+
 def bronze_ingest_yield(spark: SparkSession, folder: str, season: str = SEASON) -> DataFrame:
     """One season of the raw yield file as bronze: all text, uncleaned."""
     lake = lake_with_raw_files(Deliveries(spark, folder), YIELD)
@@ -50,6 +58,13 @@ def bronze_ingest_weather(spark: SparkSession, folder: str) -> DataFrame:
     return layers.ingest_bronze(lake, "weather", SEASON).read()
 
 
+def bronze_ingest_inferred(spark: SparkSession, folder: str, name: str = "customer") -> DataFrame:
+    """The raw file of a dataset that has no contract yet as bronze, with inferred types."""
+    lake = Lake.scratch(spark)
+    write_csv(Deliveries(spark, folder).table(name), lake.raw(name))
+    return layers.ingest_bronze(lake, name, SEASON).read()
+
+
 def silver_clean_yield(spark: SparkSession, folder: str, season: str = SEASON) -> DataFrame:
     """One season of bronze yield, typed, filtered and deduplicated into silver."""
     lake = Lake.scratch(spark)
@@ -66,12 +81,8 @@ def silver_clean_weather(spark: SparkSession, folder: str) -> DataFrame:
 
 def gold_yield_weather(spark: SparkSession, folder: str, season: str = SEASON) -> DataFrame:
     """One season's harvests with their lot's weather summary and yield per millimetre of rain."""
-    lake, deliveries = Lake.scratch(spark), Deliveries(spark, folder)
-    side_by_side(
-        spark,
-        lambda: layers.write_silver(lake, "yield", only_seasons(deliveries.extract(YIELD), season)),
-        lambda: layers.write_silver(lake, "weather", deliveries.extract(WEATHER)),
-    )
+    lake = Lake.scratch(spark)
+    load_silver(replace(lake, lot_folders=False, period="year"), Deliveries(spark, folder))
     return layers.build_gold(lake, season).read()
 
 
@@ -135,6 +146,16 @@ def gold_refresh_diff(spark: SparkSession, folder: str, season: str = SEASON) ->
     )
 
 
+def gold_staleness_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each season of gold has fallen behind, once both feeds are merged into silver."""
+    lake, deliveries = Lake.scratch(spark, lot_folders=False), Deliveries(spark, folder)
+    load_silver(lake, deliveries)
+    layers.rebuild_gold(lake)
+    merge = corrections.merge_into_silver
+    side_by_side(spark, *[partial(merge, lake, c.name, deliveries.feed(c)) for c in DATASETS])
+    return audit_gold(lake)
+
+
 def silver_partition_overwrite(spark: SparkSession, folder: str, season: str = SEASON) -> DataFrame:
     """Silver yield after the feed, taken as a redelivery, replaced the lots that it holds."""
     lake, deliveries = Lake.scratch(spark), Deliveries(spark, folder)

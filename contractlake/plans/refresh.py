@@ -4,13 +4,13 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from contractlake.operators.cleaning import ARRIVAL, usable_rows
+from contractlake.operators.cleaning import usable_rows
 from contractlake.operators.combine import KeySet, empty_table, union_all
 from contractlake.operators.enrich import revise_totals, summarize_totals, weather_totals
-from contractlake.plans.layers import write_gold
+from contractlake.plans.layers import silver_harvests, write_gold
 from contractlake.session import side_by_side
 from contractlake.sources.lake import Lake
-from contractlake.sources.merge import partitions_of, upsert
+from contractlake.sources.merge import upsert
 from contractlake.sources.scratch import staged
 from contractlake.sources.table import Table
 
@@ -37,7 +37,7 @@ def refresh_season(
         partial(upsert, silver_yield, reports, lake.harvests.unique_keys),
         partial(_merge_and_revise if in_step else _merge_and_recount, lake, readings),
     )
-    harvests = silver_yield.read([season]).drop(*ARRIVAL)
+    harvests = silver_harvests(lake, season)
     if in_step:
         lots = union_all(messages.select("lote") for messages in (reports, readings))
         harvests = KeySet(lots, ["lote"]).inside(harvests)
@@ -62,10 +62,10 @@ def _merge_and_recount(lake: Lake, readings: DataFrame) -> None:
 
 def _merge_and_revise(lake: Lake, readings: DataFrame) -> None:
     silver, totals = lake.silver(lake.weather.name), totals_table(lake)
-    touched = partitions_of(silver, readings)
+    touched = silver.partitions_of(readings)
     if not touched:
         return
-    with staged(weather_totals(touched.inside(silver.read()))) as before:
+    with staged(weather_totals(silver.read_partitions(touched))) as before:
         upsert(silver, readings, lake.weather.unique_keys)
-        after = weather_totals(touched.inside(silver.read()))
+        after = weather_totals(silver.read_partitions(touched))
         totals.rewrite(revise_totals(totals.read(), before, after))

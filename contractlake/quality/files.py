@@ -1,4 +1,4 @@
-"""Looking at the headers and column types of uploaded files, to see where schemas drift."""
+"""Looking at uploaded files before they are loaded: headers, types, repeats and what they add."""
 
 from collections.abc import Sequence
 
@@ -6,14 +6,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from contractlake.contracts import Contract
-from contractlake.functions.columns import comma_list
+from contractlake.functions.columns import column, comma_list
 from contractlake.functions.csv_text import split_fields
 from contractlake.functions.parsing import null_if_empty, to_day
-from contractlake.sources.uploads import with_declared_columns, with_header
+from contractlake.operators.cleaning import usable_rows
+from contractlake.operators.combine import join_null_safe
+from contractlake.operators.comparison import compare_rows
+from contractlake.sources.uploads import read_records, with_declared_columns, with_header
 
 _INTEGER = r"\A[+-]?\d{1,18}\z"
 _DOUBLE = r"\A(?:\s*+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\s*+|NaN)\z"
 
+# What each outcome of comparing an uploaded record with the known rows is counted as.
+_COUNTED_AS = {
+    "left_only": "new_records",
+    "same": "confirming_records",
+    "different": "conflicting_records",
+}
+
 
 def check_headers(uploads: DataFrame, contracts: Sequence[Contract]) -> DataFrame:
     """The missing and undeclared columns of each file of a known dataset; the latter only warn."""
@@ -52,3 +62,37 @@ def infer_schemas(uploads: DataFrame) -> DataFrame:
         .otherwise("string")
         .alias("inferred_type"),
     )
+
+
+def find_repeats(uploads: DataFrame) -> DataFrame:
+    """The files whose whole content had already been uploaded for the same dataset.
+
+    Bronze counts each upload, so these double its rows. Only digests of the contents are shuffled.
+    """
+    files = uploads.where(F.col("content") != "").select(
+        "file_id", "dataset", "received_at", F.sha2("content", 256).alias("digest")
+    )
+    contents = files.groupBy("dataset", "digest").agg(
+        F.min(F.struct("received_at", "file_id"))["file_id"].alias("first_file_id"),
+        F.count("*").alias("uploads"),
+    )
+    return (
+        join_null_safe(files, contents.where(F.col("uploads") > 1), ["dataset", "digest"])
+        .where(F.col("file_id") != F.col("first_file_id"))
+        .select("file_id", "dataset", "first_file_id", "uploads")
+    )
+
+
+def compare_with_known(uploads: DataFrame, known: DataFrame, contract: Contract) -> DataFrame:
+    """Per file, how many records are new, confirm a `known` clean row or contradict it.
+
+    Only well-formed records that cleaning would keep count, and only files that have such records.
+    """
+    keys, values = contract.unique_keys, contract.value_columns
+    records = usable_rows(read_records(uploads, contract).where(~F.col("malformed")), contract)
+    distinct = records.groupBy("file_id", *map(column, contract.columns)).count()
+    counts = [
+        F.sum(F.when(F.col("outcome") == found, F.col("count")).otherwise(0)).alias(name)
+        for found, name in _COUNTED_AS.items()
+    ]
+    return compare_rows(distinct, known, keys, values, "left").groupBy("file_id").agg(*counts)

@@ -51,7 +51,7 @@ def match_lots(harvests: DataFrame, weather: DataFrame) -> DataFrame:
 
 
 def find_outliers(harvests: DataFrame, whisker: float = 1.5) -> DataFrame:
-    """Yields more than `whisker` interquartile ranges outside their season's and crop's quartiles."""
+    """Yields more than `whisker` interquartile ranges beyond their season and crop's quartiles."""
     group = ["campana", "cultivo"]
     # In whole billionths the fences are exact, so a yield that lies on one is never flagged.
     rated = harvests.dropna(subset=["cultivo", "rinde_kg_ha"]).withColumn(

@@ -46,11 +46,10 @@ def draft_contract(raw: DataFrame) -> DataFrame:
     counts = materialize(value_counts(raw))
     columns = _infer_types(counts)
     values = counts.join(columns, "column_name")
-    return (
-        columns.join(_bounds(values.where(F.col("column_type") == "numeric")), "column_name", "left")
-        .join(_allowed_values(values.where(F.col("column_type") == "string")), "column_name", "left")
-        .drop("filled")
-    )
+    bounds = _bounds(values.where(F.col("column_type") == "numeric"))
+    allowed = _allowed_values(values.where(F.col("column_type") == "string"))
+    draft = columns.join(bounds, "column_name", "left").join(allowed, "column_name", "left")
+    return draft.drop("filled")
 
 
 def value_counts(raw: DataFrame) -> DataFrame:
@@ -87,7 +86,8 @@ def _infer_types(counts: DataFrame) -> DataFrame:
 
 def _bounds(values: DataFrame) -> DataFrame:
     numbers = values.where(F.col("number").isNotNull()).groupBy("column_name", "number")
-    ranked = with_running_totals(numbers.agg(F.sum("count").alias("count")), ["column_name"], "number")
+    counts = numbers.agg(F.sum("count").alias("count"))
+    ranked = with_running_totals(counts, ["column_name"], "number")
     low, high = (discrete_percentile("number", percent) for percent in BOUND_PERCENTILES)
     return ranked.groupBy("column_name").agg(low.alias("min_value"), high.alias("max_value"))
 

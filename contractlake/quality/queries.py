@@ -101,6 +101,18 @@ def csv_header_check(spark: SparkSession, folder: str) -> DataFrame:
     return files.check_headers(Deliveries(spark, folder).uploads(), DATASETS)
 
 
+def csv_repeated_uploads(spark: SparkSession, folder: str) -> DataFrame:
+    """The uploaded files that repeat an earlier upload, and which one."""
+    return files.find_repeats(Deliveries(spark, folder).uploads())
+
+
+def csv_upload_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """What each uploaded file adds to the clean extracts, and where it disagrees with them."""
+    deliveries = Deliveries(spark, folder)
+    uploads = deliveries.uploads()
+    return _per_dataset(lambda c: files.compare_with_known(uploads, deliveries.clean(c), c))
+
+
 def layer_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """What becomes of each lot's raw rows on their way to silver."""
     deliveries = Deliveries(spark, folder)

@@ -1,12 +1,13 @@
 WITH lines AS (
     SELECT * REPLACE (
-        nullif(l_discount, 'NaN'::DOUBLE) AS l_discount, nullif(l_returnflag, '') AS l_returnflag
+        nullif(l_discount::VARCHAR, 'nan')::DOUBLE AS l_discount,
+        nullif(l_returnflag, '') AS l_returnflag
     ), count(*) OVER (PARTITION BY l_orderkey, l_linenumber) AS copies
     FROM lineitem
 ), counts AS (
-    -- The table lacks l_shipmode, and has six columns that the contract does not declare.
+    -- The table has five of the six declared columns; it lacks l_shipmode.
     SELECT 1::BIGINT AS "missing_columns:*",
-           6::BIGINT AS "extra_columns:*",
+           (SELECT count(*) - 5 FROM (DESCRIBE lineitem)) AS "extra_columns:*",
            count(*) FILTER (copies > 1) AS "unique_keys:*",
            count(*) - count(l_orderkey) AS "unexpected_nulls:l_orderkey",
            count(*) - count(l_linenumber) AS "unexpected_nulls:l_linenumber",

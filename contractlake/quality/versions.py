@@ -81,7 +81,8 @@ def check_versions(table: DataFrame, versions: Sequence[StoredContract]) -> Data
         )
     duplicates = [empty_table(table.sparkSession, "key_set int, duplicate_rows bigint")]
     for number, keys in enumerate(key_sets):
-        duplicates.append(count_duplicates(table, sorted(keys)).withColumn("key_set", F.lit(number)))
+        counted = count_duplicates(table, sorted(keys))
+        duplicates.append(counted.withColumn("key_set", F.lit(number)))
 
     outcomes = ["null_failures", "key_column_missing", "duplicate_rows", "dates_out_of_range"]
     failed = any_of(F.col(name).cast("boolean") for name in outcomes)

@@ -8,6 +8,13 @@ from functools import cached_property
 
 from pyspark.sql import SparkSession
 
+# On a local or mounted file system, Hadoop puts a hidden checksum file beside each file that it
+# writes. Parquet pages carry checksums of their own, so these options leave it out.
+PARQUET_OPTIONS = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
+
 
 @dataclass(frozen=True)
 class Location:

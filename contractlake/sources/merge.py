@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from contractlake.functions.columns import column
 from contractlake.operators.cleaning import ARRIVAL, ENVELOPE, latest_per_key
-from contractlake.operators.combine import KeySet, join_null_safe, union_all
+from contractlake.operators.combine import join_null_safe, union_all
 from contractlake.sources.scratch import staged
 from contractlake.sources.table import Table
 
@@ -84,11 +84,6 @@ def insert_new(table: Table, rows: DataFrame, keys: Sequence[str]) -> None:
         table.append(join_null_safe(incoming, known, keys, "left_anti"))
 
 
-def partitions_of(table: Table, rows: DataFrame) -> KeySet:
-    """The partitions of the table that `rows` fall into."""
-    return KeySet(table.with_partition_columns(rows), table.partition_columns())
-
-
 def _with_arrival(table: Table) -> Table:
     return replace(table, schema=StructType([*table.schema, *ENVELOPE]))
 
@@ -96,14 +91,14 @@ def _with_arrival(table: Table) -> Table:
 def _rows_beside(table: Table, incoming: DataFrame) -> DataFrame:
     """The stored rows of the partitions that the incoming rows fall into."""
     table.finish_rewrites()
-    return partitions_of(table, incoming).inside(table.read(all_columns=True))
+    return table.read_partitions(table.partitions_of(incoming))
 
 
 def _apply(
     table: Table, stored: DataFrame, incoming: DataFrame, clashes: DataFrame, keys: Sequence[str]
 ) -> None:
     """Store `incoming`: by rewriting the partitions of `clashes`, and by appending elsewhere."""
-    contested = partitions_of(table, clashes)
+    contested = table.partitions_of(clashes)
     if contested:
         replaced = incoming.select(*map(column, keys)).distinct()
         kept = join_null_safe(contested.inside(stored), replaced, keys, "left_anti")

@@ -6,7 +6,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from contractlake.sources.files import Location, NewFolder
+from contractlake.sources.files import PARQUET_OPTIONS, Location, NewFolder
 
 
 def shared_folder(spark: SparkSession) -> Location:
@@ -31,7 +31,7 @@ def materialize(rows: DataFrame, folder: NewFolder | None = None) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = folder or NewFolder(shared_folder(spark), "rows")
-    rows.write.parquet(folder.path)
+    rows.write.options(**PARQUET_OPTIONS).parquet(folder.path)
     return spark.read.schema(rows.schema).parquet(folder.pattern)
 
 

@@ -3,6 +3,7 @@
 All reading and writing is Spark's own. A table has one writer at a time.
 """
 
+import re
 import secrets
 from collections.abc import Collection
 from contextlib import AbstractContextManager
@@ -15,9 +16,9 @@ from pyspark.sql.types import StructType
 
 from contractlake.functions.clock import PERIODS, period_name, utc_day
 from contractlake.functions.columns import column
-from contractlake.operators.combine import empty_table, join_null_safe
+from contractlake.operators.combine import KeySet, empty_table, join_null_safe
 from contractlake.session import settings
-from contractlake.sources.files import Location, NewFolder
+from contractlake.sources.files import PARQUET_OPTIONS, Location, NewFolder
 from contractlake.sources.scratch import materialize
 
 # Rows may carry this column to say which file of their partition they go to. It is not stored.
@@ -28,6 +29,13 @@ _WHOLE, _PARTITIONS = "static", "dynamic"
 
 _PENDING, _LABEL = "_PENDING", "_LABEL"
 
+# Up to this many folders are looked up one by one. For more, listing all in parallel is faster.
+MAX_NAMED_FOLDERS = 200
+
+# How Spark names partition folders: the characters it writes as %XX, and its word for null.
+_ESCAPED = r"""[\x01-\x1f\x7f"#%'*/:=?\\{\[\]^]"""
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 
 def partition_discovery(spark: SparkSession) -> AbstractContextManager:
     """Settings under which a partitioned folder is opened.
@@ -86,27 +94,39 @@ class Table:
                 rows = rows.withColumn(period, period_name(day, period))
         return rows
 
-    def read(self, only: Collection[str] | None = None, *, all_columns: bool = False) -> DataFrame:
-        """The table's rows, or `only` those with these values in its first partition column.
+    def read(self, *, all_columns: bool = False) -> DataFrame:
+        """The table's rows; none, but typed, if nothing has been stored yet.
 
-        No other partition's folder is even listed. Undeclared columns are taken from one file,
-        unless `all_columns` asks for those of every file, as a job that rewrites rows must.
+        Undeclared columns are taken from one file, unless `all_columns` asks for those of every
+        file, as a job that rewrites rows must.
         """
-        layout = self.partition_columns()
-        folders = [self.location] if only is None else self._folders_of(only)
-        if paths := [folder.pattern for folder in folders if _stored_layout(folder) is not None]:
-            reader = self.spark.read.options(basePath=self.location.path, mergeSchema=all_columns)
-            with partition_discovery(self.spark):
-                rows = self._conform(reader.parquet(*paths), layout)
-        else:
-            rows = self.with_partition_columns(empty_table(self.spark, self.schema))
-        for saved, extent in self._unfinished_rewrites():
-            newer = self.spark.read.parquet(saved.pattern).drop(FILE_NUMBER)
-            if extent == _PARTITIONS:
-                kept = join_null_safe(rows, newer, layout, "left_anti")
-                newer = kept.unionByName(newer, allowMissingColumns=True)
-            rows = newer
-        return rows if only is None else rows.where(column(layout[0]).isin(*only))
+        return self._read([self.location], all_columns)
+
+    def read_where(
+        self, name: str, values: Collection[str | None], *, all_columns: bool = False
+    ) -> DataFrame:
+        """The rows that have one of the values, given as text, in a column.
+
+        If that is the first partition column, no other partition's folder is even listed.
+        """
+        folders = [self.location]
+        if self.partition_columns()[:1] == (name,) and len(values) <= MAX_NAMED_FOLDERS:
+            folders = [self.location / _folder_name(name, value) for value in set(values)]
+        text = column(name).cast("string")
+        wanted = text.isin(*values) | text.isNull() if None in values else text.isin(*values)
+        return self._read(folders, all_columns).where(wanted)
+
+    def partitions_of(self, rows: DataFrame) -> KeySet:
+        """The partitions that `rows` fall into, whether they are stored yet or not."""
+        return KeySet(self.with_partition_columns(rows), self.partition_columns())
+
+    def read_partitions(self, partitions: KeySet) -> DataFrame:
+        """The rows of these partitions, with all the columns that they have."""
+        values = partitions.leading_values
+        if values is None or len(values) > MAX_NAMED_FOLDERS:
+            return partitions.inside(self.read(all_columns=True))
+        first = self.partition_columns()[0]
+        return partitions.inside(self.read_where(first, values, all_columns=True))
 
     def files(self) -> DataFrame:
         """One row per data file: its partition columns, as text, and `bytes`. None is opened."""
@@ -184,9 +204,21 @@ class Table:
     def _periods(self, layout: tuple[str, ...]) -> list[str]:
         return [name for name in layout if name in PERIODS and name not in self.schema.names]
 
-    def _folders_of(self, values: Collection[str]) -> list[Location]:
-        folders = self.location.children()
-        return [folder for folder in folders if unquote(folder.name.partition("=")[2]) in values]
+    def _read(self, folders: list[Location], all_columns: bool) -> DataFrame:
+        layout = self.partition_columns()
+        if paths := [folder.pattern for folder in folders if _stored_layout(folder) is not None]:
+            reader = self.spark.read.options(basePath=self.location.path, mergeSchema=all_columns)
+            with partition_discovery(self.spark):
+                rows = self._conform(reader.parquet(*paths), layout)
+        else:
+            rows = self.with_partition_columns(empty_table(self.spark, self.schema))
+        for saved, extent in self._unfinished_rewrites():
+            newer = self._conform(self.spark.read.parquet(saved.pattern).drop(FILE_NUMBER), layout)
+            if extent == _PARTITIONS:
+                kept = join_null_safe(rows, newer, layout, "left_anti")
+                newer = kept.unionByName(newer, allowMissingColumns=True)
+            rows = newer
+        return rows
 
     def _conform(self, stored: DataFrame, layout: tuple[str, ...]) -> DataFrame:
         """Put the declared columns first, typing those that are folder names or in no file."""
@@ -202,7 +234,8 @@ class Table:
     def _write(self, rows: DataFrame, replace: str | None) -> None:
         self.set_label("")
         layout = self.partition_columns()
-        writer = self._arrange(self.with_partition_columns(rows), layout).write.partitionBy(*layout)
+        arranged = self._arrange(self.with_partition_columns(rows), layout)
+        writer = arranged.write.options(**PARQUET_OPTIONS).partitionBy(*layout)
         if replace:
             writer.option("partitionOverwriteMode", replace)
         # With an attempt number of its own, a write never commits files left by a killed one.
@@ -225,6 +258,11 @@ class Table:
         return rows.sortWithinPartitions(*order) if self.sort_by else rows
 
 
+def _folder_name(name: str, value: str | None) -> str:
+    parts = (name, value or _NULL_PARTITION)
+    return "=".join(re.sub(_ESCAPED, lambda found: f"%{ord(found[0]):02X}", part) for part in parts)
+
+
 def _stored_layout(folder: Location) -> tuple[str, ...] | None:
     """The partition columns on the way down to a data file; None if there is no such file."""
     for child in folder.children():

@@ -13,7 +13,7 @@ from contractlake.functions.columns import any_of, column
 from contractlake.functions.exact import exceeds_percentage, percentage
 from contractlake.operators.rules import ParsedTable
 from contractlake.sources.lake import Lake
-from contractlake.sources.merge import insert_new, partitions_of, replace_groups
+from contractlake.sources.merge import insert_new, replace_groups
 from contractlake.sources.table import Table
 from contractlake.streaming.runner import start_stream
 
@@ -43,7 +43,7 @@ def stream_window_checks(
 
     def recount(batch: DataFrame) -> None:
         insert_new(ledger, batch.distinct(), ["message_id"])
-        touched = partitions_of(ledger, batch).inside(ledger.read())
+        touched = ledger.read_partitions(ledger.partitions_of(batch))
         replace_groups(windows, _count_windows(touched, contract), ["window_start"])
 
     return start_stream(lake, f"{dataset}_windows", flags, recount, interval)

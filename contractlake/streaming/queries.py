@@ -9,8 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from contractlake.contracts import WEATHER, YIELD
 from contractlake.operators.enrich import summarize_weather
 from contractlake.plans.intake import uploads_table
-from contractlake.plans.layers import write_silver
-from contractlake.session import side_by_side
+from contractlake.plans.queries import load_silver
 from contractlake.sources.deliveries import Deliveries
 from contractlake.sources.lake import Lake
 from contractlake.sources.merge import read_with_arrival
@@ -51,11 +50,7 @@ def stream_gold_refresh(
 ) -> DataFrame:
     """The running season's gold, after both feeds were streamed over the clean extracts."""
     lake, deliveries = Lake.scratch(spark, lot_folders=False), Deliveries(spark, folder)
-    side_by_side(
-        spark,
-        lambda: write_silver(lake, "yield", deliveries.extract(YIELD)),
-        lambda: write_silver(lake, "weather", deliveries.extract(WEATHER)),
-    )
+    load_silver(lake, deliveries)
     feeds = deliveries.feed_stream(YIELD), deliveries.feed_stream(WEATHER)
     layers.stream_gold(lake, season, *feeds).awaitTermination()
     return lake.gold().read()

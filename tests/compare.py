@@ -1,6 +1,7 @@
-"""Comparing a query's rows with those of its DuckDB statement."""
+"""Comparing a query's rows with those of its DuckDB statement, and looking at its plan."""
 
 import math
+import re
 from pathlib import Path
 
 import duckdb
@@ -10,7 +11,7 @@ from pyspark.sql import DataFrame
 
 def connect(folder: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view for every table of the folder."""
-    connection = duckdb.connect()
+    connection = duckdb.connect(config={"threads": 2})
     connection.execute("SET TimeZone = 'UTC'")
     for table in Path(folder).glob("*.parquet"):
         files = table / "*.parquet" if table.is_dir() else table
@@ -29,6 +30,15 @@ def assert_matches_sql(result: DataFrame, sql: str, folder: str) -> None:
         assert got == wanted or all(map(_close, got, wanted)), f"{got} != {wanted}"
 
 
+def plan_of(result: DataFrame) -> str:
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
+def assert_plan_scales(result: DataFrame) -> None:
+    """No step pairs all rows with each other or hands rows to Python."""
+    assert not re.findall("CartesianProduct|NestedLoopJoin|EvalPython|InPandas", plan_of(result))
+
+
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
     return [(field.name, str(field.type).partition(", tz=")[0]) for field in table.schema]
 

@@ -3,6 +3,7 @@
 from contractlake.contracts import WEATHER, YIELD, Contract, Field, load_contract
 from contractlake.operators.checks import (
     audit,
+    check_plausibility,
     check_quality,
     date_range,
     null_percentage,
@@ -10,7 +11,13 @@ from contractlake.operators.checks import (
 )
 from contractlake.operators.cleaning import clean
 from contractlake.operators.validation import explain_failures, validate
-from contractlake.plans.layers import build_gold, clean_silver, ingest_bronze, rebuild_gold
+from contractlake.plans.layers import (
+    build_gold,
+    clean_silver,
+    ingest_bronze,
+    rebuild_gold,
+    rebuild_silver,
+)
 from contractlake.plans.season import Retry, StageFailed, run_season
 from contractlake.session import create_session
 from contractlake.sources.catalog import declare_table
@@ -28,6 +35,7 @@ __all__ = [
     "StageFailed",
     "audit",
     "build_gold",
+    "check_plausibility",
     "check_quality",
     "clean",
     "clean_silver",
@@ -39,6 +47,7 @@ __all__ = [
     "load_contract",
     "null_percentage",
     "rebuild_gold",
+    "rebuild_silver",
     "run_season",
     "unique_keys",
     "validate",

@@ -76,7 +76,7 @@ def correlate_yield(preharvest: DataFrame, min_weather_days: int = 100) -> DataF
         .dropna()
     )
     x_varies, y_varies = (F.min(name) < F.max(name) for name in ("x", "y"))
-    covariance = F.covar_pop("x", "y")
+    covariance = F.when(y_varies, F.covar_pop("x", "y")).otherwise(0.0)
     spread = F.stddev_pop("x") * F.stddev_pop("y")
     slope = F.when(x_varies, F.try_divide(covariance, F.var_pop("x")))
     return pairs.groupBy("cultivo", "metric").agg(

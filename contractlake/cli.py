@@ -76,7 +76,10 @@ def _gold(spark: SparkSession, args: Namespace) -> None:
 
 def _rebuild(spark: SparkSession, args: Namespace) -> None:
     """Replace gold whole with every season that silver holds."""
-    layers.rebuild_gold(_lake(spark, args))
+    lake = _lake(spark, args)
+    for dataset in args.silver:
+        layers.rebuild_silver(lake, dataset)
+    layers.rebuild_gold(lake)
 
 
 def _declare(spark: SparkSession, args: Namespace) -> None:
@@ -144,6 +147,7 @@ _ARGUMENTS = {
     "output": {"help": "a folder that does not exist yet"},
     "--retry-wait": {"type": float, "default": 30, "help": "seconds before the first retry"},
     "--force": {"action": "store_true", "help": "also redo layers whose input has not changed"},
+    "--silver": {"nargs": "+", "default": [], "help": "first rebuild these datasets from bronze"},
     "--every": {"help": 'keep running at this interval, such as "5 minutes"'},
     "--files-per-batch": {"type": int, "help": "take at most this many new files at a time"},
 }
@@ -154,7 +158,7 @@ _COMMANDS: dict[Command, tuple[str, ...]] = {
     _clean: ("root", "dataset", "seasons"),
     _gate: ("root", "dataset", "seasons"),
     _gold: ("root", "seasons"),
-    _rebuild: ("root",),
+    _rebuild: ("root", "--silver"),
     _declare: ("root", "namespace"),
     _merge: ("root", "dataset", "deliveries"),
     _stream: ("root", "season", "deliveries", "--every", "--files-per-batch"),

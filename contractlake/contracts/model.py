@@ -59,8 +59,12 @@ class Field:
 class Contract:
     """A dataset's columns, quality limits, storage layout and delivery agreement.
 
-    A limit that is left out switches its check off. `multiline` says whether quoted fields of the
-    raw file run over line ends, and `null_values` which texts in it stand for a missing value.
+    A limit that is left out switches its check off.
+
+    Attributes:
+        plausibility: Named SQL conditions that a row's typed columns should meet together.
+        multiline: Whether quoted fields of the raw file may hold line breaks.
+        null_values: The texts in the raw file that stand for a missing value.
     """
 
     name: str
@@ -68,9 +72,10 @@ class Contract:
     max_null_pct: float | None = None
     unique_keys: tuple[str, ...] = ()
     date_range: tuple[date, date] | None = None
+    plausibility: tuple[tuple[str, str], ...] = ()
     partition_keys: tuple[str, ...] = ()
     max_delay_hours: int | None = None
-    multiline: bool | None = None
+    multiline: bool = False
     null_values: tuple[str, ...] = ()
     version: str | None = None
     owner: str | None = None
@@ -86,9 +91,10 @@ class Contract:
             max_null_pct=quality.get("max_null_pct"),
             unique_keys=tuple(quality.get("unique_keys", ())),
             date_range=(_as_date(days["min"]), _as_date(days["max"])) if days else None,
+            plausibility=tuple(document.get("plausibility", {}).items()),
             partition_keys=tuple(document.get("partitioning", {}).get("keys", ())),
             max_delay_hours=document.get("sla", {}).get("max_delay_hours"),
-            multiline=csv.get("multiline"),
+            multiline=csv.get("multiline", False),
             null_values=tuple(csv.get("null_values", ())),
             version=document.get("version"),
             owner=document.get("owner"),

@@ -59,6 +59,11 @@ def to_day(text: Column, date_format: str = ISO_DATE) -> Column:
     return F.when(text.rlike(rf"\A{shape}\z"), day)
 
 
+def day_text(day: Column, date_format: str = ISO_DATE) -> Column:
+    """The date written in the strftime format."""
+    return F.date_format(day, _spark_pattern(date_format))
+
+
 def unknown_directives(date_format: str) -> list[str]:
     """The directives that `to_day` cannot interpret, and would take for literal text."""
     directives = [token for token in _tokens(date_format) if token.startswith("%")]

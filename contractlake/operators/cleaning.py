@@ -4,6 +4,7 @@ Duplicates are resolved by aggregation rather than by a window. Each task then r
 copies before the shuffle, so a key that was sent a billion times costs one row per task.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, GroupedData
@@ -54,13 +55,13 @@ def with_broken_rules(table: DataFrame, contract: Contract) -> DataFrame:
 
 
 def deduplicate(rows: DataFrame, contract: Contract) -> DataFrame:
-    """One row per unique key, chosen by `preference`, so the order of the input never matters."""
+    """One typed row per unique key, chosen by `best_values`, so row order never matters."""
     keys = contract.unique_keys
     if not keys:
         return rows
     declared = [name for name in contract.value_columns if name in rows.columns]
     others = [name for name in rows.columns if name not in contract.columns and name not in keys]
-    return _one_per_key(rows, keys, F.min(preference(declared, others)))
+    return _one_per_key(rows, keys, best_values(rows, declared, tie_breakers=others))
 
 
 def latest_per_key(messages: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -69,26 +70,44 @@ def latest_per_key(messages: DataFrame, keys: Sequence[str]) -> DataFrame:
     return _one_per_key(messages, keys, F.max(F.struct(*ARRIVAL, *map(column, others))))
 
 
-def preference(columns: Sequence[str], tie_breakers: Sequence[str] = ()) -> Column:
-    """A struct that holds the columns and is least for the best of a key's rows.
+def best_values(
+    rows: DataFrame,
+    columns: Sequence[str],
+    tie_breakers: Sequence[str] = (),
+    among: Column | None = None,
+) -> Column:
+    """Aggregate: a struct of the columns and tie breakers from the best of a key's rows.
 
     That row has the fewest nulls in `columns`, then the lowest values in order, with nulls last.
+    With `among`, only rows that meet the condition compete, and without any the struct is null.
     """
+    names = [*columns, *tie_breakers]
+    # Parsed numbers are never NaN, which ranks above them all and can therefore stand for null.
+    numbers = {name for name, kind in rows.dtypes if kind == "double" and name in columns}
     nulls = sum((column(name).isNull().cast("int") for name in columns), F.lit(0))
     order = [nulls.alias("_nulls")]
-    for index, name in enumerate([*columns, *tie_breakers]):
-        order += [column(name).isNull().alias(f"_null_{index}"), column(name)]
-    return F.struct(*order)
+    for index, name in enumerate(names):
+        if name in numbers:
+            order.append(F.coalesce(column(name), F.lit(math.nan)).alias(name))
+        else:
+            order += [column(name).isNull().alias(f"_null_{index}"), column(name)]
+    best = F.min(F.struct(*order) if among is None else F.when(among, F.struct(*order)))
+    values = [F.nanvl(best[name], F.lit(None)) if name in numbers else best[name] for name in names]
+    return F.when(best.isNotNull(), record(**dict(zip(names, values))))
 
 
 def group_by_key(rows: DataFrame, keys: Sequence[str]) -> GroupedData:
     """The rows grouped for picking each key's least or greatest struct.
 
-    Spark does that by sorting, and compares only the first eight bytes cheaply. With a hash of the
-    key in front, those decide nearly every comparison, which saves a third of the time.
+    Spark does that by sorting, and compares only the first eight bytes cheaply. So one number goes
+    in front that nearly always tells keys apart: a hash of all but the dates, followed by the day.
+    It also keeps a lot's rows together, which lets the shuffle compress them.
     """
-    key = list(map(column, keys))
-    return rows.groupBy(F.xxhash64(*key).alias("_hash"), *key)
+    dates = [name for name, kind in rows.dtypes if kind == "date" and name in keys]
+    series = F.hash(F.lit(0), *[column(name) for name in keys if name not in dates])
+    days = [F.unix_date(column(name)) for name in dates]
+    position = sum(days, F.shiftleft(series.cast("long"), 24))
+    return rows.groupBy(position.alias("_position"), *map(column, keys))
 
 
 def _one_per_key(rows: DataFrame, keys: Sequence[str], winner: Column) -> DataFrame:

@@ -1,9 +1,9 @@
-"""Joins and unions."""
+"""Joins, unions, and the small tables that reports are made of."""
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -26,6 +26,15 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda rows, part: rows.unionByName(part, allowMissingColumns=True), parts)
 
 
+def aggregate_rows(table: DataFrame, rows: list[Column], schema: str | None = None) -> DataFrame:
+    """Evaluate structs of aggregates in one pass over the table, and return each as a row.
+
+    `schema` names and types their fields, which is needed if there may be no structs at all.
+    """
+    structs = F.array(*rows).cast(f"array<struct<{schema}>>") if schema else F.array(*rows)
+    return table.agg(structs.alias("rows")).select(F.inline("rows"))
+
+
 def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """A table without rows, which the optimizer drops from any union or join that it is in."""
     return spark.read.schema(schema).parquet().limit(0)

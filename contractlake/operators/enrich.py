@@ -45,8 +45,8 @@ def attach_weather(
     if its measured size is small, and otherwise shuffles and splits skewed partitions.
     """
     per_mm = rounded_ratio(
-        F.col("rinde_kg_ha").cast("decimal(30,18)"),
-        F.col("total_precip_mm").cast("decimal(14,1)"),
+        F.col("rinde_kg_ha").try_cast("decimal(30,18)"),
+        F.col("total_precip_mm").try_cast("decimal(14,1)"),
         digits=2,
     )
     return harvests.join(summary, list(on), "left").select(

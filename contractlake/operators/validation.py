@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from contractlake.contracts import Contract, Field
 from contractlake.functions.columns import record
-from contractlake.operators.combine import single_row
+from contractlake.operators.combine import aggregate_rows, single_row
 from contractlake.operators.rules import ParsedTable
 
 WHOLE_TABLE = "*"
@@ -32,8 +32,7 @@ def count_violations(table: DataFrame, contract: Contract) -> DataFrame:
         record(rule_name=rule, column_name=name, violations=count)
         for (rule, name), count in counts.items()
     ]
-    report = parsed.rows.agg(F.array(*rows).alias("rows")).select(F.inline("rows"))
-    return report.withColumn("passed", F.col("violations") == 0)
+    return aggregate_rows(parsed.rows, rows).withColumn("passed", F.col("violations") == 0)
 
 
 def column_differences(table: DataFrame, contract: Contract) -> dict[str, list[str]]:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from contractlake.contracts import WEATHER, YIELD, Contract
 from contractlake.functions.columns import comma_list, labels_where
-from contractlake.operators.cleaning import ARRIVAL, clean, group_by_key, preference, usable_rows
+from contractlake.operators.cleaning import ARRIVAL, best_values, clean, group_by_key, usable_rows
 from contractlake.operators.combine import union_all
 from contractlake.operators.enrich import attach_weather, summarize_weather
 from contractlake.operators.history import revisions, slice_log
@@ -83,14 +83,12 @@ def _both_versions(extract: DataFrame, messages: DataFrame, contract: Contract)
     """The clean rows as `version` "old", and the rows after merging the messages as "new"."""
     keys, values = contract.unique_keys, contract.value_columns
     is_message = F.col("message_id").isNotNull()
-    winners = group_by_key(usable_rows(union_all([extract, messages]), contract), keys).agg(
-        F.min(F.when(~is_message, preference(values))).alias("stored"),
+    usable = usable_rows(union_all([extract, messages]), contract)
+    winners = group_by_key(usable, keys).agg(
+        best_values(usable, values, among=~is_message).alias("stored"),
         F.max(F.when(is_message, F.struct(*ARRIVAL, *values))).alias("latest"),
     )
-    stored, latest = [
-        F.when(winner.isNotNull(), F.struct(*[winner[name].alias(name) for name in values]))
-        for winner in (F.col("stored"), F.col("latest"))
-    ]
+    stored, latest = F.col("stored"), F.col("latest").dropFields(*ARRIVAL)
     versions = F.stack(F.lit(2), F.lit("old"), stored, F.lit("new"), F.coalesce(latest, stored))
     rows = winners.select(*keys, versions.alias("version", "row"))
     return rows.where(F.col("row").isNotNull()).select(*keys, "version", "row.*")

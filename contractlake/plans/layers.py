@@ -40,6 +40,17 @@ def build_gold(lake: Lake, seasons: Seasons) -> Table:
     return write_gold(lake, silver_harvests(lake, seasons), silver_weather_summary(lake))
 
 
+def rebuild_silver(lake: Lake, dataset: str) -> Table:
+    """Replace silver whole with what all of bronze gives now, as after a change of rules.
+
+    Unlike `clean_silver`, this also removes lots that have no usable bronze rows left, and with
+    them all merged messages. Merge the feed again to get those back.
+    """
+    silver = lake.silver(dataset)
+    silver.rewrite(clean(bronze_rows(lake, dataset), lake.contract(dataset)))
+    return silver
+
+
 def rebuild_gold(lake: Lake) -> Table:
     """Replace gold whole with every season that silver holds, as after a change of rules."""
     return replace_gold(lake, silver_harvests(lake), silver_weather_summary(lake))
@@ -78,8 +89,7 @@ def write_gold(lake: Lake, harvests: DataFrame, weather_summary: DataFrame) -> T
 def replace_gold(lake: Lake, harvests: DataFrame, weather_summary: DataFrame) -> Table:
     """Like `write_gold`, but nothing else survives. The old table stays until the new is whole."""
     gold = lake.gold()
-    write = gold.overwrite if gold.is_new() else gold.rewrite
-    write(attach_weather(harvests, weather_summary))
+    gold.rewrite(attach_weather(harvests, weather_summary))
     return gold
 
 

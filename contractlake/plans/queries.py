@@ -34,7 +34,9 @@ PREVIOUS_SEASON = "2023"
 
 def lake_with_raw_files(deliveries: Deliveries, *contracts: Contract) -> Lake:
     """A new lake that holds the datasets' extracts, row for row, as its raw CSV files."""
-    lake = Lake.scratch(deliveries.spark)
+    # An extract's text may hold anything, line breaks included.
+    harvests, weather = (replace(contract, multiline=True) for contract in (YIELD, WEATHER))
+    lake = replace(Lake.scratch(deliveries.spark), harvests=harvests, weather=weather)
     exports = [partial(write_csv, deliveries.extract(c), lake.raw(c.name)) for c in contracts]
     side_by_side(lake.spark, *exports)
     return lake

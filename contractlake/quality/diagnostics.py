@@ -7,6 +7,7 @@ from contractlake.contracts import Contract
 from contractlake.functions.columns import any_of, column, comma_list, labels_where, record
 from contractlake.functions.exact import percentage
 from contractlake.operators.checks import check_groups
+from contractlake.operators.combine import aggregate_rows
 from contractlake.operators.rules import ParsedTable
 
 # The column of a reconciliation in which rows dropped by each rule are counted.
@@ -119,4 +120,4 @@ def estimate_fault_rates(
         )
         for name in raw.columns
     ]
-    return parsed.rows.agg(F.array(*rates).alias("rates")).select(F.inline("rates"))
+    return aggregate_rows(parsed.rows, rates)

@@ -45,7 +45,8 @@ def draft_contract(raw: DataFrame) -> DataFrame:
     """Propose a type, nullability, bounds and allowed values for each column of dirty data."""
     counts = materialize(value_counts(raw))
     columns = _infer_types(counts)
-    values = counts.join(columns, "column_name")
+    # One row per column is small enough to broadcast, and too few keys to shuffle the values by.
+    values = counts.join(F.broadcast(columns), "column_name")
     bounds = _bounds(values.where(F.col("column_type") == "numeric"))
     allowed = _allowed_values(values.where(F.col("column_type") == "string"))
     draft = columns.join(bounds, "column_name", "left").join(allowed, "column_name", "left")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from contractlake.contracts import DATASETS, ORDER_LINES, WEATHER, YIELD, Contract
 from contractlake.contracts.registry import StoredContract
-from contractlake.operators.checks import audit, check_quality
+from contractlake.operators.checks import audit, check_plausibility, check_quality
 from contractlake.operators.combine import union_all
 from contractlake.operators.validation import explain_failures, validate
 from contractlake.quality import (
@@ -16,6 +16,7 @@ from contractlake.quality import (
     files,
     harvests,
     profiling,
+    repairs,
     sensors,
     sketches,
     timeliness,
@@ -54,6 +55,12 @@ def quality_suite_weather(spark: SparkSession, folder: str) -> DataFrame:
     return check_quality(Deliveries(spark, folder).extract(WEATHER), WEATHER)
 
 
+def plausibility_checks(spark: SparkSession, folder: str) -> DataFrame:
+    """How many raw rows hold values that contradict each other, such as swapped temperatures."""
+    deliveries = Deliveries(spark, folder)
+    return _per_dataset(lambda c: check_plausibility(deliveries.extract(c), c))
+
+
 def new_dataset_checks(spark: SparkSession, folder: str) -> DataFrame:
     """All checks on order lines, a typed table for which there is a contract but no code."""
     return audit(Deliveries(spark, folder).table(ORDER_LINES.name), ORDER_LINES)
@@ -130,6 +137,12 @@ def invalid_value_inventory(spark: SparkSession, folder: str) -> DataFrame:
     return _per_dataset(lambda c: diagnostics.invalid_values(deliveries.extract(c), c))
 
 
+def value_repair_proposals(spark: SparkSession, folder: str) -> DataFrame:
+    """The invalid values of both extracts that a common slip explains, and what was meant."""
+    deliveries = Deliveries(spark, folder)
+    return _per_dataset(lambda c: repairs.propose_repairs(deliveries.extract(c), c))
+
+
 def lot_quality_scorecard(spark: SparkSession, folder: str) -> DataFrame:
     """The weather contract's checks for each lot's station."""
     return diagnostics.scorecard(Deliveries(spark, folder).extract(WEATHER), WEATHER, by="lote")

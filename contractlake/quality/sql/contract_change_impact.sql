@@ -20,6 +20,10 @@ rejected AS (
     JOIN extract_rows AS r USING (dataset)
     LEFT JOIN rejected AS now ON now.contract_id = c.contract_id AND now.row_id = r.row_id
     LEFT JOIN rejected AS earlier ON earlier.contract_id = previous_id AND earlier.row_id = r.row_id
+    UNION ALL
+    -- A row of no copies keeps the contracts of an empty extract in the result.
+    SELECT contract_id, previous_id, 0, false, CASE WHEN previous_id IS NOT NULL THEN false END
+    FROM contracts JOIN {declared_columns} USING (dataset)
 )
 SELECT contract_id, previous_id,
        sum(copies * (NOT is_rejected)::INT)::BIGINT AS accepted_rows,

@@ -1,10 +1,11 @@
 WITH raw AS (
     SELECT * FROM {judged_weather} WHERE source = 'extract'
 ), checks AS (
-    SELECT 'null_percentage' AS check_name, column_name, count(*) - count(cell) AS violations,
-           round_even(10000 * violations / count(*), 0) / 100 AS null_pct,
-           NULL AS sample_values, violations * 100 <= 10 * count(*) AS passed
-    FROM {raw_cells}
+    SELECT 'null_percentage' AS check_name, column_name,
+           (sum(n) FILTER (cell IS NULL))::BIGINT AS violations,
+           round_even(10000 * violations / nullif(sum(n), 0), 0) / 100 AS null_pct,
+           NULL AS sample_values, violations * 100 <= 10 * sum(n) AS passed
+    FROM {value_counts}
     WHERE dataset = 'weather'
     GROUP BY column_name
     UNION ALL

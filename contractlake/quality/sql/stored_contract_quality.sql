@@ -5,6 +5,7 @@ WITH contracts AS (
 null_shares AS (
     SELECT dataset, 100 * coalesce(sum(n) FILTER (cell IS NULL), 0) / sum(n) AS null_pct
     FROM counts
+    WHERE n > 0
     GROUP BY dataset, column_name
 ), key_sizes AS (
     SELECT contract_id, sum(copies) AS n,
@@ -19,10 +20,10 @@ null_shares AS (
                WHERE s.dataset = c.dataset AND null_pct > max_null_pct
            ) END AS null_failures,
            key_column_missing,
-           (
-               SELECT sum(CASE WHEN n > 1 THEN n ELSE 0 END)::BIGINT FROM key_sizes AS k
-               WHERE k.contract_id = c.contract_id
-           ) AS duplicate_rows,
+           CASE WHEN len(unique_keys) > 0 AND NOT key_column_missing THEN (
+               SELECT coalesce(sum(n), 0)::BIGINT FROM key_sizes AS k
+               WHERE k.contract_id = c.contract_id AND n > 1
+           ) END AS duplicate_rows,
            CASE WHEN min_date IS NOT NULL AND max_date IS NOT NULL THEN (
                SELECT coalesce(sum(n), 0)::BIGINT FROM counts
                WHERE counts.dataset = c.dataset AND on_day NOT BETWEEN min_date AND max_date

@@ -19,6 +19,6 @@ WITH judged AS (
            ]) AS rule_name
     FROM contract_versions
     JOIN contract_columns USING (contract_id)
-    JOIN {value_counts} USING (dataset, column_name)
+    JOIN (FROM {value_counts} WHERE n > 0) USING (dataset, column_name)
 )
 SELECT contract_id, column_id, column_name, rule_name, cell, n FROM judged WHERE rule_name NOT NULL

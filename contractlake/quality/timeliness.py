@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from contractlake.contracts import Contract
 from contractlake.functions.clock import add_hours, hours_between, utc_day, utc_midnight
+from contractlake.operators.combine import single_row, union_all
 from contractlake.operators.ranking import interpolated_quantile, with_running_totals
 from contractlake.operators.rules import ParsedTable
 
@@ -27,9 +28,10 @@ def freshness(
     if also_by is None:
         groups = parsed.rows.agg(latest)
     else:
-        each = parsed.rows.groupBy(also_by).agg(latest)
-        overall = each.agg(F.max("latest_date").alias("latest_date"))
-        groups = each.where(F.col(also_by).isNotNull()).unionByName(overall, True)
+        # Each group also counts under null, the whole table, which has its row even if it is empty.
+        each = union_all([parsed.rows.groupBy(also_by).agg(latest), single_row(table.sparkSession)])
+        twice = each.withColumn(also_by, F.explode(F.array(also_by, F.lit(None))))
+        groups = twice.groupBy(also_by).agg(F.max("latest_date").alias("latest_date"))
 
     next_due = add_hours(utc_midnight(F.col("latest_date")), 48)
     delay = F.floor(_overdue_hours(next_due, F.lit(as_of)))

@@ -14,11 +14,13 @@ from contractlake.contracts.registry import StoredContract
 from contractlake.functions.columns import any_of, column, record
 from contractlake.functions.exact import exceeds_percentage
 from contractlake.operators.checks import count_duplicates
-from contractlake.operators.combine import empty_table, union_all
+from contractlake.operators.combine import aggregate_rows, empty_table, union_all
 from contractlake.operators.rules import ParsedTable
 from contractlake.operators.validation import column_differences, severity
 
-FINDING_SCHEMA = "column_id bigint, column_name string, rule_name string, violations bigint"
+FINDINGS_TYPE = (
+    "array<struct<column_id bigint, column_name string, rule_name string, violations bigint>>"
+)
 QUALITY_SCHEMA = (
     "contract_id bigint, null_failures bigint, key_column_missing boolean, "
     "dates_out_of_range bigint, key_set int"
@@ -35,15 +37,15 @@ def validate_versions(table: DataFrame, versions: Sequence[StoredContract]) -> D
     rows = [
         record(
             contract_id=version.contract_id,
-            findings=_array_of(_findings(table, parsed, version), FINDING_SCHEMA),
+            findings=F.array(*_findings(table, parsed, version)).cast(FINDINGS_TYPE),
         )
         for version in versions
     ]
-    schema = f"contract_id bigint, findings array<struct<{FINDING_SCHEMA}>>"
+    schema = f"contract_id bigint, findings {FINDINGS_TYPE}"
     broken = F.filter("findings", lambda finding: finding.violations > 0)
     valid = F.forall(broken, lambda finding: severity(finding.rule_name) == "warning")
     return (
-        _aggregate_rows(parsed.rows, rows, schema)
+        aggregate_rows(parsed.rows, rows, schema)
         .select("contract_id", valid.alias("contract_valid"), F.inline(broken))
         .select(
             "contract_id",
@@ -87,7 +89,7 @@ def check_versions(table: DataFrame, versions: Sequence[StoredContract]) -> Data
     outcomes = ["null_failures", "key_column_missing", "duplicate_rows", "dates_out_of_range"]
     failed = any_of(F.col(name).cast("boolean") for name in outcomes)
     return (
-        _aggregate_rows(parsed.rows, rows, QUALITY_SCHEMA)
+        aggregate_rows(parsed.rows, rows, QUALITY_SCHEMA)
         .join(union_all(duplicates), "key_set", "left")
         .select("contract_id", *outcomes, (~failed).alias("all_passed"))
     )
@@ -118,7 +120,7 @@ def compare_versions(table: DataFrame, versions: Sequence[StoredContract]) -> Da
             )
         )
         previous_id, before = version.contract_id, now
-    return _aggregate_rows(parsed.rows.withColumns(rejects), rows, IMPACT_SCHEMA)
+    return aggregate_rows(parsed.rows.withColumns(rejects), rows, IMPACT_SCHEMA)
 
 
 def _parse_for(table: DataFrame, versions: Sequence[StoredContract]) -> ParsedTable:
@@ -165,12 +167,3 @@ def _iso_dates(contract: Contract) -> list[Field]:
 
 def _total(terms: Iterable[Column]) -> Column:
     return sum(terms, F.lit(0))
-
-
-def _array_of(rows: list[Column], schema: str) -> Column:
-    return F.array(*rows).cast(f"array<struct<{schema}>>")
-
-
-def _aggregate_rows(table: DataFrame, rows: list[Column], schema: str) -> DataFrame:
-    """Evaluate structs of aggregates in one pass, and return each as a row."""
-    return table.agg(_array_of(rows, schema).alias("rows")).select(F.inline("rows"))

@@ -23,6 +23,8 @@ def create_session(cores: int | None = None, conf: Mapping[str, str] | None = No
         "spark.ui.enabled": "false",
         # Recording a Python call site per expression triples the time it takes to build a plan.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
+        # Batches and jobs repeat each other's stages; this many stay compiled instead of a hundred.
+        "spark.sql.codegen.cache.maxEntries": "2000",
     }
     if cores:
         options |= {

@@ -160,7 +160,10 @@ class Table:
         only copy. So the rows are first saved beside the table. Until they are all in place,
         `read` takes them from there, and the next write starts by finishing the job.
         """
-        self._save_and_write(rows, _WHOLE)
+        if self.is_new():
+            self.overwrite(rows)
+        else:
+            self._save_and_write(rows, _WHOLE)
 
     def rewrite_partitions(self, rows: DataFrame) -> None:
         """`overwrite_partitions` with the safety of `rewrite`."""
@@ -238,7 +241,9 @@ class Table:
         writer = arranged.write.options(**PARQUET_OPTIONS).partitionBy(*layout)
         if replace:
             writer.option("partitionOverwriteMode", replace)
-        # With an attempt number of its own, a write never commits files left by a killed one.
+        # Files appear only once every task has succeeded, whatever the platform's default. And with
+        # an attempt number of its own, a write never commits files left by a killed one.
+        writer.option("mapreduce.fileoutputcommitter.algorithm.version", 1)
         writer.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
         writer.parquet(self.location.path, mode="overwrite" if replace else "append")
 
@@ -253,7 +258,8 @@ class Table:
             rows = rows.repartition(tasks, *partition)
         elif layout and self.sort_by:
             # Rebalancing merges small partitions into one task and splits large ones over many.
-            rows = rows.hint("rebalance", *partition)
+            # It needs some dozens of pieces to give even a few tasks equal shares.
+            rows = rows.hint("rebalance", max(tasks, 64), *partition)
         order = [column(name) for name in dict.fromkeys(layout + self.sort_by)]
         return rows.sortWithinPartitions(*order) if self.sort_by else rows
 

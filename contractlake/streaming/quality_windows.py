@@ -35,18 +35,20 @@ def stream_window_checks(
     A batch recounts only the windows that it touches.
     """
     contract, windows = lake.contract(dataset), windows_table(lake, dataset)
-    flags = _flag_messages(messages, contract)
+    window_day = utc_day(add_hours(F.col("received_at"), -WINDOW_START_HOUR_UTC))
+    messages = messages.withColumn("window_day", window_day)
+    flags = _flag_messages(messages, contract).schema
     # Windows are recounted one by one, so each has a folder of its own whatever the lake's period.
     ledger = replace(lake, period="day").growing_table(
-        "reports", f"{dataset}_messages", flags.schema, key="message_id", dated_by="window_day"
+        "reports", f"{dataset}_messages", flags, key="message_id", dated_by="window_day"
     )
 
     def recount(batch: DataFrame) -> None:
-        insert_new(ledger, batch.distinct(), ["message_id"])
+        insert_new(ledger, _flag_messages(batch, contract).distinct(), ["message_id"])
         touched = ledger.read_partitions(ledger.partitions_of(batch))
         replace_groups(windows, _count_windows(touched, contract), ["window_start"])
 
-    return start_stream(lake, f"{dataset}_windows", flags, recount, interval)
+    return start_stream(lake, f"{dataset}_windows", messages, recount, interval)
 
 
 def windows_table(lake: Lake, dataset: str) -> Table:
@@ -57,7 +59,7 @@ def _flag_messages(messages: DataFrame, contract: Contract) -> DataFrame:
     parsed = ParsedTable(messages, contract.fields)
     return parsed.rows.select(
         "message_id",
-        utc_day(add_hours(F.col("received_at"), -WINDOW_START_HOUR_UTC)).alias("window_day"),
+        "window_day",
         any_of(rule.broken for rule in parsed.row_rules()).alias("invalid"),
         any_of(rule.broken for rule in parsed.drop_rules(contract)).alias("dropped"),
         *[column(name).isNull().alias(f"{name}_is_null") for name in contract.columns],

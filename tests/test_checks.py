@@ -11,11 +11,13 @@ from contractlake import (
     Contract,
     Field,
     audit,
+    check_plausibility,
     check_quality,
     explain_failures,
     validate,
 )
 from contractlake.operators.checks import date_range, null_percentage, unique_keys
+from contractlake.quality.repairs import propose_repairs
 from contractlake.quality.timeliness import freshness
 from tests.samples import frame, harvest, reading, rows_of, values_of
 
@@ -124,7 +126,31 @@ def test_one_failed_check_fails_the_suite():
 
 
 def test_a_contract_without_checks_has_nothing_to_fail():
-    assert check_quality(frame([reading(), reading()]), Contract("bare", WEATHER.fields)).isEmpty()
+    table, bare = frame([reading(), reading()]), Contract("bare", WEATHER.fields)
+    assert check_quality(table, bare).isEmpty() and check_plausibility(table, bare).isEmpty()
+
+
+def test_plausibility_compares_typed_values_and_skips_rows_that_it_cannot_judge():
+    rows = [reading(temp_min=value) for value in ("9", "30", "31", "junk", None)]
+    assert rows_of(check_plausibility(frame(rows), WEATHER)) == [
+        ("rain_comes_with_humidity", 5, 0),
+        ("temperatures_in_order", 3, 1),
+    ]
+
+
+def test_a_repair_is_proposed_only_if_it_is_unambiguous_and_valid():
+    rows = [
+        *[harvest(rinde_kg_ha=text) for text in ("12,5", "12,5", "7 kg/ha", "1,200", "-3,5", "NA")],
+        *[harvest(fecha_cosecha=text) for text in ("2024-3-5 10:00", "13/03/2024", "2024-02-30")],
+        *[harvest(cultivo=text) for text in (" MAIZ", "sorgo")],
+    ]
+    assert rows_of(propose_repairs(frame(rows), YIELD)) == [
+        ("cultivo", " MAIZ", 1, "spelling", "maíz"),
+        ("fecha_cosecha", "13/03/2024", 1, "day_first", "2024-03-13"),
+        ("fecha_cosecha", "2024-3-5 10:00", 1, "year_first", "2024-03-05"),
+        ("rinde_kg_ha", "12,5", 2, "decimal_comma", "12.5"),
+        ("rinde_kg_ha", "7 kg/ha", 1, "unit", "7"),
+    ]
 
 
 def test_freshness_ignores_future_dates_and_fails_without_any():

@@ -47,10 +47,10 @@ def test_a_top_few_is_cut_down_in_each_task(spark, folders, name):
     assert re.search("WindowGroupLimit.*Partial", plan_of(QUERIES[name](spark, folders["small"])))
 
 
-def test_freshness_reads_only_dates_and_lots(spark, folders):
+def test_freshness_reads_only_dates_and_lots_and_only_once(spark, folders):
     plan = plan_of(QUERIES["freshness_sla"](spark, folders["small"]))
-    read = set(re.findall("ReadSchema: struct<(.*)>", plan))
-    assert read == {"fecha_cosecha:string", "fecha:string,lote:string"}
+    read = re.findall("ReadSchema: struct<(.*)>", plan)
+    assert read == ["fecha_cosecha:string", "fecha:string,lote:string"]
 
 
 def test_one_season_is_read_without_the_others(lake):

@@ -10,6 +10,8 @@ import pytest
 from contractlake import (
     WEATHER,
     YIELD,
+    Contract,
+    Field,
     Lake,
     Retry,
     StageFailed,
@@ -19,7 +21,8 @@ from contractlake import (
     run_season,
 )
 from contractlake.plans import season
-from contractlake.plans.layers import rebuild_gold, write_silver
+from contractlake.plans.corrections import merge_into_silver
+from contractlake.plans.layers import rebuild_gold, rebuild_silver, write_bronze, write_silver
 from contractlake.plans.staleness import audit_gold
 from contractlake.sources.raw import write_csv
 from tests.faults import stop_while_writing
@@ -29,6 +32,7 @@ from tests.samples import (
     files_of,
     frame,
     harvest,
+    message,
     reading,
     rows_of,
     values_of,
@@ -128,14 +132,21 @@ def test_a_lake_takes_its_names_from_its_own_contracts(spark, tmp_path):
     assert (tmp_path / "gold/oro/lote=007/campaña=2024").is_dir()
 
 
-@pytest.mark.parametrize("line_break", ["", "\n", "\r\n"], ids=["none", "LF", "CRLF"])
+@pytest.mark.parametrize("line_break", ["", "\n", "\r", "\r\n"], ids=["none", "LF", "CR", "CRLF"])
 def test_bronze_keeps_every_raw_text_and_row(lake, line_break):
+    lake = replace(lake, weather=replace(WEATHER, multiline=bool(line_break)))
     texts = [None, " ", "007", " a, b ", '"', '""', "\\", '\\"', "#x", "NA", f"ñ{line_break}ú"]
     raw = frame([dict.fromkeys(WEATHER.columns, text) for text in texts * 2])
     write_csv(raw.coalesce(1), lake.raw("weather"))
     assert rows_of(ingest_bronze(lake, "weather", "2024").read()) == rows_of(raw)
 
 
+def test_a_line_cut_off_inside_quotes_does_not_swallow_the_next(lake):
+    write_raw(lake, "weather", WEATHER_HEADER, '2024-03-01,"Sur, 2', *READINGS)
+    lots = values_of(ingest_bronze(lake, "weather", "2024").read(), "lote")
+    assert lots == ["007"] * len(READINGS) + ["Sur, 2"]
+
+
 def test_columns_are_matched_by_header_and_only_the_exact_season_is_taken(lake):
     header = "note,lote,campaña,cultivo,rinde_kg_ha,superficie_ha,fecha_cosecha"
     lines = ["late,007,2024,soja,1,2,x,surplus", ",B,2024", ",C,2024 ", ",D,02024", ",E,"]
@@ -161,6 +172,16 @@ def test_a_dataset_without_a_contract_gets_inferred_types_but_cannot_be_cleaned(
     assert not Path(lake.root, "silver").exists()
 
 
+def test_a_further_dataset_needs_only_a_contract(lake):
+    soil = Contract("soil", (Field("lote"), Field("ph", "numeric")), unique_keys=("lote",))
+    lake = replace(lake, other_contracts=(soil,))
+    write_raw(lake, "soil", "lote,ph", "A,6.5", "A,acid", "B,7")
+    ingest_bronze(lake, "soil", "2024")
+    assert rows_of(clean_silver(lake, "soil", "2024").read()) == [("A", 6.5), ("B", 7)]
+    silver = merge_into_silver(lake, "soil", frame([message(1, 0, {"lote": "A", "ph": "5"})]))
+    assert rows_of(silver.read(), "lote", "ph") == [("A", 5), ("B", 7)]
+
+
 def test_jobs_refuse_input_that_they_would_otherwise_take_for_empty(lake):
     write_raw(lake, "yield", YIELD_HEADER.replace(",", ";"))
     with pytest.raises(ValueError, match="lack the declared columns"):
@@ -171,6 +192,13 @@ def test_jobs_refuse_input_that_they_would_otherwise_take_for_empty(lake):
         build_gold(lake, "2024")
 
 
+def test_a_withdrawn_lot_stays_in_silver_until_that_is_rebuilt(lake):
+    write_silver(lake, "weather", frame([reading(), reading(lote="withdrawn")]))
+    write_bronze(lake, "weather", frame([reading()]))
+    assert values_of(clean_silver(lake, "weather", "2024").read(), "lote") == ["A", "withdrawn"]
+    assert values_of(rebuild_silver(lake, "weather").read(), "lote") == ["A"]
+
+
 def test_an_audit_finds_stale_gold_and_a_rebuild_leaves_nothing_of_it(lake):
     before = [harvest(campana="2022"), harvest(campana="2023", lote=None), harvest()]
     write_silver(lake, "yield", frame(before))

@@ -7,7 +7,8 @@ that each bring a header of their own.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_QUOTED = r'"(?:[^"]|"")*+"'
+# A comma, followed by either the inside of a quoted field or a plain field.
+_FIELD = r',(?:"((?:[^"]|"")*+)"(?=,|\z)|([^,]*))'
 
 
 def split_lines(content: Column) -> Column:
@@ -16,12 +17,19 @@ def split_lines(content: Column) -> Column:
     return F.filter(lines, lambda line: F.trim(line) != "")
 
 
-def split_fields(line: Column) -> Column:
-    """A line's fields, untrimmed. A field in double quotes may hold commas and loses its quotes."""
-    fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_QUOTED}|[^,]*),"), 1)
-    return F.when(line.contains('"'), F.transform(fields, _unquote)).otherwise(F.split(line, ","))
+def first_line(content: Column) -> Column:
+    """The first of `split_lines`, found without splitting the rest; null if there is none."""
+    line = F.regexp_extract(content, r"\A\uFEFF?+(?: *+\r?\n)*+(?! *\z)([^\n]*?)(?:\r?\n|\z)", 1)
+    return F.nullif(line, F.lit(""))
 
 
-def _unquote(field: Column) -> Column:
-    inside = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.like('"%"'), inside).otherwise(field)
+def split_fields(line: Column) -> Column:
+    """A line's fields, untrimmed. A field in double quotes may hold commas and loses its quotes.
+
+    A doubled quote stands for a single one.
+    """
+    # A line holds no line break, so that can separate the fields once their quotes are gone.
+    # Unquoting them one by one would take a lambda, for which Spark generates no code.
+    one_per_line = F.regexp_replace(F.concat(F.lit(","), line), _FIELD, "\n$1$2")
+    unquoted = F.replace(F.substr(one_per_line, F.lit(2)), F.lit('""'), F.lit('"'))
+    return F.when(line.contains('"'), F.split(unquoted, "\n")).otherwise(F.split(line, ","))

@@ -1,8 +1,8 @@
 """Turning a log of entries per key into numbered revisions with periods of validity.
 
 One key may hold a large share of all entries, too many for a window over the key. So the sorted log
-is cut into slices of equal size. Changes are found within each slice, and one summary row per key
-and slice carries the numbering across the cuts.
+is cut into slices of equal size. Changes are found within each slice, and for the few keys that
+were cut, one summary row per slice carries the numbering across.
 """
 
 from collections.abc import Sequence
@@ -28,22 +28,19 @@ def revisions(log: DataFrame, keys: Sequence[str], figures: Sequence[str]) -> Da
 
     `log` is a stored result of `slice_log`. An entry without an arrival time comes first.
     """
-    slice_key = [*keys, "slice"]
-    in_slice = Window.partitionBy(*slice_key).orderBy(*ARRIVAL)
-    changes = (
-        log.withColumn("figures", F.struct(*figures))
-        .withColumn("previous", F.lag("figures").over(in_slice))
-        .where(~F.col("figures").eqNullSafe(F.col("previous")))
-        .withColumn("place", F.row_number().over(in_slice))
-        .withColumn("next_change", F.lead("received_at").over(in_slice))
-    )
+    # A key that is cut comes first in the slice after the cut. So a slice has at most one such key
+    # and two links, which makes both small enough to broadcast.
+    first_keys = log.groupBy("slice").agg(F.min(F.struct(*keys)).alias("key")).select("key.*")
+    cut = join_null_safe(log, F.broadcast(first_keys), keys, "left_semi")
+    links = _link_slices(_changes(cut, keys, figures), keys)
     place = F.col("place")
     return (
-        join_null_safe(changes, _link_slices(changes, keys), slice_key)
+        join_null_safe(_changes(log, keys, figures), F.broadcast(links), [*keys, "slice"], "left")
+        .fillna({"skipped": 0, "earlier": 0})
         .where(place > F.col("skipped"))
         .select(
             *keys,
-            *figures,
+            "figures.*",
             (F.col("earlier") + place - F.col("skipped")).cast("int").alias("revision"),
             F.col("received_at").alias("valid_from"),
             F.coalesce("next_change", "next_opening").alias("valid_to"),
@@ -51,6 +48,21 @@ def revisions(log: DataFrame, keys: Sequence[str], figures: Sequence[str]) -> Da
     )
 
 
+def _changes(log: DataFrame, keys: Sequence[str], figures: Sequence[str]) -> DataFrame:
+    """Each key's first entry in a slice, and those that differ from the one before them there."""
+    in_slice = Window.partitionBy(*keys, "slice").orderBy(*ARRIVAL)
+    return (
+        log.withColumn("figures", F.struct(*figures))
+        .withColumn("previous", F.lag("figures").over(in_slice))
+        .where(~F.col("figures").eqNullSafe(F.col("previous")))
+        .select(
+            "*",
+            F.row_number().over(in_slice).alias("place"),
+            F.lead("received_at").over(in_slice).alias("next_change"),
+        )
+    )
+
+
 def _link_slices(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     """What a key's slice has to know of its others.
 

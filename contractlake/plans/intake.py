@@ -83,19 +83,19 @@ def judge_files(uploads: DataFrame, contracts: Sequence[Contract]) -> DataFrame:
 def uploads_table(lake: Lake, dataset: str) -> Table:
     """The dataset's uploaded records as raw text, each with its origin."""
     schema = _with_origin(*lake.contract(dataset).text_schema).add("malformed", "boolean")
-    return lake.growing_table("bronze", f"{dataset}_uploads", schema, key="file_id")
+    return lake.growing_table("bronze", f"{dataset}_uploads", schema)
 
 
 def malformed_table(lake: Lake, dataset: str) -> Table:
     """The lines of the dataset's uploads that have another field count than their header."""
     schema = _with_origin().add("line", "string")
-    return lake.growing_table("quarantine", f"{dataset}_lines", schema, key="file_id")
+    return lake.growing_table("quarantine", f"{dataset}_lines", schema)
 
 
 def refused_files_table(lake: Lake) -> Table:
     """The files that the gate refused, whole and with their verdict."""
     schema = StructType.fromDDL(f"{UPLOAD_SCHEMA}, verdict string")
-    return lake.growing_table("quarantine", "files", schema, key="file_id")
+    return lake.growing_table("quarantine", "files", schema)
 
 
 def _with_origin(*fields: StructField) -> StructType:

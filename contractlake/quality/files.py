@@ -7,12 +7,16 @@ from pyspark.sql import functions as F
 
 from contractlake.contracts import Contract
 from contractlake.functions.columns import column, comma_list
-from contractlake.functions.csv_text import split_fields
 from contractlake.functions.parsing import null_if_empty, to_day
 from contractlake.operators.cleaning import usable_rows
 from contractlake.operators.combine import join_null_safe
 from contractlake.operators.comparison import compare_rows
-from contractlake.sources.uploads import read_records, with_declared_columns, with_header
+from contractlake.sources.uploads import (
+    read_records,
+    split_records,
+    with_declared_columns,
+    with_header,
+)
 
 _INTEGER = r"\A[+-]?\d{1,18}\z"
 _DOUBLE = r"\A(?:\s*+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\s*+|NaN)\z"
@@ -41,26 +45,31 @@ def check_headers(uploads: DataFrame, contracts: Sequence[Contract]) -> DataFram
 
 def infer_schemas(uploads: DataFrame) -> DataFrame:
     """For each header field of each file, the narrowest type that fits all of its values."""
-    lines = with_header(uploads).select(
-        "file_id", "header", F.posexplode_outer("lines").alias("line_no", "line")
+    files = with_header(uploads)
+    names = files.select("file_id", F.posexplode("header").alias("position", "name"))
+    records = split_records(files)
+    fields = records.select("file_id", F.posexplode_outer("fields").alias("position", "text"))
+    text = F.col("text")
+    narrowest = (
+        F.when(text.rlike(_DOUBLE), F.when(text.rlike(_INTEGER), "integer").otherwise("double"))
+        .when(to_day(text).isNotNull(), "date")
+        .otherwise("string")
+    )
+    kind = F.col("kind")
+    columns = fields.where(text != "").withColumn("kind", narrowest).groupBy("file_id", "position")
+    types = columns.agg(
+        F.count("*").alias("filled_values"),
+        F.when(F.bool_and(kind == "integer"), "integer")
+        .when(F.bool_and(kind.isin("integer", "double")), "double")
+        .when(F.bool_and(kind == "date"), "date")
+        .alias("inferred_type"),
     )
-    fields = lines.select("*", F.posexplode(split_fields(F.col("line"))).alias("position", "field"))
-    # The header's own line stays in, without values, so that empty columns are reported too.
-    cells = fields.where(F.col("position") < F.size("header")).select(
+    return names.join(types, ["file_id", "position"], "left").select(
         "file_id",
         (F.col("position") + 1).alias("column_no"),
-        null_if_empty(F.get("header", "position")).alias("column_name"),
-        F.when(F.col("line_no") > 0, null_if_empty(F.col("field"))).alias("value"),
-    )
-    value = F.col("value")
-    filled = F.count(value)
-    return cells.groupBy("file_id", "column_no", "column_name").agg(
-        filled.alias("filled_values"),
-        F.when(F.bool_and(value.rlike(_INTEGER)), "integer")
-        .when(F.bool_and(value.rlike(_DOUBLE)), "double")
-        .when((filled > 0) & (F.count(to_day(value)) == filled), "date")
-        .otherwise("string")
-        .alias("inferred_type"),
+        null_if_empty(F.col("name")).alias("column_name"),
+        F.coalesce("filled_values", F.lit(0)).alias("filled_values"),
+        F.coalesce("inferred_type", F.lit("string")).alias("inferred_type"),
     )
 
 

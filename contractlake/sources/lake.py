@@ -91,11 +91,9 @@ class Lake:
         """Any other table, without partitions."""
         return Table(self.folder(layer, name), schema)
 
-    def growing_table(
-        self, layer: str, name: str, schema: StructType, key: str, dated_by: str = "received_at"
-    ) -> Table:
-        """A table that grows with time: a folder per period, sorted by `key` inside."""
-        return Table(self.folder(layer, name), schema, (self.period,), (key,), dated_by)
+    def growing_table(self, layer: str, name: str, schema: StructType) -> Table:
+        """A table with a folder per period of arrival. A load spans few, so it needs no shuffle."""
+        return Table(self.folder(layer, name), schema, (self.period,), dated_by="received_at")
 
     def _keyed(self, location: Location, contract: Contract, schema: StructType) -> Table:
         keys = contract.unique_keys

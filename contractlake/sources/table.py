@@ -43,7 +43,7 @@ def partition_discovery(spark: SparkSession) -> AbstractContextManager:
     Folder names stay text, so that lot 007 does not turn into 7. Folders are listed by a few
     tasks per core; Spark's default of a task per folder takes ten times as long.
     """
-    tasks = 2 * spark.sparkContext.defaultParallelism
+    tasks = max(2 * spark.sparkContext.defaultParallelism, _shuffle_tasks(spark))
     return settings(
         spark,
         {
@@ -250,7 +250,7 @@ class Table:
     def _arrange(self, rows: DataFrame, layout: tuple[str, ...]) -> DataFrame:
         """Distribute rows so that a partition gets few files, yet no task gets too many rows."""
         partition = list(map(column, layout))
-        tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        tasks = _shuffle_tasks(self.spark)
         if FILE_NUMBER in rows.columns:
             rows = rows.repartition(tasks, *partition, FILE_NUMBER).drop(FILE_NUMBER)
         elif self.daily_series and set(self.daily_series) <= set(layout):
@@ -264,6 +264,10 @@ class Table:
         return rows.sortWithinPartitions(*order) if self.sort_by else rows
 
 
+def _shuffle_tasks(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _folder_name(name: str, value: str | None) -> str:
     parts = (name, value or _NULL_PARTITION)
     return "=".join(re.sub(_ESCAPED, lambda found: f"%{ord(found[0]):02X}", part) for part in parts)

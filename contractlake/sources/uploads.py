@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from contractlake.contracts import Contract
-from contractlake.functions.csv_text import split_fields, split_lines
+from contractlake.functions.csv_text import first_line, split_fields, split_lines
 from contractlake.functions.parsing import null_if_empty
 
 UPLOAD_SCHEMA = (
@@ -16,8 +16,17 @@ UPLOAD_SCHEMA = (
 
 def with_header(uploads: DataFrame) -> DataFrame:
     """Add each file's `lines` and `header`, the fields of the first; both empty without lines."""
-    lines = uploads.withColumn("lines", split_lines(F.coalesce("content", F.lit(""))))
-    return lines.withColumn("header", F.coalesce(split_fields(F.get("lines", 0)), F.array()))
+    content = F.coalesce("content", F.lit(""))
+    files = uploads.withColumns({"lines": split_lines(content), "header": first_line(content)})
+    return files.withColumn("header", F.coalesce(split_fields(F.col("header")), F.array()))
+
+
+def split_records(files: DataFrame) -> DataFrame:
+    """A row for each of the `lines` after the header, with its `record_no`, `line` and `fields`."""
+    after_header = F.posexplode(F.slice("lines", 2, F.size("lines"))).alias("record_no", "line")
+    return files.select("*", after_header).withColumns(
+        {"record_no": F.col("record_no") + 1, "fields": split_fields(F.col("line"))}
+    )
 
 
 def with_declared_columns(uploads: DataFrame, contracts: Sequence[Contract]) -> DataFrame:
@@ -40,12 +49,9 @@ def read_records(uploads: DataFrame, contract: Contract) -> DataFrame:
         F.size("header").alias("width"),
         F.array(*[F.array_position("header", name) - 1 for name in contract.columns]).alias("at"),
     )
-    records = files.select(
-        "*", F.posexplode(F.slice("lines", 2, F.size("lines"))).alias("offset", "line")
-    ).withColumn("fields", split_fields(F.col("line")))
-    return records.select(
+    return split_records(files).select(
         "file_id",
-        (F.col("offset") + 1).alias("record_no"),
+        "record_no",
         "received_at",
         *[
             null_if_empty(F.get("fields", F.col("at")[index].cast("int"))).alias(name)

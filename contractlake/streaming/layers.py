@@ -62,7 +62,7 @@ def stream_enriched_reports(
 
 def enriched_reports_table(lake: Lake) -> Table:
     schema = StructType([*ENVELOPE, *lake.gold().schema])
-    return lake.growing_table("gold", f"{lake.harvests.name}_reports", schema, key="message_id")
+    return lake.growing_table("gold", f"{lake.harvests.name}_reports", schema)
 
 
 def stream_gold(

@@ -1,7 +1,5 @@
 """Checking a message stream against its contract in daily windows."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -37,10 +35,13 @@ def stream_window_checks(
     contract, windows = lake.contract(dataset), windows_table(lake, dataset)
     window_day = utc_day(add_hours(F.col("received_at"), -WINDOW_START_HOUR_UTC))
     messages = messages.withColumn("window_day", window_day)
-    flags = _flag_messages(messages, contract).schema
     # Windows are recounted one by one, so each has a folder of its own whatever the lake's period.
-    ledger = replace(lake, period="day").growing_table(
-        "reports", f"{dataset}_messages", flags, key="message_id", dated_by="window_day"
+    ledger = Table(
+        lake.folder("reports", f"{dataset}_messages"),
+        _flag_messages(messages, contract).schema,
+        partition_by=("day",),
+        sort_by=("message_id",),
+        dated_by="window_day",
     )
 
     def recount(batch: DataFrame) -> None:

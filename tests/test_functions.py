@@ -96,6 +96,14 @@ def test_lines_lose_only_the_byte_order_mark_and_blank_lines():
     assert evaluate(csv_text.split_lines, [content], "string") == [["a", " b ", "\t"]]
 
 
+def test_the_first_line_is_the_first_of_all_lines():
+    pieces = ["", "\N{BYTE ORDER MARK}", " ", "\r", "\n", "a"]
+    contents = sorted({"".join(parts) for parts in product(pieces, repeat=5)})
+    split = evaluate(csv_text.split_lines, contents, "string")
+    wanted = [lines[0] if lines else None for lines in split]
+    assert evaluate(csv_text.first_line, contents, "string") == wanted
+
+
 def test_days_are_those_of_utc_in_any_session():
     days = evaluate(clock.utc_day, [at(-0.01), at(0), at(23.99)], "timestamp")
     assert days == [date(2025, 2, 28), date(2025, 3, 1), date(2025, 3, 1)]

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from contractlake.contracts import WEATHER, YIELD, load_contract
 from contractlake.functions.clock import PERIODS
 from contractlake.operators.checks import audit
-from contractlake.plans import corrections, gates, layers
+from contractlake.plans import corrections, gates, intake, layers
 from contractlake.plans.season import Retry, StageFailed, run_season
 from contractlake.plans.staleness import audit_gold
 from contractlake.quality.timeliness import freshness
@@ -27,6 +27,9 @@ from contractlake.sources.files import Location
 from contractlake.sources.lake import Lake
 from contractlake.sources.raw import read_csv
 from contractlake.streaming.layers import stream_gold
+from contractlake.streaming.quality_windows import stream_window_checks
+from contractlake.streaming.runner import await_all
+from contractlake.streaming.silences import stream_silences
 
 logger = logging.getLogger(__name__)
 
@@ -69,6 +72,20 @@ def _gate(spark: SparkSession, args: Namespace) -> bool:
     return _print(layers.only_seasons(report, args.seasons), verdict="published")
 
 
+def _quarantine(spark: SparkSession, args: Namespace) -> None:
+    """Store the bronze rows that cleaning drops, each with its reason."""
+    lake = _lake(spark, args)
+    raw = layers.bronze_rows(lake, args.dataset)
+    dropped = gates.quarantine_dropped_rows(lake, args.dataset, raw).read()
+    _print(dropped.groupBy("failed_column", "reason").count())
+
+
+def _uploads(spark: SparkSession, args: Namespace) -> None:
+    """Load the uploaded files that keep their contract, and quarantine the others."""
+    uploads = Deliveries(spark, args.deliveries).uploads()
+    _print(intake.gate_uploads(_lake(spark, args), uploads).groupBy("verdict").count())
+
+
 def _gold(spark: SparkSession, args: Namespace) -> None:
     """Build seasons of gold from silver."""
     layers.build_gold(_lake(spark, args), args.seasons)
@@ -102,6 +119,15 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
     stream_gold(lake, args.season, *feeds, args.every).awaitTermination()
 
 
+def _monitor(spark: SparkSession, args: Namespace) -> None:
+    """Keep the reports on a feed's daily quality and silent lots current."""
+    lake = _lake(spark, args)
+    deliveries = Deliveries(spark, args.deliveries, args.files_per_batch)
+    messages = deliveries.feed_stream(lake.contract(args.dataset))
+    monitors = (stream_window_checks, stream_silences)
+    await_all([start(lake, args.dataset, messages, args.every) for start in monitors])
+
+
 def _compact(spark: SparkSession, args: Namespace) -> None:
     """Merge the small files of a dataset's silver table."""
     files = compact(_lake(spark, args).silver(args.dataset))
@@ -157,11 +183,14 @@ _COMMANDS: dict[Command, tuple[str, ...]] = {
     _ingest: ("root", "dataset", "seasons"),
     _clean: ("root", "dataset", "seasons"),
     _gate: ("root", "dataset", "seasons"),
+    _quarantine: ("root", "dataset"),
+    _uploads: ("root", "deliveries"),
     _gold: ("root", "seasons"),
     _rebuild: ("root", "--silver"),
     _declare: ("root", "namespace"),
     _merge: ("root", "dataset", "deliveries"),
     _stream: ("root", "season", "deliveries", "--every", "--files-per-batch"),
+    _monitor: ("root", "dataset", "deliveries", "--every", "--files-per-batch"),
     _compact: ("root", "dataset"),
     _freshness: ("root", "dataset", "as_of"),
     _staleness: ("root",),

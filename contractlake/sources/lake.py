@@ -11,7 +11,7 @@ from contractlake.functions.clock import PERIODS
 from contractlake.operators.enrich import WEATHER_FIELDS
 from contractlake.sources.files import Location, NewFolder
 from contractlake.sources.scratch import shared_folder
-from contractlake.sources.table import Table
+from contractlake.sources.table import Table, period_column
 
 
 @dataclass(frozen=True)
@@ -93,7 +93,8 @@ class Lake:
 
     def growing_table(self, layer: str, name: str, schema: StructType) -> Table:
         """A table with a folder per period of arrival. A load spans few, so it needs no shuffle."""
-        return Table(self.folder(layer, name), schema, (self.period,), dated_by="received_at")
+        layout = (period_column("received_at", self.period),)
+        return Table(self.folder(layer, name), schema, layout, dated_by="received_at")
 
     def _keyed(self, location: Location, contract: Contract, schema: StructType) -> Table:
         keys = contract.unique_keys
@@ -101,7 +102,7 @@ class Lake:
         series = tuple(key for key in keys if key not in days)
         layout = contract.partition_keys
         if not self.lot_folders and (contract.season_column or days):
-            layout = (contract.season_column or self.period,)
+            layout = (contract.season_column or period_column(days[0], self.period),)
         if not days:
             return Table(location, schema, layout, sort_by=keys)
         return Table(location, schema, layout, (*series, *days), days[0], daily_series=series)

@@ -23,9 +23,10 @@ def upsert(table: Table, messages: DataFrame, keys: Sequence[str]) -> None:
     """Let each key's latest message replace or add its row, unless the stored row arrived later.
 
     Arrival time and message id are stored with the row, so messages may come in any order. Rows
-    that came from no message have nulls there and lose to any message. A row's key must determine
-    its partition.
+    that came from no message have nulls there and lose to any message.
     """
+    if not keys or not table.is_placed_by(keys):
+        raise ValueError(f"Merging into {table.location.path} needs a key that fixes the partition")
     latest = table.with_partition_columns(latest_per_key(messages, keys))
     if table.is_new():
         table.append(latest)
@@ -43,8 +44,7 @@ def upsert(table: Table, messages: DataFrame, keys: Sequence[str]) -> None:
 
 def read_with_arrival(table: Table) -> DataFrame:
     """The declared columns, with the `message_id` and `received_at` that `upsert` stored."""
-    table = _with_arrival(table)
-    return table.read(all_columns=True).select(*map(column, table.schema.names))
+    return _with_arrival(table).read_declared()
 
 
 def replace_groups(table: Table, rows: DataFrame, keys: Sequence[str]) -> None:
@@ -52,8 +52,7 @@ def replace_groups(table: Table, rows: DataFrame, keys: Sequence[str]) -> None:
 
     Where the groups are the table's partitions, this is Spark's dynamic partition overwrite.
     """
-    layout = table.partition_columns()
-    if set(keys) == set(layout) or table.is_new():
+    if set(keys) == set(table.partition_columns()) or table.is_new():
         table.overwrite_partitions(rows)
         return
     if not keys:
@@ -61,7 +60,7 @@ def replace_groups(table: Table, rows: DataFrame, keys: Sequence[str]) -> None:
         return
     with staged(table.with_partition_columns(rows)) as incoming:
         groups = incoming.select(*map(column, keys)).distinct()
-        if set(layout) <= set(keys):
+        if table.is_placed_by(keys):
             stored = _rows_beside(table, incoming)
             _apply(table, stored, incoming, join_null_safe(stored, groups, keys, "left_semi"), keys)
         else:

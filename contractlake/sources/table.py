@@ -10,7 +10,7 @@ from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -53,13 +53,18 @@ def partition_discovery(spark: SparkSession) -> AbstractContextManager:
     )
 
 
+def period_column(dated_by: str, period: str) -> str:
+    """The name of the partition column that holds the year, month or day of another column."""
+    return f"{dated_by}_{period}"
+
+
 @dataclass(frozen=True)
 class Table:
     """A Parquet folder with declared columns; undeclared ones are stored and read as well.
 
     Attributes:
         partition_by: The layout of a new table; one that holds data keeps the layout it has.
-            Besides columns, it may name the "year", "month" or "day" of `dated_by`.
+            Besides columns, it may name a `period_column` of `dated_by`.
         sort_by: The order of rows in a file, by which readers can skip most of it.
         dated_by: The column with a row's day, or with an instant that falls on a day in UTC.
         daily_series: Columns within which there is at most one row per day.
@@ -86,21 +91,31 @@ class Table:
 
     def with_partition_columns(self, rows: DataFrame) -> DataFrame:
         """The rows with the period that each falls in, if the table has a folder per period."""
-        for period in self._periods(self.partition_columns()):
-            dated = column(self.dated_by)
-            is_instant = self.schema[self.dated_by].dataType.typeName() == "timestamp"
-            if period not in rows.columns:
-                day = utc_day(dated) if is_instant else dated
-                rows = rows.withColumn(period, period_name(day, period))
+        for name in self.partition_columns():
+            if name in self._periods and name not in rows.columns:
+                day = column(self.dated_by)
+                if self.schema[self.dated_by].dataType.typeName() == "timestamp":
+                    day = utc_day(day)
+                rows = rows.withColumn(name, period_name(day, self._periods[name]))
         return rows
 
+    def is_placed_by(self, keys: Collection[str]) -> bool:
+        """Whether rows that agree in these columns are always in the same partition."""
+        layout = self.partition_columns()
+        return all((self.dated_by if name in self._periods else name) in keys for name in layout)
+
     def read(self, *, all_columns: bool = False) -> DataFrame:
         """The table's rows; none, but typed, if nothing has been stored yet.
 
         Undeclared columns are taken from one file, unless `all_columns` asks for those of every
         file, as a job that rewrites rows must.
         """
-        return self._read([self.location], all_columns)
+        return self._read([self.location], self.spark.read.options(mergeSchema=all_columns))
+
+    def read_declared(self) -> DataFrame:
+        """Just the declared columns, which takes no look at any file's own schema."""
+        rows = self._read([self.location], self.spark.read.schema(self.schema))
+        return rows.select(*map(column, self.schema.names))
 
     def read_where(
         self, name: str, values: Collection[str | None], *, all_columns: bool = False
@@ -114,7 +129,7 @@ class Table:
             folders = [self.location / _folder_name(name, value) for value in set(values)]
         text = column(name).cast("string")
         wanted = text.isin(*values) | text.isNull() if None in values else text.isin(*values)
-        return self._read(folders, all_columns).where(wanted)
+        return self._read(folders, self.spark.read.options(mergeSchema=all_columns)).where(wanted)
 
     def partitions_of(self, rows: DataFrame) -> KeySet:
         """The partitions that `rows` fall into, whether they are stored yet or not."""
@@ -204,13 +219,14 @@ class Table:
             if (extent := (saved / _PENDING).read_text())
         ]
 
-    def _periods(self, layout: tuple[str, ...]) -> list[str]:
-        return [name for name in layout if name in PERIODS and name not in self.schema.names]
+    @property
+    def _periods(self) -> dict[str, str]:
+        return {period_column(self.dated_by, period): period for period in PERIODS if self.dated_by}
 
-    def _read(self, folders: list[Location], all_columns: bool) -> DataFrame:
+    def _read(self, folders: list[Location], reader: DataFrameReader) -> DataFrame:
         layout = self.partition_columns()
         if paths := [folder.pattern for folder in folders if _stored_layout(folder) is not None]:
-            reader = self.spark.read.options(basePath=self.location.path, mergeSchema=all_columns)
+            reader.option("basePath", self.location.path)
             with partition_discovery(self.spark):
                 rows = self._conform(reader.parquet(*paths), layout)
         else:
@@ -241,6 +257,8 @@ class Table:
         writer = arranged.write.options(**PARQUET_OPTIONS).partitionBy(*layout)
         if replace:
             writer.option("partitionOverwriteMode", replace)
+        if FILE_NUMBER in rows.columns:
+            writer.option("maxRecordsPerFile", 0)
         # Files appear only once every task has succeeded, whatever the platform's default. And with
         # an attempt number of its own, a write never commits files left by a killed one.
         writer.option("mapreduce.fileoutputcommitter.algorithm.version", 1)

@@ -39,9 +39,8 @@ def stream_window_checks(
     ledger = Table(
         lake.folder("reports", f"{dataset}_messages"),
         _flag_messages(messages, contract).schema,
-        partition_by=("day",),
+        partition_by=("window_day",),
         sort_by=("message_id",),
-        dated_by="window_day",
     )
 
     def recount(batch: DataFrame) -> None:

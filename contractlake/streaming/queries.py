@@ -1,7 +1,8 @@
 """The streaming jobs, run over all that a folder of delivered tables holds so far.
 
 Each function starts a new lake in the session's shared folder, lets its stream catch up and
-returns the stored result.
+returns the stored result. `files_per_batch` cuts a large backlog into smaller steps; the result
+does not depend on it.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,50 +22,64 @@ from contractlake.streaming.silences import silences_table, stream_silences
 RUNNING_SEASON = "2025"
 
 
-def stream_csv_to_bronze_yield(spark: SparkSession, folder: str) -> DataFrame:
+def stream_csv_to_bronze_yield(
+    spark: SparkSession, folder: str, files_per_batch: int | None = None
+) -> DataFrame:
     """The well-formed records of the uploaded yield files, each file loaded exactly once."""
-    lake, uploads = Lake.scratch(spark), Deliveries(spark, folder).upload_stream()
-    layers.stream_uploads(lake, "yield", uploads).awaitTermination()
+    lake, deliveries = Lake.scratch(spark), Deliveries(spark, folder, files_per_batch)
+    layers.stream_uploads(lake, "yield", deliveries.upload_stream()).awaitTermination()
     return uploads_table(lake, "yield").read().select("file_id", *YIELD.columns)
 
 
-def stream_silver_weather(spark: SparkSession, folder: str) -> DataFrame:
+def stream_silver_weather(
+    spark: SparkSession, folder: str, files_per_batch: int | None = None
+) -> DataFrame:
     """Silver weather as the message stream alone leaves it: each key's latest usable message."""
     lake = Lake.scratch(spark, lot_folders=False)
-    messages = Deliveries(spark, folder).feed_stream(WEATHER)
-    layers.stream_silver(lake, "weather", messages).awaitTermination()
+    deliveries = Deliveries(spark, folder, files_per_batch)
+    layers.stream_silver(lake, "weather", deliveries.feed_stream(WEATHER)).awaitTermination()
     return read_with_arrival(lake.silver("weather"))
 
 
-def stream_yield_enrich(spark: SparkSession, folder: str) -> DataFrame:
+def stream_yield_enrich(
+    spark: SparkSession, folder: str, files_per_batch: int | None = None
+) -> DataFrame:
     """Every usable yield message with its lot's weather summary and yield per millimetre."""
-    lake, deliveries = Lake.scratch(spark), Deliveries(spark, folder)
+    lake, deliveries = Lake.scratch(spark), Deliveries(spark, folder, files_per_batch)
     with staged(summarize_weather(deliveries.clean(WEATHER))) as summary:
         messages = deliveries.feed_stream(YIELD)
         layers.stream_enriched_reports(lake, messages, summary).awaitTermination()
-    return layers.enriched_reports_table(lake).read().drop(lake.period)
+    return layers.enriched_reports_table(lake).read_declared()
 
 
 def stream_gold_refresh(
-    spark: SparkSession, folder: str, season: str = RUNNING_SEASON
+    spark: SparkSession,
+    folder: str,
+    season: str = RUNNING_SEASON,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """The running season's gold, after both feeds were streamed over the clean extracts."""
-    lake, deliveries = Lake.scratch(spark, lot_folders=False), Deliveries(spark, folder)
+    lake = Lake.scratch(spark, lot_folders=False)
+    deliveries = Deliveries(spark, folder, files_per_batch)
     load_silver(lake, deliveries)
     feeds = deliveries.feed_stream(YIELD), deliveries.feed_stream(WEATHER)
     layers.stream_gold(lake, season, *feeds).awaitTermination()
     return lake.gold().read()
 
 
-def stream_quality_windows(spark: SparkSession, folder: str) -> DataFrame:
+def stream_quality_windows(
+    spark: SparkSession, folder: str, files_per_batch: int | None = None
+) -> DataFrame:
     """Faults and the null check of the weather stream, per daily window."""
-    lake, messages = Lake.scratch(spark), Deliveries(spark, folder).feed_stream(WEATHER)
-    stream_window_checks(lake, "weather", messages).awaitTermination()
+    lake, deliveries = Lake.scratch(spark), Deliveries(spark, folder, files_per_batch)
+    stream_window_checks(lake, "weather", deliveries.feed_stream(WEATHER)).awaitTermination()
     return windows_table(lake, "weather").read()
 
 
-def stream_silent_lots(spark: SparkSession, folder: str) -> DataFrame:
+def stream_silent_lots(
+    spark: SparkSession, folder: str, files_per_batch: int | None = None
+) -> DataFrame:
     """The times in which a lot's station sent nothing for longer than agreed."""
-    lake, messages = Lake.scratch(spark), Deliveries(spark, folder).feed_stream(WEATHER)
-    stream_silences(lake, "weather", messages).awaitTermination()
+    lake, deliveries = Lake.scratch(spark), Deliveries(spark, folder, files_per_batch)
+    stream_silences(lake, "weather", deliveries.feed_stream(WEATHER)).awaitTermination()
     return silences_table(lake, "weather").read()

@@ -41,12 +41,22 @@ def write_delivery(folder: Path, empty: bool = False) -> str:
         "customer": _customers(),
     }
     for name, table in tables.items():
-        pq.write_table(table.slice(0, 0) if empty else table, folder / f"{name}.parquet")
+        if empty:
+            pq.write_table(table.slice(0, 0), folder / f"{name}.parquet")
+        else:
+            _write_shuffled_pieces(random, table, folder / f"{name}.parquet")
     for name, table in _stored_contracts().items():
         pq.write_table(table, folder / f"{name}.parquet")
     return str(folder)
 
 
+def _write_shuffled_pieces(random: Random, table: pa.Table, folder: Path, pieces: int = 3) -> None:
+    folder.mkdir()
+    order = pa.array(random.sample(range(table.num_rows), table.num_rows))
+    for piece in range(pieces):
+        pq.write_table(table.take(order[piece::pieces]), folder / f"part-{piece}.parquet")
+
+
 def _weather(random: Random) -> list[dict]:
     def measured(lot: str | None, offset: int) -> dict:
         return reading(
@@ -137,7 +147,7 @@ def _order_lines() -> pa.Table:
 
 def _customers() -> pa.Table:
     return arrow_table(
-        [(1, ' "Ñ", Inc ', 3, -0.25, "FARMING"), (2, "", None, None, None)],
+        [(1, ' "Ñ", Inc ', 3, -0.25, "FARM"), (2, "", None, None, None), (3, "007", 3, 1.0, "")],
         "c_custkey bigint, c_name string, c_nationkey int, c_acctbal double, c_mktsegment string",
     )
 

@@ -157,6 +157,19 @@ def test_columns_are_matched_by_header_and_only_the_exact_season_is_taken(lake):
     ]
 
 
+def test_a_header_may_end_in_a_comma(lake):
+    write_raw(lake, "weather", f"{WEATHER_HEADER},", f"{READINGS[0]},")
+    assert values_of(ingest_bronze(lake, "weather", "2024").read(), "humedad_pct") == ["55"]
+
+
+def test_files_with_different_headers_are_not_read_as_one(lake):
+    raw = frame([reading()])
+    write_csv(raw, lake.raw("weather"))
+    write_csv(raw.select(*reversed(raw.columns)), lake.raw("weather"), mode="append")
+    with pytest.raises(Exception, match="CSV header does not conform"):
+        ingest_bronze(lake, "weather", "2024")
+
+
 def test_a_file_without_seasons_replaces_its_bronze_table_whole(lake):
     lake = replace(lake, weather=replace(WEATHER, null_values=("NA",)))
     for lines, temperatures in ((READINGS[:1], ["31.2"]), (["x,A,NA,,,"], [None]), ([], [])):

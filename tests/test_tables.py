@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from contractlake import WEATHER, YIELD, Lake, clean, declare_table
 from contractlake.plans.corrections import merge_into_silver
 from contractlake.plans.layers import write_silver
+from contractlake.session import settings
 from contractlake.sources.compaction import compact
 from contractlake.sources.merge import insert_new
 from contractlake.sources.scratch import shared_folder, staged
@@ -86,7 +87,7 @@ def test_redelivered_weather_replaces_a_lot_in_all_periods(any_lake):
 
 def test_the_latest_message_wins_and_other_files_stay_untouched(any_lake):
     silver = write_silver(any_lake, "weather", weather(("A", 60), ("A", 61), ("B", 0)))
-    elsewhere = "lote=B" if any_lake.lot_folders else "month=2024-01"
+    elsewhere = "lote=B" if any_lake.lot_folders else "fecha_month=2024-01"
     untouched = files_of(silver, elsewhere)
     newer = [message(2, 5, reading(temp_max=None)), message(3, 5, reading(lote="", temp_max="3"))]
     older = [message(8, 1, reading(temp_max="8")), message(9, 9, reading(temp_max="99"))]
@@ -122,6 +123,20 @@ def test_a_merge_that_stops_midway_loses_no_rows_and_can_be_rerun(any_lake):
     assert values_of(plain_parquet, "temp_max") == [1.0, 30.0, 30.0, 30.0]
 
 
+def test_an_undeclared_month_column_is_not_taken_for_the_period(lake):
+    lake = replace(lake, lot_folders=False)
+    write_silver(lake, "weather", frame([reading(month="March")]))
+    silver = merge_into_silver(lake, "weather", frame([message(1, 0, reading(month="marzo"))]))
+    assert rows_of(silver.read(), "fecha", "month") == [(day(60), "marzo")]
+
+
+@pytest.mark.parametrize("keys", [(), ("fecha",)])
+def test_a_merge_is_refused_if_the_key_does_not_say_where_a_row_is_stored(lake, keys):
+    lake = replace(lake, weather=replace(WEATHER, unique_keys=keys))
+    with pytest.raises(ValueError, match="key"):
+        merge_into_silver(lake, "weather", frame([message(1, 0, reading())]))
+
+
 def test_an_insert_that_stops_midway_doubles_no_rows(lake):
     table, rows = lake.silver("weather"), weather(("A", 0), ("A", 1), (None, 0), (None, 1))
     with stop_while_writing("silver", "weather"), pytest.raises(Outage):
@@ -151,6 +166,13 @@ def test_compaction_splits_a_partition_beyond_the_target_size(lake):
     assert values_of(table.read(), "fecha") == [day(n) for n in range(6000)]
 
 
+def test_compaction_is_not_held_back_by_a_session_that_limits_rows_per_file(spark, lake):
+    table = lake.silver("weather")
+    with settings(spark, {"spark.sql.files.maxRecordsPerFile": "1"}):
+        table.append(weather(("A", 0), ("A", 1)))
+        assert rows_of(compact(table)) == [("A", 2, 1)]
+
+
 def test_a_compaction_that_stops_midway_loses_no_rows(lake):
     table = lake.silver("weather")
     for n in range(3):
@@ -163,8 +185,8 @@ def test_a_compaction_that_stops_midway_loses_no_rows(lake):
     assert rows_of(table.read()) == rows and len(files_of(table)) == 1
 
 
-def test_a_declared_table_follows_its_folder_without_touching_it(spark, lake, tmp_path):
-    table = lake.silver("yield")
+def test_a_declared_table_follows_its_folder_without_touching_it(spark, tmp_path):
+    table = Lake(spark, str(tmp_path / "50% of the farm's lake")).silver("yield")
     name = declare_table(table, "declared")
     assert spark.table(name).isEmpty()
     for season in ("2023", "2024"):

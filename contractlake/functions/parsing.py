@@ -1,7 +1,7 @@
 """What counts as a null, a number and a date. Bad text gives null; it never fails a job.
 
-Spark's `try_` functions throw and catch an exception for every value they refuse, which is fifty
-times slower than reading one. Faults that can affect a whole delivery are ruled out before that.
+Spark's `try_` functions throw and catch an exception for every value they refuse, which is many
+times slower than reading one. So the commonest faults are ruled out before that.
 """
 
 import re
@@ -33,7 +33,8 @@ def null_if_empty(text: Column) -> Column:
 
 def to_number(text: Column) -> Column:
     """Decimal text as a double, ignoring surrounding white space. NaN and 12,5 are no numbers."""
-    return as_double(F.when((text != "") & ~text.contains(","), text))
+    # Digits, signs and white space all sort before the letters that start NA, null or an error.
+    return as_double(F.when((text != "") & (text < "A") & ~text.contains(","), text))
 
 
 def as_double(value: Column) -> Column:

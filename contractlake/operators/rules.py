@@ -59,7 +59,8 @@ class ParsedTable:
 
     def value(self, field: Field) -> Column:
         """The field in its declared type; null where the raw value is not of that type."""
-        return column(_parsed_name(field) if field.type in ("numeric", "date") else field.name)
+        is_parsed = field.type in ("numeric", "date")
+        return column(_parsed_name(field)) if is_parsed else _as_text(field.name)
 
     def typed_columns(self) -> list[Column]:
         """All of the table's columns, the declared ones in their declared types."""

@@ -50,6 +50,11 @@ class Location:
     def is_folder(self) -> bool:
         return self._system.getFileStatus(self._path).isDirectory()
 
+    def takes_accented_names(self) -> bool:
+        """False on a local file system if Java was started without a UTF-8 locale, as by cron."""
+        encoding = self.spark._jvm.java.lang.System.getProperty("sun.jnu.encoding")
+        return encoding == "UTF-8" or not self.uri.startswith("file:")
+
     def children(self) -> Iterator["Location"]:
         """A folder's entries, without those that Spark's readers skip; none if it is absent."""
         if not self.exists():

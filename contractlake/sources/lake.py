@@ -97,6 +97,9 @@ class Lake:
         return Table(self.folder(layer, name), schema, layout, dated_by="received_at")
 
     def _keyed(self, location: Location, contract: Contract, schema: StructType) -> Table:
+        if self.lot_folders and not location.takes_accented_names():
+            # Spark would fail to write such lots, and would skip the stored ones without a word.
+            raise RuntimeError("Lot codes with accents cannot be folders here; set LC_ALL=C.UTF-8")
         keys = contract.unique_keys
         days = [field.name for field in contract.fields_of_type("date") if field.name in keys][:1]
         series = tuple(key for key in keys if key not in days)

@@ -293,10 +293,14 @@ def _folder_name(name: str, value: str | None) -> str:
 
 def _stored_layout(folder: Location) -> tuple[str, ...] | None:
     """The partition columns on the way down to a data file; None if there is no such file."""
+    layout = None
     for child in folder.children():
-        if not child.is_folder():
+        if child.is_folder():
+            if "=" in child.name and (below := _stored_layout(child)) is not None:
+                return (unquote(child.name.partition("=")[0]), *below)
+        elif child.name.endswith(".parquet"):
             return ()
-        below = _stored_layout(child)
-        if below is not None:
-            return (unquote(child.name.partition("=")[0]), *below)
-    return None
+        else:
+            # Some engines write data files without a suffix; beside partitions, it is a stray one.
+            layout = ()
+    return layout

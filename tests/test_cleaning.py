@@ -54,6 +54,13 @@ def test_a_typed_nan_drops_its_row_as_the_text_does():
     assert values_of(clean(frame(rows, WEATHER.typed_schema), WEATHER), "lote") == ["B"]
 
 
+def test_columns_with_inferred_types_get_their_declared_ones():
+    kinds = ["int", "int", "string", "int", "double", "date"]
+    schema = ", ".join(f"{name} {kind}" for name, kind in zip(YIELD.columns, kinds))
+    inferred = frame([(2024, 15, "soja", 3000, 10.5, day(0))], schema)
+    assert clean(inferred, YIELD).schema == YIELD.typed_schema
+
+
 def test_cleaning_again_or_cleaning_copies_changes_nothing(spark, folders):
     raw = Deliveries(spark, folders["odd"]).extract(WEATHER)
     once = rows_of(clean(raw, WEATHER))

@@ -15,6 +15,7 @@ from contractlake.plans.corrections import merge_into_silver
 from contractlake.plans.layers import write_silver
 from contractlake.session import settings
 from contractlake.sources.compaction import compact
+from contractlake.sources.files import Location
 from contractlake.sources.merge import insert_new
 from contractlake.sources.scratch import shared_folder, staged
 from tests.faults import Outage, stop_while_writing
@@ -35,12 +36,28 @@ def test_any_lot_code_survives_as_a_folder_name_and_can_be_looked_up(spark, tmp_
     assert spark.conf.get("spark.sql.sources.partitionColumnTypeInference.enabled") == "true"
 
 
+def test_lot_folders_are_refused_where_java_cannot_name_them(lake, monkeypatch):
+    monkeypatch.setattr(Location, "takes_accented_names", lambda _: False)
+    with pytest.raises(RuntimeError, match="UTF-8"):
+        lake.gold()
+    assert replace(lake, lot_folders=False).gold().is_new()
+
+
 def test_a_table_without_rows_still_has_its_columns(lake):
     table = lake.silver("weather")
     table.overwrite_partitions(weather())
     assert table.read().schema == WEATHER.typed_schema and table.read().isEmpty()
 
 
+def test_stray_files_do_not_make_a_table_look_unpartitioned(lake):
+    table = lake.silver("weather")
+    table.overwrite_partitions(weather(("A", 0)))
+    for number in range(30):
+        (table.location / f"note-{number}.txt").write_text("left here by hand")
+    table.overwrite_partitions(weather(("B", 0)))
+    assert values_of(table.read(), "lote") == ["A", "B"]
+
+
 def test_a_failed_write_shows_no_rows_and_spoils_no_later_write(lake):
     table = lake.silver("weather")
     table.overwrite_partitions(weather(("A", 0)))

@@ -8,16 +8,28 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contractlake.llm import warc
+from contractlake.llm.decontamination import find_contamination
+from contractlake.llm.domains import DomainModel, fit_domains, with_domains
+from contractlake.llm.language import fit_languages, identify_languages
+from contractlake.llm.lexicon import fit_toxicity
+from contractlake.llm.mixing import Mixture, fit_rates, with_rates
 from contractlake.llm.pii import RECOGNIZERS, find_personal_data
 from contractlake.llm.repetition import judge_repetition
 from contractlake.llm.sharding import assign_shards, shard_of
 from contractlake.llm.simhash import group_near_duplicates
+from contractlake.llm.toxicity import ToxicityModel, score_toxicity
 from contractlake.llm.url_filter import ALLOW, BLOCK, Rule, host_of, judge_urls, path_of
 from contractlake.sources.deliveries import Deliveries
 from contractlake.sources.files import NewFolder
-from contractlake.sources.scratch import shared_folder
+from contractlake.sources.scratch import materialize, shared_folder
 
 SHARDS = 8
+TOXIC_SCORE = 0.3
+NOISE = "noise"
+# Prose by language and a little noisy text, thinned to 70% so that no document has to repeat.
+MIXTURE = Mixture(
+    {"en": 0.52, "de": 0.17, "fr": 0.17, "es": 0.11, NOISE: 0.03}, budget=0.7, max_rate=1.0
+)
 SITE_RULES = (
     Rule.site(ALLOW, "com"),
     Rule.site(BLOCK, "example.com", "/en/"),
@@ -56,6 +68,18 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document for toxicity, with a lexicon learned from three quarters of the labels."""
+    documents = _documents(spark, folder)
+    return score_toxicity(documents, toxicity_model(documents, folder)).select(
+        "doc_id",
+        _in_fold(2, of=4).alias("held_out"),
+        "score",
+        (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted"),
+        F.size("hits").alias("n_hits"),
+    )
+
+
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Give every document its shard and slot, and the shard it would have with one shard more."""
     text = F.coalesce("text", F.lit("")).cast("binary")
@@ -88,6 +112,23 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def mixture_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """Give every document its likeliest domain, and the rate that brings the corpus to `MIXTURE`."""
+    documents = _documents(spark, folder)
+    model = domain_model(documents, folder)
+    scored = materialize(with_domains(documents, model).select("doc_id", "tokens", "posteriors"))
+    posterior = F.array_max("posteriors")
+    likeliest = F.array_position("posteriors", posterior).cast("int")
+    return with_rates(scored, fit_rates(scored, model.domains, MIXTURE)).select(
+        "doc_id",
+        "tokens",
+        F.element_at(F.lit(list(model.domains)).cast("array<string>"), likeliest).alias("domain"),
+        F.round(posterior, 6).alias("posterior"),
+        "rate",
+        "copies",
+    )
+
+
 def repetition_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Measure how much every document repeats itself, and say whether it is kept."""
     return judge_repetition(_documents(spark, folder)).select(
@@ -118,11 +159,53 @@ def warc_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Say of every document whether it holds benchmark items, how many, and which matches best."""
+    benchmark = Deliveries(spark, folder).table("benchmark")
+    similarity = F.array_max("leaks.similarity")
+    best = F.array_position("leaks.similarity", similarity).cast("int")
+    return find_contamination(_documents(spark, folder), benchmark).select(
+        "doc_id",
+        "contaminated",
+        F.size("leaks").alias("n_items"),
+        F.element_at("leaks.item_id", best).alias("item_id"),
+        F.coalesce(similarity, F.lit(0.0)).alias("similarity"),
+    )
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Predict every document's language, with a model learned from four fifths of the documents."""
+    documents = _documents(spark, folder)
+    held_out = _in_fold(0, of=5)
+    return identify_languages(documents, fit_languages(documents.where(~held_out))).select(
+        "doc_id", held_out.alias("held_out"), "lang_pred", "score", F.size("spans").alias("n_spans")
+    )
+
+
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Give every document its SimHash, and the lowest id that links of up to 3 bits lead to."""
     groups = group_near_duplicates(_documents(spark, folder))
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def toxicity_model(documents: DataFrame, folder: str) -> ToxicityModel:
+    """Learned from the folder's labels, but for the quarter that is held out to measure it."""
+    labels = Deliveries(documents.sparkSession, folder).table("labels")
+    return fit_toxicity(documents, labels.where(~_in_fold(2, of=4)))
+
+
+def domain_model(documents: DataFrame, folder: str) -> DomainModel:
+    """Learned from the folder's labels: good prose is in its language's domain, the rest is noise."""
+    labels = Deliveries(documents.sparkSession, folder).table("labels").select("doc_id", "quality")
+    domain = F.when(F.col("quality") == 0, NOISE).when(F.col("quality") == 1, F.col("lang"))
+    domains = labels.join(documents.select("doc_id", "lang"), "doc_id")
+    return fit_domains(documents, domains.select("doc_id", domain.alias("domain")))
+
+
+def _in_fold(fold: int, of: int) -> Column:
+    """Whether the CRC-32 of the id as text leaves this remainder; false for a null id."""
+    return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % of).eqNullSafe(fold)
+
+
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
     return Deliveries(spark, folder).table("documents")

@@ -5,6 +5,10 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from xxhash import xxh3_64_intdigest
+
+# 2⁶⁴ over the golden ratio, for multiplicative hashing.
+_SPREAD = np.uint64(0x9E3779B97F4A7C15)
 
 
 class Words(NamedTuple):
@@ -34,11 +38,27 @@ def split_words(texts: pa.Array) -> Words:
 
 def plain_words(texts: pa.Array, separators: str = r"[^\pL\pM\pN]+") -> Words:
     """The runs of letters and digits, with their case folded."""
-    tokens = split_words(texts)
+    return subdivide(split_words(texts), separators)[0]
+
+
+def subdivide(tokens: Words, separators: str) -> tuple[Words, np.ndarray]:
+    """Tokens with their case folded and split at an RE2 pattern; and each part's token."""
     parts = _encode(pc.split_pattern_regex(fold_case(tokens.vocabulary), separators))
     counts = parts.sizes()[tokens.codes]
-    codes = parts.codes[ranges(parts.bounds[tokens.codes], counts)]
-    return Words(parts.vocabulary, codes, offsets(counts)[tokens.bounds])
+    bounds, origins = offsets(counts), np.repeat(np.arange(len(counts)), counts)
+    places = np.arange(len(origins)) + (parts.bounds[tokens.codes] - bounds[:-1])[origins]
+    return Words(parts.vocabulary, parts.codes[places], bounds[tokens.bounds]), origins
+
+
+def shingle_hashes(words: Words, size: int) -> np.ndarray:
+    """A 64-bit hash of the `size` words from each place on, regardless of where texts end."""
+    spelled = words.vocabulary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+    single = np.fromiter(map(xxh3_64_intdigest, spelled), np.uint64, len(spelled))[words.codes]
+    hashes = np.zeros(max(0, len(single) - size + 1), np.uint64)
+    for skip in range(size):
+        hashes = (hashes + single[skip : skip + len(hashes)]) * _SPREAD
+        hashes ^= hashes >> np.uint64(32)
+    return hashes
 
 
 def fold_case(words: pa.Array) -> pa.Array:

@@ -164,6 +164,9 @@ class _Item(NamedTuple):
     words: str
     shared: dict[str, int]
 
+    def weight(self, shingles: Counter[str]) -> float:
+        return sum(count / self.shared.get(shingle, 1) for shingle, count in shingles.items())
+
 
 class _ItemIndex:
     """A block of the benchmark, with a `HammingIndex` for each window length."""
@@ -212,25 +215,23 @@ class _ItemIndex:
             yield from sorted(found)
 
     def _verify(self, words: Words, owner: int, item: _Item, start: int) -> tuple[float, int]:
-        """The share of an item's shingle weight that a text holds from `start` on, and that place."""
+        """The share of an item's shingle weight that a text holds near `start`, and from where."""
         size, item_words = self.matching.shingle_words, item.words.split(" ")
         first, last = words.bounds[owner : owner + 2].tolist()
         # The margin lets a few inserted or lost words shift the rest of the item.
-        codes = words.codes[max(first, start - size) : min(last, start + len(item_words) + size)]
-        present = _shingles(words.vocabulary.take(codes).to_pylist(), size)
-        held = total = 0.0
-        for shingle, count in _shingles(item_words, size).items():
-            weight = 1 / item.shared.get(shingle, 1)
-            held, total = held + weight * min(count, present[shingle]), total + weight * count
-        return held / total, max(0, start - first)
+        start, end = max(first, start - size), min(last, start + len(item_words) + size)
+        present = _shingles(words.vocabulary.take(words.codes[start:end]).to_pylist(), size)
+        wanted = Counter(_shingles(item_words, size))
+        skipped = next((place for place, shingle in enumerate(present) if shingle in wanted), 0)
+        return item.weight(wanted & Counter(present)) / item.weight(wanted), start + skipped - first
 
 
 def _blocks_of(fingerprints: np.ndarray) -> np.ndarray:
     return fingerprints.view(np.uint16).reshape(-1, _BLOCKS).T
 
 
-def _shingles(words: list[str], size: int) -> Counter[str]:
-    return Counter(map(" ".join, zip(*[words[skip:] for skip in range(size)])))
+def _shingles(words: list[str], size: int) -> list[str]:
+    return list(map(" ".join, zip(*[words[skip:] for skip in range(size)])))
 
 
 def _blocks(
@@ -244,7 +245,7 @@ def _blocks(
         items = lists.to_pylist()
         return {
             "words": [" ".join(item) for item in items],
-            "shingles": [list(_shingles(item, shingle_words)) for item in items],
+            "shingles": [list(set(_shingles(item, shingle_words))) for item in items],
         }
 
     named = benchmark.select(F.struct(column(key).alias("id")).alias("item"), text_of(text))

@@ -21,7 +21,7 @@ from contractlake.llm.words import Words, code_points, offsets, plain_words, ran
 
 UNDETERMINED = "und"
 
-_SEPARATORS = r"\PL+"
+_SEPARATORS = r"[^\pL\pM]+"
 _BUCKET_BITS = 16
 _LONGEST_GRAM = 3
 # 2³² over the golden ratio, for multiplicative hashing.
@@ -98,7 +98,7 @@ def fit_languages(
     cut = F.substring("text", (F.col("draw") % starts).cast("int") + 1, excerpt_chars)
     examples = sorted(sample.select("label", "draw", cut).collect())
 
-    words = plain_words(pa.array([excerpt for _, _, excerpt in examples], pa.string()), _SEPARATORS)
+    words = _words(pa.array([excerpt for _, _, excerpt in examples], pa.string()))
     labels = np.array([example.label for example in examples], object)
     languages = sorted(set(labels[words.sizes() > 0]))
     truth = np.searchsorted(np.array(languages, object), labels)[words.owners()]
@@ -132,7 +132,7 @@ def identify_languages(rows: DataFrame, model: LanguageModel, text: str = "text"
         if not model.languages:
             nothing = {"lang_pred": UNDETERMINED, "score": 0.0, "shares": [], "spans": []}
             return {name: [value] * len(texts) for name, value in nothing.items()}
-        words = plain_words(texts, _SEPARATORS)
+        words = _words(texts)
         marginals, owners, sizes = model.marginals(words), words.owners(), words.sizes()
         totals = np.stack([np.bincount(owners, share, len(texts)) for share in marginals.T], axis=1)
         shares = (totals / np.maximum(sizes, 1)[:, None]).round(6)
@@ -152,6 +152,11 @@ def identify_languages(rows: DataFrame, model: LanguageModel, text: str = "text"
     return annotate(rows, text_of(text), identify, _RESULT)
 
 
+def _words(texts: pa.Array) -> Words:
+    """None if a text has no letter, even if it has marks or signs that fold into letters."""
+    return plain_words(pc.if_else(pc.match_substring_regex(texts, r"\pL"), texts, ""), _SEPARATORS)
+
+
 def _commonest(words: Words, chosen: np.ndarray, size: int) -> pa.Array:
     """Rare words stay out: a lexicon that lists them would look surer than it is on new text."""
     counts = np.bincount(words.codes[chosen])

@@ -1,6 +1,7 @@
 """The words of many texts as flat arrays, so that costly work is done once per distinct word."""
 
 from typing import NamedTuple
+from unicodedata import normalize
 
 import numpy as np
 import pyarrow as pa
@@ -62,8 +63,11 @@ def shingle_hashes(words: Words, size: int) -> np.ndarray:
 
 
 def fold_case(words: pa.Array) -> pa.Array:
-    """Lower case, without the two letters that do not survive a trip through upper case."""
-    return pc.replace_substring(pc.replace_substring(pc.utf8_lower(words), "ß", "ss"), "ς", "σ")
+    """One spelling for all that differ only in case, ligatures or the encoding of accents."""
+    beyond_ascii = pc.invert(pc.string_is_ascii(words))
+    others = words.filter(beyond_ascii).to_numpy(zero_copy_only=False)
+    folded = pa.array([normalize("NFKC", word).casefold() for word in others], words.type)
+    return pc.replace_with_mask(pc.ascii_lower(words), beyond_ascii, folded)
 
 
 def code_points(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -62,7 +62,11 @@ class TermTrie:
             better = matching[(edits < known) | (edits == known) & (term < found[matching])]
             found[better], distance[better] = term, edits
 
-        def walk(node: _Node, alive: np.ndarray, states: np.ndarray, swaps: np.ndarray) -> None:
+        start = (np.uint64(2) << np.arange(self.root.edits + 1, dtype=np.uint64)) - _ONE
+        states = np.repeat(start[:, None], len(words), axis=1)
+        branches = [(self.root, np.arange(len(words)), states, np.zeros_like(states[1:]))]
+        while branches:
+            node, alive, states, swaps = branches.pop()
             if node.stem is not None:
                 report(alive[states[0] != 0], node.stem, 0)
             if node.term is not None:
@@ -71,12 +75,8 @@ class TermTrie:
             for symbol, child in node.children.items():
                 levels = child.edits + 1
                 moved, begun = _step(states[:levels], swaps[: levels - 1], masks[symbol][alive])
-                if (going := np.flatnonzero(moved[-1])).size:
-                    walk(child, alive[going], moved.take(going, 1), begun.take(going, 1))
-
-        start = (np.uint64(2) << np.arange(self.root.edits + 1, dtype=np.uint64)) - _ONE
-        states = np.repeat(start[:, None], len(words), axis=1)
-        walk(self.root, np.arange(len(words)), states, np.zeros_like(states[1:]))
+                if (going := np.flatnonzero(moved[-1] != 0)).size:
+                    branches.append((child, alive[going], moved.take(going, 1), begun.take(going, 1)))
         return found, distance
 
     def _add(self, number: int, term: str) -> None:

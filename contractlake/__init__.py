@@ -6,6 +6,7 @@ from contractlake.operators.checks import (
     check_plausibility,
     check_quality,
     date_range,
+    list_findings,
     null_percentage,
     unique_keys,
 )
@@ -18,7 +19,8 @@ from contractlake.plans.layers import (
     rebuild_gold,
     rebuild_silver,
 )
-from contractlake.plans.season import Retry, StageFailed, run_season
+from contractlake.plans.lot_codes import merge_lot_codes
+from contractlake.plans.season import GateClosed, Retry, StageFailed, run_season
 from contractlake.session import create_session
 from contractlake.sources.catalog import declare_table
 from contractlake.sources.deliveries import Deliveries
@@ -30,6 +32,7 @@ __all__ = [
     "Contract",
     "Deliveries",
     "Field",
+    "GateClosed",
     "Lake",
     "Retry",
     "StageFailed",
@@ -44,7 +47,9 @@ __all__ = [
     "declare_table",
     "explain_failures",
     "ingest_bronze",
+    "list_findings",
     "load_contract",
+    "merge_lot_codes",
     "null_percentage",
     "rebuild_gold",
     "rebuild_silver",

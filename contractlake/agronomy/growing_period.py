@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from contractlake.contracts import MEASURES, YIELD
-from contractlake.operators.enrich import attach_weather, summarize_weather
-from contractlake.operators.temporal import as_of_join, days_before
+from contractlake.operators.enrich import attach_weather, daily_totals, summarize_totals
+from contractlake.operators.temporal import as_of_join, days_before, totals_before
 
 GROWING_DAYS = 120
 DRY_BELOW_MM = 1
@@ -23,7 +23,9 @@ def growing_weather(harvests: DataFrame, weather: DataFrame, days: int = GROWING
 
 def preharvest_gold(harvests: DataFrame, weather: DataFrame, days: int = GROWING_DAYS) -> DataFrame:
     """Gold rows whose weather columns cover only the `days` before each harvest."""
-    summary = summarize_weather(growing_weather(harvests, weather, days), LOT_AND_HARVEST_DAY)
+    series = daily_totals(weather, ["lote", "fecha"])
+    totals = totals_before(harvests, "fecha_cosecha", series, "fecha", "lote", days)
+    summary = summarize_totals(totals.where("days > 0"), LOT_AND_HARVEST_DAY)
     return attach_weather(harvests, summary, LOT_AND_HARVEST_DAY)
 
 

@@ -9,8 +9,11 @@ from contractlake.sources.deliveries import Deliveries
 
 
 def lot_weather_summary(spark: SparkSession, folder: str) -> DataFrame:
-    """The weather summary that gold uses, for every lot, including those without harvests."""
-    return summarize_weather(Deliveries(spark, folder).clean(WEATHER))
+    """The summary that gold attaches, for every lot of either extract; nulls without weather."""
+    deliveries = Deliveries(spark, folder)
+    harvested = deliveries.clean(YIELD).select("lote").distinct()
+    lots = summarize_weather(deliveries.clean(WEATHER)).join(harvested, "lote", "full")
+    return lots.dropna(subset="lote")
 
 
 def gold_preharvest_weather(spark: SparkSession, folder: str) -> DataFrame:

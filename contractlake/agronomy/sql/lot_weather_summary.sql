@@ -10,4 +10,5 @@ WITH millionths AS (
     GROUP BY lote
 )
 SELECT lote, round(COLUMNS('^(avg|total)_')::BIGINT * 0.000001, 1)::DOUBLE, dias_con_datos_clima
-FROM millionths
+FROM millionths FULL JOIN (SELECT DISTINCT lote FROM {clean_yield}) USING (lote)
+WHERE lote IS NOT NULL

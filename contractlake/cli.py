@@ -10,14 +10,16 @@ from collections.abc import Callable, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from contractlake.contracts import WEATHER, YIELD, load_contract
 from contractlake.functions.clock import PERIODS
-from contractlake.operators.checks import audit
+from contractlake.operators.checks import list_findings
 from contractlake.plans import corrections, gates, intake, layers
+from contractlake.plans.lot_codes import merge_lot_codes
 from contractlake.plans.season import Retry, StageFailed, run_season
 from contractlake.plans.staleness import audit_gold
-from contractlake.quality.timeliness import freshness
+from contractlake.quality.timeliness import cadence_compliance, freshness
 from contractlake.queries import QUERIES
 from contractlake.session import create_session
 from contractlake.sources.catalog import declare_table
@@ -51,7 +53,8 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _run(spark: SparkSession, args: Namespace) -> None:
     """Take seasons from the raw files through bronze and silver to gold."""
-    run_season(_lake(spark, args), args.seasons, Retry(wait_seconds=args.retry_wait), args.force)
+    lake, retry = _lake(spark, args), Retry(wait_seconds=args.retry_wait)
+    run_season(lake, args.seasons, retry, gate=args.gate, whole_seasons=args.whole)
 
 
 def _ingest(spark: SparkSession, args: Namespace) -> None:
@@ -61,7 +64,7 @@ def _ingest(spark: SparkSession, args: Namespace) -> None:
 
 def _clean(spark: SparkSession, args: Namespace) -> None:
     """Type, filter and deduplicate seasons of bronze into silver."""
-    layers.clean_silver(_lake(spark, args), args.dataset, args.seasons)
+    layers.clean_silver(_lake(spark, args), args.dataset, args.seasons, args.whole)
 
 
 def _gate(spark: SparkSession, args: Namespace) -> bool:
@@ -88,7 +91,7 @@ def _uploads(spark: SparkSession, args: Namespace) -> None:
 
 def _gold(spark: SparkSession, args: Namespace) -> None:
     """Build seasons of gold from silver."""
-    layers.build_gold(_lake(spark, args), args.seasons)
+    layers.build_gold(_lake(spark, args), args.seasons, args.whole)
 
 
 def _rebuild(spark: SparkSession, args: Namespace) -> None:
@@ -101,7 +104,7 @@ def _rebuild(spark: SparkSession, args: Namespace) -> None:
 
 def _declare(spark: SparkSession, args: Namespace) -> None:
     """Declare gold as an external SQL table, or make its new partitions visible."""
-    print(declare_table(_lake(spark, args).gold(), args.namespace))
+    print(declare_table(_lake(spark, args).gold(), args.namespace, args.seasons))
 
 
 def _merge(spark: SparkSession, args: Namespace) -> None:
@@ -111,6 +114,11 @@ def _merge(spark: SparkSession, args: Namespace) -> None:
     corrections.merge_into_silver(lake, args.dataset, messages)
 
 
+def _lots(spark: SparkSession, args: Namespace) -> None:
+    """Fold lot codes that differ only in spaces and case into one, in silver and gold."""
+    _print(merge_lot_codes(_lake(spark, args)))
+
+
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Keep silver and one season of gold current from both feeds."""
     lake = _lake(spark, args)
@@ -141,17 +149,25 @@ def _freshness(spark: SparkSession, args: Namespace) -> bool:
     return _print(report, verdict="passed")
 
 
+def _cadence(spark: SparkSession, args: Namespace) -> bool:
+    """Check that a feed delivered every day or week on time, as its contract document says."""
+    messages = Deliveries(spark, args.deliveries).feed(args.contract)
+    return _print(cadence_compliance(messages, args.contract, args.by), verdict="passed")
+
+
 def _staleness(spark: SparkSession, args: Namespace) -> bool:
     """Check which seasons of gold have fallen behind silver."""
     return _print(audit_gold(_lake(spark, args)), verdict="up_to_date")
 
 
 def _check(spark: SparkSession, args: Namespace) -> bool:
-    """Validate and quality-check any CSV or Parquet table against a contract document."""
+    """List every column and value by which a CSV or Parquet table breaks a contract document."""
     source = Location(spark, args.table)
     is_csv = ".csv" in source.name
     table = read_csv(source, args.contract) if is_csv else spark.read.parquet(source.pattern)
-    return _print(audit(table, args.contract), verdict="dataset_valid")
+    findings = list_findings(table, args.contract)
+    graded = findings.withColumn("passed", F.col("severity") != "error")
+    return _print(graded.orderBy(*findings.columns), verdict="passed")
 
 
 def _query(spark: SparkSession, args: Namespace) -> None:
@@ -172,27 +188,32 @@ _ARGUMENTS = {
     "name": {"choices": sorted(QUERIES), "metavar": "name", "help": "one of: %(choices)s"},
     "output": {"help": "a folder that does not exist yet"},
     "--retry-wait": {"type": float, "default": 30, "help": "seconds before the first retry"},
-    "--force": {"action": "store_true", "help": "also redo layers whose input has not changed"},
+    "--gate": {"action": "store_true", "help": "publish only if both datasets pass all checks"},
+    "--whole": {"action": "store_true", "help": "also remove stored lots that have no rows now"},
+    "--seasons": {"nargs": "+", "default": [], "help": "list only these, as after writing them"},
+    "--by": {"help": "also judge each value of this column, such as lote"},
     "--silver": {"nargs": "+", "default": [], "help": "first rebuild these datasets from bronze"},
     "--every": {"help": 'keep running at this interval, such as "5 minutes"'},
     "--files-per-batch": {"type": int, "help": "take at most this many new files at a time"},
 }
 
 _COMMANDS: dict[Command, tuple[str, ...]] = {
-    _run: ("root", "seasons", "--retry-wait", "--force"),
+    _run: ("root", "seasons", "--retry-wait", "--gate", "--whole"),
     _ingest: ("root", "dataset", "seasons"),
-    _clean: ("root", "dataset", "seasons"),
+    _clean: ("root", "dataset", "seasons", "--whole"),
     _gate: ("root", "dataset", "seasons"),
     _quarantine: ("root", "dataset"),
     _uploads: ("root", "deliveries"),
-    _gold: ("root", "seasons"),
+    _gold: ("root", "seasons", "--whole"),
     _rebuild: ("root", "--silver"),
-    _declare: ("root", "namespace"),
+    _declare: ("root", "namespace", "--seasons"),
     _merge: ("root", "dataset", "deliveries"),
+    _lots: ("root",),
     _stream: ("root", "season", "deliveries", "--every", "--files-per-batch"),
     _monitor: ("root", "dataset", "deliveries", "--every", "--files-per-batch"),
     _compact: ("root", "dataset"),
     _freshness: ("root", "dataset", "as_of"),
+    _cadence: ("contract", "deliveries", "--by"),
     _staleness: ("root",),
     _check: ("contract", "table"),
     _query: ("name", "deliveries", "output"),
@@ -239,7 +260,7 @@ def _lake(spark: SparkSession, args: Namespace) -> Lake:
 
 
 def _print(report: DataFrame, verdict: str | None = None) -> bool:
-    """Print a report with a row per rule or season, and say whether all have a true `verdict`."""
+    """Print a report a partition at a time, and say whether all have a true `verdict`."""
     passed = True
     for row in report.toLocalIterator():
         print(json.dumps(row.asDict(), ensure_ascii=False, default=str))

@@ -8,6 +8,7 @@ _DOCUMENTS = Path(__file__).parent
 
 YIELD = load_contract(_DOCUMENTS / "yield.toml")
 WEATHER = load_contract(_DOCUMENTS / "weather.toml")
+RELAXED_WEATHER = load_contract(_DOCUMENTS / "weather_relaxed.toml")
 ORDER_LINES = load_contract(_DOCUMENTS / "order_lines.toml")
 
 DATASETS = (YIELD, WEATHER)
@@ -17,6 +18,7 @@ __all__ = [
     "DATASETS",
     "MEASURES",
     "ORDER_LINES",
+    "RELAXED_WEATHER",
     "WEATHER",
     "YIELD",
     "Contract",

@@ -17,13 +17,28 @@ SPARK_TYPES = {"string": StringType(), "numeric": DoubleType(), "date": DateType
 # A column with one of these names holds the season, the unit in which a dataset is reloaded.
 SEASON_NAMES = ("campana", "campaña")
 
+# How often a dataset can promise new data, and the days in such a period. Weeks begin on Monday.
+PERIOD_DAYS = {"daily": 1, "weekly": 7}
+
+# The keys that each part of a document may have.
+_DOCUMENT_KEYS = "name version owner description schema quality plausibility partitioning sla csv"
+_COLUMN_KEYS = "name type description nullable min max format allowed_values aliases units"
+_SECTION_KEYS = {
+    "quality": "max_null_pct unique_keys date_range",
+    "date_range": "min max",
+    "partitioning": "keys",
+    "sla": "freshness max_delay_hours",
+    "csv": "multiline null_values",
+}
+
 
 @dataclass(frozen=True)
 class Field:
     """One declared column.
 
     Bounds are inclusive and apply to numeric columns only. `aliases` are other names that the
-    column may have in the header of the raw file.
+    column may have in the header of the raw file. `units` are those that senders may write after a
+    number, each with the factor that converts it to the column's own.
     """
 
     name: str
@@ -34,9 +49,11 @@ class Field:
     date_format: str = ISO_DATE
     allowed_values: tuple[Any, ...] | None = None
     aliases: tuple[str, ...] = ()
+    units: tuple[tuple[str, float], ...] = ()
 
     @classmethod
     def from_document(cls, entry: Mapping[str, Any]) -> Self:
+        _refuse_unknown(entry, _COLUMN_KEYS, f"Column {entry.get('name')!r}")
         allowed = entry.get("allowed_values")
         field = cls(
             name=entry["name"],
@@ -47,6 +64,7 @@ class Field:
             date_format=entry.get("format", ISO_DATE),
             allowed_values=None if allowed is None else tuple(allowed),
             aliases=tuple(entry.get("aliases", ())),
+            units=tuple(entry.get("units", {}).items()),
         )
         if field.type not in SPARK_TYPES:
             raise ValueError(f"Column {field.name!r} has the unknown type {field.type!r}")
@@ -59,7 +77,8 @@ class Field:
 class Contract:
     """A dataset's columns, quality limits, storage layout and delivery agreement.
 
-    A limit that is left out switches its check off.
+    A limit that is left out switches its check off. So that a misspelled one does not, a document
+    with an unknown key is refused.
 
     Attributes:
         plausibility: Named SQL conditions that a row's typed columns should meet together.
@@ -74,6 +93,7 @@ class Contract:
     date_range: tuple[date, date] | None = None
     plausibility: tuple[tuple[str, str], ...] = ()
     partition_keys: tuple[str, ...] = ()
+    freshness: str = "daily"
     max_delay_hours: int | None = None
     multiline: bool = False
     null_values: tuple[str, ...] = ()
@@ -81,10 +101,15 @@ class Contract:
     owner: str | None = None
     description: str | None = None
 
+    def __post_init__(self) -> None:
+        if self.freshness not in list(PERIOD_DAYS):
+            raise ValueError(f"The freshness {self.freshness!r} is not among {list(PERIOD_DAYS)}")
+
     @classmethod
     def from_document(cls, document: Mapping[str, Any]) -> Self:
-        quality, csv = document.get("quality", {}), document.get("csv", {})
-        days = quality.get("date_range")
+        _refuse_unknown(document, _DOCUMENT_KEYS, "The contract")
+        quality, sla, csv = (_section(document, name) for name in ("quality", "sla", "csv"))
+        days = _section(quality, "date_range")
         return cls(
             name=document.get("name", "unknown"),
             fields=tuple(map(Field.from_document, document["schema"])),
@@ -92,8 +117,9 @@ class Contract:
             unique_keys=tuple(quality.get("unique_keys", ())),
             date_range=(_as_date(days["min"]), _as_date(days["max"])) if days else None,
             plausibility=tuple(document.get("plausibility", {}).items()),
-            partition_keys=tuple(document.get("partitioning", {}).get("keys", ())),
-            max_delay_hours=document.get("sla", {}).get("max_delay_hours"),
+            partition_keys=tuple(_section(document, "partitioning").get("keys", ())),
+            freshness=sla.get("freshness", "daily"),
+            max_delay_hours=sla.get("max_delay_hours"),
             multiline=csv.get("multiline", False),
             null_values=tuple(csv.get("null_values", ())),
             version=document.get("version"),
@@ -110,6 +136,10 @@ class Contract:
         """The declared columns outside the unique key."""
         return [name for name in self.columns if name not in self.unique_keys]
 
+    @property
+    def period_days(self) -> int:
+        return PERIOD_DAYS[self.freshness]
+
     @property
     def season_column(self) -> str | None:
         return season_column(self.columns)
@@ -163,6 +193,17 @@ def load_contract(path: str | Path) -> Contract:
     return Contract.from_document(readers[path.suffix](path.read_text(encoding="utf-8")))
 
 
+def _section(parent: Mapping[str, Any], name: str) -> Mapping[str, Any]:
+    section = parent.get(name) or {}
+    _refuse_unknown(section, _SECTION_KEYS[name], f"The section {name!r}")
+    return section
+
+
+def _refuse_unknown(entries: Mapping[str, Any], known: str, place: str) -> None:
+    if unknown := [key for key in entries if key not in known.split()]:
+        raise ValueError(f"{place} has the unknown keys {unknown}; it may have {known.split()}")
+
+
 def _read_yaml(text: str) -> Mapping[str, Any]:
     try:
         import yaml

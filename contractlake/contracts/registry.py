@@ -1,16 +1,15 @@
 """Contracts that are kept as table rows, one row per version and one per declared column."""
 
 from collections import defaultdict
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 
 from contractlake.contracts.model import Contract, Field
 from contractlake.functions.parsing import ISO_DATE
 
-# Stored rules are compiled into the query plan, so they have to stay the size of configuration.
-MAX_REGISTRY_ROWS = 100_000
-
 
 @dataclass(frozen=True)
 class StoredContract:
@@ -21,22 +20,21 @@ class StoredContract:
     column_ids: tuple[int, ...]
 
 
-def read_registry(versions: DataFrame, columns: DataFrame) -> list[StoredContract]:
-    """All stored contracts, oldest first. Each contract is named after its dataset."""
+def read_registry(
+    versions: DataFrame, columns: DataFrame, datasets: Collection[str]
+) -> list[StoredContract]:
+    """Every stored contract of the datasets, oldest first, each named after its dataset.
+
+    Contracts are configuration that is compiled into a query plan; they do not grow with the data.
+    """
+    wanted = sorted(
+        versions.where(F.col("dataset").isin(*datasets)).collect(), key=lambda row: row.contract_id
+    )
+    own_columns = columns.where(F.col("contract_id").isin([row.contract_id for row in wanted]))
     declared = defaultdict(list)
-    for row in sorted(_fetch(columns), key=lambda row: row.column_id):
+    for row in sorted(own_columns.collect(), key=lambda row: row.column_id):
         declared[row.contract_id].append(row)
-    return [
-        _stored_contract(version, declared[version.contract_id])
-        for version in sorted(_fetch(versions), key=lambda row: row.contract_id)
-    ]
-
-
-def _fetch(table: DataFrame) -> list[Row]:
-    rows = table.take(MAX_REGISTRY_ROWS + 1)
-    if len(rows) > MAX_REGISTRY_ROWS:
-        raise ValueError(f"Over {MAX_REGISTRY_ROWS} registry rows: check fewer contracts at once")
-    return rows
+    return [_stored_contract(version, declared[version.contract_id]) for version in wanted]
 
 
 def _stored_contract(version: Row, columns: list[Row]) -> StoredContract:

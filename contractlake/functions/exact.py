@@ -2,7 +2,8 @@
 
 A sum of doubles depends on the order of its terms, so a mean that lies on a rounding boundary
 could change from run to run. Counting in millionths keeps sums exact at the speed of 64-bit
-integers, which is several times that of Spark's decimal type.
+integers, which is several times that of Spark's decimal type. Of a value too large for that, the
+whole multiples of 2²⁰ are summed apart, as doubles, which hold them exactly up to 10²².
 """
 
 from decimal import Decimal
@@ -12,11 +13,28 @@ from pyspark.sql import functions as F
 
 MICRO = 10**6
 NANO = 10**9
+_BULK = 2.0**20
 
 
 def in_units(number: Column, per_one: int = MICRO) -> Column:
-    """`number` as a whole count of small units; null if that does not fit 64 bits."""
-    return F.rint(number * per_one).try_cast("long")
+    """A bounded `number` as a whole count of small units. One that does not fit stops the job."""
+    units = F.rint(number * per_one)
+    refusal = F.raise_error(F.concat(number.cast("string"), F.lit(" is too large; give it bounds")))
+    return F.when(F.abs(units) >= 2.0**63, refusal).otherwise(units).cast("long")
+
+
+def sum_parts(number: Column) -> tuple[Column, Column]:
+    """A number of any size as its bulk and the millionths beyond it, to be summed apart."""
+    bulk = F.rint(number / _BULK) * _BULK
+    return bulk, F.rint(F.nanvl(number - bulk, F.lit(0.0)) * MICRO).cast("long")
+
+
+def rounded_share(bulk: Column, millionths: Column, count: Column, digits: int) -> Column:
+    """Summed `sum_parts` over a count, rounded half away from zero; null if the count is 0."""
+    total = bulk.try_cast("decimal(16,0)") * MICRO + millionths
+    # Beyond sixteen digits, a double has no decimals left that could be rounded wrongly.
+    huge = F.when(count > 0, F.round((bulk + millionths / MICRO) / count, digits))
+    return F.coalesce(rounded_ratio(total, count * MICRO, digits), huge)
 
 
 def whole_quotient(dividend: Column, divisor: Column) -> Column:
@@ -35,26 +53,29 @@ def rounded_ratio(dividend: Column, divisor: Column, digits: int) -> Column:
 
 
 def exact_sum(name: str) -> Column:
-    """Aggregate: the sum of a column of bounded values, the same in any row order."""
-    return F.sum(in_units(F.col(name))) / MICRO
+    """Aggregate: the sum of a column, the same in any row order."""
+    bulk, millionths = map(F.sum, sum_parts(F.col(name)))
+    return bulk + millionths / MICRO
 
 
 def exact_mean(name: str) -> Column:
-    """Aggregate: the mean of a column of bounded values, the same in any row order."""
-    return F.sum(in_units(F.col(name))) / F.nullif(F.count(name) * MICRO, F.lit(0))
+    """Aggregate: the mean of a column, the same in any row order."""
+    bulk, millionths = map(F.sum, sum_parts(F.col(name)))
+    count = F.nullif(F.count(name), F.lit(0))
+    return bulk / count + millionths / (count * MICRO)
 
 
 def rounded_weighted_mean(name: str, weight_name: str, digits: int) -> Column:
-    """Aggregate: a mean with positive weights, rounded half away from zero.
+    """Aggregate: a mean of bounded values with positive weights, rounded half away from zero.
 
-    Weights need not be bounded: a group with one too large or too small to count in millionths
-    is computed in floating point instead.
+    Weights count to the sixth decimal. Where that leaves no weight at all, or one has more digits
+    than a decimal product can hold, floating point gives the mean; no row is left out.
     """
     value, weight = F.col(name), F.col(weight_name)
-    units = in_units(weight).cast("decimal(19,0)")
+    units = F.rint(weight * MICRO).try_cast("decimal(21,0)")
     exact = rounded_ratio(F.sum(in_units(value) * units), F.sum(units) * MICRO, digits)
     approximate = F.round(F.sum(value * weight) / F.sum(weight), digits)
-    return F.when(F.count_if(units > 0) == F.count(weight), exact).otherwise(approximate)
+    return F.coalesce(F.when(F.count(units) == F.count(weight), exact), approximate)
 
 
 def percentage(part: Column, whole: Column) -> Column:

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from contractlake.operators.combine import union_all
-from contractlake.sources.scratch import materialize
+from contractlake.sources.scratch import Steps, materialize
 
 GROUP = ["campana", "cultivo"]
 
@@ -42,18 +42,18 @@ def fit_effects(
 
 
 def _solve_groups(cells: DataFrame, penalty: float, tolerance: float, max_steps: int) -> DataFrame:
-    """Each group's `b` and `observations`. Every step is stored, so the lineage stays short."""
+    """Each group's `b` and `observations`. Each step is stored, so the lineage stays short."""
     means = cells.groupBy(*GROUP).agg(
         F.sum("n").alias("observations"), (F.sum("log_sum") / F.sum("n")).alias("b")
     )
     # A row's `margin` is by how much its diagonal dominates, which bounds the remaining error.
     start = _with_net_sums(means, cells, penalty, residual=_beyond_group(), margin=F.col("n"))
     residual, direction, image = map(F.col, ("residual", "direction", "image"))
-    size = F.col("observations")
-    state = materialize(start).withColumn("direction", residual / size)
+    size, steps = F.col("observations"), Steps("effects")
+    state = steps.store(start).withColumn("direction", residual / size)
 
     for _ in range(max_steps):
-        state = materialize(_with_net_sums(state, cells, penalty, image=F.col("n") * direction))
+        state = steps.store(_with_net_sums(state, cells, penalty, image=F.col("n") * direction))
         sums = state.agg(
             F.max(F.abs(residual) / F.col("margin")).alias("error_bound"),
             F.sum(direction * image).alias("curvature"),

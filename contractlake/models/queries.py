@@ -31,5 +31,5 @@ def yield_prediction(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def weather_anomaly_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """How far each day's reading is from what the lot's history and its peers suggest."""
-    return score_readings(Deliveries(spark, folder).weather_series())
+    """How far each clean reading is from what its lot's history and peers suggest, or how stuck."""
+    return score_readings(Deliveries(spark, folder).clean(WEATHER), date_range=WEATHER.date_range)

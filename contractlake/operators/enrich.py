@@ -8,7 +8,7 @@ from pyspark.sql.types import DoubleType, LongType, StructField
 
 from contractlake.contracts import MEASURES
 from contractlake.functions.columns import column
-from contractlake.functions.exact import MICRO, in_units, rounded_ratio
+from contractlake.functions.exact import rounded_ratio, rounded_share, sum_parts
 from contractlake.operators.combine import union_all
 
 # The columns that gold adds to a harvest.
@@ -23,7 +23,7 @@ WEATHER_FIELDS = (
 
 BY_LOT = ("lote",)
 
-_TOTALS = ("days", *[f"{measure}_{total}" for measure in MEASURES for total in ("sum", "count")])
+TOTALS = ("days", *[f"{name}_{total}" for name in MEASURES for total in ("bulk", "sum", "count")])
 
 
 def gold_rows(harvests: DataFrame, weather: DataFrame) -> DataFrame:
@@ -44,10 +44,11 @@ def attach_weather(
     The summary grows with the number of lots, so there is no broadcast hint: Spark broadcasts it
     if its measured size is small, and otherwise shuffles and splits skewed partitions.
     """
-    per_mm = rounded_ratio(
-        F.col("rinde_kg_ha").try_cast("decimal(30,18)"),
-        F.col("total_precip_mm").try_cast("decimal(14,1)"),
-        digits=2,
+    kilograms, rain = F.col("rinde_kg_ha"), F.col("total_precip_mm")
+    per_mm = F.coalesce(
+        rounded_ratio(kilograms.try_cast("decimal(30,18)"), rain.try_cast("decimal(14,1)"), 2),
+        # Only a contract without bounds lets through figures too large for those decimals.
+        F.when(rain > 0, F.round(kilograms / rain, 2)),
     )
     return harvests.join(summary, list(on), "left").select(
         *map(column, harvests.columns),
@@ -57,31 +58,38 @@ def attach_weather(
 
 
 def weather_totals(weather: DataFrame, by: Sequence[str] = BY_LOT) -> DataFrame:
-    """Per group: its `days`, and each measure's count and sum in millionths.
+    """Per group: its `days`, and each measure's count and summed `sum_parts`.
 
     These are whole numbers, so totals can be added and subtracted without any error.
     """
-    totals = [F.count("*").alias("days")]
-    for measure in MEASURES:
-        totals.append(F.sum(in_units(F.col(measure))).alias(f"{measure}_sum"))
-        totals.append(F.count(measure).alias(f"{measure}_count"))
-    return weather.groupBy(*by).agg(*totals)
+    return daily_totals(weather, by).groupBy(*by).agg(*[F.sum(name).alias(name) for name in TOTALS])
+
+
+def daily_totals(weather: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """What each row adds to the `weather_totals`, beside the columns to `keep`."""
+    amounts = [F.lit(1)]
+    for measure in map(F.col, MEASURES):
+        amounts += [*sum_parts(measure), measure.isNotNull().cast("int")]
+    return weather.select(*keep, *[amount.alias(name) for name, amount in zip(TOTALS, amounts)])
 
 
 def revise_totals(totals: DataFrame, removed: DataFrame, added: DataFrame) -> DataFrame:
     """Each lot's totals, less those of the `removed` weather, plus those of the `added`."""
-    taken_back = removed.withColumns({name: -F.col(name) for name in _TOTALS})
+    taken_back = removed.withColumns({name: -F.col(name) for name in TOTALS})
     lots = union_all([totals, taken_back, added]).groupBy(*BY_LOT)
-    return lots.agg(*[F.sum(name).alias(name) for name in _TOTALS])
+    return lots.agg(*[F.sum(name).alias(name) for name in TOTALS])
 
 
 def summarize_totals(totals: DataFrame, by: Sequence[str] = BY_LOT) -> DataFrame:
     """The summary of the weather that the totals stand for, rounded half away from zero."""
 
+    def share(measure: str, count: Column) -> Column:
+        return rounded_share(F.col(f"{measure}_bulk"), F.col(f"{measure}_sum"), count, digits=1)
+
     def mean(measure: str) -> Column:
-        return rounded_ratio(F.col(f"{measure}_sum"), F.col(f"{measure}_count") * MICRO, digits=1)
+        return share(measure, F.col(f"{measure}_count"))
 
-    rain = rounded_ratio(F.col("precipitacion_mm_sum"), F.lit(MICRO), digits=1)
+    rain = share("precipitacion_mm", F.lit(1))
     return totals.select(
         *by,
         mean("temp_max").alias("avg_temp_max"),

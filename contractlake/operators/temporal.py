@@ -6,6 +6,7 @@ A series has at most one row per key and day, so the calendar bounds what a task
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from contractlake.functions.columns import record
 from contractlake.operators.combine import union_all
 
 
@@ -24,6 +25,31 @@ def days_before(
     return nearby.where((event - day).between(1, days)).drop("_block")
 
 
+def totals_before(
+    events: DataFrame, event_day: str, series: DataFrame, series_day: str, key: str, days: int
+) -> DataFrame:
+    """Per distinct key and event day, the series' other columns summed over the `days` before.
+
+    A period's sum is the difference of two running totals, so its length costs nothing. The columns
+    must be whole numbers for that to be exact. A period without rows gives zeros.
+    """
+    amounts = [name for name in series.columns if name not in (key, series_day)]
+    ends = F.array(
+        record(_sign=1, _day=F.date_sub(event_day, 1)),
+        record(_sign=-1, _day=F.date_sub(event_day, days + 1)),
+    )
+    lookups = events.select(key, event_day).distinct().select("*", F.inline(ends))
+    timeline = union_all([series.withColumnRenamed(series_day, "_day"), lookups]).dropna(subset=key)
+    in_order = Window.partitionBy(key).orderBy("_day", "_sign")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
+    return (
+        timeline.withColumns({name: F.sum(name).over(so_far) for name in amounts})
+        .where(F.col("_sign").isNotNull())
+        .groupBy(key, event_day)
+        .agg(*[F.sum(F.zeroifnull(name) * F.col("_sign")).alias(name) for name in amounts])
+    )
+
+
 def as_of_join(
     events: DataFrame, event_day: str, series: DataFrame, series_day: str, key: str
 ) -> DataFrame:

@@ -18,14 +18,9 @@ from contractlake.operators.combine import union_all
 from contractlake.session import side_by_side
 from contractlake.sources.lake import Lake
 from contractlake.sources.merge import insert_new
-from contractlake.sources.scratch import materialize
+from contractlake.sources.scratch import materialize, staged
 from contractlake.sources.table import Table
-from contractlake.sources.uploads import (
-    UPLOAD_SCHEMA,
-    read_records,
-    with_declared_columns,
-    with_header,
-)
+from contractlake.sources.uploads import UPLOAD_SCHEMA, parse_files, read_records, records_of
 
 RECORD_KEY = ("file_id", "record_no")
 ACCEPTED = "accepted"
@@ -40,40 +35,43 @@ def load_uploads(lake: Lake, dataset: str, uploads: DataFrame) -> Table:
 
 def load_wellformed_uploads(lake: Lake, dataset: str, uploads: DataFrame) -> Table:
     """Like `load_uploads`, but malformed records go to a quarantine with their whole line."""
-    records = read_records(uploads, lake.contract(dataset))
     bronze, quarantine = uploads_table(lake, dataset), malformed_table(lake, dataset)
-    side_by_side(
-        lake.spark,
-        partial(_add_records, bronze, records.where(~F.col("malformed"))),
-        partial(_add_records, quarantine, records.where(F.col("malformed"))),
-    )
+    with staged(read_records(uploads, lake.contract(dataset))) as records:
+        side_by_side(
+            lake.spark,
+            partial(_add_records, bronze, records.where(~F.col("malformed"))),
+            partial(_add_records, quarantine, records.where(F.col("malformed"))),
+        )
     return bronze
 
 
 def gate_uploads(lake: Lake, uploads: DataFrame) -> DataFrame:
-    """Load the files that keep their contract and quarantine the others whole; return verdicts."""
-    verdicts = materialize(judge_files(uploads, lake.contracts))
-    files = uploads.join(verdicts.select("file_id", "verdict"), "file_id")
-    accepted = files.where(F.col("verdict") == ACCEPTED)
-    refused = files.where(F.col("verdict") != ACCEPTED)
-    side_by_side(
-        lake.spark,
-        *[partial(load_uploads, lake, contract.name, accepted) for contract in lake.contracts],
-        partial(insert_new, refused_files_table(lake), refused, ["file_id"]),
-    )
+    """Load the files that keep their contract and quarantine the others whole; return verdicts.
+
+    The uploads are read twice: to parse them, and to copy the refused ones.
+    """
+    with staged(parse_files(uploads, lake.contracts)) as parsed:
+        verdicts = materialize(judge_files(parsed, lake.contracts))
+        is_accepted = F.col("verdict") == ACCEPTED
+        accepted = parsed.join(verdicts.where(is_accepted), "file_id", "left_semi")
+        refused = uploads.join(verdicts.where(~is_accepted).drop("record_count"), "file_id")
+        loads = [
+            partial(_add_records, uploads_table(lake, c.name), records_of(accepted, c))
+            for c in lake.contracts
+        ]
+        quarantine = partial(insert_new, refused_files_table(lake), refused, ["file_id"])
+        side_by_side(lake.spark, *loads, quarantine)
     return verdicts
 
 
-def judge_files(uploads: DataFrame, contracts: Sequence[Contract]) -> DataFrame:
-    """Each file's `record_count` and `verdict`: the first thing wrong with it, or "accepted"."""
-    files = with_declared_columns(with_header(uploads), contracts).select(
-        "file_id",
-        F.greatest(F.size("lines") - 1, F.lit(0)).cast("long").alias("record_count"),
-        F.when(F.col("declared").isNull(), "unknown_dataset")
-        .when(F.size(F.array_except("declared", "header")) > 0, "missing_columns")
-        .alias("header_fault"),
+def judge_files(parsed: DataFrame, contracts: Sequence[Contract]) -> DataFrame:
+    """Each parsed file's `record_count` and `verdict`: its first fault, or "accepted"."""
+    header_fault = F.when(F.col("places").isNull(), "unknown_dataset")
+    header_fault = header_fault.when(F.array_contains("places", -1), "missing_columns")
+    files = parsed.groupBy("file_id", header_fault.alias("header_fault")).agg(
+        F.count("record_no").alias("record_count")
     )
-    faults = union_all(_record_faults(uploads, contract) for contract in contracts)
+    faults = union_all(_record_faults(records_of(parsed, c), c) for c in contracts)
     verdict = F.coalesce("header_fault", "record_fault", F.lit(ACCEPTED))
     return files.join(faults, "file_id", "left").select(
         "file_id", "record_count", verdict.alias("verdict")
@@ -107,8 +105,7 @@ def _add_records(table: Table, records: DataFrame) -> None:
     insert_new(table, records.select(*map(column, table.schema.names)), RECORD_KEY)
 
 
-def _record_faults(uploads: DataFrame, contract: Contract) -> DataFrame:
-    records = read_records(uploads, contract)
+def _record_faults(records: DataFrame, contract: Contract) -> DataFrame:
     checked = check_groups(records, contract, ["file_id"], {"malformed": F.bool_or("malformed")})
     fault = F.when(F.col("malformed"), "malformed")
     fault = fault.when(F.col("invalid_rows") > 0, "invalid_records")

@@ -3,20 +3,25 @@
 Each takes one season or several, can be run again at any time and leaves other seasons alone.
 """
 
+import logging
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
 from contractlake.contracts.model import season_column
 from contractlake.functions.columns import column
 from contractlake.operators.cleaning import ARRIVAL, clean
+from contractlake.operators.combine import empty_table
 from contractlake.operators.enrich import attach_weather, summarize_weather
 from contractlake.operators.validation import require_columns
 from contractlake.sources.lake import Lake
-from contractlake.sources.merge import replace_groups
-from contractlake.sources.raw import read_csv
+from contractlake.sources.merge import replace_groups, replace_values
+from contractlake.sources.raw import WRONG_WIDTH, read_csv
 from contractlake.sources.table import Table
 
+logger = logging.getLogger(__name__)
+
 Seasons = str | Iterable[str]
 
 
@@ -24,20 +29,61 @@ def ingest_bronze(lake: Lake, dataset: str, seasons: Seasons) -> Table:
     """Convert the seasons of a raw CSV file to Parquet, uncleaned. Nothing is shuffled.
 
     A file without a season column replaces its bronze table whole. A dataset without a contract
-    is ingested too, with inferred types.
+    is ingested too, with inferred types. With a contract, the file's records that have more or
+    fewer fields than its header are also listed in `wrong_width_table`, with a warning.
+    """
+    contract = lake.find_contract(dataset)
+    raw = read_csv(lake.raw(dataset), contract, flag=True)
+    if contract is None:
+        return write_bronze(lake, dataset, only_seasons(raw, seasons))
+    seen = Observation()
+    counted = raw.observe(seen, F.count(WRONG_WIDTH).alias("faulty")).drop(WRONG_WIDTH)
+    bronze = write_bronze(lake, dataset, only_seasons(counted, seasons))
+    listing = wrong_width_table(lake, dataset)
+    if faulty := seen.get["faulty"]:
+        logger.warning("%d records have the wrong width; see %s", faulty, listing.location.path)
+        records = raw.where(F.col(WRONG_WIDTH).isNotNull())
+        listing.overwrite(records.withColumn("record", F.col(WRONG_WIDTH)).drop(WRONG_WIDTH))
+    elif listing.location.exists():
+        listing.overwrite(empty_table(lake.spark, listing.schema))
+    return bronze
+
+
+def clean_silver(lake: Lake, dataset: str, seasons: Seasons, whole: bool = False) -> Table:
+    """Type, filter and deduplicate the seasons of bronze, or all of a dataset without seasons.
+
+    Stored lots without usable rows stay, unless the seasons are to be replaced `whole`.
     """
-    raw = read_csv(lake.raw(dataset), lake.find_contract(dataset))
-    return write_bronze(lake, dataset, only_seasons(raw, seasons))
+    raw = bronze_rows(lake, dataset, seasons)
+    if whole:
+        return replace_seasons(lake.silver(dataset), clean(raw, lake.contract(dataset)), seasons)
+    return write_silver(lake, dataset, raw)
 
 
-def clean_silver(lake: Lake, dataset: str, seasons: Seasons) -> Table:
-    """Type, filter and deduplicate the seasons of bronze, or all of a dataset without seasons."""
-    return write_silver(lake, dataset, bronze_rows(lake, dataset, seasons))
+def build_gold(lake: Lake, seasons: Seasons, whole: bool = False) -> Table:
+    """Join the seasons of silver yield to a summary of all silver weather.
+
+    Stored lots that silver lacks stay, unless the seasons are to be replaced `whole`.
+    """
+    harvests, summary = silver_harvests(lake, seasons), silver_weather_summary(lake)
+    if whole:
+        return replace_seasons(lake.gold(), attach_weather(harvests, summary), seasons)
+    return write_gold(lake, harvests, summary)
+
+
+def replace_seasons(table: Table, rows: DataFrame, seasons: Seasons) -> Table:
+    """Leave exactly `rows` in these seasons, or in all of a table that has no seasons."""
+    if season := season_column(table.schema.names):
+        replace_values(table, rows, season, season_list(seasons))
+    else:
+        table.rewrite(rows)
+    return table
 
 
-def build_gold(lake: Lake, seasons: Seasons) -> Table:
-    """Join the seasons of silver yield to a summary of all silver weather."""
-    return write_gold(lake, silver_harvests(lake, seasons), silver_weather_summary(lake))
+def wrong_width_table(lake: Lake, dataset: str) -> Table:
+    """The records of the wrong width that the last ingest met, as read and as whole text."""
+    schema = lake.contract(dataset).text_schema.add("record", "string")
+    return lake.table("quarantine", f"{dataset}_wrong_width", schema)
 
 
 def rebuild_silver(lake: Lake, dataset: str) -> Table:

@@ -4,20 +4,27 @@ Each function starts a new lake in the session's shared folder, loads the layer
 runs the job and returns the stored result. That shows what a delivery will turn into without
 touching a lake in use. Jobs that work across seasons or merge messages get a lake without a folder
 per lot, which is the layout that suits them.
+
+Queries that begin at the raw files take `multiline`. It is on by default because an extract's text
+may hold line breaks; off, as in the built-in contracts, one large file is split over many tasks.
 """
 
 import uuid
+from contextlib import suppress
 from dataclasses import replace
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from contractlake.contracts import DATASETS, WEATHER, YIELD, Contract
+from contractlake.contracts import DATASETS, RELAXED_WEATHER, WEATHER, YIELD, Contract
 from contractlake.operators.cleaning import ARRIVAL, clean
+from contractlake.operators.combine import union_all
 from contractlake.operators.enrich import summarize_weather
 from contractlake.plans import corrections, dashboard, gates, intake, layers
 from contractlake.plans.layers import only_seasons
-from contractlake.plans.season import run_season
+from contractlake.plans.lot_codes import merge_lot_codes
+from contractlake.plans.season import GateClosed, run_season
 from contractlake.plans.staleness import audit_gold
 from contractlake.session import side_by_side
 from contractlake.sources.catalog import declare_table
@@ -26,16 +33,17 @@ from contractlake.sources.lake import Lake
 from contractlake.sources.merge import read_with_arrival
 from contractlake.sources.raw import write_csv
 from contractlake.sources.scratch import materialize, staged
-from contractlake.sources.table import partition_discovery
+from contractlake.sources.table import Table, partition_discovery
 
 SEASON = "2024"
 PREVIOUS_SEASON = "2023"
 
 
-def lake_with_raw_files(deliveries: Deliveries, *contracts: Contract) -> Lake:
+def lake_with_raw_files(
+    deliveries: Deliveries, *contracts: Contract, multiline: bool = True
+) -> Lake:
     """A new lake that holds the datasets' extracts, row for row, as its raw CSV files."""
-    # An extract's text may hold anything, line breaks included.
-    harvests, weather = (replace(contract, multiline=True) for contract in (YIELD, WEATHER))
+    harvests, weather = (replace(contract, multiline=multiline) for contract in (YIELD, WEATHER))
     lake = replace(Lake.scratch(deliveries.spark), harvests=harvests, weather=weather)
     exports = [partial(write_csv, deliveries.extract(c), lake.raw(c.name)) for c in contracts]
     side_by_side(lake.spark, *exports)
@@ -48,15 +56,17 @@ def load_silver(lake: Lake, deliveries: Deliveries) -> None:
     side_by_side(lake.spark, *loads)
 
 
-def bronze_ingest_yield(spark: SparkSession, folder: str, season: str = SEASON) -> DataFrame:
+def bronze_ingest_yield(
+    spark: SparkSession, folder: str, season: str = SEASON, multiline: bool = True
+) -> DataFrame:
     """One season of the raw yield file as bronze: all text, uncleaned."""
-    lake = lake_with_raw_files(Deliveries(spark, folder), YIELD)
+    lake = lake_with_raw_files(Deliveries(spark, folder), YIELD, multiline=multiline)
     return layers.ingest_bronze(lake, "yield", season).read()
 
 
-def bronze_ingest_weather(spark: SparkSession, folder: str) -> DataFrame:
+def bronze_ingest_weather(spark: SparkSession, folder: str, multiline: bool = True) -> DataFrame:
     """The raw weather file as bronze. It has no seasons, so it is ingested whole."""
-    lake = lake_with_raw_files(Deliveries(spark, folder), WEATHER)
+    lake = lake_with_raw_files(Deliveries(spark, folder), WEATHER, multiline=multiline)
     return layers.ingest_bronze(lake, "weather", SEASON).read()
 
 
@@ -88,18 +98,40 @@ def gold_yield_weather(spark: SparkSession, folder: str, season: str = SEASON) -
     return layers.build_gold(lake, season).read()
 
 
-def season_run(spark: SparkSession, folder: str, season: str = SEASON) -> DataFrame:
+def season_run(
+    spark: SparkSession, folder: str, season: str = SEASON, multiline: bool = True
+) -> DataFrame:
     """Gold after taking one season from the raw files through all layers."""
-    return run_season(lake_with_raw_files(Deliveries(spark, folder), *DATASETS), season).read()
+    lake = lake_with_raw_files(Deliveries(spark, folder), *DATASETS, multiline=multiline)
+    return run_season(lake, season).read()
 
 
-def season_backfill(spark: SparkSession, folder: str) -> DataFrame:
+def season_backfill(spark: SparkSession, folder: str, multiline: bool = True) -> DataFrame:
     """Gold after loading the previous season into a lake that holds the current one."""
-    lake = lake_with_raw_files(Deliveries(spark, folder), *DATASETS)
+    lake = lake_with_raw_files(Deliveries(spark, folder), *DATASETS, multiline=multiline)
     run_season(lake, SEASON)
     return run_season(lake, PREVIOUS_SEASON).read()
 
 
+def gated_season_run(spark: SparkSession, folder: str, multiline: bool = True) -> DataFrame:
+    """The gate's verdicts on three runs into one lake, and the size of silver and gold after each.
+
+    The first run holds weather to its declared contract, and the others to the relaxed one.
+    """
+    lake = lake_with_raw_files(Deliveries(spark, folder), *DATASETS, multiline=multiline)
+    runs, reports = {"2020": WEATHER, "2021": RELAXED_WEATHER, SEASON: RELAXED_WEATHER}, []
+    for number, (season, weather) in enumerate(runs.items(), 1):
+        lake = replace(lake, weather=replace(weather, multiline=multiline))
+        with suppress(GateClosed):
+            run_season(lake, season, gate=True)
+        verdicts = gates.gate_runs_table(lake).read_declared().where(F.col("run_no") == number)
+        gold_rows = _size(lake.gold())
+        for dataset in (YIELD.name, WEATHER.name):
+            sizes = {"silver_rows": _size(lake.silver(dataset)), "gold_rows": gold_rows}
+            reports.append(verdicts.where(F.col("dataset") == dataset).withColumns(sizes))
+    return union_all(reports).withColumnRenamed("seasons", "campana")
+
+
 def gold_table_register(spark: SparkSession, folder: str) -> DataFrame:
     """Seasons and lots as SQL sees them, the last season added after gold was declared."""
     lake, deliveries, namespace = Lake.scratch(spark), Deliveries(spark, folder), _new_namespace()
@@ -107,7 +139,7 @@ def gold_table_register(spark: SparkSession, folder: str) -> DataFrame:
     with staged(summarize_weather(deliveries.clean(WEATHER))) as summary:
         for season in (PREVIOUS_SEASON, SEASON):
             gold = layers.write_gold(lake, clean(only_seasons(raw, season), YIELD), summary)
-            name = declare_table(gold, namespace)
+            name = declare_table(gold, namespace, [season])
     # A declared table's folders are listed when a query runs, so it has to run inside this block.
     with partition_discovery(spark):
         return materialize(dashboard.lot_overview(lake, name))
@@ -158,6 +190,15 @@ def gold_staleness_audit(spark: SparkSession, folder: str) -> DataFrame:
     return audit_gold(lake)
 
 
+def lot_code_merge(spark: SparkSession, folder: str) -> DataFrame:
+    """Gold of all seasons, after mistyped lot codes were folded into the right lot."""
+    lake = Lake.scratch(spark, lot_folders=False)
+    load_silver(lake, Deliveries(spark, folder))
+    layers.rebuild_gold(lake)
+    merge_lot_codes(lake)
+    return lake.gold().read_declared()
+
+
 def silver_partition_overwrite(spark: SparkSession, folder: str, season: str = SEASON) -> DataFrame:
     """Silver yield after the feed, taken as a redelivery, replaced the lots that it holds."""
     lake, deliveries = Lake.scratch(spark), Deliveries(spark, folder)
@@ -212,5 +253,9 @@ def csv_file_gate(spark: SparkSession, folder: str) -> DataFrame:
     return intake.gate_uploads(Lake.scratch(spark), Deliveries(spark, folder).uploads())
 
 
+def _size(table: Table) -> Column:
+    return F.lit(table.read_declared().count()).cast("long")
+
+
 def _new_namespace() -> str:
     return f"lake_{uuid.uuid4().hex}"

@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from contractlake.operators.cleaning import usable_rows
-from contractlake.operators.combine import KeySet, empty_table, union_all
+from contractlake.operators.combine import empty_table, join_null_safe, union_all
 from contractlake.operators.enrich import revise_totals, summarize_totals, weather_totals
 from contractlake.plans.layers import silver_harvests, write_gold
 from contractlake.session import side_by_side
@@ -14,6 +14,8 @@ from contractlake.sources.merge import upsert
 from contractlake.sources.scratch import staged
 from contractlake.sources.table import Table
 
+_IN_STEP = "in step for season "
+
 
 def refresh_season(
     lake: Lake, season: str, yield_messages: DataFrame, weather_messages: DataFrame
@@ -25,27 +27,27 @@ def refresh_season(
     step labels all tables involved. If a label is missing, because this is the first refresh, the
     last one stopped midway or another job has written since, totals and season are built afresh.
     """
-    silver_yield, gold = lake.silver(lake.harvests.name), lake.gold()
-    tables = (silver_yield, lake.silver(lake.weather.name), totals_table(lake), gold)
-    label = f"refreshed for season {season}"
-    in_step = all(table.label() == label for table in tables)
-
+    in_step = _is_in_step(lake, season)
     reports = usable_rows(yield_messages, lake.harvests)
     readings = usable_rows(weather_messages, lake.weather)
     side_by_side(
         lake.spark,
-        partial(upsert, silver_yield, reports, lake.harvests.unique_keys),
-        partial(_merge_and_revise if in_step else _merge_and_recount, lake, readings),
+        partial(upsert, lake.silver(lake.harvests.name), reports, lake.harvests.unique_keys),
+        partial(_merge_and_revise if in_step else _merge, lake, readings),
     )
-    harvests = silver_harvests(lake, season)
-    if in_step:
-        lots = union_all(messages.select("lote") for messages in (reports, readings))
-        harvests = KeySet(lots, ["lote"]).inside(harvests)
-    write_gold(lake, harvests, summarize_totals(totals_table(lake).read()))
-
-    for table in tables:
-        table.set_label(label)
-    return gold
+    if not in_step:
+        return catch_up(lake, season)
+    lots = union_all(messages.select("lote") for messages in (reports, readings)).distinct()
+    harvests = join_null_safe(silver_harvests(lake, season), lots, ["lote"], "left_semi")
+    return _publish(lake, season, harvests)
+
+
+def catch_up(lake: Lake, season: str) -> Table:
+    """Build the totals and the season's gold from silver, unless the last refresh left them so."""
+    if _is_in_step(lake, season) or lake.silver(lake.harvests.name).is_new():
+        return lake.gold()
+    totals_table(lake).overwrite(weather_totals(lake.silver(lake.weather.name).read()))
+    return _publish(lake, season, silver_harvests(lake, season))
 
 
 def totals_table(lake: Lake) -> Table:
@@ -54,10 +56,24 @@ def totals_table(lake: Lake) -> Table:
     return lake.table("gold", f"{lake.weather.name}_totals", schema)
 
 
-def _merge_and_recount(lake: Lake, readings: DataFrame) -> None:
-    silver = lake.silver(lake.weather.name)
-    upsert(silver, readings, lake.weather.unique_keys)
-    totals_table(lake).overwrite(weather_totals(silver.read()))
+def _tables(lake: Lake) -> list[Table]:
+    silver = [lake.silver(contract.name) for contract in (lake.harvests, lake.weather)]
+    return [*silver, totals_table(lake), lake.gold()]
+
+
+def _is_in_step(lake: Lake, season: str) -> bool:
+    return all(table.label() == _IN_STEP + season for table in _tables(lake))
+
+
+def _publish(lake: Lake, season: str, harvests: DataFrame) -> Table:
+    gold = write_gold(lake, harvests, summarize_totals(totals_table(lake).read()))
+    for table in _tables(lake):
+        table.set_label(_IN_STEP + season)
+    return gold
+
+
+def _merge(lake: Lake, readings: DataFrame) -> None:
+    upsert(lake.silver(lake.weather.name), readings, lake.weather.unique_keys)
 
 
 def _merge_and_revise(lake: Lake, readings: DataFrame) -> None:
@@ -66,6 +82,6 @@ def _merge_and_revise(lake: Lake, readings: DataFrame) -> None:
     if not touched:
         return
     with staged(weather_totals(silver.read_partitions(touched))) as before:
-        upsert(silver, readings, lake.weather.unique_keys)
+        _merge(lake, readings)
         after = weather_totals(silver.read_partitions(touched))
         totals.rewrite(revise_totals(totals.read(), before, after))

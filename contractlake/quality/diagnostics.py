@@ -56,12 +56,16 @@ def duplicate_keys(raw: DataFrame, contract: Contract) -> DataFrame:
     return per_key.where(F.col("row_count") > 1)
 
 
-def invalid_values(raw: DataFrame, contract: Contract) -> DataFrame:
-    """Every distinct offending value in full, with its rule and how many rows and lots hold it."""
+def invalid_values(raw: DataFrame, contract: Contract, source: str | None = None) -> DataFrame:
+    """Every distinct offending value in full, with its rule and how many rows hold it.
+
+    With a `source` column, such as the lot, `source_count` says how many of its values do.
+    """
     parsed = ParsedTable(raw, contract.fields)
     rules = parsed.value_rules() + parsed.date_range_rules(contract.date_range)
     values = parsed.offences(rules).groupBy("column_name", "bad_value", "rule_name")
-    return values.agg(F.count("*").alias("row_count"), F.count_distinct("lote").alias("lot_count"))
+    sources = [F.count_distinct(column(source)).alias("source_count")] if source else []
+    return values.agg(F.count("*").alias("row_count"), *sources)
 
 
 def scorecard(raw: DataFrame, contract: Contract, by: str) -> DataFrame:

@@ -9,7 +9,7 @@ from contractlake.contracts import Contract
 from contractlake.functions.columns import column, comma_list
 from contractlake.functions.parsing import null_if_empty, to_day
 from contractlake.operators.cleaning import usable_rows
-from contractlake.operators.combine import join_null_safe
+from contractlake.operators.combine import join_null_safe, union_all
 from contractlake.operators.comparison import compare_rows
 from contractlake.sources.uploads import (
     read_records,
@@ -95,7 +95,7 @@ def find_repeats(uploads: DataFrame) -> DataFrame:
 def compare_with_known(uploads: DataFrame, known: DataFrame, contract: Contract) -> DataFrame:
     """Per file, how many records are new, confirm a `known` clean row or contradict it.
 
-    Only well-formed records that cleaning would keep count, and only files that have such records.
+    Only well-formed records that cleaning would keep count; a file without any has zeros.
     """
     keys, values = contract.unique_keys, contract.value_columns
     records = usable_rows(read_records(uploads, contract).where(~F.col("malformed")), contract)
@@ -104,4 +104,7 @@ def compare_with_known(uploads: DataFrame, known: DataFrame, contract: Contract)
         F.sum(F.when(F.col("outcome") == found, F.col("count")).otherwise(0)).alias(name)
         for found, name in _COUNTED_AS.items()
     ]
-    return compare_rows(distinct, known, keys, values, "left").groupBy("file_id").agg(*counts)
+    compared = compare_rows(distinct, known, keys, values, "left")
+    every_file = uploads.where(F.col("dataset") == contract.name).select("file_id")
+    outcomes = union_all([compared.select("file_id", "outcome", "count"), every_file])
+    return outcomes.groupBy("file_id").agg(*counts)

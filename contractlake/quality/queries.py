@@ -1,14 +1,16 @@
 """The quality reports on a folder of delivered tables."""
 
 from collections.abc import Callable
+from dataclasses import replace
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contractlake.contracts import DATASETS, ORDER_LINES, WEATHER, YIELD, Contract
+from contractlake.contracts.model import PERIOD_DAYS
 from contractlake.contracts.registry import StoredContract
-from contractlake.operators.checks import audit, check_plausibility, check_quality
+from contractlake.operators.checks import audit, check_plausibility, check_quality, list_findings
 from contractlake.operators.combine import union_all
 from contractlake.operators.validation import explain_failures, validate
 from contractlake.quality import (
@@ -66,6 +68,11 @@ def new_dataset_checks(spark: SparkSession, folder: str) -> DataFrame:
     return audit(Deliveries(spark, folder).table(ORDER_LINES.name), ORDER_LINES)
 
 
+def contract_findings_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Every column and value by which order lines break their contract, and what was expected."""
+    return list_findings(Deliveries(spark, folder).table(ORDER_LINES.name), ORDER_LINES)
+
+
 def stored_contract_validation(spark: SparkSession, folder: str) -> DataFrame:
     """The rules that each extract breaks in each stored version of its contract."""
     return _per_registry(Deliveries(spark, folder), versions.validate_versions)
@@ -98,6 +105,21 @@ def delivery_delay_sla(spark: SparkSession, folder: str) -> DataFrame:
     return _per_dataset(lambda c: timeliness.delivery_delays(deliveries.feed(c), c))
 
 
+def delivery_cadence_compliance(spark: SparkSession, folder: str) -> DataFrame:
+    """The days, and the weeks, that each feed and each station delivered on time, late or never."""
+    deliveries = Deliveries(spark, folder)
+
+    def report(contract: Contract, freshness: str) -> DataFrame:
+        also_by = "lote" if contract is WEATHER else None
+        agreed = replace(contract, freshness=freshness)
+        counted = timeliness.cadence_compliance(deliveries.feed(contract), agreed, also_by)
+        return counted.withColumn("freshness", F.lit(freshness))
+
+    counts = [f"{kind}_periods" for kind in ("due", "on_time", "late", "missed")]
+    reports = _per_dataset(lambda c: union_all(report(c, freshness) for freshness in PERIOD_DAYS))
+    return reports.select("dataset", "freshness", "lote", *counts, "passed")
+
+
 def csv_schema_inference(spark: SparkSession, folder: str) -> DataFrame:
     """The inferred column types of every uploaded file."""
     return files.infer_schemas(Deliveries(spark, folder).uploads())
@@ -134,7 +156,8 @@ def duplicate_key_report(spark: SparkSession, folder: str) -> DataFrame:
 def invalid_value_inventory(spark: SparkSession, folder: str) -> DataFrame:
     """Every distinct offending value of both extracts."""
     deliveries = Deliveries(spark, folder)
-    return _per_dataset(lambda c: diagnostics.invalid_values(deliveries.extract(c), c))
+    found = _per_dataset(lambda c: diagnostics.invalid_values(deliveries.extract(c), c, "lote"))
+    return found.withColumnRenamed("source_count", "lot_count")
 
 
 def value_repair_proposals(spark: SparkSession, folder: str) -> DataFrame:
@@ -175,7 +198,8 @@ def approx_distinct_profile(spark: SparkSession, folder: str) -> DataFrame:
     lake, deliveries = Lake.scratch(spark), Deliveries(spark, folder)
 
     def report(contract: Contract) -> DataFrame:
-        stored = sketches.store_monthly_sketches(lake, contract.name, deliveries.extract(contract))
+        raw = deliveries.extract(contract)
+        stored = sketches.store_monthly_sketches(lake, contract.name, raw, lot="lote")
         return sketches.distinct_by_period(stored.read())
 
     return _per_dataset(report)
@@ -219,7 +243,7 @@ def _per_dataset(report: Callable[[Contract], DataFrame]) -> DataFrame:
 def _per_registry(
     deliveries: Deliveries, report: Callable[[DataFrame, list[StoredContract]], DataFrame]
 ) -> DataFrame:
-    stored = deliveries.stored_contracts()
+    stored = deliveries.stored_contracts(*[dataset.name for dataset in DATASETS])
     return union_all(
         report(deliveries.extract(dataset), [s for s in stored if s.contract.name == dataset.name])
         for dataset in DATASETS

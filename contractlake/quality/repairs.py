@@ -1,8 +1,10 @@
 """Proposing what an invalid value was probably meant to be.
 
-Nothing is changed: only the sender knows if 05/03/2024 is in March, or if a unit is the right one.
+Nothing is changed: only the sender knows if 05/03/2024 is in March.
 """
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ _REPAIRABLE_RULES = ("invalid_type", "invalid_date", "invalid_values")
 
 # With three digits after it, a comma might as well separate thousands.
 _DECIMAL_COMMA = r"\A([+-]?\d+,\d\d?)\z"
-_WITH_UNIT = r"\A([+-]?\d+(?:\.\d+|,\d\d?)?) *[%°A-Za-z][A-Za-z/]*\z"
+_WITH_UNIT = r"\A([+-]?\d+(?:\.\d+|,\d\d?)?) *([^\d ].*)\z"
 _LOOSE_DATE = r"\A(\d{4}-\d\d?-\d\d?)(?:[ T]\d\d:\d\d(?::\d\d)?)?\z"
 
 
@@ -23,7 +25,9 @@ def propose_repairs(raw: DataFrame, contract: Contract) -> DataFrame:
     """The distinct invalid values that a common slip explains, and how many rows hold each.
 
     `fault` names the slip, and `proposed_value` is text that keeps the column's type, bounds or
-    allowed values. Repairs are tried on distinct values only.
+    allowed values. A number is converted from a unit only if the contract declares that unit. A
+    misspelled value may be one letter off, beside case and accents. Repairs are tried on distinct
+    values only.
     """
     parsed = ParsedTable(raw, contract.fields)
     offences = parsed.offences([r for r in parsed.value_rules() if r.name in _REPAIRABLE_RULES])
@@ -44,14 +48,10 @@ def propose_repairs(raw: DataFrame, contract: Contract) -> DataFrame:
 def _proposals(text: Column, field: Field) -> dict[str, Column]:
     """Per kind of slip, the valid value that undoing it gives, or null."""
     if field.allowed_values is not None:
-        loosely = F.collate(text, "UNICODE_CI_AI")
-        matches = [F.when(loosely == str(value), str(value)) for value in field.allowed_values]
-        return {"spelling": F.coalesce(*matches, F.lit(None).cast("string"))}
+        return {"spelling": _closest(text, list(map(str, field.allowed_values)))}
     if field.type == "numeric":
-        return {
-            "decimal_comma": _number_within_bounds(text, _DECIMAL_COMMA, field),
-            "unit": _number_within_bounds(text, _WITH_UNIT, field),
-        }
+        numbers = {"decimal_comma": _digits(text, _DECIMAL_COMMA), "unit": _converted(text, field)}
+        return {fault: _within_bounds(digits, field) for fault, digits in numbers.items()}
     if field.type == "date":
         days = {
             "year_first": F.regexp_extract(text, _LOOSE_DATE, 1).try_cast("date"),
@@ -61,8 +61,29 @@ def _proposals(text: Column, field: Field) -> dict[str, Column]:
     return {}
 
 
-def _number_within_bounds(text: Column, pattern: str, field: Field) -> Column:
-    digits = F.translate(F.regexp_extract(text, pattern, 1), ",", ".")
+def _closest(text: Column, allowed: list[str]) -> Column:
+    """The only allowed value that is spelled alike, or else the only one that is a letter off."""
+    values = F.lit(allowed).cast("array<string>")
+    alike = F.filter(values, lambda value: F.collate(text, "UNICODE_CI_AI") == value)
+    # In a code of two or three letters, one letter off is a different code.
+    words = F.filter(values, lambda value: F.length(value) > 3)
+    near = F.filter(words, lambda word: F.levenshtein(F.lower(text), F.lower(word)) <= 1)
+    return F.coalesce(*[F.when(F.size(found) == 1, F.get(found, 0)) for found in (alike, near)])
+
+
+def _converted(text: Column, field: Field) -> Column:
+    unit = F.regexp_extract(text, _WITH_UNIT, 2)
+    factors = [F.when(unit == name, F.lit(Decimal(str(factor)))) for name, factor in field.units]
+    number = _digits(text, _WITH_UNIT).try_cast("decimal(18,6)")
+    converted = (number * F.coalesce(*factors, F.lit(None).cast("int"))).try_cast("decimal(24,6)")
+    return F.regexp_replace(converted.cast("string"), r"\.?0+\z", "")
+
+
+def _digits(text: Column, pattern: str) -> Column:
+    return F.translate(F.regexp_extract(text, pattern, 1), ",", ".")
+
+
+def _within_bounds(digits: Column, field: Field) -> Column:
     number = to_number(digits)
     outside = any_of([number < F.lit(field.minimum), number > F.lit(field.maximum)])
     return F.when(number.isNotNull() & ~outside, digits)

@@ -21,8 +21,11 @@ SKETCH_SIZE_LOG2 = 14
 PERCENTILE_ACCURACY = 2000
 
 
-def store_monthly_sketches(lake: Lake, dataset: str, raw: DataFrame) -> Table:
-    """Summarise the rows, lots and keys of each month in range, replacing that month's summary."""
+def store_monthly_sketches(lake: Lake, dataset: str, raw: DataFrame, lot: str) -> Table:
+    """Summarise the rows, lots and keys of each month in range, replacing that month's summary.
+
+    `lot` is the column that says where a row comes from.
+    """
     contract = lake.contract(dataset)
     parsed = ParsedTable(raw, [contract.date_field])
     day = parsed.value(contract.date_field)
@@ -34,7 +37,7 @@ def store_monthly_sketches(lake: Lake, dataset: str, raw: DataFrame) -> Table:
         .groupBy(F.trunc(day, "month").alias("month"))
         .agg(
             F.count("*").alias("row_count"),
-            F.theta_sketch_agg("lote", SKETCH_SIZE_LOG2).alias("lots"),
+            F.theta_sketch_agg(column(lot).cast("string"), SKETCH_SIZE_LOG2).alias("lots"),
             F.theta_sketch_agg(key, SKETCH_SIZE_LOG2).alias("keys"),
         )
     )

@@ -15,6 +15,8 @@ WITH compared AS (
     LEFT JOIN {clean_weather} AS known
         ON sent.on_day = known.fecha AND sent.lote IS NOT DISTINCT FROM known.lote
     WHERE source = 'upload' AND NOT malformed AND failed_column IS NULL
+    UNION ALL
+    SELECT dataset, file_id, NULL, NULL FROM csv_files WHERE dataset IN ('yield', 'weather')
 )
 SELECT dataset, file_id,
        count(*) FILTER (NOT is_known) AS new_records,

@@ -1,4 +1,8 @@
-"""Whether data arrives as promptly as its contract says. A day's data is due when the day ends."""
+"""Whether data arrives as promptly as its contract says.
+
+The contract's freshness cuts time into periods: days in UTC, or weeks from Monday. A period's data
+is due when the period ends, and late after the allowed delay.
+"""
 
 from datetime import UTC, datetime
 
@@ -6,16 +10,28 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from contractlake.contracts import Contract
-from contractlake.functions.clock import add_hours, hours_between, utc_day, utc_midnight
+from contractlake.functions.clock import (
+    MICROS_PER_HOUR,
+    add_hours,
+    hours_between,
+    utc_day,
+    utc_midnight,
+)
+from contractlake.functions.columns import column
+from contractlake.functions.exact import whole_quotient
 from contractlake.operators.combine import single_row, union_all
 from contractlake.operators.ranking import interpolated_quantile, with_running_totals
 from contractlake.operators.rules import ParsedTable
+from contractlake.sources.scratch import materialize
+
+# Periods are numbered from this day since 1970-01-01, which was the first Monday.
+_FIRST_MONDAY = 4
 
 
 def freshness(
     table: DataFrame, contract: Contract, as_of: datetime, also_by: str | None = None
 ) -> DataFrame:
-    """The latest day with data at `as_of`, and for how many whole hours the next has been due.
+    """The latest day with data at `as_of`, and for how many whole hours the next period's is due.
 
     One row covers the whole table. With `also_by`, each non-null value of that column gets a row
     as well, from the same scan. Future dates are ignored, and having no dates at all fails.
@@ -33,7 +49,7 @@ def freshness(
         twice = each.withColumn(also_by, F.explode(F.array(also_by, F.lit(None))))
         groups = twice.groupBy(also_by).agg(F.max("latest_date").alias("latest_date"))
 
-    next_due = add_hours(utc_midnight(F.col("latest_date")), 48)
+    next_due = add_hours(_period_end(F.col("latest_date"), contract), 24 * contract.period_days)
     delay = F.floor(_overdue_hours(next_due, F.lit(as_of)))
     passed = (F.col("delay_hours") <= _allowed_hours(contract)).eqNullSafe(True)
     return groups.withColumn("delay_hours", delay).withColumn("passed", passed)
@@ -45,7 +61,7 @@ def delivery_delays(messages: DataFrame, contract: Contract) -> DataFrame:
     Copies of a message count once. The median is exact, without a day having to fit one task.
     """
     parsed = ParsedTable(messages, [contract.date_field])
-    due = add_hours(utc_midnight(parsed.value(contract.date_field)), 24)
+    due = _period_end(parsed.value(contract.date_field), contract)
     distinct = parsed.rows.select(
         "message_id",
         utc_day(F.col("received_at")).alias("received_day"),
@@ -68,6 +84,71 @@ def delivery_delays(messages: DataFrame, contract: Contract) -> DataFrame:
     )
 
 
+def cadence_compliance(
+    messages: DataFrame, contract: Contract, also_by: str | None = None
+) -> DataFrame:
+    """How many of the due periods were delivered on time, late and never.
+
+    A period is due if its start and its deadline lie between the feed's first and last arrival. The
+    earliest message about any of its days delivers it. One row covers the whole feed, even an empty
+    one; with `also_by`, each non-null value of that column gets a row as well. Missed periods are
+    counted, never listed, so a long feed costs no more than its messages.
+    """
+    parsed = ParsedTable(messages, [contract.date_field])
+    sender = column(also_by) if also_by else F.lit(None).cast("string")
+    about = _period(parsed.value(contract.date_field), contract)
+    periods = parsed.rows.groupBy(sender.alias("sender"), about.alias("period"))
+    arrivals = materialize(
+        periods.agg(F.min("received_at").alias("first"), F.max("received_at").alias("last"))
+    )
+    length = 24 * contract.period_days * MICROS_PER_HOUR
+    allowed = _allowed_hours(contract) * MICROS_PER_HOUR
+
+    def elapsed(instant: Column) -> Column:
+        return F.unix_micros(instant) - 24 * _FIRST_MONDAY * MICROS_PER_HOUR
+
+    def whole_periods(micros: Column) -> Column:
+        return whole_quotient(micros - F.pmod(micros, F.lit(length)), F.lit(length))
+
+    first_due = arrivals.agg(-whole_periods(-elapsed(F.min("first")))).scalar()
+    last_due = arrivals.agg(whole_periods(elapsed(F.max("last")) - allowed) - 1).scalar()
+    is_due = F.col("period").between(first_due, last_due)
+    # Each sender also counts under null, the whole feed, which has its row even if it is empty.
+    delivered = (
+        union_all([arrivals, single_row(messages.sparkSession)])
+        .withColumn("sender", F.explode(F.array("sender", F.lit(None))))
+        .groupBy("sender", "period")
+        .agg((elapsed(F.min("first")) <= (F.col("period") + 1) * length + allowed).alias("on_time"))
+        .withColumn("on_time", F.when(is_due, F.col("on_time")))
+    )
+    due, on_time, late = (F.col(f"{kind}_periods") for kind in ("due", "on_time", "late"))
+    return (
+        delivered.groupBy("sender")
+        .agg(
+            F.count_if("on_time").alias("on_time_periods"),
+            F.count_if(~F.col("on_time")).alias("late_periods"),
+        )
+        .withColumn("due_periods", F.greatest(last_due - first_due + 1, F.lit(0)))
+        .select(
+            *([F.col("sender").alias(also_by)] if also_by else []),
+            due,
+            on_time,
+            late,
+            (due - on_time - late).alias("missed_periods"),
+            (due == on_time).alias("passed"),
+        )
+    )
+
+
+def _period(day: Column, contract: Contract) -> Column:
+    return F.floor((F.unix_date(day) - _FIRST_MONDAY) / contract.period_days)
+
+
+def _period_end(day: Column, contract: Contract) -> Column:
+    following = (_period(day, contract) + 1) * contract.period_days + _FIRST_MONDAY
+    return utc_midnight(F.date_from_unix_date(following.cast("int")))
+
+
 def _overdue_hours(due: Column, instant: Column) -> Column:
     hours = hours_between(due, instant)
     return F.when(hours < 0, 0.0).otherwise(hours)

@@ -12,6 +12,7 @@ from pyspark.sql import SparkSession
 Result = TypeVar("Result")
 
 _SETTINGS_LOCK = threading.RLock()
+_JOBS_AT_ONCE = 16
 
 
 def create_session(cores: int | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
@@ -57,6 +58,6 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
 
 def side_by_side(spark: SparkSession, *jobs: Callable[[], Result]) -> list[Result]:
     """Run independent jobs at once. All of them end before the first failure is raised."""
-    with ThreadPoolExecutor(len(jobs)) as pool:
+    with ThreadPoolExecutor(_JOBS_AT_ONCE) as pool:
         outcomes = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
     return [outcome.result() for outcome in outcomes]

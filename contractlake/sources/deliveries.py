@@ -60,8 +60,9 @@ class Deliveries:
     def upload_stream(self) -> DataFrame:
         return self._stream("csv_files", UPLOAD_SCHEMA)
 
-    def stored_contracts(self) -> list[StoredContract]:
-        return read_registry(self.table("contract_versions"), self.table("contract_columns"))
+    def stored_contracts(self, *datasets: str) -> list[StoredContract]:
+        versions, columns = self.table("contract_versions"), self.table("contract_columns")
+        return read_registry(versions, columns, datasets)
 
     def _pattern(self, name: str) -> str:
         return f"{Location(self.spark, self.folder).pattern}/{name}"

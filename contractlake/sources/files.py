@@ -3,6 +3,7 @@
 import re
 import uuid
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -15,6 +16,9 @@ PARQUET_OPTIONS = {
     "fs.file.impl.disable.cache": "true",
 }
 
+# A call to a remote file system mostly waits, so this many are made at once.
+PARALLEL_CALLS = 16
+
 
 @dataclass(frozen=True)
 class Location:
@@ -82,9 +86,25 @@ class Location:
         finally:
             stream.close()
 
+    def move_files_into(self, target: "Location") -> None:
+        """Put this folder's data files at the same places below `target`, beside what is there."""
+        with ThreadPoolExecutor(PARALLEL_CALLS) as pool:
+            moves = [(child, target / child.name) for child in self.children()]
+            while moves:
+                moves = [move for below in pool.map(Location._move, *zip(*moves)) for move in below]
+
+    def _move(self, target: "Location") -> list[tuple["Location", "Location"]]:
+        """Move a file or a new partition; for one that exists, return the moves of its entries."""
+        if "=" in self.name and target.exists():
+            return [(child, target / child.name) for child in self.children()]
+        if not self._system.rename(self._path, target._path):
+            raise OSError(f"{self.path} could not be moved to {target.path}")
+        return []
+
     @cached_property
     def _path(self):
-        return self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        # By its full name the class takes one call to the JVM, instead of one per package.
+        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
 
     @cached_property
     def _system(self):

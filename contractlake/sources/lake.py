@@ -29,7 +29,7 @@ class Lake:
             sorted by lot inside. That spares a tiny file per lot, and lets a day's corrections
             rewrite recent periods instead of every lot's history. All jobs give the same rows
             either way, and a table that holds data keeps the layout it has.
-        period: "year", "month" or "day": how much time one folder of a growing table holds.
+        period: "year", "month" or "day": how much time such a folder holds.
     """
 
     spark: SparkSession
@@ -92,9 +92,9 @@ class Lake:
         return Table(self.folder(layer, name), schema)
 
     def growing_table(self, layer: str, name: str, schema: StructType) -> Table:
-        """A table with a folder per period of arrival. A load spans few, so it needs no shuffle."""
-        layout = (period_column("received_at", self.period),)
-        return Table(self.folder(layer, name), schema, layout, dated_by="received_at")
+        """A table with a folder per day of arrival, so that a batch meets only its own days."""
+        layout = (period_column("received_at", "day"),)
+        return Table(self.folder(layer, name), schema, layout, ("received_at",), "received_at")
 
     def _keyed(self, location: Location, contract: Contract, schema: StructType) -> Table:
         if self.lot_folders and not location.takes_accented_names():

@@ -1,11 +1,11 @@
 """Changing rows of a stored table while touching as few of its files as possible.
 
 Only partitions that incoming rows fall into are read. Of those, only the ones in which a stored
-row is displaced are rewritten; the others just gain a file. Running any of these again, also
-after a stop midway, gives the same table.
+row is displaced are rewritten, each kept row once; the others just gain a file. Running any of
+these again, also after a stop midway, gives the same table.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 from contractlake.functions.columns import column
 from contractlake.operators.cleaning import ARRIVAL, ENVELOPE, latest_per_key
 from contractlake.operators.combine import join_null_safe, union_all
+from contractlake.sources.partitions import is_in
 from contractlake.sources.scratch import staged
 from contractlake.sources.table import Table
 
@@ -39,7 +40,8 @@ def upsert(table: Table, messages: DataFrame, keys: Sequence[str]) -> None:
             is_new | (F.struct(*ARRIVAL) > F.col("_stored"))
         )
         with staged(winners.withColumn("_displaces", ~is_new).drop("_stored")) as changes:
-            _apply(table, stored, changes.drop("_displaces"), changes.where("_displaces"), keys)
+            displaced = changes.where("_displaces")
+            exchange_rows(table, stored, displaced, keys, changes.drop("_displaces"))
 
 
 def read_with_arrival(table: Table) -> DataFrame:
@@ -59,48 +61,79 @@ def replace_groups(table: Table, rows: DataFrame, keys: Sequence[str]) -> None:
         table.overwrite(rows)
         return
     with staged(table.with_partition_columns(rows)) as incoming:
-        groups = incoming.select(*map(column, keys)).distinct()
         if table.is_placed_by(keys):
             stored = _rows_beside(table, incoming)
-            _apply(table, stored, incoming, join_null_safe(stored, groups, keys, "left_semi"), keys)
         else:
             # A group may have rows in any partition, as a lot has in every month.
             table.finish_rewrites()
-            kept = join_null_safe(table.read(all_columns=True), groups, keys, "left_anti")
-            table.rewrite(union_all([kept, incoming]))
+            stored = table.read(all_columns=True)
+        groups = incoming.select(*map(column, keys)).distinct()
+        displaced, kept = (join_null_safe(stored, groups, keys, how) for how in ("semi", "anti"))
+        _store(table, incoming, displaced, kept)
+
+
+def replace_values(table: Table, rows: DataFrame, name: str, values: Collection[str]) -> None:
+    """Make `rows` all that the table holds for some values of a column, such as seasons."""
+    if table.is_new():
+        table.append(rows)
+        return
+    table.finish_rewrites()
+    with staged(table.with_partition_columns(rows)) as incoming:
+        displaced, kept = table.read_where(name, values), None
+        if name not in table.partition_columns():
+            kept = table.read(all_columns=True).where(~is_in([name], [(v,) for v in values]))
+        _store(table, incoming, displaced, kept)
+
+
+def exchange_rows(
+    table: Table, stored: DataFrame, displaced: DataFrame, keys: Sequence[str], incoming: DataFrame
+) -> None:
+    """Take out the rows with the `keys` of `displaced`, and put in `incoming`.
+
+    `stored` has all rows of the partitions concerned. `incoming` must not read the table.
+    """
+    gone = displaced.select(*map(column, keys)).distinct()
+    _store(table, incoming, displaced, join_null_safe(stored, gone, keys, "left_anti"))
 
 
 def insert_new(table: Table, rows: DataFrame, keys: Sequence[str]) -> None:
     """Append the rows whose key is not stored yet.
 
-    `rows` must not repeat a key, and a key that comes again must fall into the same partition.
+    `rows` must not repeat a key. A key that comes again must fall into the same partition and, if
+    the table is dated by arrival, have the same `received_at`: only that span of time is searched.
     """
     if table.is_new():
         table.append(rows)
         return
     with staged(table.with_partition_columns(rows)) as incoming:
-        known = _rows_beside(table, incoming).select(*map(column, keys))
-        table.append(join_null_safe(incoming, known, keys, "left_anti"))
+        known = _rows_beside(table, incoming, all_columns=False)
+        if table.dated_by == "received_at":
+            arrival = F.col("received_at")
+            span = incoming.agg(*[F.unix_micros(end(arrival)) for end in (F.min, F.max)]).first()
+            first, last = (F.timestamp_micros(F.lit(end).cast("long")) for end in span)
+            known = known.where(arrival.between(first, last) | arrival.isNull())
+        table.append(join_null_safe(incoming, known.select(*map(column, keys)), keys, "left_anti"))
 
 
 def _with_arrival(table: Table) -> Table:
     return replace(table, schema=StructType([*table.schema, *ENVELOPE]))
 
 
-def _rows_beside(table: Table, incoming: DataFrame) -> DataFrame:
+def _rows_beside(table: Table, incoming: DataFrame, all_columns: bool = True) -> DataFrame:
     """The stored rows of the partitions that the incoming rows fall into."""
     table.finish_rewrites()
-    return table.read_partitions(table.partitions_of(incoming))
+    return table.read_partitions(table.partitions_of(incoming), all_columns=all_columns)
 
 
-def _apply(
-    table: Table, stored: DataFrame, incoming: DataFrame, clashes: DataFrame, keys: Sequence[str]
-) -> None:
-    """Store `incoming`: by rewriting the partitions of `clashes`, and by appending elsewhere."""
-    contested = table.partitions_of(clashes)
-    if contested:
-        replaced = incoming.select(*map(column, keys)).distinct()
-        kept = join_null_safe(contested.inside(stored), replaced, keys, "left_anti")
-        table.rewrite_partitions(union_all([kept, contested.inside(incoming)]))
-    if not (added := contested.outside(incoming)).isEmpty():
-        table.append(added)
+def _store(table: Table, incoming: DataFrame, displaced: DataFrame, kept: DataFrame | None) -> None:
+    """Store `incoming`: by rewriting the partitions of `displaced`, and by adding files elsewhere.
+
+    Both happen in one rewrite, so that no stop comes between a row's going and its successor.
+    """
+    if contested := table.partitions_of(displaced):
+        inside = is_in(table.partition_columns(), contested)
+        incoming = table.with_partition_columns(incoming)
+        added = [incoming.where(~inside), *([] if kept is None else [kept.where(inside)])]
+        table.rewrite_partitions(contested, incoming.where(inside), union_all(added))
+    elif not incoming.isEmpty():
+        table.append(incoming)

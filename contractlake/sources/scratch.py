@@ -1,29 +1,34 @@
 """Intermediate tables, kept in the cluster's shared folder so that they outlive any executor."""
 
 import tempfile
+import threading
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
 from contractlake.sources.files import PARQUET_OPTIONS, Location, NewFolder
 
+_TEMPORARY_LOCK = threading.Lock()
+
 
 def shared_folder(spark: SparkSession) -> Location:
     """The folder that every executor can reach, as named by `spark.checkpoint.dir`.
 
-    Only a local session may leave that unset; it then gets a temporary folder.
+    Only a local session may leave that unset; it then gets a temporary folder, which is removed
+    when the process ends.
     """
     context = spark.sparkContext
     if folder := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
         return Location(spark, folder)
     if context.master.split("[")[0] != "local":
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="contractlake-"))
-    return Location(spark, context.getCheckpointDir())
+    with _TEMPORARY_LOCK:
+        return Location(spark, f"file:{_temporary_folder().name}")
 
 
-def materialize(rows: DataFrame, folder: NewFolder | None = None) -> DataFrame:
+def materialize(rows: DataFrame, folder: Location | None = None) -> DataFrame:
     """Compute `rows` once into a new folder, by default in the shared one, and read them back.
 
     Unlike a cache, the copy cuts the lineage, gives the optimizer a true size to choose joins by,
@@ -43,3 +48,25 @@ def staged(rows: DataFrame) -> Iterator[DataFrame]:
         yield materialize(rows, folder)
     finally:
         folder.discard()
+
+
+class Steps:
+    """The states of an iteration, of which only the latest stays in the shared folder."""
+
+    def __init__(self, purpose: str):
+        self._purpose = purpose
+        self._latest: NewFolder | None = None
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Like `materialize`; once `rows` are safe, the state stored before them is removed."""
+        folder = NewFolder(shared_folder(rows.sparkSession), self._purpose)
+        stored = materialize(rows, folder)
+        if self._latest:
+            self._latest.discard()
+        self._latest = folder
+        return stored
+
+
+@cache
+def _temporary_folder() -> tempfile.TemporaryDirectory:
+    return tempfile.TemporaryDirectory(prefix="contractlake-", ignore_cleanup_errors=True)

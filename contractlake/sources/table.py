@@ -3,12 +3,12 @@
 All reading and writing is Spark's own. A table has one writer at a time.
 """
 
-import re
+import json
 import secrets
 from collections.abc import Collection
 from contextlib import AbstractContextManager
-from dataclasses import dataclass
-from urllib.parse import unquote
+from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
@@ -16,9 +16,11 @@ from pyspark.sql.types import StructType
 
 from contractlake.functions.clock import PERIODS, period_name, utc_day
 from contractlake.functions.columns import column
-from contractlake.operators.combine import KeySet, empty_table, join_null_safe
-from contractlake.session import settings
+from contractlake.operators.combine import empty_table, union_all
+from contractlake.session import settings, side_by_side
+from contractlake.sources import partitions as folders
 from contractlake.sources.files import PARQUET_OPTIONS, Location, NewFolder
+from contractlake.sources.partitions import Partition, stored_layout
 from contractlake.sources.scratch import materialize
 
 # Rows may carry this column to say which file of their partition they go to. It is not stored.
@@ -27,14 +29,10 @@ FILE_NUMBER = "_file_number"
 # Spark's names for replacing a whole table, and only the partitions that the new rows hold.
 _WHOLE, _PARTITIONS = "static", "dynamic"
 
-_PENDING, _LABEL = "_PENDING", "_LABEL"
+_LABEL = "_LABEL"
 
-# Up to this many folders are looked up one by one. For more, listing all in parallel is faster.
-MAX_NAMED_FOLDERS = 200
-
-# How Spark names partition folders: the characters it writes as %XX, and its word for null.
-_ESCAPED = r"""[\x01-\x1f\x7f"#%'*/:=?\\{\[\]^]"""
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# Markers of a rewrite: it has begun; the partitions that it covers; their old files are gone.
+_PENDING, _COVERED, _OVERWRITTEN = "_PENDING", "_COVERED", "_OVERWRITTEN"
 
 
 def partition_discovery(spark: SparkSession) -> AbstractContextManager:
@@ -83,10 +81,10 @@ class Table:
 
     def is_new(self) -> bool:
         """Whether no data file has been stored yet."""
-        return _stored_layout(self.location) is None and not self._unfinished_rewrites()
+        return stored_layout(self.location) is None and not self._unfinished_rewrites()
 
     def partition_columns(self) -> tuple[str, ...]:
-        stored = _stored_layout(self.location)
+        stored = stored_layout(self.location)
         return self.partition_by if stored is None else stored
 
     def with_partition_columns(self, rows: DataFrame) -> DataFrame:
@@ -124,29 +122,30 @@ class Table:
 
         If that is the first partition column, no other partition's folder is even listed.
         """
-        folders = [self.location]
-        if self.partition_columns()[:1] == (name,) and len(values) <= MAX_NAMED_FOLDERS:
-            folders = [self.location / _folder_name(name, value) for value in set(values)]
-        text = column(name).cast("string")
-        wanted = text.isin(*values) | text.isNull() if None in values else text.isin(*values)
-        return self._read(folders, self.spark.read.options(mergeSchema=all_columns)).where(wanted)
-
-    def partitions_of(self, rows: DataFrame) -> KeySet:
-        """The partitions that `rows` fall into, whether they are stored yet or not."""
-        return KeySet(self.with_partition_columns(rows), self.partition_columns())
-
-    def read_partitions(self, partitions: KeySet) -> DataFrame:
-        """The rows of these partitions, with all the columns that they have."""
-        values = partitions.leading_values
-        if values is None or len(values) > MAX_NAMED_FOLDERS:
-            return partitions.inside(self.read(all_columns=True))
-        first = self.partition_columns()[0]
-        return partitions.inside(self.read_where(first, values, all_columns=True))
+        wanted, places = {(value,) for value in values}, [self.location]
+        if self.partition_columns()[:1] == (name,):
+            places = self._folders(wanted)
+        rows = self._read(places, self.spark.read.options(mergeSchema=all_columns))
+        return rows.where(folders.is_in([name], wanted))
+
+    def partitions_of(self, rows: DataFrame) -> set[Partition]:
+        """The partitions that `rows` fall into; no more than Spark lists to read or write them."""
+        texts = [column(name).cast("string") for name in self.partition_columns()]
+        found = self.with_partition_columns(rows).select(*texts).distinct().collect()
+        return {tuple(value or None for value in partition) for partition in found}
+
+    def read_partitions(
+        self, partitions: Collection[Partition], *, all_columns: bool = False
+    ) -> DataFrame:
+        """The rows of these partitions, however many they are; no other folder is even listed."""
+        reader = self.spark.read.options(mergeSchema=all_columns)
+        rows = self._read(self._folders(partitions), reader)
+        return rows.where(folders.is_in(self.partition_columns(), partitions))
 
     def files(self) -> DataFrame:
         """One row per data file: its partition columns, as text, and `bytes`. None is opened."""
         partition = [column(name).cast("string") for name in self.partition_columns()]
-        if _stored_layout(self.location) is None:
+        if stored_layout(self.location) is None:
             listing = self.read().limit(0).withColumn("length", F.lit(0).cast("long"))
         else:
             with partition_discovery(self.spark):
@@ -155,18 +154,18 @@ class Table:
 
     def append(self, rows: DataFrame) -> None:
         self.finish_rewrites()
-        self._write(rows, replace=None)
+        self._write(rows, extent=None)
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table with rows that can be computed again if the write fails."""
         self.finish_rewrites()
-        self._write(rows, replace=_WHOLE)
+        self._write(rows, _WHOLE)
 
     def overwrite_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that `rows` hold; all of the table if it is not partitioned."""
         self.finish_rewrites()
         # With nothing to replace, appending spares moving each partition into place one by one.
-        self._write(rows, replace=None if self.is_new() else _PARTITIONS)
+        self._write(rows, None if self.is_new() else _PARTITIONS)
 
     def rewrite(self, rows: DataFrame) -> None:
         """`overwrite` for rows that come from the table itself, or that must never be missing.
@@ -178,17 +177,23 @@ class Table:
         if self.is_new():
             self.overwrite(rows)
         else:
-            self._save_and_write(rows, _WHOLE)
+            self._save_and_write(rows, _WHOLE, (), None)
 
-    def rewrite_partitions(self, rows: DataFrame) -> None:
-        """`overwrite_partitions` with the safety of `rewrite`."""
-        self._save_and_write(rows, _PARTITIONS if self.partition_columns() else _WHOLE)
+    def rewrite_partitions(
+        self, partitions: Collection[Partition], rows: DataFrame, added: DataFrame | None = None
+    ) -> None:
+        """Overwrite these partitions with `rows`, then add `added`, with the safety of `rewrite`.
+
+        `added` is for the bulk of a merge: the rows that it keeps, and new ones elsewhere. They are
+        written only once, beside the table and in its layout, and those files are then moved in.
+        """
+        extent = _PARTITIONS if self.partition_columns() else _WHOLE
+        self._save_and_write(rows, extent, partitions, added)
 
     def finish_rewrites(self) -> None:
         """Complete a rewrite that an earlier run left half done. Do so before reading to write."""
         for saved, extent in self._unfinished_rewrites():
-            self._write(self.spark.read.parquet(saved.pattern), replace=extent)
-            (saved / _PENDING).write_text("")
+            self._put_in_place(saved, self.spark.read.parquet((saved / "rows").pattern), extent)
 
     def label(self) -> str:
         """What `set_label` said of the table's content; empty once it has been written to again."""
@@ -202,16 +207,34 @@ class Table:
     def _saved_rewrites(self) -> Location:
         return self.location.parent / "_rewrites" / self.location.name
 
-    def _save_and_write(self, rows: DataFrame, extent: str) -> None:
+    def _save_and_write(
+        self, rows: DataFrame, extent: str, covered: Collection[Partition], added: DataFrame | None
+    ) -> None:
         self.finish_rewrites()
-        saved = NewFolder(self._saved_rewrites, "rows")
-        rows = materialize(self.with_partition_columns(rows), saved)
+        saved, layout = NewFolder(self._saved_rewrites, "rows"), self.partition_columns()
+        saves = [partial(materialize, self.with_partition_columns(rows), saved / "rows")]
+        if added is not None:
+            beside = replace(self, location=saved / "added", partition_by=layout)
+            saves.append(partial(beside._write, added, None))
+        rows, *_ = side_by_side(self.spark, *saves)
         self.set_label("")
+        (saved / _COVERED).write_text(json.dumps([layout, *covered]))
         (saved / _PENDING).write_text(extent)
-        self._write(rows, replace=extent)
-        (saved / _PENDING).write_text("")
+        self._put_in_place(saved, rows, extent)
         saved.discard()
 
+    def _put_in_place(self, saved: Location, rows: DataFrame, extent: str) -> None:
+        if not (saved / _OVERWRITTEN).exists():
+            layout, *covered = _covered_by(saved)
+            replace(self, partition_by=layout)._write(rows, extent)
+            if extent == _PARTITIONS:
+                # A dynamic overwrite passes over the partitions for which it has no row.
+                emptied = self._folders(set(covered) - self.partitions_of(rows))
+                side_by_side(self.spark, *[partial(_write_no_rows, folder) for folder in emptied])
+            (saved / _OVERWRITTEN).write_text("")
+        (saved / "added").move_files_into(self.location)
+        (saved / _PENDING).write_text("")
+
     def _unfinished_rewrites(self) -> list[tuple[Location, str]]:
         return [
             (saved, extent)
@@ -223,20 +246,26 @@ class Table:
     def _periods(self) -> dict[str, str]:
         return {period_column(self.dated_by, period): period for period in PERIODS if self.dated_by}
 
-    def _read(self, folders: list[Location], reader: DataFrameReader) -> DataFrame:
+    def _folders(self, partitions: Collection[Partition]) -> list[Location]:
+        layout = self.partition_columns()
+        return folders.existing(folders.folder_of(self.location, layout, p) for p in partitions)
+
+    def _read(self, places: list[Location], reader: DataFrameReader) -> DataFrame:
         layout = self.partition_columns()
-        if paths := [folder.pattern for folder in folders if _stored_layout(folder) is not None]:
+        if any(stored_layout(place) is not None for place in places):
             reader.option("basePath", self.location.path)
             with partition_discovery(self.spark):
-                rows = self._conform(reader.parquet(*paths), layout)
+                rows = self._conform(reader.parquet(*[place.pattern for place in places]), layout)
         else:
             rows = self.with_partition_columns(empty_table(self.spark, self.schema))
         for saved, extent in self._unfinished_rewrites():
-            newer = self._conform(self.spark.read.parquet(saved.pattern).drop(FILE_NUMBER), layout)
-            if extent == _PARTITIONS:
-                kept = join_null_safe(rows, newer, layout, "left_anti")
-                newer = kept.unionByName(newer, allowMissingColumns=True)
-            rows = newer
+            saved_layout, *covered = _covered_by(saved)
+            if not (saved / _OVERWRITTEN).exists():
+                newer = self.spark.read.parquet((saved / "rows").pattern).drop(FILE_NUMBER)
+                gone = folders.is_in(saved_layout, covered) | F.lit(extent == _WHOLE)
+                rows = union_all([rows.where(~gone), self._conform(newer, layout)])
+            added = replace(self, location=saved / "added", partition_by=saved_layout)
+            rows = union_all([rows, added.read(all_columns=True)])
         return rows
 
     def _conform(self, stored: DataFrame, layout: tuple[str, ...]) -> DataFrame:
@@ -250,20 +279,21 @@ class Table:
         others = [column(name) for name in stored.columns if name not in self.schema.names]
         return stored.select(*declared, *others)
 
-    def _write(self, rows: DataFrame, replace: str | None) -> None:
+    def _write(self, rows: DataFrame, extent: str | None) -> None:
         self.set_label("")
         layout = self.partition_columns()
+        texts = [name for name, kind in rows.dtypes if name in layout and kind == "string"]
+        rows = rows.withColumns({name: folders.checked_name(name) for name in texts})
         arranged = self._arrange(self.with_partition_columns(rows), layout)
         writer = arranged.write.options(**PARQUET_OPTIONS).partitionBy(*layout)
-        if replace:
-            writer.option("partitionOverwriteMode", replace)
+        if extent:
+            writer.option("partitionOverwriteMode", extent)
         if FILE_NUMBER in rows.columns:
             writer.option("maxRecordsPerFile", 0)
-        # Files appear only once every task has succeeded, whatever the platform's default. And with
-        # an attempt number of its own, a write never commits files left by a killed one.
-        writer.option("mapreduce.fileoutputcommitter.algorithm.version", 1)
+        # With an attempt number of its own, a write never commits files left by a killed one.
         writer.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
-        writer.parquet(self.location.path, mode="overwrite" if replace else "append")
+        with folders.plain_refusals():
+            writer.parquet(self.location.path, mode="overwrite" if extent else "append")
 
     def _arrange(self, rows: DataFrame, layout: tuple[str, ...]) -> DataFrame:
         """Distribute rows so that a partition gets few files, yet no task gets too many rows."""
@@ -286,21 +316,14 @@ def _shuffle_tasks(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _folder_name(name: str, value: str | None) -> str:
-    parts = (name, value or _NULL_PARTITION)
-    return "=".join(re.sub(_ESCAPED, lambda found: f"%{ord(found[0]):02X}", part) for part in parts)
+def _covered_by(saved: Location) -> list[tuple]:
+    """The layout that a rewrite was saved for, and then each partition that it replaces."""
+    return list(map(tuple, json.loads((saved / _COVERED).read_text())))
 
 
-def _stored_layout(folder: Location) -> tuple[str, ...] | None:
-    """The partition columns on the way down to a data file; None if there is no such file."""
-    layout = None
-    for child in folder.children():
-        if child.is_folder():
-            if "=" in child.name and (below := _stored_layout(child)) is not None:
-                return (unquote(child.name.partition("=")[0]), *below)
-        elif child.name.endswith(".parquet"):
-            return ()
-        else:
-            # Some engines write data files without a suffix; beside partitions, it is a stray one.
-            layout = ()
-    return layout
+def _write_no_rows(partition: Location) -> None:
+    """Overwrite a partition that has lost all its rows. Partitioning spares it an empty file."""
+    nothing = empty_table(partition.spark, "folder string, value string")
+    nothing.write.partitionBy("folder").option("partitionOverwriteMode", _WHOLE).parquet(
+        partition.path, mode="overwrite"
+    )

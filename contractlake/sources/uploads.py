@@ -12,6 +12,7 @@ from contractlake.functions.parsing import null_if_empty
 UPLOAD_SCHEMA = (
     "file_id bigint, dataset string, file_name string, received_at timestamp, content string"
 )
+_FILE = ("file_id", "dataset", "received_at")
 
 
 def with_header(uploads: DataFrame) -> DataFrame:
@@ -21,9 +22,13 @@ def with_header(uploads: DataFrame) -> DataFrame:
     return files.withColumn("header", F.coalesce(split_fields(F.col("header")), F.array()))
 
 
-def split_records(files: DataFrame) -> DataFrame:
-    """A row for each of the `lines` after the header, with its `record_no`, `line` and `fields`."""
-    after_header = F.posexplode(F.slice("lines", 2, F.size("lines"))).alias("record_no", "line")
+def split_records(files: DataFrame, keep_empty: bool = False) -> DataFrame:
+    """A row for each of the `lines` after the header, with its `record_no`, `line` and `fields`.
+
+    With `keep_empty`, a file without records has one row, with nulls there.
+    """
+    explode = F.posexplode_outer if keep_empty else F.posexplode
+    after_header = explode(F.slice("lines", 2, F.size("lines"))).alias("record_no", "line")
     return files.select("*", after_header).withColumns(
         {"record_no": F.col("record_no") + 1, "fields": split_fields(F.col("line"))}
     )
@@ -35,28 +40,44 @@ def with_declared_columns(uploads: DataFrame, contracts: Sequence[Contract]) ->
     return uploads.withColumn("declared", F.coalesce(*choices))
 
 
-def read_records(uploads: DataFrame, contract: Contract) -> DataFrame:
-    """One row per record of the files of the contract's dataset. Nothing is shuffled.
+def parse_files(uploads: DataFrame, contracts: Sequence[Contract]) -> DataFrame:
+    """The records of all files in one pass without a shuffle, and a row for each file without any.
 
-    Declared columns are untrimmed text, found by the first header field of exactly their name;
-    absent and empty fields are null. A record is `malformed` if it has more or fewer fields than
-    its header. `file_id` and `record_no` say where it came from, and `line` is its whole text.
+    `places` says where the `fields` hold each declared column of the file's dataset: -1 if the
+    header lacks it, and null as a whole for an unknown dataset. A record is `malformed` if it has
+    more or fewer fields than its header, and only then is its whole `line` kept.
     """
-    files = with_header(uploads.where(F.col("dataset") == contract.name)).select(
-        "file_id",
-        "received_at",
+    files = with_declared_columns(with_header(uploads), contracts).select(
+        *_FILE,
         "lines",
         F.size("header").alias("width"),
-        F.array(*[F.array_position("header", name) - 1 for name in contract.columns]).alias("at"),
+        F.transform("declared", lambda name: F.array_position("header", name) - 1).alias("places"),
     )
-    return split_records(files).select(
-        "file_id",
+    malformed = F.col("line").isNotNull() & (F.size("fields") != F.col("width"))
+    return split_records(files, keep_empty=True).select(
+        *_FILE,
+        "places",
         "record_no",
-        "received_at",
-        *[
-            null_if_empty(F.get("fields", F.col("at")[index].cast("int"))).alias(name)
-            for index, name in enumerate(contract.columns)
-        ],
-        (F.size("fields") != F.col("width")).alias("malformed"),
-        "line",
+        "fields",
+        malformed.alias("malformed"),
+        F.when(malformed, F.col("line")).alias("line"),
     )
+
+
+def records_of(parsed: DataFrame, contract: Contract) -> DataFrame:
+    """The records of one dataset among `parse_files`, with `file_id` and `record_no` as origin.
+
+    Declared columns are untrimmed text, found by the first header field of exactly their name;
+    absent and empty fields are null.
+    """
+    declared = [
+        null_if_empty(F.get("fields", F.get("places", index).cast("int"))).alias(name)
+        for index, name in enumerate(contract.columns)
+    ]
+    own = parsed.where((F.col("dataset") == contract.name) & F.col("record_no").isNotNull())
+    return own.select("file_id", "record_no", "received_at", *declared, "malformed", "line")
+
+
+def read_records(uploads: DataFrame, contract: Contract) -> DataFrame:
+    """One row per record of the files of the contract's dataset; no other file is parsed."""
+    return records_of(parse_files(uploads, [contract]), contract)

@@ -13,7 +13,7 @@ from contractlake.operators.combine import union_all
 from contractlake.operators.enrich import attach_weather
 from contractlake.plans.corrections import merge_into_silver
 from contractlake.plans.intake import load_wellformed_uploads
-from contractlake.plans.refresh import refresh_season
+from contractlake.plans.refresh import catch_up, refresh_season
 from contractlake.sources.lake import Lake
 from contractlake.sources.merge import insert_new
 from contractlake.sources.scratch import staged
@@ -49,7 +49,7 @@ def stream_enriched_reports(
     """Append every usable yield message once, with its lot's weather; corrections are rows too.
 
     `weather_summary` is read for every batch, so it should be a stored table. Copies of a message
-    share its arrival time, so only the folder of that period is searched for its id.
+    share its arrival time, so only what was stored for that time is searched for its id.
     """
 
     def append(batch: DataFrame) -> None:
@@ -74,8 +74,10 @@ def stream_gold(
 ) -> StreamingQuery:
     """Merge both feeds into silver and keep one season of gold current; see `refresh_season`.
 
-    The feeds run as one stream, so gold has a single writer.
+    The season is first built from silver, so it is there before any message comes. The feeds run
+    as one stream, so gold has a single writer.
     """
+    catch_up(lake, season)
     feeds = {"yield": yield_messages, "weather": weather_messages}
 
     def part(messages: DataFrame, feed: str) -> DataFrame:

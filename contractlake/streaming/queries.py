@@ -82,4 +82,4 @@ def stream_silent_lots(
     """The times in which a lot's station sent nothing for longer than agreed."""
     lake, deliveries = Lake.scratch(spark), Deliveries(spark, folder, files_per_batch)
     stream_silences(lake, "weather", deliveries.feed_stream(WEATHER)).awaitTermination()
-    return silences_table(lake, "weather").read()
+    return silences_table(lake, "weather").read_declared()

@@ -5,74 +5,113 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from contractlake.functions.clock import add_hours, hours_between, utc_day
+from contractlake.functions.clock import hours_between, utc_day
 from contractlake.functions.parsing import null_if_empty
+from contractlake.operators.combine import union_all
 from contractlake.sources.lake import Lake
-from contractlake.sources.table import Table
+from contractlake.sources.merge import exchange_rows
+from contractlake.sources.partitions import stored_values
+from contractlake.sources.scratch import staged
+from contractlake.sources.table import Table, period_column
 from contractlake.streaming.runner import start_stream
 
-SPELL_SCHEMA = "lote string, first_seen timestamp, last_seen timestamp"
+SEEN_SCHEMA = "lote string, first_seen timestamp, last_seen timestamp"
 SILENCE_SCHEMA = "lote string, silent_from timestamp, resumed_at timestamp, silent_hours double"
 
+_KEY = ["lote", "silent_from"]
+
 
 def stream_silences(
     lake: Lake, dataset: str, messages: DataFrame, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep a row per silence longer than a day plus the contract's allowed delay.
+    """Keep a row per silence longer than the contract's period plus its allowed delay.
 
-    All that is remembered is each lot's spells of activity: one row between two silences, however
-    many messages it stands for. A late message widens or joins spells, and so shortens, splits or
-    cancels a silence.
+    A late message shortens, splits or cancels a silence. It can only affect one that ends after
+    it, so a batch reads no day before its oldest message, and rewrites only days that it changes.
+    Beside the silences, one row per lot says when it was first and last heard.
     """
-    limit_hours = 24 + (lake.contract(dataset).max_delay_hours or 0)
-    spells = lake.table("reports", f"{dataset}_activity", StructType.fromDDL(SPELL_SCHEMA))
-    silences = silences_table(lake, dataset)
+    contract = lake.contract(dataset)
+    limit_hours = 24 * contract.period_days + (contract.max_delay_hours or 0)
+    seen = lake.table("reports", f"{dataset}_seen", StructType.fromDDL(SEEN_SCHEMA))
 
     def update(batch: DataFrame) -> None:
-        spells.finish_rewrites()
-        known = spells.read().unionByName(_daily_activity(batch))
-        spells.rewrite(_merge_spells(known, limit_hours))
-        silences.rewrite(_silences_between(spells.read(), limit_hours))
+        with staged(_signs_of_life(batch)) as signs:
+            _record(signs, seen, silences_table(lake, dataset), limit_hours)
 
     return start_stream(lake, f"{dataset}_silences", messages, update, interval)
 
 
 def silences_table(lake: Lake, dataset: str) -> Table:
-    """A silence that is still going on has no `resumed_at`, and lasts until the newest message."""
-    return lake.table("reports", f"{dataset}_silences", StructType.fromDDL(SILENCE_SCHEMA))
+    """Silences by the day on which they ended.
 
+    One that is still going on has no `resumed_at`, and lasts until the feed's newest message.
+    """
+    return Table(
+        lake.folder("reports", f"{dataset}_silences"),
+        StructType.fromDDL(SILENCE_SCHEMA),
+        partition_by=(period_column("resumed_at", "day"),),
+        sort_by=("lote",),
+        dated_by="resumed_at",
+    )
 
-def _daily_activity(messages: DataFrame) -> DataFrame:
+
+def _signs_of_life(messages: DataFrame) -> DataFrame:
     """No silence fits within a day, so a lot's first and last message of each day say it all."""
     lot, received = null_if_empty(F.col("lote")).alias("lote"), F.col("received_at")
-    return (
-        messages.groupBy(lot, utc_day(received).alias("day"))
-        .agg(F.min(received).alias("first_seen"), F.max(received).alias("last_seen"))
-        .drop("day")
+    ends = F.array_distinct(F.array(F.min(received), F.max(received))).alias("ends")
+    days = messages.where(received.isNotNull()).groupBy(lot, utc_day(received)).agg(ends)
+    return days.select("lote", F.explode("ends").alias("heard_at"))
+
+
+def _record(signs: DataFrame, seen: Table, silences: Table, limit_hours: int) -> None:
+    """Silences are stored by key and before `seen`, so a batch can be repeated after any stop."""
+    oldest_day = signs.agg(F.min(utc_day(F.col("heard_at"))).cast("string")).first()[0]
+    if oldest_day is None:
+        return
+    seen.finish_rewrites()
+    silences.finish_rewrites()
+    days = [(day,) for day in stored_values(silences.location) if day is None or day >= oldest_day]
+    stored, before = silences.read_partitions(days), seen.read_declared()
+    after = (
+        before.union(signs.select("lote", "heard_at", "heard_at"))
+        .groupBy("lote")
+        .agg(F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen"))
     )
+    is_open = F.col("resumed_at").isNull()
+    with staged(_interruptions(signs, stored.where(~is_open), before)) as interruptions:
+        found = union_all([_pieces(interruptions), _open_silences(after)])
+        with staged(found.where(F.col("silent_hours") > limit_hours)) as incoming:
+            changed = union_all(r.select(*_KEY) for r in (interruptions, incoming, stored[is_open]))
+            exchange_rows(silences, stored, stored.join(changed, _KEY, "left_semi"), _KEY, incoming)
+    seen.rewrite(after)
+
+
+def _interruptions(signs: DataFrame, closed: DataFrame, seen: DataFrame) -> DataFrame:
+    """The signs that fall into a gap, with its ends; a lot's outermost gaps lack one."""
+    signs, heard = signs.dropna(subset="lote"), F.col("heard_at")
+    within = signs.join(closed, "lote").where("silent_from < heard_at AND heard_at < resumed_at")
+    outside = signs.join(seen, "lote", "left").where(
+        "first_seen IS NULL OR heard_at < first_seen OR last_seen < heard_at"
+    )
+    ends = {
+        "silent_from": F.when(heard > F.col("last_seen"), F.col("last_seen")),
+        "resumed_at": F.when(heard < F.col("first_seen"), F.col("first_seen")),
+    }
+    gaps = [within, outside.withColumns(ends)]
+    return union_all(rows.select("lote", *ends, heard) for rows in gaps)
 
 
-def _merge_spells(spells: DataFrame, limit_hours: int) -> DataFrame:
-    in_order = Window.partitionBy("lote").orderBy("first_seen", "last_seen")
-    heard_until = F.max("last_seen").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    after_silence = F.col("first_seen") > add_hours(heard_until, limit_hours)
-    return (
-        spells.withColumn("after_silence", after_silence)
-        .withColumn("spell", F.count_if("after_silence").over(in_order))
-        .groupBy("lote", "spell")
-        .agg(F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen"))
-        .drop("spell")
-    )
+def _pieces(interruptions: DataFrame) -> DataFrame:
+    """The stretches between the ends of each gap and the signs within it."""
+    times = F.explode(F.array_compact(F.array("silent_from", "heard_at", "resumed_at")))
+    cuts = interruptions.select(*_KEY, times).toDF("lote", "gap", "silent_from")
+    following = F.lead("silent_from").over(Window.partitionBy("lote", "gap").orderBy("silent_from"))
+    pieces = cuts.select(*_KEY, following.alias("resumed_at"))
+    return pieces.withColumn("silent_hours", hours_between(pieces.silent_from, pieces.resumed_at))
 
 
-def _silences_between(spells: DataFrame, limit_hours: int) -> DataFrame:
+def _open_silences(seen: DataFrame) -> DataFrame:
     # Messages without a lot are nobody's sign of life, but they do tell how far the feed has got.
-    newest = spells.agg(F.max("last_seen")).scalar()
-    resumed = F.lead("first_seen").over(Window.partitionBy("lote").orderBy("first_seen"))
-    hours = hours_between(F.col("silent_from"), F.coalesce(F.col("resumed_at"), newest))
-    return (
-        spells.where(F.col("lote").isNotNull())
-        .select("lote", F.col("last_seen").alias("silent_from"), resumed.alias("resumed_at"))
-        .withColumn("silent_hours", hours)
-        .where(F.col("silent_hours") > limit_hours)
-    )
+    hours = hours_between(F.col("last_seen"), seen.agg(F.max("last_seen")).scalar())
+    lots = seen.where(F.col("lote").isNotNull())
+    return lots.select("lote", F.col("last_seen").alias("silent_from"), hours.alias("silent_hours"))

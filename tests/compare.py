@@ -2,11 +2,14 @@
 
 import math
 import re
+from collections.abc import Iterator
+from contextlib import contextmanager
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 
 
 def connect(folder: str) -> duckdb.DuckDBPyConnection:
@@ -34,6 +37,20 @@ def plan_of(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def written_plans() -> Iterator[list[str]]:
+    """The plans of all that is written as Parquet inside the block, each checked to scale."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def checked(writer: DataFrameWriter, *arguments: object, **options: object) -> None:
+        plans.append(plan_of(writer._df))
+        assert_plan_scales(writer._df)
+        write(writer, *arguments, **options)
+
+    with patch.object(DataFrameWriter, "parquet", checked):
+        yield plans
+
+
 def assert_plan_scales(result: DataFrame) -> None:
     """No step pairs all rows with each other or hands rows to Python."""
     assert not re.findall("CartesianProduct|NestedLoopJoin|EvalPython|InPandas", plan_of(result))

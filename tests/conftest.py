@@ -1,14 +1,17 @@
 """One Spark session for all tests, and the folders of delivered tables that they read."""
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from contractlake import Lake, create_session
+from contractlake.queries import QUERIES
 from tests.made_up import write_delivery
+from tests.samples import arrow_table, harvest, message, reading
 
 
 @pytest.fixture(scope="session", autouse=True)
@@ -43,9 +46,27 @@ def any_lake(request: pytest.FixtureRequest, spark: SparkSession, tmp_path: Path
     return Lake(spark, str(tmp_path / "lake"), lot_folders=request.param == "lot folders")
 
 
+@pytest.fixture
+def ask(spark: SparkSession, tmp_path: Path) -> Callable[..., DataFrame]:
+    """Run a ready-made query on the given tables; other extracts and feeds are empty."""
+
+    def run(query: str, **tables: object) -> DataFrame:
+        for dataset, row in (("yield", harvest()), ("weather", reading())):
+            tables.setdefault(f"{dataset}_extract", arrow_table([row])[:0])
+            tables.setdefault(f"{dataset}_feed", arrow_table([message(0, 0, row)])[:0])
+        for name, rows in tables.items():
+            table = arrow_table(rows) if isinstance(rows, list) else rows
+            pq.write_table(table, tmp_path / f"{name}.parquet")
+        return QUERIES[query](spark, str(tmp_path))
+
+    return run
+
+
 @pytest.fixture(scope="session")
 def folders(tmp_path_factory: pytest.TempPathFactory) -> dict[str, str]:
     """Folders of delivered tables: two given ones, one full of odd rows and one without rows."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
     given = Path(os.environ["TEST_DATA_DIR"])
     return {
         "small": str(given / "sf0.001"),

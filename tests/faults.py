@@ -18,12 +18,12 @@ def stop_while_writing(layer: str, name: str) -> Iterator[None]:
     """Let each write to the table store just one row per partition, and then fail."""
     write = Table._write
 
-    def interrupted(table: Table, rows: DataFrame, replace: str | None) -> None:
+    def interrupted(table: Table, rows: DataFrame, extent: str | None) -> None:
         if not table.location.path.endswith(f"/{layer}/{name}"):
-            return write(table, rows, replace)
+            return write(table, rows, extent)
         layout = list(table.partition_columns())
         rows = table.with_partition_columns(rows)
-        write(table, rows.dropDuplicates(layout) if layout else rows.limit(1), replace)
+        write(table, rows.dropDuplicates(layout) if layout else rows.limit(1), extent)
         raise Outage(f"stopped while writing {layer} {name}")
 
     with patch.object(Table, "_write", interrupted):

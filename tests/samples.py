@@ -30,6 +30,11 @@ def reading(**changes: str | None) -> dict:
     return dict(zip(WEATHER_HEADER.split(","), values)) | changes
 
 
+def on_day(offset: int, **changes: str | None) -> dict:
+    """A `reading` of the `day` with this offset."""
+    return reading(fecha=str(day(offset)), **changes)
+
+
 def message(message_id: int, hours: float, row: dict) -> dict:
     return {"message_id": message_id, "received_at": at(hours)} | row
 

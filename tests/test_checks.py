@@ -1,6 +1,7 @@
 """Validation and quality checks."""
 
 import json
+from dataclasses import replace
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame
@@ -14,9 +15,11 @@ from contractlake import (
     check_plausibility,
     check_quality,
     explain_failures,
+    list_findings,
     validate,
 )
 from contractlake.operators.checks import date_range, null_percentage, unique_keys
+from contractlake.quality.diagnostics import invalid_values
 from contractlake.quality.repairs import propose_repairs
 from contractlake.quality.timeliness import freshness
 from tests.samples import frame, harvest, reading, rows_of, values_of
@@ -138,6 +141,91 @@ def test_plausibility_compares_typed_values_and_skips_rows_that_it_cannot_judge(
     ]
 
 
+def test_a_value_that_breaks_its_own_rule_contradicts_nothing():
+    rows = [reading(temp_min="46"), reading(precipitacion_mm="501", humedad_pct="5", temp_min="31")]
+    assert rows_of(check_plausibility(frame(rows), WEATHER)) == [
+        ("rain_comes_with_humidity", 1, 0),
+        ("temperatures_in_order", 1, 1),
+    ]
+
+
+def test_findings_name_every_column_value_and_limit():
+    rows = [
+        harvest(rinde_kg_ha="-1", cultivo="Soja", fecha_cosecha="2019-12-31"),
+        harvest(rinde_kg_ha="-1.0", fecha_cosecha="soon", lote=""),
+        harvest(rinde_kg_ha="3e4"),
+        harvest(rinde_kg_ha="NA"),
+    ]
+    table = frame(rows).withColumnRenamed("superficie_ha", "area")
+    assert rows_of(list_findings(table, YIELD)) == [
+        ("above_max", "rinde_kg_ha", None, 30_000, "error", 1, 25_000, None),
+        ("below_min", "rinde_kg_ha", None, -1, "error", 2, 0, None),
+        (
+            "date_range",
+            "fecha_cosecha",
+            "2019-12-31",
+            None,
+            "error",
+            1,
+            None,
+            "2020-01-01,2026-12-31",
+        ),
+        ("extra_columns", "area", None, None, "warning", 1, None, None),
+        ("invalid_date", "fecha_cosecha", "soon", None, "error", 1, None, "%Y-%m-%d"),
+        ("invalid_type", "rinde_kg_ha", "NA", None, "error", 1, None, "a number"),
+        (
+            "invalid_values",
+            "cultivo",
+            "Soja",
+            None,
+            "error",
+            1,
+            None,
+            "soja,maíz,trigo,girasol,cebada",
+        ),
+        ("missing_columns", "superficie_ha", None, None, "error", 1, None, None),
+        ("null_percentage", "lote", None, 25, "error", 1, 5, None),
+        ("unexpected_nulls", "lote", None, None, "error", 1, None, None),
+        ("unique_keys", "*", None, None, "error", 2, None, "campana,lote,fecha_cosecha"),
+    ]
+    assert list_findings(frame([harvest()]), YIELD).isEmpty()
+
+
+def test_offending_values_are_listed_for_a_table_without_lots():
+    table, soil = frame([{"ph": "15"}]), Contract("soil", (Field("ph", "numeric", maximum=14),))
+    assert rows_of(invalid_values(table, soil)) == [("ph", "15", "above_max", 1)]
+    assert list_findings(table, Contract("bare", (Field("ph"),))).isEmpty()
+
+
+def test_only_declared_units_are_converted_and_a_crop_may_be_a_letter_off():
+    rows = [harvest(rinde_kg_ha=text) for text in ("3.2 t/ha", "35,5qq/ha", "40 bu/ac", "26 t/ha")]
+    rows += [
+        harvest(superficie_ha="10 ac", cultivo="sojaa"),
+        harvest(superficie_ha="0 ha", cultivo="Trgo"),
+    ]
+    assert rows_of(propose_repairs(frame(rows), YIELD), "bad_value", "proposed_value") == [
+        ("0 ha", "0"),
+        ("10 ac", "4.04686"),
+        ("3.2 t/ha", "3200"),
+        ("35,5qq/ha", "3550"),
+        ("Trgo", "trigo"),
+        ("sojaa", "soja"),
+    ]
+
+
+def test_weekly_data_is_due_when_the_following_week_ends():
+    table = frame(
+        [reading(lote="Sunday", fecha="2025-02-16"), reading(lote="Monday", fecha="2025-02-17")]
+    )
+    weekly = replace(WEATHER, freshness="weekly")
+    report = freshness(table, weekly, datetime(2025, 2, 24, 13), also_by="lote")
+    assert rows_of(report, "lote", "delay_hours", "passed") == [
+        (None, 0, True),
+        ("Monday", 0, True),
+        ("Sunday", 13, False),
+    ]
+
+
 def test_a_repair_is_proposed_only_if_it_is_unambiguous_and_valid():
     rows = [
         *[harvest(rinde_kg_ha=text) for text in ("12,5", "12,5", "7 kg/ha", "1,200", "-3,5", "NA")],

@@ -8,11 +8,14 @@ from decimal import ROUND_HALF_UP, Decimal
 from itertools import product
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from contractlake import WEATHER
 from contractlake.functions import clock, csv_text, exact, parsing
-from tests.samples import at, frame, rows_of
+from contractlake.operators.enrich import summarize_weather
+from tests.samples import at, day, frame, rows_of
 
 
 def evaluate(expression: Callable[..., Column], inputs: list, *kinds: str) -> list:
@@ -63,6 +66,22 @@ def test_sums_have_no_floating_point_error():
     assert rows_of(tenths.agg(exact.exact_sum("x"), exact.exact_mean("x"))) == [(3.0, 0.1)]
 
 
+@pytest.mark.parametrize("large", [600_000.25, 1e13, -1e17, 1e300, float("inf")])
+def test_no_value_is_too_large_to_stay_in_a_sum(large):
+    rows = frame([(day(0), "A", x, x, x, x) for x in (large, 20.0)], WEATHER.typed_schema)
+    total, mean = large + 20, (large + 20) / 2
+    assert rows_of(
+        rows.agg(exact.exact_sum("temp_max"), exact.exact_mean("temp_max"))
+    ) == [(total, mean)]
+    summary = rows_of(summarize_weather(rows), "total_precip_mm", "avg_temp_max")
+    assert summary == [(600_020.3, 300_010.1) if large == 600_000.25 else (total, mean)]
+
+
+def test_a_value_that_cannot_be_counted_in_units_stops_the_job():
+    with pytest.raises(PySparkException, match="too large"):
+        evaluate(exact.in_units, [1e13], "double")
+
+
 def test_weights_too_large_or_small_to_count_still_weigh():
     rows = [("huge", 10.0, 1e30), ("huge", 20.0, 3e30), ("tiny", 10.0, 1e-9), ("tiny", 20.0, 1e-9)]
     groups = frame(rows, "name string, x double, w double").groupBy("name")

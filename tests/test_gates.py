@@ -1,12 +1,16 @@
 """What the gates and quarantines store, beyond the reports that they return."""
 
+from unittest.mock import ANY
+
 from contractlake.plans import gates, intake
+from contractlake.plans.layers import write_silver
 from tests.samples import (
     WEATHER_HEADER,
     YIELD_HEADER,
     files_of,
     frame,
     harvest,
+    reading,
     rows_of,
     upload,
     values_of,
@@ -32,6 +36,22 @@ def test_a_failing_season_keeps_what_was_published_before(any_lake):
     assert values_of(silver.read(), "rinde_kg_ha") == [1.0, 3000.0, 3000.0]
 
 
+def test_a_passing_season_holds_exactly_the_rows_that_were_checked(any_lake):
+    write_silver(
+        any_lake, "yield", frame([harvest(lote="old", cultivo="sorgo", superficie_ha="-5")])
+    )
+    report = gates.publish_passing_seasons(any_lake, "yield", frame([harvest()]))
+    assert rows_of(report) == [("2024", 1, None, True, 1)]
+    assert values_of(any_lake.silver("yield").read(), "lote") == ["A"]
+
+
+def test_a_dataset_without_seasons_is_judged_as_a_whole(lake):
+    for lot, verdict in (("A", (None, True)), ("B", (None, True)), (None, (ANY, False))):
+        report = gates.publish_passing_seasons(lake, "weather", frame([reading(lote=lot)]))
+        assert rows_of(report) == [(1, *verdict, 1)]
+    assert values_of(lake.silver("weather").read(), "lote") == ["B"]
+
+
 def test_every_row_is_either_quarantined_or_cleaned_into_strict_silver(lake):
     faulty = harvest(cultivo="Soja")
     raw = frame([harvest(), harvest(), faulty, faulty])

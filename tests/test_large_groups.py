@@ -8,11 +8,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from contractlake.agronomy.growing_period import longest_dry_spells
-from contractlake.operators import combine
 from contractlake.operators.history import revisions, slice_log
 from contractlake.operators.ranking import discrete_percentile, interpolated_quantile, rank_values
-from contractlake.operators.temporal import as_of_join, days_before
+from contractlake.operators.temporal import as_of_join, days_before, totals_before
 from contractlake.session import settings
+from contractlake.sources.partitions import is_in
 from tests.samples import at, day, frame, rows_of
 
 LOG = "key string, figure int, received_at timestamp, message_id bigint"
@@ -65,6 +65,10 @@ def test_events_meet_exactly_the_days_before_them_and_the_latest_one():
 
     pairs = {(cut, on) for _, cut in events for on in days if 1 <= (cut - on).days <= 7}
     assert rows_of(days_before(*arguments, "on", "lot", 7), "cut", "on") == sorted(pairs)
+    totals = totals_before(*arguments[:2], arguments[2].withColumn("n", F.lit(1)), "on", "lot", 7)
+    cuts = sorted({cut for _, cut in events})
+    counted = [("A", cut, sum(own == cut for own, _ in pairs)) for cut in cuts]
+    assert rows_of(totals) == counted + [("B", cut, 0) for cut in cuts]
 
     latest = [
         (lot, cut, max((on for on in days if lot == "A" and on <= cut), default=None))
@@ -96,10 +100,8 @@ def test_a_dry_spell_is_cut_by_the_period_by_rain_and_by_missing_days():
     ]
 
 
-@pytest.mark.parametrize("max_listed", [1, 100], ids=["as a join", "as a filter"])
-def test_a_key_set_selects_the_same_rows_however_large_it_is(monkeypatch, max_listed):
-    monkeypatch.setattr(combine, "MAX_LISTED_KEYS", max_listed)
-    table = frame([(None, "x"), ("x", None), ("x", "x"), ("y", "x")], "a string, b string")
-    keys = combine.KeySet(table.where(F.col("a") == "x"), ["a", "b"])
-    assert rows_of(keys.inside(table)) == [("x", None), ("x", "x")]
-    assert rows_of(keys.outside(table)) == [(None, "x"), ("y", "x")]
+def test_any_number_of_partitions_selects_exactly_their_rows():
+    table = frame([(None, "x"), ("x", None), ("x", "'/"), ("x/", "'")], "a string, b string")
+    inside = is_in(["a", "b"], [("x", None), ("x", "'/"), *[("y", str(n)) for n in range(25_000)]])
+    assert rows_of(table.where(inside)) == [("x", None), ("x", "'/")]
+    assert rows_of(table.where(~inside)) == [(None, "x"), ("x/", "'")]

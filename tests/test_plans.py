@@ -10,7 +10,7 @@ from contractlake.plans import dashboard, layers
 from contractlake.queries import QUERIES
 from contractlake.session import settings
 from contractlake.sources.raw import read_csv
-from tests.compare import plan_of
+from tests.compare import plan_of, written_plans
 from tests.samples import WEATHER_HEADER, frame, harvest, reading, write_raw
 
 
@@ -47,6 +47,22 @@ def test_a_top_few_is_cut_down_in_each_task(spark, folders, name):
     assert re.search("WindowGroupLimit.*Partial", plan_of(QUERIES[name](spark, folders["small"])))
 
 
+def test_a_quality_suite_scans_once_for_nulls_and_dates_and_once_for_keys(spark, folders):
+    assert plan_of(QUERIES["quality_suite_weather"](spark, folders["small"])).count("FileScan") == 2
+
+
+def test_the_file_gate_reads_contents_once_to_parse_and_once_to_quarantine(spark, folders):
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}), written_plans() as plans:
+        QUERIES["csv_file_gate"](spark, folders["small"])
+    assert len(re.findall("ReadSchema: struct<.*content:string", "".join(plans))) == 2
+
+
+def test_the_season_gate_shuffles_by_key_only_to_clean(spark, folders):
+    with written_plans() as plans:
+        QUERIES["quality_gate_publish"](spark, folders["small"])
+    assert len(re.findall(r"hashpartitioning\(.*fecha_cosecha", "".join(plans))) == 1
+
+
 def test_freshness_reads_only_dates_and_lots_and_only_once(spark, folders):
     plan = plan_of(QUERIES["freshness_sla"](spark, folders["small"]))
     read = re.findall("ReadSchema: struct<(.*)>", plan)

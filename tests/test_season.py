@@ -1,5 +1,6 @@
 """The jobs from raw CSV files to gold, alone and as a whole season run."""
 
+import os
 from dataclasses import replace
 from datetime import date
 from pathlib import Path
@@ -12,6 +13,7 @@ from contractlake import (
     YIELD,
     Contract,
     Field,
+    GateClosed,
     Lake,
     Retry,
     StageFailed,
@@ -22,7 +24,14 @@ from contractlake import (
 )
 from contractlake.plans import season
 from contractlake.plans.corrections import merge_into_silver
-from contractlake.plans.layers import rebuild_gold, rebuild_silver, write_bronze, write_silver
+from contractlake.plans.gates import gate_runs_table
+from contractlake.plans.layers import (
+    rebuild_gold,
+    rebuild_silver,
+    write_bronze,
+    write_silver,
+    wrong_width_table,
+)
 from contractlake.plans.staleness import audit_gold
 from contractlake.sources.raw import write_csv
 from tests.faults import stop_while_writing
@@ -73,7 +82,7 @@ def files_of_season(lake: Lake, name: str) -> list[dict]:
 def test_a_season_goes_from_raw_files_to_gold_and_can_be_run_again(any_lake):
     write_raw_files(any_lake)
     assert rows_of(run_season(any_lake, "2024", NO_RETRY).read()) == GOLD_2024
-    assert rows_of(run_season(any_lake, "2024", NO_RETRY, force=True).read()) == GOLD_2024
+    assert rows_of(run_season(any_lake, "2024", NO_RETRY).read()) == GOLD_2024
     assert [any_lake.bronze(name).read().count() for name in ("yield", "weather")] == [5, 4]
     layout = ("campana", "lote") if any_lake.lot_folders else ("campana",)
     assert any_lake.gold().partition_columns() == layout
@@ -82,10 +91,9 @@ def test_a_season_goes_from_raw_files_to_gold_and_can_be_run_again(any_lake):
 def test_backfills_and_refreshes_leave_other_seasons_alone(lake):
     write_raw_files(lake)
     run_season(lake, "2024", NO_RETRY)
-    current, weather = files_of_season(lake, "2024"), files_of(lake.silver("weather"))
+    current = files_of_season(lake, "2024")
     run_season(lake, "2023", NO_RETRY)
     assert files_of_season(lake, "2024") == current
-    assert files_of(lake.silver("weather")) == weather
 
     previous = files_of_season(lake, "2023")
     write_raw_files(lake, readings=[*READINGS, "2024-06-03,007,,,8.5,"])
@@ -101,9 +109,77 @@ def test_a_failed_stage_stops_the_run_and_a_restart_completes_it(lake, stage):
         run_season(lake, "2024", NO_RETRY)
     finished = files_of(lake.bronze("weather"))
     assert finished and not lake.gold().location.exists()
-    assert lake.silver("yield").location.exists() == (stage == "silver weather")
+    cleaned = files_of(lake.silver("yield"))
+    assert bool(cleaned) == (stage == "silver weather")
     assert rows_of(run_season(lake, "2024", NO_RETRY).read()) == GOLD_2024
     assert files_of(lake.bronze("weather")) == finished
+    assert cleaned.items() <= files_of(lake.silver("yield")).items()
+
+
+@pytest.mark.parametrize("first_run_fails", [False, True])
+def test_a_correction_of_equal_size_and_time_reaches_gold(lake, first_run_fails):
+    write_raw_files(lake)
+    if first_run_fails:
+        with stop_while_writing("silver", "weather"), pytest.raises(StageFailed):
+            run_season(lake, "2024", NO_RETRY)
+    else:
+        run_season(lake, "2024", NO_RETRY)
+    before = os.stat(lake.raw("yield").path)
+    write_raw(lake, "yield", YIELD_HEADER, *[line.replace("4400", "4040") for line in HARVESTS])
+    os.utime(lake.raw("yield").path, ns=(before.st_atime_ns, before.st_mtime_ns))
+    assert values_of(run_season(lake, "2024", NO_RETRY).read(), "rinde_kg_ha") == [4040, 9100]
+
+
+@pytest.mark.parametrize("option", ["whole_seasons", "gate"])
+def test_a_season_that_is_replaced_whole_keeps_no_old_lot(any_lake, option):
+    write_raw_files(any_lake)
+    run_season(any_lake, ["2023", "2024"], NO_RETRY)
+    other_season = files_of_season(any_lake, "2023")
+    write_raw_files(any_lake, ["2024,A,soja,30,1,2024-01-10"], ["2024-01-01,A,31,17,3,55"])
+    gold = run_season(any_lake, "2024", NO_RETRY, **{option: True})
+    for table in (gold, any_lake.silver("yield")):
+        plain_parquet = any_lake.spark.read.schema(table.schema).parquet(table.location.path)
+        assert rows_of(plain_parquet, "campana", "lote") == [("2023", "007"), ("2024", "A")]
+    assert values_of(any_lake.silver("weather").read(), "lote") == ["A"]
+    assert files_of_season(any_lake, "2023") == other_season
+
+
+def test_a_closed_gate_reports_on_both_datasets_and_changes_neither_silver_nor_gold(lake):
+    write_raw_files(lake, readings=READINGS[:1])
+    run_season(lake, "2024", NO_RETRY, gate=True)
+    tables = (lake.silver("yield"), lake.silver("weather"), lake.gold())
+    published = list(map(files_of, tables))
+    write_raw_files(lake, HARVESTS[:1], [*READINGS[:1], "1970-01-01,007,1,1,1,1"])
+    with pytest.raises(GateClosed, match="weather fails date_range"):
+        run_season(lake, "2024", gate=True)
+    assert list(map(files_of, tables)) == published and lake.bronze("yield").read().count() == 1
+    assert rows_of(gate_runs_table(lake).read()) == [
+        (1, "weather", "2024", 1, None, True),
+        (1, "yield", "2024", 2, None, True),
+        (2, "weather", "2024", 2, "date_range", False),
+        (2, "yield", "2024", 1, None, False),
+    ]
+
+
+@pytest.mark.parametrize("lot", ["L" * 251, "/" * 84])
+def test_a_lot_that_cannot_name_a_folder_fails_at_once_and_by_name(lake, lot):
+    write_raw_files(lake, readings=[*READINGS, f"2024-01-01,{lot},1,1,1,1"])
+    with pytest.raises(StageFailed, match=f"silver weather failed 1 time.*The lote '{lot}' cannot"):
+        run_season(lake, "2024")
+    assert not files_of(lake.silver("weather"))
+    just_fitting = write_silver(lake, "weather", frame([reading(lote=lot[1:])]))
+    assert values_of(just_fitting.read(), "lote") == [lot[1:]]
+
+
+def test_a_record_split_by_a_quoted_line_break_is_reported(lake, caplog):
+    write_raw(lake, "weather", WEATHER_HEADER, '2024-03-01,"Sur\n2",30,15,2,60', *READINGS)
+    ingest_bronze(lake, "weather", "2024")
+    listed = values_of(wrong_width_table(lake, "weather").read(), "record")
+    assert listed == ['2",30,15,2,60', '2024-03-01,"Sur']
+    assert "2 records have the wrong width" in caplog.text
+    lake = replace(lake, weather=replace(WEATHER, multiline=True))
+    assert ingest_bronze(lake, "weather", "2024").read().count() == 5
+    assert wrong_width_table(lake, "weather").read().isEmpty()
 
 
 def test_a_stage_is_retried_twice_with_a_doubling_wait(monkeypatch):

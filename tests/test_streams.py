@@ -1,7 +1,9 @@
 """Streams across batches, restarts and failures, with late and repeated messages."""
 
 from collections.abc import Callable
+from itertools import pairwise
 from pathlib import Path
+from random import Random
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -11,6 +13,7 @@ from contractlake import WEATHER, YIELD, Deliveries, clean
 from contractlake.operators.enrich import summarize_weather
 from contractlake.plans.intake import malformed_table, uploads_table
 from contractlake.plans.layers import write_silver
+from contractlake.sources.table import Table
 from contractlake.streaming import layers
 from contractlake.streaming.quality_windows import stream_window_checks, windows_table
 from contractlake.streaming.silences import silences_table, stream_silences
@@ -19,6 +22,7 @@ from tests.samples import (
     YIELD_HEADER,
     at,
     deliver,
+    files_of,
     frame,
     harvest,
     message,
@@ -44,6 +48,13 @@ def fail_and_resume(start: Callable[[], StreamingQuery], layer: str, table: str)
     start().awaitTermination()
 
 
+def spoil(table: Table, partition: str) -> dict[str, int]:
+    """Make a partition unreadable, so that a batch which opens it fails."""
+    for file in files_of(table, partition):
+        Path(file).write_text("made up for the test: no Parquet reader can open this")
+    return files_of(table, partition)
+
+
 def test_each_uploaded_file_reaches_bronze_exactly_once(lake, inbox, deliveries):
     def start() -> StreamingQuery:
         return layers.stream_uploads(lake, "yield", deliveries.upload_stream())
@@ -115,6 +126,25 @@ def test_gold_follows_corrections_of_both_feeds(any_lake, inbox, deliveries):
     assert gold() == [("A", 3000, 11, 3), ("B", 5, None, 1), ("quiet", 3000, None, None)]
 
 
+def test_gold_is_there_before_any_message_comes(lake, inbox, deliveries):
+    write_silver(lake, "yield", frame([harvest()]))
+    write_silver(lake, "weather", frame([reading()]))
+    for feed in ("yield_feed", "weather_feed"):
+        (inbox / f"{feed}.parquet").mkdir(parents=True)
+    feeds = deliveries.feed_stream(YIELD), deliveries.feed_stream(WEATHER)
+    layers.stream_gold(lake, "2024", *feeds).awaitTermination()
+    assert rows_of(lake.gold().read(), "lote", "rinde_por_mm_precip") == [("A", 1500)]
+
+
+def test_a_batch_of_uploads_opens_no_other_days_files(lake, inbox, deliveries):
+    bronze, content = uploads_table(lake, "yield"), f"{YIELD_HEADER}\n2024,A,soja,1,1,x"
+    for file_id, hours in enumerate([0, 24, 25]):
+        deliver(inbox, "csv_files", [upload(file_id, "yield", content, hours)])
+        layers.stream_uploads(lake, "yield", deliveries.upload_stream()).awaitTermination()
+        assert spoil(bronze, "received_at_day=2025-03-01")
+    assert rows_of(bronze.read_partitions([("2025-03-02",)]), "file_id") == [(1,), (2,)]
+
+
 def test_a_late_message_is_counted_once_in_its_own_window(lake, inbox, deliveries):
     def start() -> StreamingQuery:
         return stream_window_checks(lake, "weather", deliveries.feed_stream(WEATHER))
@@ -131,7 +161,8 @@ def test_a_late_message_is_counted_once_in_its_own_window(lake, inbox, deliverie
     ]
 
 
-def test_a_late_message_splits_or_cancels_a_silence(lake, inbox, deliveries):
+@pytest.mark.parametrize("failing", ["weather_silences", "weather_seen"])
+def test_a_late_message_splits_or_cancels_a_silence(lake, inbox, deliveries, failing):
     def start() -> StreamingQuery:
         return stream_silences(lake, "weather", deliveries.feed_stream(WEATHER))
 
@@ -140,15 +171,50 @@ def test_a_late_message_splits_or_cancels_a_silence(lake, inbox, deliveries):
 
     send(("A", 0), ("A", 72), ("B", 1), ("B", 101), ("C", 2))
     start().awaitTermination()
-    assert rows_of(silences_table(lake, "weather").read()) == [
+    assert rows_of(silences_table(lake, "weather").read_declared()) == [
         ("A", at(0), at(72), 72),
         ("B", at(1), at(101), 100),
         ("C", at(2), None, 99),
     ]
     send(("A", 36), ("B", 51), (None, 105))
-    fail_and_resume(start, "reports", "weather_activity")
-    assert rows_of(silences_table(lake, "weather").read()) == [
+    fail_and_resume(start, "reports", failing)
+    assert rows_of(silences_table(lake, "weather").read_declared()) == [
         ("B", at(1), at(51), 50),
         ("B", at(51), at(101), 50),
         ("C", at(2), None, 103),
     ]
+
+
+def test_silences_are_the_same_in_whatever_batches_the_messages_come(lake, inbox, deliveries):
+    random = Random(3)
+    signs = [
+        (
+            lot, random.randrange(0, 600, 6)
+        ) for lot in [*"ABCDEF", None] for _ in range(random.randint(1, 14))
+    ]
+    random.shuffle(signs)
+    for batch in range(4):
+        deliver(
+            inbox, "weather_feed", [message(n, n, reading(lote=lot)) for lot, n in signs[batch::4]]
+        )
+    stream_silences(lake, "weather", deliveries.feed_stream(WEATHER)).awaitTermination()
+
+    newest, expected = max(hours for _, hours in signs), []
+    for lot in "ABCDEF":
+        for start, end in pairwise([*sorted(hours for own, hours in signs if own == lot), None]):
+            if (length := (newest if end is None else end) - start) > 36:
+                expected.append((lot, at(start), end and at(end), length))
+    assert rows_of(silences_table(lake, "weather").read_declared()) == expected
+
+
+def test_a_batch_neither_reads_nor_rewrites_silences_that_ended_before_it(lake, inbox, deliveries):
+    silences, spoiled = silences_table(lake, "weather"), {}
+    for hours in ([0, 48, 200], [100, 250]):
+        deliver(inbox, "weather_feed", [message(n, n, reading()) for n in hours])
+        stream_silences(lake, "weather", deliveries.feed_stream(WEATHER)).awaitTermination()
+        spoiled = spoiled or spoil(silences, "resumed_at_day=2025-03-03")
+    assert spoiled and spoiled.items() <= files_of(silences).items()
+    later = silences.read_partitions([(f"2025-03-{n:02d}",) for n in range(4, 20)])
+    assert rows_of(later, "silent_from", "silent_hours") == [
+        (at(48), 52), (at(100), 100), (at(200), 50)
+    ]

@@ -7,7 +7,7 @@ from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from contractlake import WEATHER, YIELD, Lake, clean, declare_table
@@ -121,12 +121,47 @@ def test_the_latest_message_wins_and_other_files_stay_untouched(any_lake):
     assert untouched and files_of(silver, elsewhere) == untouched
 
 
-def test_a_merge_opens_no_file_of_a_partition_without_messages(lake):
+@pytest.mark.parametrize("new_lots", [0, 200])
+def test_a_merge_opens_no_file_of_a_partition_without_messages(lake, new_lots):
     silver = write_silver(lake, "weather", weather(("A", 60), ("B", 60)))
     for file in files_of(silver, "lote=B"):
         Path(file).write_text("made up for the test: no Parquet reader can open this")
-    merge_into_silver(lake, "weather", frame([message(1, 0, reading(temp_max="1"))]))
-    assert values_of(silver.read_where("lote", ["A"]), "temp_max") == [1.0]
+    lots = ["A", *map(str, range(new_lots))]
+    messages = [message(n, 0, reading(lote=lot, temp_max="1")) for n, lot in enumerate(lots)]
+    merge_into_silver(lake, "weather", frame(messages))
+    assert values_of(silver.read_where("lote", lots), "temp_max") == [1.0] * len(lots)
+
+
+def test_a_merge_writes_each_kept_row_once(any_lake, monkeypatch):
+    silver = write_silver(any_lake, "weather", weather(*[("A", n) for n in range(60, 91)]))
+    written, write = [], DataFrameWriter.parquet
+
+    def counting(writer: DataFrameWriter, *arguments: object, **options: object) -> None:
+        written.append(writer._df.where("temp_max = 30").count())
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", counting)
+    merge_into_silver(any_lake, "weather", frame([message(1, 0, reading(temp_max="1"))]))
+    assert sum(written) == 30 and values_of(silver.read(), "temp_max") == [1.0, *[30.0] * 30]
+
+
+def test_a_merge_that_stops_while_moving_kept_files_in_loses_and_doubles_no_rows(lake, monkeypatch):
+    silver = write_silver(lake, "weather", weather(*[(lot, n) for lot in "AB" for n in (60, 61)]))
+    corrections = frame([message(1, 0, reading(lote=lot, temp_max="1")) for lot in "AB"])
+    move = Location._move
+
+    def interrupted(source: Location, target: Location) -> list:
+        if "/lote=B/" in source.path:
+            raise Outage("stopped while moving")
+        return move(source, target)
+
+    with monkeypatch.context() as patched, pytest.raises(Outage):
+        patched.setattr(Location, "_move", interrupted)
+        merge_into_silver(lake, "weather", corrections)
+    assert values_of(silver.read(), "temp_max") == [1.0, 1.0, 30.0, 30.0]
+    merge_into_silver(lake, "weather", corrections)
+    plain_parquet = lake.spark.read.parquet(silver.location.path)
+    assert values_of(plain_parquet, "temp_max") == [1.0, 1.0, 30.0, 30.0]
 
 
 def test_a_merge_that_stops_midway_loses_no_rows_and_can_be_rerun(any_lake):
@@ -219,6 +254,16 @@ def test_a_declared_table_follows_its_folder_without_touching_it(spark, tmp_path
         declare_table(Lake(spark, str(tmp_path / "other")).silver("yield"), "declared")
 
 
+def test_declaring_a_new_season_registers_its_lots_and_looks_at_no_other(spark, lake):
+    name = declare_table(write_silver(lake, "yield", frame([harvest(campana="2022")])), "by_season")
+    lots = [None, " a\\'${x} ", "007", "a/b=c%2F", "ñ😀"]
+    rows = [harvest(campana="2023"), *[harvest(lote=lot) for lot in lots]]
+    for _ in range(2):
+        declare_table(write_silver(lake, "yield", frame(rows)), "by_season", ["2024"])
+    visible = rows_of(spark.table(name), "campana", "lote")
+    assert visible == [("2022", "A"), *[("2024", lot) for lot in lots]]
+
+
 def test_a_staged_copy_is_in_the_shared_folder_until_its_block_ends(spark):
     with staged(weather(("A", 0))) as copy:
         file = copy.inputFiles()[0].replace("file://", "file:")

@@ -116,17 +116,19 @@ def _uses(examples: DataFrame) -> DataFrame:
 
 def _terms(uses: DataFrame, clean_weight: float, min_precision: float, most: int) -> dict:
     """Weights of the words and stems that mark toxic texts."""
-    vocabulary, all_toxic, all_clean = uses.agg(F.count("*"), F.sum("toxic"), F.sum("clean")).first()
+    totals = uses.agg(F.count("*"), F.sum("toxic"), F.sum("clean"))
+    vocabulary, all_toxic, all_clean = totals.first()
     if not all_toxic or not all_clean:
         return {}
     toxic, clean, letters = F.col("toxic"), F.col("clean"), F.col("letters")
-    following = F.substr("word", letters + 1, F.lit(1))
+    following = F.ascii(F.substr("word", letters + 1, F.lit(1)))
     stems = (
         uses.withColumn("letters", F.explode(F.lit(list(_STEM_LETTERS))))
         .where(letters <= F.length("word"))
         .groupBy(F.concat(F.left("word", letters), F.lit("*")).alias("term"))
         .agg(
-            F.sum(toxic).alias("toxic"),
+            # One insult must not condemn all words that begin like it, so the top one is left out.
+            (F.sum(toxic) - F.max(toxic)).alias("toxic"),
             F.sum(clean).alias("clean"),
             # A stem is worth having where several words part; before that, a longer one is safer.
             (F.min(following) < F.max(following)).alias("forks"),

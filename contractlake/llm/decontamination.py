@@ -19,8 +19,7 @@ from pyspark.sql import functions as F
 from contractlake.functions.columns import column
 from contractlake.llm.batches import annotate, spare_name, text_of
 from contractlake.llm.words import Words, offsets, plain_words, ranges, shingle_hashes, split_words
-from contractlake.sources.files import NewFolder
-from contractlake.sources.scratch import materialize, shared_folder, staged
+from contractlake.sources.scratch import Steps, staged
 
 # Fingerprints are made of word pairs: an edited word disturbs fewer of those than of long shingles.
 _FEATURE_WORDS = 2
@@ -33,9 +32,9 @@ class Matching:
     """What counts as an item's presence in a text.
 
     A window's fingerprint must be within `radius` bits of the item's, and the text must hold there
-    `threshold` of the weight of the item's shingles of `shingle_words` words. Item sizes are rounded
-    down to a ladder of lengths `size_step` apart, so that a few window lengths serve all items; an
-    item is indexed by each of its own windows. A step of 1 uses exact sizes.
+    `threshold` of the weight of the item's shingles of `shingle_words` words. Item sizes are
+    rounded down to a ladder of lengths `size_step` apart, so that a few window lengths serve all
+    items; an item is indexed by each of its own windows. A step of 1 uses exact sizes.
     """
 
     radius: int = 11
@@ -79,15 +78,12 @@ def find_contamination(
     key_type = benchmark.select(column(item_key)).schema[0].dataType.simpleString()
     leaks_type = f"array<struct<item_id {key_type}, similarity double, place long>>"
     found = spare_name(rows, "found")
-    rows, stored = rows.withColumn("leaks", F.array().cast(leaks_type)), []
+    rows, passes = rows.withColumn("leaks", F.array().cast(leaks_type)), Steps("searched")
     blocks = _blocks(benchmark, item_key, item_text, matching.shingle_words, index_words)
     for number, items in enumerate(blocks):
         if number:
             # Finishing the last pass first keeps one index at a time in memory.
-            stored.append(NewFolder(shared_folder(rows.sparkSession), "searched"))
-            rows = materialize(rows, stored[-1])
-            if len(stored) > 1:
-                stored.pop(0).discard()
+            rows = passes.store(rows)
         index = _ItemIndex(items, matching, found)
         rows = annotate(rows, text_of(text), index.search, f"{found} {leaks_type}")
         rows = rows.withColumn("leaks", F.concat("leaks", found)).drop(found)
@@ -107,8 +103,8 @@ def drop_contaminated(
 class HammingIndex:
     """Finds all stored fingerprints within a radius of a query.
 
-    If two fingerprints differ in r bits, one of their four blocks differs in at most r // 4. So each
-    block's table lists a fingerprint under every value that close to its own.
+    If two fingerprints differ in r bits, one of their four blocks differs in at most r // 4. So
+    each block's table lists a fingerprint under every value that close to its own.
     """
 
     def __init__(self, fingerprints: np.ndarray, radius: int):
@@ -119,8 +115,8 @@ class HammingIndex:
         for block in _blocks_of(fingerprints):
             keys = (block[:, None] ^ flips).ravel()
             sizes = np.bincount(keys, minlength=_BLOCK_VALUES)
-            entries = np.argsort(keys, kind="stable") // len(flips)
-            self.tables.append((sizes > 0, offsets(sizes).astype(np.int32), entries.astype(np.int32)))
+            entries = np.argsort(keys, kind="stable").astype(np.int32) // len(flips)
+            self.tables.append((sizes > 0, offsets(sizes).astype(np.int32), entries))
 
     def near(self, queries: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Batches of pairs: places of queries and of stored fingerprints. A pair may repeat."""
@@ -158,7 +154,7 @@ class BitCounts:
 
 
 class _Item(NamedTuple):
-    """A distinct benchmark text: its ids, its plain words, and how many items share each shingle."""
+    """A distinct benchmark text: its ids, its words, and how many items share each shingle."""
 
     ids: list
     words: str

@@ -89,8 +89,8 @@ def fit_languages(
 
     Only whole texts need a label: the excerpts are cut into spans and shuffled into code-switched
     sequences, whose conditional likelihood is then maximized. A language's lexicon is its
-    `lexicon_words` commonest words. Rows without a label or without a letter are ignored; if none is
-    left, the model knows no language.
+    `lexicon_words` commonest words. Rows without a label or without a letter are ignored; if none
+    is left, the model knows no language.
     """
     named = rows.select(column(key), column(label).cast("string"), text_of(text))
     sample, _ = sample_per_class(named.toDF("key", "label", "text"), examples_per_language)
@@ -122,9 +122,9 @@ def identify_languages(rows: DataFrame, model: LanguageModel, text: str = "text"
     languages; `score` is the largest, and the first such language wins. A span is a range of words,
     the end excluded, that have the same likeliest language.
 
-    A null text or one without a letter is `und` with score 0, as is every text if the model knows no
-    language. Every row is labelled alone and whole, as one chain, and columns named like the new ones
-    are replaced.
+    A null text or one without a letter is `und` with score 0, as is every text if the model knows
+    no language. Every row is labelled alone and whole, as one chain, and columns named like the new
+    ones are replaced.
     """
     names = pa.array([*model.languages, UNDETERMINED])
 

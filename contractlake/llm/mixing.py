@@ -45,7 +45,8 @@ class Rates:
     """Fitted rates, kept as the gradient steps that lead to them: a vector per step.
 
     Replaying the steps gives any document's rate from its posteriors, so rates are never stored or
-    joined. `expected` and `targets` are tokens by domain; they differ where a target is out of reach.
+    joined. `expected` and `targets` are tokens by domain; they differ where a target is out of
+    reach.
     """
 
     start: float

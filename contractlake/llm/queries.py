@@ -69,7 +69,7 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """Score every document for toxicity, with a lexicon learned from three quarters of the labels."""
+    """Score every document for toxicity, by a lexicon learned from three labels in four."""
     documents = _documents(spark, folder)
     return score_toxicity(documents, toxicity_model(documents, folder)).select(
         "doc_id",
@@ -113,7 +113,7 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def mixture_rates(spark: SparkSession, folder: str) -> DataFrame:
-    """Give every document its likeliest domain, and the rate that brings the corpus to `MIXTURE`."""
+    """Give every document its likeliest domain, and its rate for reaching `MIXTURE`."""
     documents = _documents(spark, folder)
     model = domain_model(documents, folder)
     scored = materialize(with_domains(documents, model).select("doc_id", "tokens", "posteriors"))
@@ -195,7 +195,7 @@ def toxicity_model(documents: DataFrame, folder: str) -> ToxicityModel:
 
 
 def domain_model(documents: DataFrame, folder: str) -> DomainModel:
-    """Learned from the folder's labels: good prose is in its language's domain, the rest is noise."""
+    """Learned from the folder's labels: good prose counts by language, and the rest as noise."""
     labels = Deliveries(documents.sparkSession, folder).table("labels").select("doc_id", "quality")
     domain = F.when(F.col("quality") == 0, NOISE).when(F.col("quality") == 1, F.col("lang"))
     domains = labels.join(documents.select("doc_id", "lang"), "doc_id")

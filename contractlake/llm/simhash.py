@@ -1,10 +1,10 @@
 """Near duplicates by SimHash, with an exact comparison of the fingerprints tile against tile.
 
 Two fingerprints differ in at least as many bits as their population counts do, and that holds for
-each segment of the bits as well. So distinct fingerprints are packed into tiles of equal counts, and
-a pair of tiles is compared only if its counts differ, summed over the segments, by no more than the
-radius. No link is missed. The work is a share of all pairs that falls with the number of segments,
-which therefore grows with the corpus.
+each segment of the bits as well. So distinct fingerprints are packed into tiles of equal counts,
+and a pair of tiles is compared only if its counts differ, summed over the segments, by no more than
+the radius. No link is missed. The work is a share of all pairs that falls with the number of
+segments, which therefore grows with the corpus.
 """
 
 import math

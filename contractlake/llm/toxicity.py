@@ -1,7 +1,7 @@
 """Toxicity from a lexicon: fuzzy matches find the terms, and the words around each one weigh it.
 
-An insult in quotation marks, or after words that report speech, is more likely mentioned than meant.
-One that is addressed to somebody is more likely meant.
+An insult in quotation marks, or after words that report speech, is more likely mentioned than
+meant. One that is addressed to somebody is more likely meant.
 """
 
 from collections.abc import Mapping
@@ -40,13 +40,18 @@ _CLOSES_QUOTE = r"""["'”’“‘»›`][)\].,;:!?]*$"""
 _WORDS_AT_ONCE = 1 << 15
 _MEASURES = """
     n_words long, evidence double,
-    hits array<struct<place long, word string, term string, edits int, quoted boolean, weight double>>
+    hits array<struct<
+        place long, word string, term string, edits int, quoted boolean, weight double
+    >>
 """
 
 
 @dataclass(frozen=True)
 class Context:
-    """What a hit's weight is multiplied by for each cue within `window` words of it."""
+    """What a hit's weight is multiplied by for each cue within `window` words of it.
+
+    A quotation counts if it opens and closes within twice that distance.
+    """
 
     window: int = 6
     quoted: float = 0.2
@@ -151,7 +156,8 @@ class _Matcher:
         reported = _near(words, _REPORTING, places, owners, context.window)
         addressed = _near(words, _ADDRESSING, places, owners, context.window) & ~quoted
         weights = self.weights[terms] * self.trust[terms] ** edits
-        weights *= context.quoted**quoted * context.reported**reported * context.addressed**addressed
+        weights *= context.quoted**quoted * context.reported**reported
+        weights *= context.addressed**addressed
         hits = lists_of(
             owners,
             len(texts),
@@ -185,7 +191,7 @@ def _near(
 
 
 def _in_quotes(tokens: Words, places: np.ndarray, owners: np.ndarray, reach: int) -> np.ndarray:
-    """Whether a quotation opens in the window, and closes in it no earlier than each place."""
+    """Whether each place is inside a quotation that opens and closes nearby."""
 
     def marked(pattern: str) -> np.ndarray:
         flags = _flags(pc.match_substring_regex(tokens.vocabulary, pattern))

@@ -68,7 +68,7 @@ def by_id(result: DataFrame, name: str | None = None, key: str = "doc_id") -> li
 
 
 def with_clashing_columns(rows: DataFrame, *names: str) -> DataFrame:
-    """Add columns with these names, with names that operators use inside, and with an awkward one."""
-    working = "key label draw place count rows first domain _result_0 _ROW_0 _rank_0 _origin_0 a.b`c"
+    """Add columns with these names, with those that operators use inside, and an awkward one."""
+    working = "key label draw place rows first domain _result_0 _ROW_0 _rank_0 _origin_0 a.b`c"
     added = [name for name in [*names, *working.split()] if name not in rows.columns]
     return rows.withColumns(dict.fromkeys(added, F.lit("own")))

@@ -69,12 +69,16 @@ def test_lightly_edited_items_are_found_and_loose_likenesses_are_not():
     items = [words(random, random.randrange(40, 70)) for _ in range(60)]
     edited = [[*item[:20], *["new"] * (n % 3), *item[21:]] for n, item in enumerate(items)]
     halves = [item[:20] for item in items]
-    reordered = [[w for n in range(len(item), -4, -4) for w in item[max(0, n) : n + 4]] for item in items]
+    reordered = [
+        [w for n in range(len(item), -4, -4) for w in item[max(0, n) : n + 4]] for item in items
+    ]
     planted = [*edited, *halves, *reordered]
     texts = [f"{prose(random, 80)} {' '.join(own)} {prose(random, 80)}" for own in planted]
     found = leaks(texts, [" ".join(item) for item in items])
     assert sum(map(len, found[:60])) >= 57 and not any(found[60:])
-    assert all(item == n and 0.8 <= share < 1 for n, own in enumerate(found) for item, share, _ in own)
+    assert all(
+        item == n and 0.8 <= share < 1 for n, own in enumerate(found) for item, share, _ in own
+    )
 
 
 def test_a_template_that_many_items_share_is_no_leak():

@@ -31,7 +31,9 @@ def test_expectations_are_those_of_summing_over_all_paths():
     for start, end in pairwise(bounds):
         places = np.arange(start, end)
         paths = np.array(list(product(range(3), repeat=end - start)), int)
-        odds = np.exp([emissions[places, p].sum() + transitions[p[:-1], p[1:]].sum() for p in paths])
+        odds = np.exp(
+            [emissions[places, p].sum() + transitions[p[:-1], p[1:]].sum() for p in paths]
+        )
         for path, chance in zip(paths, odds / odds.sum()):
             marginals[places, path] += chance
             np.add.at(moves, (path[:-1], path[1:]), chance)
@@ -47,7 +49,9 @@ def test_long_chains_and_extreme_scores_do_not_underflow():
 
 def test_words_of_code_switched_text_get_their_own_language(model):
     random, right, total = Random(1), 0, 0
-    plans = [[(lang, random.randint(3, 12)) for lang in random.sample(LANGUAGES, 3)] for _ in range(50)]
+    plans = [
+        [(lang, random.randint(3, 12)) for lang in random.sample(LANGUAGES, 3)] for _ in range(50)
+    ]
     texts = [", ".join(prose(random, size, lang) for lang, size in plan) for plan in plans]
     for plan, spans in zip(plans, by_id(identify_languages(documents(texts), model), "spans")):
         truth = [lang for lang, size in plan for _ in range(size)]

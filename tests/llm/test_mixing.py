@@ -76,7 +76,9 @@ def test_unlabelled_texts_get_their_domain_and_odd_ones_a_posterior(texts, model
     likeliest = [model.domains[np.argmax(row["posteriors"])] for row in rows]
     assert np.mean([a == b for a, b in zip(likeliest, LANGS)]) >= 0.99
     assert [sum(row["posteriors"]) for row in rows] == pytest.approx([1] * len(rows))
-    assert [row["tokens"] for row in rows[3000:]] == [len((t or "").encode().split()) for t in ODD_TEXTS]
+    assert [row["tokens"] for row in rows[3000:]] == [
+        len((t or "").encode().split()) for t in ODD_TEXTS
+    ]
 
 
 def test_the_drawn_corpus_has_the_target_shares_in_any_layout(texts, model):
@@ -84,7 +86,9 @@ def test_the_drawn_corpus_has_the_target_shares_in_any_layout(texts, model):
     drawn = by_id(mix(rows, model, mixture))
     tokens = Counter(row["lang"] for row in drawn for _ in row["text"].split())
     budget = 0.9 * len(" ".join(texts).split())
-    assert {lang: n / budget for lang, n in tokens.items()} == pytest.approx(mixture.weights, abs=0.02)
+    assert {
+        lang: n / budget for lang, n in tokens.items()
+    } == pytest.approx(mixture.weights, abs=0.02)
     assert by_id(mix(rows.repartition(2), model, mixture)) == drawn
 
 

@@ -85,7 +85,9 @@ def test_texts_go_to_python_once_and_are_not_shuffled(spark, folders, name):
 
 def test_slices_are_bounded_in_bytes_and_rows_and_cut_no_text(monkeypatch):
     monkeypatch.setattr(batches, "SLICE_BYTES", 100)
-    texts = ["x" * size for size in [*np.random.default_rng(0).integers(0, 40, 200), 900, *[0] * 50]]
+    texts = [
+        "x" * size for size in [*np.random.default_rng(0).integers(0, 40, 200), 900, *[0] * 50]
+    ]
     parts = [part.to_pylist() for part in batches.slices(pa.array(texts), max_rows=10)]
     assert sum(parts, []) == texts
     assert all(len(part) <= 10 and len("".join(part[:-1])) < 100 for part in parts)

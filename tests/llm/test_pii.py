@@ -37,7 +37,9 @@ def found_in(*texts: str) -> list[list[tuple]]:
 
 def test_the_certain_kinds_are_exactly_those_of_the_plain_patterns(spark, tmp_path):
     random = Random(1)
-    pieces = [*"ab_@@@..--++ ()😀٣\n", "1", "25", "256", "007", "1.2", "3.4.5", CARD, "x@y.z", "+1 55"]
+    pieces = [
+        *"ab_@@@..--++ ()😀٣\n", "1", "25", "256", "007", "1.2", "3.4.5", CARD, "x@y.z", "+1 55"
+    ]
     texts = ["".join(random.choices(pieces, k=random.randrange(40))) for _ in range(3000)]
     texts += [*ODD_TEXTS, "a@b.c_d@e.f", "@a.b@c.d", "1.2.3.4.5.6.7.8", "999.1.1.1.1", f"1 {CARD}"]
     documents(texts).write.parquet(f"{tmp_path}/documents.parquet")
@@ -56,7 +58,9 @@ def test_the_certain_kinds_are_exactly_those_of_the_plain_patterns(spark, tmp_pa
 @pytest.mark.parametrize(("check", "valid"), [(luhn, CARD), (luhn, SHORT_CARD), (mod_97, IBAN)])
 def test_a_checksum_notices_any_one_wrong_digit(check, valid):
     places = [place for place, character in enumerate(valid) if character.isdigit()]
-    changed = {f"{valid[:place]}{digit}{valid[place + 1 :]}" for place in places for digit in range(10)}
+    changed = {
+        f"{valid[:place]}{digit}{valid[place + 1 :]}" for place in places for digit in range(10)
+    }
     assert set(filter(check, changed)) == {valid}
 
 

@@ -43,7 +43,9 @@ def test_each_stage_removes_just_what_it_is_for_and_the_run_chains_them(spark, f
     thinned = removed.pop("mixing")
     assert removed == {"toxicity": TOXIC, "near_duplicates": COPIES, "decontamination": LEAKS}
     assert len(thinned) > 100 and {originals[n]["lang"] for n in thinned} == {"de"}
-    assert by_id(corpus_pipeline.run(spark, folder)) == by_id(STAGES["sharding"](spark, docs, folder))
+    assert by_id(corpus_pipeline.run(spark, folder)) == by_id(
+        STAGES["sharding"](spark, docs, folder)
+    )
 
 
 @pytest.mark.parametrize("name", STAGES)

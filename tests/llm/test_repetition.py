@@ -23,7 +23,9 @@ def repeated(words: list[str], size: int) -> set[int]:
     """The places of the words in windows of this size that occur twice or more."""
     windows = list(zip(*[words[skip:] for skip in range(size)]))
     counts = Counter(windows)
-    return {n + skip for n, window in enumerate(windows) if counts[window] > 1 for skip in range(size)}
+    return {
+        n + skip for n, window in enumerate(windows) if counts[window] > 1 for skip in range(size)
+    }
 
 
 def unique(size: int, tag: str = "w") -> str:
@@ -38,7 +40,9 @@ def test_suffixes_are_sorted_within_each_text_with_their_common_prefixes(texts):
     for start, end in zip(words.bounds, words.bounds[1:]):
         suffixes = sorted(words.codes[place:end].tolist() for place in range(start, end))
         assert order[start:end].tolist() == [end - len(suffix) for suffix in suffixes]
-        assert lcp[start:end].tolist() == [len(commonprefix(p)) for p in zip([[], *suffixes], suffixes)]
+        assert lcp[start:end].tolist() == [
+            len(commonprefix(p)) for p in zip([[], *suffixes], suffixes)
+        ]
 
 
 def test_only_repeats_that_cannot_be_extended_are_listed():
@@ -49,7 +53,9 @@ def test_only_repeats_that_cannot_be_extended_are_listed():
 def test_measures_are_those_of_counting_windows():
     random = Random(6)
     pieces = ["a ", "b ", "A ", "ñ# ", "<😀>\t", "\n", "\r\n", "x y z a b c d e f ", " ", "\xa0"]
-    texts = ["".join(random.choices(pieces, k=random.randrange(90))) for _ in range(400)] + ODD_TEXTS
+    texts = [
+        "".join(random.choices(pieces, k=random.randrange(90))) for _ in range(400)
+    ] + ODD_TEXTS
     for text, row in zip(texts, by_id(judge_repetition(documents(texts))), strict=True):
         words = re.findall(WORD, text or "")
         lines = [line for line in (text or "").split("\n") if re.search(WORD, line)]

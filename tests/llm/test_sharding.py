@@ -12,7 +12,7 @@ from xxhash import xxh64_intdigest
 from contractlake.llm.queries import document_shards
 from contractlake.llm.sharding import assign_shards, jump_hash, shard_of, write_shards
 from contractlake.session import settings
-from tests.llm.corpus import ODD_TEXTS, by_id, documents
+from tests.llm.corpus import ODD_TEXTS, documents
 from tests.samples import rows_of
 
 KEYS = np.random.default_rng(0).integers(0, 2**64, 50_000, np.uint64)

@@ -94,7 +94,7 @@ def test_chains_hubs_and_repeated_links_become_stars_and_leave_one_folder(spark)
     links = [*zip(order[:59], order[1:60]), *((order[60], node) for node in order[61:100])] * 2
     shared = Path(shared_folder(spark).uri.removeprefix("file:"))
     before = set(shared.glob("links-*"))
-    stars = contract_to_stars(frame([(max(l), min(l)) for l in links], "high long, low long"))
+    stars = contract_to_stars(frame([(max(p), min(p)) for p in links], "high long, low long"))
     assert rows_of(stars) == [(n, g) for n, g in enumerate(lowest_connected(120, links)) if n != g]
     assert len(set(shared.glob("links-*")) - before) == 1
 

@@ -97,7 +97,9 @@ def test_context_tells_quotation_from_abuse():
 
 def test_only_a_quotation_around_the_word_in_its_own_text_excuses_it():
     far = "and so on " * 10
-    texts = ['"fine" idiot "fine"', f'"{far} idiot {far}"', 'he wrote "', "idiot", 'yes"', "'idiot'."]
+    texts = [
+        '"fine" idiot "fine"', f'"{far} idiot {far}"', 'he wrote "', "idiot", 'yes"', "'idiot'."
+    ]
     hits = by_id(score_toxicity(documents(texts).orderBy("doc_id").coalesce(1), MODEL), "hits")
     assert [hit["weight"] for found in hits for hit in found] == [1, 1, 1, 0.2]
 
@@ -110,8 +112,12 @@ def learned() -> ToxicityModel:
     copies = [f"{toxic[0]} bystander {prose(random, 1)}" for _ in range(40)]
     clean = [prose(random, 60) + " zorblad" * (n % 20 == 0) for n in range(400)]
     texts = [*toxic, *copies, *clean, None]
-    labels = [(n, int(n < 130)) for n in range(len(texts))] + [(0, 1), (None, 1), (999, 1), (5, None)]
-    return fit_toxicity(documents(texts), frame(labels, "doc_id long, toxic int"), seeds={"scum": 1})
+    labels = [
+        (n, int(n < 130)) for n in range(len(texts))
+    ] + [(0, 1), (None, 1), (999, 1), (5, None)]
+    return fit_toxicity(
+        documents(texts), frame(labels, "doc_id long, toxic int"), seeds={"scum": 1}
+    )
 
 
 def test_terms_stems_and_look_alikes_are_learned_but_not_the_words_of_a_copied_text(learned):
@@ -122,7 +128,9 @@ def test_terms_stems_and_look_alikes_are_learned_but_not_the_words_of_a_copied_t
 
 def test_a_learned_model_catches_forms_that_it_never_saw(learned):
     random = Random(3)
-    texts = [f"{prose(random, 40)} {word}" for word in ("snivel", "grumphy", "zorblad", "bystander")]
+    texts = [
+        f"{prose(random, 40)} {word}" for word in ("snivel", "grumphy", "zorblad", "bystander")
+    ]
     scores = by_id(score_toxicity(documents(texts), learned), "score")
     assert [score >= 0.3 for score in scores] == [True, True, False, False]
 

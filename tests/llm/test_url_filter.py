@@ -1,4 +1,4 @@
-"""The glob automaton against regular expressions, and the site rules against their plain reading."""
+"""The glob automaton against regular expressions, and site rules against a plain reading."""
 
 import re
 from itertools import product
@@ -60,8 +60,12 @@ def test_states_carry_from_one_machine_word_into_the_next():
 
 
 def test_the_longest_rule_wins_and_a_block_wins_a_tie():
-    rules = [Rule("a.org/x*", "allow"), Rule("a.org/*y", "block"), Rule("a.org/xzy", "allow", "own")]
-    urls = ["http://a.org/x", "http://a.org/xy", "http://a.org/xzy", "http://b.org/", "a.org/x", None]
+    rules = [
+        Rule("a.org/x*", "allow"), Rule("a.org/*y", "block"), Rule("a.org/xzy", "allow", "own")
+    ]
+    urls = [
+        "http://a.org/x", "http://a.org/xy", "http://a.org/xzy", "http://b.org/", "a.org/x", None
+    ]
     assert verdicts(urls, rules, default="block") == [
         ("a.org/x*", "allow"),
         ("a.org/*y", "block"),
@@ -94,12 +98,24 @@ def test_a_rule_that_could_never_apply_is_refused(rule):
 
 
 def test_pages_get_the_longest_site_rule_that_fits(spark, tmp_path):
-    hosts = "com .com xcom WWW.Example.COM a.www.example.com myexample.com a.net a.com:80 İ.NET".split()
-    paths = ["", "/", "/en", "/en/", "/EN/x", "/es/1?q=/fr/", "?/en/", "#/", "/fr/\n", "/a.com/://b"]
-    urls = [None, "", "example.com/en/", "://", *(f"x://{h}{p}" for h, p in product(hosts, paths))]
-    frame(list(enumerate(urls)), "page_id long, url string").write.parquet(f"{tmp_path}/pages.parquet")
+    hosts = "com .com xcom WWW.Example.COM a.www.example.com myexample.com a.net a.com:80 İ.NET"
+    paths = [
+        "", "/", "/en", "/en/", "/EN/x", "/es/1?q=/fr/", "?/en/", "#/", "/fr/\n", "/a.com/://b"
+    ]
+    urls = [
+        None,
+        "",
+        "example.com/en/",
+        "://",
+        *(f"x://{h}{p}" for h, p in product(hosts.split(), paths)),
+    ]
+    frame(
+        list(enumerate(urls)), "page_id long, url string"
+    ).write.parquet(f"{tmp_path}/pages.parquet")
 
-    for url, row in zip(urls, by_id(url_verdicts(spark, str(tmp_path)), key="page_id"), strict=True):
+    for url, row in zip(
+        urls, by_id(url_verdicts(spark, str(tmp_path)), key="page_id"), strict=True
+    ):
         host, path = re.match("([^/?#]*)([^?#]*)", (url or "").partition("://")[2]).groups()
         host = host.encode().lower().decode()
         fitting = [s for s in SITES if f".{host}".endswith(f".{s[0]}") and path.startswith(s[1])]
@@ -109,7 +125,11 @@ def test_pages_get_the_longest_site_rule_that_fits(spark, tmp_path):
 
 
 def test_spam_is_blocked_only_where_no_site_rule_fits(spark, tmp_path):
-    urls = ["http://casino-x.com/", "http://casino-x.org/", "http://a.org/casino", "x://a.net:1/es/"]
-    frame(list(enumerate(urls)), "page_id long, url string").write.parquet(f"{tmp_path}/pages.parquet")
+    urls = [
+        "http://casino-x.com/", "http://casino-x.org/", "http://a.org/casino", "x://a.net:1/es/"
+    ]
+    frame(
+        list(enumerate(urls)), "page_id long, url string"
+    ).write.parquet(f"{tmp_path}/pages.parquet")
     judged = url_verdicts(spark, str(tmp_path))
     assert by_id(judged, "verdict", "page_id") == ["allow", "block", "allow", "block"]

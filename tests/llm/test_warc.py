@@ -37,7 +37,9 @@ def edited(old: bytes, new: bytes) -> bytes:
 
 @pytest.mark.parametrize("stream", [io.BytesIO, Trickle])
 def test_blocks_come_back_at_their_offsets_however_the_bytes_arrive(stream):
-    blocks = [b"", gzip.decompress(GOOD), GOOD, b"\r\n" * 9, bytes(900_000), Random(0).randbytes(70_000)]
+    blocks = [
+        b"", gzip.decompress(GOOD), GOOD, b"\r\n" * 9, bytes(900_000), Random(0).randbytes(70_000)
+    ]
     members = [encode_record({"WARC-Type": "resource"}, block, 6) for block in blocks]
     records = read(b"".join(members), stream)
     assert [(record.payload, record.error) for record in records] == [(b, None) for b in blocks]
@@ -52,7 +54,8 @@ def test_a_record_is_given_out_before_the_rest_of_the_archive_is_read():
 def test_records_of_other_writers_are_understood():
     block = b"HTTP/1.1 200 OK\r\n\r\nhello"
     head = (
-        "WARC/1.0\r\nwarc-type:response\r\nNote: folded\r\n line\r\nCONTENT-TYPE: application/http\r\n"
+        "WARC/1.0\r\nwarc-type:response\r\nNote: folded\r\n line\r\n"
+        "CONTENT-TYPE: application/http\r\n"
         f"WARC-Payload-Digest: SHA-256:{hashlib.sha256(b'hello').hexdigest()}\r\n"
         f"Content-Length: {len(block)}\r\n\r\n"
     )
@@ -100,16 +103,22 @@ def test_pages_survive_the_round_trip_and_equal_payloads_are_stored_once(spark,
     payloads = [(text or "").encode() for text in texts[:-1]] + [b""]
     assert stored == {n - 3: [f"http://a.org/ñ%20{n}%0D%0A", p] for n, p in enumerate(payloads)}
     revisits = warc.index_records(records).where("record_type = 'revisit'")
-    assert rows_of(revisits, "page_key", "refers_to", "payload_bytes") == [("-2", "-3", 0), ("8", "0", 3)]
+    assert rows_of(
+        revisits, "page_key", "refers_to", "payload_bytes"
+    ) == [("-2", "-3", 0), ("8", "0", 3)]
     plain = b"".join(gzip.decompress(file.read_bytes()) for file in folder.iterdir())
     assert plain.count(b"WARC/1.1\r\nWARC-Type: ") == len(texts)
 
 
 def test_null_keys_repeated_rows_and_small_payloads(tmp_path):
     rows = [(None, None, "page"), (2, "u", "page"), (2, "u", "page"), (3, "", "page")]
-    pages = frame([*rows, (4, "u", "x"), (5, "u", "x")], PAGES).selectExpr("*", "1 content", "2 key")
+    pages = frame(
+        [*rows, (4, "u", "x"), (5, "u", "x")], PAGES
+    ).selectExpr("*", "1 content", "2 key")
     written = warc.write_archives(pages, str(tmp_path), min_revisit_bytes=2)
-    assert rows_of(warc.index_records(warc.read_archives(written)), "page_key", "url", "refers_to") == [
+    assert rows_of(
+        warc.index_records(warc.read_archives(written)), "page_key", "url", "refers_to"
+    ) == [
         (None, "about:blank", "2"),
         ("2", "u", None),
         ("2", "u", None),
@@ -122,7 +131,9 @@ def test_null_keys_repeated_rows_and_small_payloads(tmp_path):
 def test_writing_again_gives_the_same_files_but_never_into_a_used_folder(tmp_path):
     pages = frame([(n, f"http://a.org/{n}", f"page {n % 7}") for n in range(40)], PAGES)
     for name in ("first", "second"):
-        warc.write_archives(pages, str(tmp_path / name), captured_at=datetime(2024, 1, 1, tzinfo=UTC))
+        warc.write_archives(
+            pages, str(tmp_path / name), captured_at=datetime(2024, 1, 1, tzinfo=UTC)
+        )
     first, second = ({f.name: f.read_bytes() for f in d.iterdir()} for d in tmp_path.iterdir())
     assert first and first == second
     with pytest.raises(FileExistsError):
@@ -141,5 +152,7 @@ def test_damage_fails_a_strict_read_and_is_a_row_of_any_other(spark, tmp_path: P
 def test_the_round_trip_gives_the_rows_of_its_statement(spark, folders, tmp_path, texts):
     folder = folders["medium"] if texts is None else str(tmp_path)
     if texts is not None:
-        frame([(-n, None, t) for n, t in enumerate(texts)], PAGES).write.parquet(f"{folder}/pages.parquet")
+        frame(
+            [(-n, None, t) for n, t in enumerate(texts)], PAGES
+        ).write.parquet(f"{folder}/pages.parquet")
     assert_matches_sql(warc_round_trip(spark, folder), sql_for(warc_round_trip), folder)

@@ -15,8 +15,7 @@ from contractlake.llm.sharding import assign_shards
 from contractlake.llm.simhash import drop_near_duplicates
 from contractlake.llm.toxicity import drop_toxic
 from contractlake.sources.deliveries import Deliveries
-from contractlake.sources.files import NewFolder
-from contractlake.sources.scratch import materialize, shared_folder
+from contractlake.sources.scratch import Steps
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,13 +55,9 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Take the folder's `documents` through all stages.
 
-    Each stage's result is written as Parquet to the shared folder, and removed once the next one is.
+    Each stage's result is written as Parquet to the shared folder, and kept until the next one is.
     """
-    docs, previous = Deliveries(spark, sf_dir).table("documents"), None
-    for name, stage in STAGES:
-        folder = NewFolder(shared_folder(spark), name)
-        docs = materialize(stage(spark, docs, sf_dir), folder)
-        if previous:
-            previous.discard()
-        previous = folder
+    docs, results = Deliveries(spark, sf_dir).table("documents"), Steps("corpus")
+    for _, stage in STAGES:
+        docs = results.store(stage(spark, docs, sf_dir))
     return docs

@@ -6,7 +6,7 @@ from itertools import count, pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
@@ -16,6 +16,8 @@ from contractlake.functions.columns import column
 # Working arrays take some tens of bytes per byte of text, so this sets a task's memory.
 SLICE_BYTES = 2 << 20
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def text_of(name: str) -> Column:
     """The column as valid UTF-8, with null read as the empty text."""
@@ -28,6 +30,15 @@ def spare_name(rows: DataFrame, stem: str) -> str:
     return next(name for n in count() if (name := f"_{stem}_{n}") not in taken)
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Have Spark hand Python a slice at a time, unless the session has set a size of its own.
+
+    By default a batch is ten thousand whole documents, held by the JVM and by Python at once.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, str(SLICE_BYTES))
+
+
 def slices(texts: pa.Array, max_rows: int | None = None) -> Iterator[pa.Array]:
     """Consecutive runs of whole texts, each of at most `SLICE_BYTES` plus one text."""
     sizes = pc.binary_length(texts).to_numpy().astype(np.int64)
@@ -49,6 +60,7 @@ def annotate(
     Only the text goes to Python, and nothing is shuffled. Other columns stay as they are, unless
     they are named like a new one, which replaces them.
     """
+    limit_batches(rows.sparkSession)
     fields = StructType.fromDDL(schema)
     arrow_fields = list(to_arrow_type(fields))
 

@@ -20,7 +20,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from contractlake.functions.columns import column, record
-from contractlake.llm.batches import SLICE_BYTES, text_of
+from contractlake.llm.batches import SLICE_BYTES, limit_batches, text_of
 from contractlake.llm.warc_format import Record, digest, encode_record, read_records
 from contractlake.sources.files import Location
 from contractlake.sources.scratch import materialize
@@ -62,6 +62,7 @@ def write_archives(
     target = Location(pages.sparkSession, folder)
     if next(target.children(), None):
         raise FileExistsError(f"{folder} is not empty")
+    limit_batches(pages.sparkSession)
     root = target.uri
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
 

@@ -1,32 +1,21 @@
-"""Near duplicates by SimHash, with an exact comparison of the fingerprints tile against tile.
+"""Near duplicates by SimHash: fingerprints, their exact comparison in `tiles`, and the groups."""
 
-Two fingerprints differ in at least as many bits as their population counts do, and that holds for
-each segment of the bits as well. So distinct fingerprints are packed into tiles of equal counts,
-and a pair of tiles is compared only if its counts differ, summed over the segments, by no more than
-the radius. No link is missed. The work is a share of all pairs that falls with the number of
-segments, which therefore grows with the corpus.
-"""
-
-import math
-from collections.abc import Iterator
-from itertools import pairwise, repeat
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from contractlake.functions.columns import column, record
 from contractlake.llm.batches import annotate, spare_name, text_of
 from contractlake.llm.components import contract_to_stars
+from contractlake.llm.tiles import TILE_SIZE, link_fingerprints
 from contractlake.sources.scratch import materialize
 
 _SEED = 42
-_MAX_SEGMENTS = 16
-# Shingles or comparisons per numpy call, so that its arrays stay in the processor's cache.
-_BLOCK = 1 << 16
-_TILE_PAIRS_PER_TASK = 32
+_SHINGLES_AT_ONCE = 1 << 16
 
 
 def with_fingerprints(rows: DataFrame, text: str = "text", shingle_words: int = 3) -> DataFrame:
@@ -83,7 +72,7 @@ def drop_near_duplicates(
     return ranked.dropDuplicates([rank]).join(leaders, rank, "left_semi").drop(rank)
 
 
-def group_fingerprints(prints: DataFrame, radius: int = 3, tile_size: int = 32_768) -> DataFrame:
+def group_fingerprints(prints: DataFrame, radius: int = 3, tile_size: int = TILE_SIZE) -> DataFrame:
     """Add `component_id` to rows of `key` and `fingerprint`.
 
     Copies are reduced to one fingerprint before anything is compared. `tile_size` bounds what a
@@ -91,7 +80,7 @@ def group_fingerprints(prints: DataFrame, radius: int = 3, tile_size: int = 32_7
     """
     prints = materialize(prints)
     distinct = materialize(prints.groupBy("fingerprint").agg(F.min("key").alias("key")))
-    stars = contract_to_stars(_links(distinct.select("fingerprint"), radius, tile_size))
+    stars = contract_to_stars(link_fingerprints(distinct.select("fingerprint"), radius, tile_size))
     members = materialize(
         distinct.join(stars.toDF("fingerprint", "root"), "fingerprint", "left").withColumn(
             "root", F.coalesce("root", "fingerprint")
@@ -103,121 +92,12 @@ def group_fingerprints(prints: DataFrame, radius: int = 3, tile_size: int = 32_7
     return prints.join(components, "fingerprint").select("key", "fingerprint", "component_id")
 
 
-class CountGrid:
-    """Cells of fingerprints with equal population counts in each segment of their bits.
-
-    A cell's number has those counts as its digits.
-    """
-
-    def __init__(self, segments: int, radius: int):
-        self.cuts = list(pairwise(64 * place // segments for place in range(segments + 1)))
-        self.radius = radius
-        # Wide enough that no step of up to `radius` carries over into another real cell.
-        self.base = math.ceil(64 / segments) + radius + 1
-
-    @classmethod
-    def fitting(cls, fingerprints: int, tile_size: int, radius: int) -> "CountGrid":
-        """The coarsest grid whose fullest cell is expected to fit into one tile."""
-        grids = [cls(segments, radius) for segments in range(2, _MAX_SEGMENTS + 1)]
-        return next((g for g in grids if g.fullest_share() * fingerprints <= tile_size), grids[-1])
-
-    def fullest_share(self) -> float:
-        widths = [high - low for low, high in self.cuts]
-        return math.prod(math.comb(width, width // 2) / 2**width for width in widths)
-
-    def cell(self, fingerprint: Column) -> Column:
-        number = F.lit(0).cast("long")
-        for low, high in self.cuts:
-            segment = F.shiftrightunsigned(fingerprint, low).bitwiseAND((1 << (high - low)) - 1)
-            number = number * self.base + F.bit_count(segment)
-        return number
-
-    def steps(self) -> list[int]:
-        """What leads from a cell to itself and to each higher cell within the radius."""
-        steps = [(0, self.radius)]
-        for _ in self.cuts:
-            steps = [
-                (step * self.base + change, spare - abs(change))
-                for step, spare in steps
-                for change in range(-spare, spare + 1)
-            ]
-        return sorted({step for step, _ in steps if step >= 0})
-
-
 def _fingerprint(text: bytes, shingle_words: int) -> bytes:
     words = text.lower().split()
     shingles = zip(*[words[skip:] for skip in range(min(shingle_words, len(words)))])
     hashes = np.fromiter(map(xxh64_intdigest, map(b" ".join, shingles), repeat(_SEED)), np.uint64)
     votes = np.zeros(64, np.int64)
-    for start in range(0, len(hashes), _BLOCK):
-        bits = np.unpackbits(hashes[start : start + _BLOCK].view(np.uint8))
+    for start in range(0, len(hashes), _SHINGLES_AT_ONCE):
+        bits = np.unpackbits(hashes[start : start + _SHINGLES_AT_ONCE].view(np.uint8))
         votes += bits.reshape(-1, 64).sum(axis=0, dtype=np.int32)
     return np.packbits(2 * votes > len(hashes)).tobytes()
-
-
-def _links(distinct: DataFrame, radius: int, tile_size: int) -> DataFrame:
-    """Links (`high`, `low`) that connect the same fingerprints as all pairs within the radius."""
-    total = distinct.count()
-    grid = CountGrid.fitting(total, tile_size, radius)
-    placed = distinct.withColumn("cell", grid.cell(F.col("fingerprint")))
-    cells = materialize(placed.groupBy("cell").agg(F.ceil(F.count("*") / tile_size).alias("parts")))
-    tiles = materialize(
-        placed.join(cells, "cell")
-        .groupBy("cell", F.pmod(F.xxhash64("fingerprint"), F.col("parts")).alias("part"))
-        .agg(F.collect_list("fingerprint").alias("tile"))
-    )
-    others = tiles.toDF("other_cell", "other_part", "other_tile")
-
-    steps = grid.steps()
-    pairs = (
-        tiles.select("cell", "part", F.explode(F.lit(np.array(steps, np.int64))).alias("step"))
-        .withColumn("other_cell", F.col("cell") + F.col("step"))
-        .join(others.drop("other_tile"), "other_cell")
-        .where("step > 0 OR part <= other_part")
-    )
-    # The work is far larger than its bytes suggest, so the number of tasks is not left to Spark.
-    tasks = math.ceil(total * len(steps) / tile_size / _TILE_PAIRS_PER_TASK)
-    tasks = max(tasks, distinct.sparkSession.sparkContext.defaultParallelism)
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for tile, other in zip(*batch.columns):
-                high, low = spanning_links(tile.values.to_numpy(), other.values.to_numpy(), radius)
-                if len(high):
-                    yield pa.record_batch({"high": high, "low": low})
-
-    return (
-        pairs.join(tiles, ["cell", "part"])
-        .join(others, ["other_cell", "other_part"])
-        .repartition(tasks, "cell", "part", "other_cell", "other_part")
-        .select("tile", "other_tile")
-        .mapInArrow(compare, "high long, low long")
-    )
-
-
-def spanning_links(tile: np.ndarray, other: np.ndarray, radius: int) -> tuple[np.ndarray, ...]:
-    """Compare two tiles, and link each fingerprint to the lowest one that close pairs lead to.
-
-    That is at most one link per fingerprint, however many of the pairs are close.
-    """
-    nodes, places = np.unique(np.concatenate([tile, other]), return_inverse=True)
-    roots = np.arange(len(nodes))
-    left, right = tile.view(np.uint64), other.view(np.uint64)
-    height = max(1, _BLOCK // len(right))
-    for top in range(0, len(left), height):
-        distances = np.bitwise_count(left[top : top + height, None] ^ right)
-        if distances.min() <= radius:
-            rows, columns = np.divmod(np.flatnonzero(distances <= radius), len(right))
-            roots = _merged(roots, places[top + rows], places[len(left) + columns])
-    linked = roots < np.arange(len(nodes))
-    return nodes[linked], nodes[roots[linked]]
-
-
-def _merged(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Each node's lowest connected node, after the given pairs are joined."""
-    while (apart := roots[left] != roots[right]).any():
-        left, right = roots[left[apart]], roots[right[apart]]
-        np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
-        while not np.array_equal(above := roots[roots], roots):
-            roots = above
-    return roots

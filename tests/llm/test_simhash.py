@@ -12,12 +12,8 @@ from xxhash import xxh64_intdigest
 
 from contractlake.llm.components import contract_to_stars
 from contractlake.llm.queries import near_duplicates
-from contractlake.llm.simhash import (
-    CountGrid,
-    drop_near_duplicates,
-    group_fingerprints,
-    spanning_links,
-)
+from contractlake.llm.simhash import drop_near_duplicates, group_fingerprints
+from contractlake.llm.tiles import CountGrid, spanning_links
 from contractlake.sources.scratch import shared_folder
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, words
 from tests.samples import frame, rows_of
@@ -68,7 +64,7 @@ def test_no_link_is_lost_between_tiles_or_to_skipped_pairs(radius, tile_size):
     for start in [0, 2**64 - 1, 2**32 - 1, *(random.getrandbits(64) for _ in range(150))]:
         flips = [sum(1 << bit for bit in random.sample(range(64), n)) for n in (0, 0, 2, 3, 4, 5)]
         prints += [start ^ flip for flip in flips]
-    # These have equal counts in every segment, so that their cell needs many tiles.
+    # These have equal counts in their first nibbles, so that their cell needs many tiles.
     prints += [sum(1 << bit for bit in random.sample(range(12), 6)) | 255 << 40 for _ in range(60)]
     signed = np.array(prints, np.uint64).view(np.int64).tolist()
     rows = frame(list(enumerate(signed)), "key long, fingerprint long")
@@ -76,9 +72,23 @@ def test_no_link_is_lost_between_tiles_or_to_skipped_pairs(radius, tile_size):
     assert found == groups_of(prints, radius)
 
 
+@pytest.mark.parametrize("radius", [1, 3, 6])
+def test_cutting_two_large_tiles_loses_no_close_pair(radius):
+    random = np.random.default_rng(radius)
+    # Few bits vary in one half, and no count in the other, so that cuts go all the way down.
+    narrow = random.integers(-(2**63), 2**63, 1500) & np.int64(-0x0FF0F0FFFF0FF0F1)
+    single_bits = 1 << (4 * np.arange(16) + random.integers(0, 2, (1500, 16)))
+    prints = random.permutation(np.unique([*narrow, *single_bits.sum(axis=1)]))
+    tile, other = prints[:1400], prints[1400:]
+    rows, columns = np.nonzero(np.bitwise_count((tile[:, None] ^ other).view(np.uint64)) <= radius)
+    places = {fingerprint: place for place, fingerprint in enumerate(prints)}
+    found = [(places[high], places[low]) for high, low in zip(*spanning_links(tile, other, radius))]
+    expected = lowest_connected(len(prints), zip(rows, columns + len(tile)))
+    assert found and lowest_connected(len(prints), found) == expected
+
+
 def test_a_larger_corpus_gets_a_finer_grid():
-    segments = [len(CountGrid.fitting(10**power, 32_768, 3).cuts) for power in (0, 5, 7, 9, 11)]
-    assert segments == sorted(segments) and segments[0] == 2 and segments[-1] > 8
+    assert [CountGrid.fitting(10**n, 2**20, 3).nibbles for n in (0, 7, 9, 11)] == [2, 2, 6, 9]
     assert len(CountGrid(2, radius=3).steps()) == 13
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from contractlake.contracts import MEASURES, YIELD
-from contractlake.operators.enrich import attach_weather, daily_totals, summarize_totals
+from contractlake.operators.enrich import attach_weather, daily_amounts, summarize_totals
 from contractlake.operators.temporal import as_of_join, days_before, totals_before
 
 GROWING_DAYS = 120
@@ -23,8 +23,8 @@ def growing_weather(harvests: DataFrame, weather: DataFrame, days: int = GROWING
 
 def preharvest_gold(harvests: DataFrame, weather: DataFrame, days: int = GROWING_DAYS) -> DataFrame:
     """Gold rows whose weather columns cover only the `days` before each harvest."""
-    series = daily_totals(weather, ["lote", "fecha"])
-    totals = totals_before(harvests, "fecha_cosecha", series, "fecha", "lote", days)
+    amounts = daily_amounts()
+    totals = totals_before(harvests, "fecha_cosecha", weather, "fecha", "lote", days, amounts)
     summary = summarize_totals(totals.where("days > 0"), LOT_AND_HARVEST_DAY)
     return attach_weather(harvests, summary, LOT_AND_HARVEST_DAY)
 

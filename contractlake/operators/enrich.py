@@ -23,7 +23,7 @@ WEATHER_FIELDS = (
 
 BY_LOT = ("lote",)
 
-TOTALS = ("days", *[f"{name}_{total}" for name in MEASURES for total in ("bulk", "sum", "count")])
+_TOTALS = ("days", *[f"{name}_{total}" for name in MEASURES for total in ("bulk", "sum", "count")])
 
 
 def gold_rows(harvests: DataFrame, weather: DataFrame) -> DataFrame:
@@ -62,22 +62,23 @@ def weather_totals(weather: DataFrame, by: Sequence[str] = BY_LOT) -> DataFrame:
 
     These are whole numbers, so totals can be added and subtracted without any error.
     """
-    return daily_totals(weather, by).groupBy(*by).agg(*[F.sum(name).alias(name) for name in TOTALS])
+    totals = [F.sum(amount).alias(name) for name, amount in daily_amounts().items()]
+    return weather.groupBy(*by).agg(*totals)
 
 
-def daily_totals(weather: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """What each row adds to the `weather_totals`, beside the columns to `keep`."""
+def daily_amounts() -> dict[str, Column]:
+    """What a row of weather adds to each of the `weather_totals`."""
     amounts = [F.lit(1)]
     for measure in map(F.col, MEASURES):
         amounts += [*sum_parts(measure), measure.isNotNull().cast("int")]
-    return weather.select(*keep, *[amount.alias(name) for name, amount in zip(TOTALS, amounts)])
+    return dict(zip(_TOTALS, amounts))
 
 
 def revise_totals(totals: DataFrame, removed: DataFrame, added: DataFrame) -> DataFrame:
     """Each lot's totals, less those of the `removed` weather, plus those of the `added`."""
-    taken_back = removed.withColumns({name: -F.col(name) for name in TOTALS})
+    taken_back = removed.withColumns({name: -F.col(name) for name in _TOTALS})
     lots = union_all([totals, taken_back, added]).groupBy(*BY_LOT)
-    return lots.agg(*[F.sum(name).alias(name) for name in TOTALS])
+    return lots.agg(*[F.sum(name).alias(name) for name in _TOTALS])
 
 
 def summarize_totals(totals: DataFrame, by: Sequence[str] = BY_LOT) -> DataFrame:

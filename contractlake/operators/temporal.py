@@ -3,7 +3,9 @@
 A series has at most one row per key and day, so the calendar bounds what a task holds of a key.
 """
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from contractlake.functions.columns import record
@@ -26,25 +28,36 @@ def days_before(
 
 
 def totals_before(
-    events: DataFrame, event_day: str, series: DataFrame, series_day: str, key: str, days: int
+    events: DataFrame,
+    event_day: str,
+    series: DataFrame,
+    series_day: str,
+    key: str,
+    days: int,
+    amounts: Mapping[str, Column],
 ) -> DataFrame:
-    """Per distinct key and event day, the series' other columns summed over the `days` before.
+    """Per distinct key and event day, the series' `amounts` summed over the `days` before.
 
-    A period's sum is the difference of two running totals, so its length costs nothing. The columns
+    A period's sum is the difference of two running totals, so its length costs nothing. Amounts
     must be whole numbers for that to be exact. A period without rows gives zeros.
     """
-    amounts = [name for name in series.columns if name not in (key, series_day)]
     ends = F.array(
         record(_sign=1, _day=F.date_sub(event_day, 1)),
         record(_sign=-1, _day=F.date_sub(event_day, days + 1)),
     )
     lookups = events.select(key, event_day).distinct().select("*", F.inline(ends))
     timeline = union_all([series.withColumnRenamed(series_day, "_day"), lookups]).dropna(subset=key)
-    in_order = Window.partitionBy(key).orderBy("_day", "_sign")
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
+    # Rows are first summed from one lookup to the next, so that only those few sums have to run.
+    before = Window.partitionBy(key).rowsBetween(Window.unboundedPreceding, -1)
+    stretch = F.count("_sign").over(before.orderBy("_day", "_sign"))
+    sums = [F.sum(F.when(F.isnull("_sign"), value)).alias(name) for name, value in amounts.items()]
+    so_far = before.orderBy("_stretch").rowsBetween(Window.unboundedPreceding, 0)
     return (
-        timeline.withColumns({name: F.sum(name).over(so_far) for name in amounts})
+        timeline.withColumn("_stretch", stretch)
+        .groupBy(key, "_stretch")
+        .agg(F.max("_sign").alias("_sign"), F.max(event_day).alias(event_day), *sums)
         .where(F.col("_sign").isNotNull())
+        .withColumns({name: F.sum(name).over(so_far) for name in amounts})
         .groupBy(key, event_day)
         .agg(*[F.sum(F.zeroifnull(name) * F.col("_sign")).alias(name) for name in amounts])
     )

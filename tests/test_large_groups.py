@@ -65,7 +65,7 @@ def test_events_meet_exactly_the_days_before_them_and_the_latest_one():
 
     pairs = {(cut, on) for _, cut in events for on in days if 1 <= (cut - on).days <= 7}
     assert rows_of(days_before(*arguments, "on", "lot", 7), "cut", "on") == sorted(pairs)
-    totals = totals_before(*arguments[:2], arguments[2].withColumn("n", F.lit(1)), "on", "lot", 7)
+    totals = totals_before(*arguments, "on", "lot", 7, {"days": F.lit(1)})
     cuts = sorted({cut for _, cut in events})
     counted = [("A", cut, sum(own == cut for own, _ in pairs)) for cut in cuts]
     assert rows_of(totals) == counted + [("B", cut, 0) for cut in cuts]

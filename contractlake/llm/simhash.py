@@ -68,8 +68,10 @@ def drop_near_duplicates(
         rank, record(unnamed=column(key).isNull(), key=column(key), text=F.xxhash64(text_of(text)))
     )
     groups = group_near_duplicates(ranked, rank, text, shingle_words, radius)
-    leaders = groups.where(F.col(rank) == F.col("component_id")).select(rank)
-    return ranked.dropDuplicates([rank]).join(leaders, rank, "left_semi").drop(rank)
+    # As text the rank has one type on both sides, so the join keeps the deduplication's shuffle.
+    leaders = groups.where(F.col(rank) == F.col("component_id")).select(F.to_json(rank).alias(rank))
+    distinct = ranked.withColumn(rank, F.to_json(rank)).dropDuplicates([rank])
+    return distinct.join(leaders, rank, "left_semi").drop(rank)
 
 
 def group_fingerprints(prints: DataFrame, radius: int = 3, tile_size: int = TILE_SIZE) -> DataFrame:

@@ -14,7 +14,9 @@ from contractlake.llm.components import contract_to_stars
 from contractlake.llm.queries import near_duplicates
 from contractlake.llm.simhash import drop_near_duplicates, group_fingerprints
 from contractlake.llm.tiles import CountGrid, spanning_links
+from contractlake.session import settings
 from contractlake.sources.scratch import shared_folder
+from tests.compare import plan_of
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, words
 from tests.samples import frame, rows_of
 
@@ -114,3 +116,10 @@ def test_exactly_one_row_of_a_group_stays_whatever_the_keys():
     kept = drop_near_duplicates(frame([*rows, (9, None), (8, " ")], "doc_id long, text string"))
     found = sorted((" ".join(text.lower().split()), key) for key, text in rows_of(kept))
     assert found == [("", 8), ("a b", 2), ("c", None), ("d", 2)]
+
+
+def test_dropping_near_duplicates_shuffles_the_texts_once(spark, folders):
+    rows = spark.read.parquet(f"{folders['small']}/documents.parquet")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = plan_of(drop_near_duplicates(rows))
+    assert plan[: plan.index("FileScan")].count("Exchange") == 1

@@ -6,21 +6,24 @@ targets in least squares. Each domain's error is weighted by one over the tokens
 makes a step of length 1 safe for any corpus.
 """
 
+import json
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field, replace
+from operator import add, mul
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from contractlake.functions.columns import column
+from contractlake.functions.columns import column, record
 from contractlake.llm.batches import spare_name, text_of
 from contractlake.llm.domains import DomainModel, with_domains
 from contractlake.sources.scratch import staged
 
 # Posteriors count to this many decimals, so that documents which agree in them are summed up front.
 _DECIMALS = 3
+_STEPS = "array<struct<momentum double, gradient array<double>>>"
 
 
 @dataclass(frozen=True)
@@ -62,6 +65,20 @@ class Rates:
             before, rates = rates, np.clip(ahead - posteriors @ gradient, 0, self.max_rate)
         return rates
 
+    def column(self, posteriors: Column) -> Column:
+        """`of` as an expression, which spares a second Python worker beside the classifier's."""
+
+        def advance(state: Column, step: Column) -> Column:
+            ahead = state.rate + step.momentum * (state.rate - state.before)
+            slope = F.aggregate(F.zip_with(posteriors, step.gradient, mul), F.lit(0.0), add)
+            rate = F.least(F.greatest(ahead - slope, F.lit(0.0)), F.lit(self.max_rate))
+            return record(before=state.rate, rate=rate)
+
+        listed = [{"momentum": m, "gradient": gradient.tolist()} for m, gradient in self.steps]
+        steps = F.from_json(F.lit(json.dumps(listed)), _STEPS)
+        start = float(self.start)
+        return F.aggregate(steps, record(before=start, rate=start), advance).rate
+
 
 def fit_rates(
     scored: DataFrame,
@@ -108,12 +125,10 @@ def with_rates(scored: DataFrame, rates: Rates, key: str = "doc_id", seed: int =
 
     The same key and seed always draw alike, null and repeated keys included.
     """
-
-    def rate_of(posteriors: pa.Array) -> pa.Array:
-        return pa.array(rates.of(_matrix(posteriors)).round(9))
-
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), column(key).cast("string")), 11) / 2.0**53
-    rated = scored.withColumn("rate", F.arrow_udf(rate_of, "double")(_rounded()))
+    rounded = spare_name(scored, "rounded")
+    rate = F.round(rates.column(F.col(rounded)), 9)
+    rated = scored.withColumn(rounded, _rounded()).withColumn("rate", rate).drop(rounded)
     return rated.withColumn("copies", F.ceil(F.col("rate") - draw).cast("int"))
 
 
@@ -139,19 +154,14 @@ def mix(
 
 
 def _rounded() -> Column:
-    return F.transform("posteriors", lambda chance: F.round(chance, _DECIMALS))
-
-
-def _matrix(posteriors: pa.Array) -> np.ndarray:
-    values = posteriors.flatten().to_numpy()
-    return values.reshape(len(posteriors), len(values) // max(1, len(posteriors)))
+    return F.transform("posteriors", lambda chance: F.rint(chance * 10**_DECIMALS) / 10**_DECIMALS)
 
 
 def _expected_tokens(profiles: DataFrame, rates: Rates, domains: int) -> np.ndarray:
     def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros(domains)
         for batch in batches:
-            posteriors = _matrix(batch["posteriors"])
+            posteriors = batch["posteriors"].flatten().to_numpy().reshape(-1, domains)
             totals += (rates.of(posteriors) * batch["tokens"].to_numpy()) @ posteriors
         yield pa.record_batch({"totals": [totals]})
 

@@ -1,9 +1,10 @@
 """What the small classifiers share: a bounded sample of labelled rows, and an optimizer."""
 
+from collections import defaultdict
 from collections.abc import Callable, Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from contractlake.functions.columns import column
@@ -22,19 +23,19 @@ def sample_per_class(labelled: DataFrame, size: int) -> tuple[DataFrame, dict]:
     counts = dict(sorted(labelled.groupBy("label").count().take(_MAX_CLASSES + 1)))
     if len(counts) > _MAX_CLASSES:
         raise ValueError(f"The labels have more than {_MAX_CLASSES} values, so they are no classes")
-    # Thinning each class to twice its sample first keeps a large one from meeting in one task.
-    shares = F.lit(1.0)
-    for label, count in counts.items():
-        shares = F.when(F.col("label") == label, (2 * size + 50) / count).otherwise(shares)
-    place = F.row_number().over(Window.partitionBy("label").orderBy("draw"))
-    sample = (
-        labelled.withColumn("draw", F.shiftrightunsigned(F.xxhash64("key"), 1))
-        .where(F.col("draw") / 2.0**63 < shares)
-        .dropDuplicates(["label", "draw"])
-        .withColumn("place", place)
-        .where(F.col("place") <= size)
-    )
-    return sample.drop("place"), counts
+    drawn = labelled.withColumn("draw", F.shiftrightunsigned(F.xxhash64("key"), 1))
+
+    def up_to(limits: dict) -> DataFrame:
+        own = [F.when(F.col("label") == label, limit) for label, limit in limits.items()]
+        below = drawn.where(F.col("draw") <= F.coalesce(*own, F.lit(-1)))
+        return below.dropDuplicates(["label", "draw"])
+
+    # The lowest draws, about twice as many as are wanted, show where each class is to be cut off.
+    generous = {label: 2.0**63 * (2 * size + 50) / count for label, count in counts.items()}
+    lowest = defaultdict(list)
+    for label, draw in up_to(generous).select("label", "draw").collect():
+        lowest[label].append(draw)
+    return up_to({label: sorted(draws)[:size][-1] for label, draws in lowest.items()}), counts
 
 
 def labelled_texts(

@@ -1,4 +1,4 @@
-"""Finding misspelled terms: each word's Levenshtein automaton, intersected with a trie of the terms.
+"""Finding misspelled terms: each word's Levenshtein automaton, intersected with a term trie.
 
 An automaton's state is a bit vector per number of edits, with bit i set if the first i letters of
 its word are that close to the path taken in the trie. The trie is walked once for many words, and
@@ -76,7 +76,8 @@ class TermTrie:
                 levels = child.edits + 1
                 moved, begun = _step(states[:levels], swaps[: levels - 1], masks[symbol][alive])
                 if (going := np.flatnonzero(moved[-1] != 0)).size:
-                    branches.append((child, alive[going], moved.take(going, 1), begun.take(going, 1)))
+                    moved, begun = moved.take(going, axis=1), begun.take(going, axis=1)
+                    branches.append((child, alive[going], moved, begun))
         return found, distance
 
     def _add(self, number: int, term: str) -> None:

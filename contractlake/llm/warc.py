@@ -32,7 +32,9 @@ _RECORDS = """
 """
 # The standard's name for a revisit whose payload equals that of an earlier record.
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-_HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+_HTTP_HEAD = (
+    b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+)
 _UNSAFE_IN_HEADER = re.compile(r"[\x00-\x20\x7f]")
 _BUFFER_BYTES = 1 << 20
 

@@ -21,7 +21,7 @@ SKETCH_SIZE_LOG2 = 14
 PERCENTILE_ACCURACY = 2000
 
 
-def store_monthly_sketches(lake: Lake, dataset: str, raw: DataFrame, lot: str) -> Table:
+def store_monthly_sketches(lake: Lake, dataset: str, raw: DataFrame, lot: str = "lote") -> Table:
     """Summarise the rows, lots and keys of each month in range, replacing that month's summary.
 
     `lot` is the column that says where a row comes from.

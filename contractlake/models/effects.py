@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from contractlake.operators.combine import union_all
+from contractlake.operators.skew import LOAD, join_salted
 from contractlake.sources.scratch import Steps, materialize
 
 GROUP = ["campana", "cultivo"]
@@ -30,7 +31,7 @@ def fit_effects(
     )
     groups = _solve_groups(cells, penalty, tolerance, max_steps)
     lots = (
-        cells.join(groups.select(*GROUP, "b"), GROUP)
+        _with_groups(cells, groups)
         .groupBy("lote")
         .agg(F.sum("n").alias("observations"), _lot_effect(_beyond_group(), penalty).alias("a"))
     )
@@ -78,7 +79,7 @@ def _with_net_sums(
     groups: DataFrame, cells: DataFrame, penalty: float, **amounts: Column
 ) -> DataFrame:
     """Add to each group the sum of an amount per cell, less what the lots' effects absorb of it."""
-    valued = cells.join(groups, GROUP).select(
+    valued = _with_groups(cells, groups).select(
         "lote", *GROUP, "n", *[amount.alias(name) for name, amount in amounts.items()]
     )
     lots = valued.groupBy("lote").agg(
@@ -88,6 +89,11 @@ def _with_net_sums(
     return groups.join(valued.join(lots, "lote").groupBy(*GROUP).agg(*net), GROUP)
 
 
+def _with_groups(cells: DataFrame, groups: DataFrame) -> DataFrame:
+    """Each cell with the columns of its season and crop, which may hold most of the cells."""
+    return join_salted(cells, groups.withColumn(LOAD, F.col("observations")), GROUP)
+
+
 def _beyond_group() -> Column:
     """A cell's summed log yield that its group's effect leaves unexplained."""
     return F.col("log_sum") - F.col("n") * F.col("b")

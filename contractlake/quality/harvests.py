@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from contractlake.functions.exact import NANO, in_units
 from contractlake.operators.combine import union_all
 from contractlake.operators.ranking import interpolated_quantile, rank_values
+from contractlake.operators.skew import LOAD, join_salted
+from contractlake.sources.scratch import materialize
 
 
 def match_lots(harvests: DataFrame, weather: DataFrame) -> DataFrame:
@@ -57,19 +59,20 @@ def find_outliers(harvests: DataFrame, whisker: float = 1.5) -> DataFrame:
     rated = harvests.dropna(subset=["cultivo", "rinde_kg_ha"]).withColumn(
         "units", in_units(F.col("rinde_kg_ha"), NANO)
     )
-    quartiles = (
+    quartiles = materialize(
         rank_values(rated, group, "units")
         .groupBy(*group)
         .agg(
             interpolated_quantile("units", 0.25).alias("q1"),
             interpolated_quantile("units", 0.75).alias("q3"),
+            F.max("count_total").alias(LOAD),
         )
     )
     units, q1, q3 = F.col("units"), F.col("q1"), F.col("q3")
     reach = (q3 - q1) * whisker
     side = F.when(units < q1 - reach, "low").when(units > q3 + reach, "high")
     return (
-        rated.join(quartiles, group)
+        join_salted(rated, quartiles, group)
         .select(
             "campana",
             "lote",

@@ -5,15 +5,18 @@ from random import Random
 
 import numpy as np
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from contractlake.agronomy.growing_period import longest_dry_spells
+from contractlake.operators import skew
 from contractlake.operators.history import revisions, slice_log
 from contractlake.operators.ranking import discrete_percentile, interpolated_quantile, rank_values
+from contractlake.operators.skew import LOAD, join_salted
 from contractlake.operators.temporal import as_of_join, days_before, totals_before
 from contractlake.session import settings
 from contractlake.sources.partitions import is_in
-from tests.samples import at, day, frame, rows_of
+from tests.samples import at, day, frame, rows_of, values_of
 
 LOG = "key string, figure int, received_at timestamp, message_id bigint"
 
@@ -57,6 +60,43 @@ def test_the_log_of_one_key_is_spread_over_all_tasks(spark):
     assert len(sizes) == 8 and max(sizes) < (200,)
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+@pytest.mark.parametrize("hot_keys", [1, 100])
+def test_a_salted_join_gives_the_rows_of_a_plain_one_whatever_the_loads(monkeypatch, how, hot_keys):
+    monkeypatch.setattr(skew, "_HOT_KEYS", hot_keys)
+    keys = [(a, b) for a in (None, "hot", "warm", "cold", "stray") for b in (None, 1)]
+    rows = frame([(*key, "own") for key in keys * 20], "a string, b int, _salt_0 string")
+    loads = {None: 70, "hot": 10_000, "warm": 20, "cold": None, "unused": 0}
+    groups = frame(
+        [(a, 1, str(a), load) for a, load in loads.items()],
+        f"a string, b int, value string, {LOAD} long",
+    )
+    salted = join_salted(rows.repartition(7), groups, ["a", "b"], how, per_task=5)
+    plain = rows.join(groups.drop(LOAD), ["a", "b"], how)
+    assert salted.columns == plain.columns and rows_of(salted) == rows_of(plain)
+
+
+@pytest.mark.parametrize("hot", [7, None])
+def test_a_salted_join_spreads_a_hot_key_without_adaptive_execution(spark, hot):
+    key = F.when(F.col("id") % 3 == 0, F.lit(hot)).otherwise(F.col("id") + 100)
+    rows = spark.range(0, 30_000, 1, 20).select(key.alias("key"))
+    groups = rows.groupBy("key").agg(F.count("*").alias(LOAD), F.count("*").alias("size"))
+    unaided = {
+        "spark.sql.adaptive.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.shuffle.partitions": "40",
+    }
+
+    def task_sizes(joined: DataFrame) -> list[int]:
+        tasks = joined.groupBy(F.spark_partition_id()).agg(F.count("*").alias("n"), F.max("size"))
+        return values_of(tasks, "n")
+
+    with settings(spark, unaided):
+        plain = task_sizes(rows.join(groups, "key", "left"))
+        salted = task_sizes(join_salted(rows, groups, ["key"], "left", per_task=500))
+    assert sum(salted) == sum(plain) and max(plain) > 10_000 > 3 * max(salted)
+
+
 def test_events_meet_exactly_the_days_before_them_and_the_latest_one():
     events = [(lot, day(n)) for lot in (None, "A", "B") for n in (-9, -1, 0, 0, 6, 7, 13, 40)]
     series = [(lot, day(n)) for lot in (None, "A") for n in range(-3, 15) if n % 4]

@@ -6,6 +6,7 @@ from contractlake.agronomy import growing_period, production, series
 from contractlake.contracts import WEATHER, YIELD
 from contractlake.operators.enrich import gold_rows, summarize_weather
 from contractlake.sources.deliveries import Deliveries
+from contractlake.sources.scratch import materialize
 
 
 def lot_weather_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -19,19 +20,19 @@ def lot_weather_summary(spark: SparkSession, folder: str) -> DataFrame:
 def gold_preharvest_weather(spark: SparkSession, folder: str) -> DataFrame:
     """Every harvest with the weather of its own growing period."""
     deliveries = Deliveries(spark, folder)
-    return growing_period.preharvest_gold(deliveries.clean(YIELD), deliveries.clean(WEATHER))
+    return growing_period.preharvest_gold(_harvests(deliveries), deliveries.clean(WEATHER))
 
 
 def harvest_day_weather(spark: SparkSession, folder: str) -> DataFrame:
     """Every harvest with its lot's most recent weather reading."""
     deliveries = Deliveries(spark, folder)
-    return growing_period.weather_at_harvest(deliveries.clean(YIELD), deliveries.weather_series())
+    return growing_period.weather_at_harvest(_harvests(deliveries), deliveries.weather_series())
 
 
 def dry_spells(spark: SparkSession, folder: str) -> DataFrame:
     """The longest dry spell in each harvest's growing period."""
     deliveries = Deliveries(spark, folder)
-    return growing_period.longest_dry_spells(deliveries.clean(YIELD), deliveries.clean(WEATHER))
+    return growing_period.longest_dry_spells(_harvests(deliveries), deliveries.clean(WEATHER))
 
 
 def yield_weather_correlation(spark: SparkSession, folder: str) -> DataFrame:
@@ -74,3 +75,8 @@ def rolling_weather(spark: SparkSession, folder: str) -> DataFrame:
 def weather_gap_fill(spark: SparkSession, folder: str) -> DataFrame:
     """Each lot's temperatures as an unbroken daily series, with short gaps interpolated."""
     return series.fill_gaps(Deliveries(spark, folder).weather_series())
+
+
+def _harvests(deliveries: Deliveries) -> DataFrame:
+    """Clean yield, stored: it both asks for the weather of its days and takes the answer."""
+    return materialize(deliveries.clean(YIELD))

@@ -63,6 +63,13 @@ def test_the_season_gate_shuffles_by_key_only_to_clean(spark, folders):
     assert len(re.findall(r"hashpartitioning\(.*fecha_cosecha", "".join(plans))) == 1
 
 
+@pytest.mark.parametrize("name", ["gold_preharvest_weather", "harvest_day_weather", "dry_spells"])
+def test_weather_before_a_harvest_cleans_each_extract_once(spark, folders, name):
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}), written_plans() as plans:
+        plans.append(plan_of(QUERIES[name](spark, folders["small"])))
+    assert sorted(re.findall(r"(\w+)_extract.parquet", "".join(plans))) == ["weather", "yield"]
+
+
 def test_freshness_reads_only_dates_and_lots_and_only_once(spark, folders):
     plan = plan_of(QUERIES["freshness_sla"](spark, folders["small"]))
     read = re.findall("ReadSchema: struct<(.*)>", plan)

@@ -13,12 +13,14 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from contractlake.functions.columns import column
-from contractlake.llm.batches import annotate, spare_name, text_of
+from contractlake.functions.columns import column, spare_name
+from contractlake.llm.batches import annotate, text_of
 from contractlake.llm.words import Words, offsets, plain_words, ranges, shingle_hashes, split_words
+from contractlake.operators.combine import union_all
+from contractlake.operators.skew import BYTES_PER_TASK, LOAD, join_salted
 from contractlake.sources.scratch import Steps, staged
 
 # Fingerprints are made of word pairs: an edited word disturbs fewer of those than of long shingles.
@@ -72,22 +74,43 @@ def find_contamination(
     Null text counts as empty and is clean, as is everything if the benchmark is empty. Every row is
     searched alone and whole, and columns named like the new ones are replaced.
 
-    Texts are never shuffled. The benchmark goes to the tasks in blocks of about `index_words`
-    words, and each block takes one pass over the rows.
+    The benchmark goes to the tasks in blocks of about `index_words` words, and each block takes one
+    pass over the texts. A single block shuffles nothing. Further ones store only their finds, by
+    the digest of the text, and those are joined to the rows once.
     """
     key_type = benchmark.select(column(item_key)).schema[0].dataType.simpleString()
     leaks_type = f"array<struct<item_id {key_type}, similarity double, place long>>"
-    found = spare_name(rows, "found")
-    rows, passes = rows.withColumn("leaks", F.array().cast(leaks_type)), Steps("searched")
-    blocks = _blocks(benchmark, item_key, item_text, matching.shingle_words, index_words)
-    for number, items in enumerate(blocks):
-        if number:
-            # Finishing the last pass first keeps one index at a time in memory.
-            rows = passes.store(rows)
-        index = _ItemIndex(items, matching, found)
-        rows = annotate(rows, text_of(text), index.search, f"{found} {leaks_type}")
-        rows = rows.withColumn("leaks", F.concat("leaks", found)).drop(found)
-    return rows.withColumns({"leaks": F.sort_array("leaks"), "contaminated": F.size("leaks") > 0})
+    digest, found = spare_name(rows, "digest"), spare_name(rows, "found")
+    no_leaks = F.array().cast(leaks_type)
+
+    def search(texts: DataFrame, name: str, items: Sequence[_Item]) -> DataFrame:
+        index = _ItemIndex(items, matching)
+        return annotate(texts, text_of(name), index.search, f"leaks {leaks_type}")
+
+    def finds(items: Sequence[_Item]) -> DataFrame:
+        hits = search(rows.select(column(text).alias("text")), "text", items)
+        load = F.sum(F.octet_length(text_of("text"))).alias(LOAD)
+        by_text = hits.where(F.size("leaks") > 0).groupBy(_digest("text").alias(digest))
+        return by_text.agg(F.first("leaks").alias(found), load)
+
+    last, earlier, passes = [], [], Steps("leaks")
+    for items in _blocks(benchmark, item_key, item_text, matching.shingle_words, index_words):
+        if last:
+            # Finishing a pass before the next begins keeps one index at a time in memory.
+            both = union_all([*earlier, finds(last)]).groupBy(digest)
+            merged = F.flatten(F.collect_list(found)).alias(found)
+            earlier = [passes.store(both.agg(merged, F.max(LOAD).alias(LOAD)))]
+        last = items
+    if earlier:
+        rows = search(rows.withColumn(digest, _digest(text)), text, last)
+        rows = join_salted(rows, earlier[0], [digest], "left", BYTES_PER_TASK)
+        leaks = F.concat("leaks", F.coalesce(found, no_leaks))
+    elif last:
+        rows, leaks = search(rows, text, last), F.col("leaks")
+    else:
+        leaks = no_leaks
+    verdict = {"leaks": F.sort_array(leaks), "contaminated": F.size(leaks) > 0}
+    return rows.withColumns(verdict).drop(digest, found)
 
 
 def drop_contaminated(
@@ -167,8 +190,8 @@ class _Item(NamedTuple):
 class _ItemIndex:
     """A block of the benchmark, with a `HammingIndex` for each window length."""
 
-    def __init__(self, items: Sequence[_Item], matching: Matching, result: str):
-        self.items, self.matching, self.result = items, matching, result
+    def __init__(self, items: Sequence[_Item], matching: Matching):
+        self.items, self.matching = items, matching
         words = split_words(pa.array([item.words for item in items]))
         hashes = shingle_hashes(words, _FEATURE_WORDS)
         by_length = defaultdict(list)
@@ -194,7 +217,7 @@ class _ItemIndex:
         leaks: list[list[tuple]] = [[] for _ in range(len(texts))]
         for (owner, number), evidence in best.items():
             leaks[owner] += [(item_id, *evidence) for item_id in self.items[number].ids]
-        return {self.result: leaks}
+        return {"leaks": leaks}
 
     def _candidates(self, words: Words) -> Iterator[tuple[int, int, int]]:
         """Text, item and the word at which the item would start, for every window near an item."""
@@ -222,6 +245,10 @@ class _ItemIndex:
         return item.weight(wanted & Counter(present)) / item.weight(wanted), start + skipped - first
 
 
+def _digest(text: str) -> Column:
+    return F.unhex(F.sha2(text_of(text), 256))
+
+
 def _blocks_of(fingerprints: np.ndarray) -> np.ndarray:
     return fingerprints.view(np.uint16).reshape(-1, _BLOCKS).T
 

@@ -9,7 +9,8 @@ import pytest
 from contractlake import Deliveries
 from contractlake.llm.decontamination import BitCounts, HammingIndex, Matching, find_contamination
 from contractlake.llm.queries import benchmark_leaks
-from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, words
+from tests.compare import plan_of
+from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, with_clashing_columns, words
 from tests.samples import frame
 
 
@@ -58,6 +59,22 @@ def test_every_verbatim_item_is_found_at_its_place(options):
     assert leaks(texts, items, **options) == [[(n, 1.0, place)] for n, place in enumerate(places)]
 
 
+def test_several_blocks_give_the_rows_of_one_and_store_no_text(spark, tmp_path):
+    random = Random(7)
+    items = [prose(random, size) for size in (10, 20, 30, 40)]
+    texts = [" ".join(items), *[items[0]] * 5, items[3], prose(random, 50), *ODD_TEXTS]
+    crowded = with_clashing_columns(documents(texts), "leaks", "_digest_0", "_found_0", "_load")
+    crowded.write.parquet(str(tmp_path / "texts"))
+    rows = spark.read.parquet(str(tmp_path / "texts"))
+    benchmark = frame(list(enumerate(items)), "item_id long, text string")
+    whole, in_blocks = (find_contamination(rows, benchmark, index_words=n) for n in (1000, 1))
+    assert plan_of(in_blocks).count("ArrowEvalPython") == 1
+    assert in_blocks.dtypes == whole.dtypes and by_id(in_blocks) == by_id(whole)
+    assert [len(own) for own in by_id(in_blocks, "leaks")[:8]] == [4, 1, 1, 1, 1, 1, 1, 0]
+    stored = set(in_blocks.inputFiles()) - set(rows.inputFiles())
+    assert "text" not in spark.read.parquet(*stored).columns
+
+
 def test_case_punctuation_and_layout_hide_nothing():
     item = "Wie groß ist die Straße, die zum Café führt?"
     texts = [f"<p>{item.upper()}</p>", "x:" + item.replace(" ", " |\n ").replace("é", "e\u0301")]

@@ -3,44 +3,38 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from contractlake.sources.files import NewFolder
-from contractlake.sources.scratch import materialize, shared_folder
+from contractlake.functions.columns import record
+from contractlake.operators.skew import LOAD, ROWS_PER_TASK, join_salted
+from contractlake.sources.scratch import Steps, staged
 
 
-def contract_to_stars(links: DataFrame) -> DataFrame:
+def contract_to_stars(links: DataFrame, per_task: int = ROWS_PER_TASK) -> DataFrame:
     """Turn links (`high`, `low`) into one link from each node to the lowest of its component.
 
     Every link must have `high` > `low`; a component's lowest node gets no row. The number of links
-    never grows, and a chain takes a logarithmic number of rounds. A node's neighbours are never
-    gathered: their minimum is aggregated in parts and joined back, which Spark splits if it is
-    skewed. Each step is stored in the shared folder and removed once the next round is.
+    never grows, and a chain takes a logarithmic number of steps. A node's neighbours are never
+    gathered: their minimum is aggregated in parts and joined back, to about `per_task` links at a
+    time. Each step is stored in the shared folder and removed once the next one is.
     """
-    shared = shared_folder(links.sparkSession)
-    spent: list[NewFolder] = []
-
-    def store(rows: DataFrame) -> DataFrame:
-        spent.append(NewFolder(shared, "links"))
-        return materialize(rows, spent[-1])
-
-    def lowest(links: DataFrame) -> DataFrame:
-        return store(links.groupBy("high").agg(F.min("low").alias("lowest")))
-
-    links = store(links)
-    while not _are_stars(links):
-        # Large star: a node hands its higher neighbours over to its lowest one.
-        links = links.join(lowest(links).withColumnRenamed("high", "low"), "low", "left")
-        links = store(links.select("high", F.coalesce("lowest", "low").alias("low")))
-        # Small star: it links its other lower neighbours to the lowest, and keeps only that one.
-        moved = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
-        links = links.join(lowest(links), "high")
-        links = store(links.select(moved.alias("high"), F.col("lowest").alias("low")).distinct())
-        while len(spent) > 1:
-            spent.pop(0).discard()
-    return links
-
-
-def _are_stars(links: DataFrame) -> bool:
-    """Whether every node with a lower neighbour has no other link."""
-    ends = links.select(F.posexplode(F.array("low", "high")).alias("is_high", "node"))
-    nodes = ends.groupBy("node").agg(F.max("is_high").alias("is_high"), F.count("*").alias("links"))
-    return nodes.where("is_high = 1 AND links > 1").isEmpty()
+    high, low, lowest = map(F.col, ("high", "low", "lowest"))
+    both_ends = F.inline(F.array(record(high=high, low=low), record(high=low, low=None)))
+    steps = Steps("links")
+    links = steps.store(links)
+    while True:
+        with staged(_lowest_neighbours(links.select(both_ends))) as nodes:
+            # In a star, a node with a lower neighbour has no other link.
+            if nodes.where(lowest.isNotNull() & (F.col(LOAD) > 1)).isEmpty():
+                return links
+            # Large star: a node hands its higher neighbours over to its lowest one.
+            as_low_end = nodes.withColumnRenamed("high", "low")
+            links = join_salted(links, as_low_end, ["low"], per_task=per_task)
+            links = steps.store(links.select(high, F.coalesce(lowest, low).alias("low")))
+        with staged(_lowest_neighbours(links)) as nodes:
+            # Small star: it links its other lower neighbours to the lowest, and keeps only that.
+            moved = F.when(low == lowest, high).otherwise(low)
+            links = join_salted(links, nodes, ["high"], per_task=per_task)
+            links = steps.store(links.select(moved.alias("high"), lowest.alias("low")).distinct())
+
+
+def _lowest_neighbours(links: DataFrame) -> DataFrame:
+    return links.groupBy("high").agg(F.min("low").alias("lowest"), F.count("*").alias(LOAD))

@@ -16,8 +16,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from contractlake.functions.columns import column, record
-from contractlake.llm.batches import spare_name, text_of
+from contractlake.functions.columns import column, record, spare_name
+from contractlake.llm.batches import text_of
 from contractlake.llm.domains import DomainModel, with_domains
 from contractlake.sources.scratch import staged
 

@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from contractlake.functions.columns import column, record
-from contractlake.llm.batches import annotate, spare_name, text_of
+from contractlake.functions.columns import column, record, spare_name
+from contractlake.llm.batches import annotate, text_of
 from contractlake.llm.components import contract_to_stars
 from contractlake.llm.tiles import TILE_SIZE, link_fingerprints
+from contractlake.operators.skew import LOAD, join_salted
 from contractlake.sources.scratch import materialize
 
 _SEED = 42
@@ -80,18 +81,25 @@ def group_fingerprints(prints: DataFrame, radius: int = 3, tile_size: int = TILE
     Copies are reduced to one fingerprint before anything is compared. `tile_size` bounds what a
     task holds and has no effect on the result.
     """
-    prints = materialize(prints)
-    distinct = materialize(prints.groupBy("fingerprint").agg(F.min("key").alias("key")))
-    stars = contract_to_stars(link_fingerprints(distinct.select("fingerprint"), radius, tile_size))
-    members = materialize(
-        distinct.join(stars.toDF("fingerprint", "root"), "fingerprint", "left").withColumn(
-            "root", F.coalesce("root", "fingerprint")
-        )
+    prints, size = materialize(prints), F.count("*")
+    distinct = materialize(
+        prints.groupBy("fingerprint").agg(F.min("key").alias("key"), size.alias("copies"))
+    )
+    links = link_fingerprints(distinct.select("fingerprint"), radius, tile_size)
+    stars = contract_to_stars(links, tile_size).toDF("fingerprint", "root")
+    root = F.coalesce("root", "fingerprint")
+    members = materialize(distinct.join(stars, "fingerprint", "left").withColumn("root", root))
+    # Most rows are alone in their group and name it themselves, so only the others are looked up.
+    leaders = materialize(
+        members.groupBy("root")
+        .agg(F.min("key").alias("leader"), size.alias(LOAD), F.sum("copies").alias("rows"))
+        .where("rows > 1")
+    )
+    led = join_salted(members, leaders, ["root"], per_task=tile_size)
+    components = materialize(led.select("fingerprint", "leader", F.col("copies").alias(LOAD)))
+    return join_salted(prints, components, ["fingerprint"], "left", tile_size).select(
+        "key", "fingerprint", F.coalesce("leader", "key").alias("component_id")
     )
-    # Spark can split a hot key's side of a join only if the other side is stored, not aggregated.
-    leaders = materialize(members.groupBy("root").agg(F.min("key").alias("component_id")))
-    components = members.join(leaders, "root").select("fingerprint", "component_id")
-    return prints.join(components, "fingerprint").select("key", "fingerprint", "component_id")
 
 
 def _fingerprint(text: bytes, shingle_words: int) -> bytes:

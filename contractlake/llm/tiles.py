@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from contractlake.llm.batches import limit_batches
 from contractlake.llm.words import offsets, ranges
+from contractlake.operators.skew import LOAD, join_salted
 from contractlake.sources.scratch import materialize
 
 TILE_SIZE = 1 << 20
@@ -40,9 +41,10 @@ def link_fingerprints(distinct: DataFrame, radius: int, tile_size: int = TILE_SI
     total, spark = distinct.count(), distinct.sparkSession
     grid = CountGrid.fitting(total, tile_size, radius)
     placed = distinct.withColumn("cell", grid.cell(F.col("fingerprint")))
-    cells = materialize(placed.groupBy("cell").agg(F.ceil(F.count("*") / tile_size).alias("parts")))
+    sizes = materialize(placed.groupBy("cell").agg(F.count("*").alias(LOAD)))
+    cells = sizes.withColumn("parts", F.ceil(F.col(LOAD) / tile_size))
     tiles = materialize(
-        placed.join(cells, "cell")
+        join_salted(placed, cells, ["cell"], per_task=tile_size)
         .groupBy("cell", F.pmod(F.xxhash64("fingerprint"), F.col("parts")).alias("part"))
         .agg(F.collect_list("fingerprint").alias("tile"))
     )

@@ -22,6 +22,7 @@ from pyspark.sql.types import StructType
 from contractlake.functions.columns import column, record
 from contractlake.llm.batches import SLICE_BYTES, limit_batches, text_of
 from contractlake.llm.warc_format import Record, digest, encode_record, read_records
+from contractlake.operators.skew import BYTES_PER_TASK, LOAD, join_salted
 from contractlake.sources.files import Location
 from contractlake.sources.scratch import materialize
 
@@ -37,6 +38,8 @@ _HTTP_HEAD = (
 )
 _UNSAFE_IN_HEADER = re.compile(r"[\x00-\x20\x7f]")
 _BUFFER_BYTES = 1 << 20
+# Roughly what a record weighs without its payload.
+_HEADER_BYTES = 500
 
 
 def write_archives(
@@ -149,14 +152,19 @@ def index_records(records: DataFrame) -> DataFrame:
     """
     index = materialize(records.drop("payload"))
     is_revisit = F.col("record_type").eqNullSafe("revisit")
-    originals = materialize(
-        index.where(~is_revisit)
-        .groupBy(F.col("record_id").alias("refers_to_record"))
-        .agg(F.min("page_key").alias("refers_to"), F.min("payload_bytes").alias("payload_bytes"))
+    holder = F.when(is_revisit, F.col("refers_to_record")).otherwise(F.col("record_id"))
+    revisited = materialize(
+        index.groupBy(holder.alias("refers_to_record"))
+        .agg(
+            F.min(F.when(~is_revisit, F.col("page_key"))).alias("refers_to"),
+            F.min(F.when(~is_revisit, F.col("payload_bytes"))).alias("payload_bytes"),
+            F.count_if(is_revisit).alias(LOAD),
+        )
+        .where(F.col(LOAD) > 0)
     )
     revisits = index.where(is_revisit).drop("payload_bytes")
     return index.where(~is_revisit).unionByName(
-        revisits.join(originals, "refers_to_record", "left"), allowMissingColumns=True
+        join_salted(revisits, revisited, ["refers_to_record"], "left"), allowMissingColumns=True
     )
 
 
@@ -164,15 +172,15 @@ def _with_originals(pages: DataFrame, min_bytes: int) -> DataFrame:
     """Add `original`, the key and URL of the page that a page repeats, or null."""
     pages = pages.withColumn("content", F.unhex(F.sha2("html", 256)))
     page = record(unnamed=F.col("key").isNull(), key=F.col("key"), url=F.col("url"))
-    # Stored, so that Spark knows its size and can split the join for a much copied payload.
+    load = F.sum(F.octet_length("html").cast("long") + _HEADER_BYTES).alias(LOAD)
     repeated = materialize(
         pages.where(F.octet_length("html") >= min_bytes)
         .groupBy("content")
-        .agg(F.min(page).alias("original"), F.count("*").alias("copies"))
+        .agg(F.min(page).alias("original"), F.count("*").alias("copies"), load)
         .where("copies > 1")
     )
     is_copy = ~F.col("key").eqNullSafe(F.col("original.key"))
-    joined = pages.join(repeated, "content", "left")
+    joined = join_salted(pages, repeated, ["content"], "left", BYTES_PER_TASK)
     return joined.withColumn("original", F.when(is_copy, F.col("original")))
 
 

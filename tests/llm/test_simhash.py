@@ -100,13 +100,15 @@ def test_a_dense_group_gives_one_link_per_member_not_one_per_pair():
     assert len(high) == len(ball) - 1 and set(low) == {3}
 
 
-def test_chains_hubs_and_repeated_links_become_stars_and_leave_one_folder(spark):
+@pytest.mark.parametrize("per_task", [5, 1000])
+def test_chains_hubs_and_repeated_links_become_stars_and_leave_one_folder(spark, per_task):
     random = Random(5)
     order = random.sample(range(120), 120)
     links = [*zip(order[:59], order[1:60]), *((order[60], node) for node in order[61:100])] * 2
     shared = Path(shared_folder(spark).uri.removeprefix("file:"))
     before = set(shared.glob("links-*"))
-    stars = contract_to_stars(frame([(max(p), min(p)) for p in links], "high long, low long"))
+    rows = frame([(max(pair), min(pair)) for pair in links], "high long, low long")
+    stars = contract_to_stars(rows, per_task)
     assert rows_of(stars) == [(n, g) for n, g in enumerate(lowest_connected(120, links)) if n != g]
     assert len(set(shared.glob("links-*")) - before) == 1
 

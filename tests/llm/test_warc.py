@@ -14,6 +14,7 @@ from contractlake.crosscheck import sql_for
 from contractlake.llm import warc
 from contractlake.llm.queries import warc_round_trip
 from contractlake.llm.warc_format import digest, encode_record, read_records
+from contractlake.session import settings
 from tests.compare import assert_matches_sql
 from tests.llm.corpus import ODD_TEXTS
 from tests.samples import frame, rows_of, values_of
@@ -128,6 +129,20 @@ def test_null_keys_repeated_rows_and_small_payloads(tmp_path):
     ]
 
 
+def test_a_much_copied_page_is_written_by_many_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(warc, "BYTES_PER_TASK", 20_000)
+    pages = spark.range(0, 800, 1, 16).selectExpr(
+        "id AS page_id", "'u' AS url", "if(id % 4 = 0, string(id), 'copy') AS html"
+    )
+    unaided = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with settings(spark, unaided):
+        written = warc.write_archives(pages, str(tmp_path))
+    sizes = values_of(written, "records")
+    assert sum(sizes) == 800 and max(sizes) < 300
+    index = warc.index_records(warc.read_archives(written))
+    assert values_of(index, "refers_to") == [None] * 201 + ["1"] * 599
+
+
 def test_writing_again_gives_the_same_files_but_never_into_a_used_folder(tmp_path):
     pages = frame([(n, f"http://a.org/{n}", f"page {n % 7}") for n in range(40)], PAGES)
     for name in ("first", "second"):

@@ -1,7 +1,7 @@
 """Learning a toxicity lexicon, its innocent look-alikes and its calibration from labelled texts."""
 
 from collections import Counter
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import replace
 
 import numpy as np
@@ -27,6 +27,8 @@ from contractlake.sources.scratch import staged
 _SKETCH_HASHES, _SKETCH_WORDS = 8, 5
 _STEM_LETTERS = range(4, 11)
 _MIN_STEM_WORDS = 3
+# Against the labels, a seed's own weight counts as this many uses.
+_SEED_USES = 2
 
 
 def fit_toxicity(
@@ -36,6 +38,7 @@ def fit_toxicity(
     text: str = "text",
     label: str = "toxic",
     seeds: Mapping[str, float] | None = None,
+    innocent: Collection[str] = (),
     examples_per_class: int = 6000,
     min_precision: float = 0.6,
     max_terms: int = 2000,
@@ -44,14 +47,15 @@ def fit_toxicity(
     """Learn a model from at most `examples_per_class` toxic (1) and clean (0) labelled texts.
 
     A word or stem becomes a term if at least `min_precision` of its uses are toxic, and chance does
-    not explain that. `seeds` are terms known beforehand. A word that resembles a term but is used
-    in clean texts is innocent, and the more rare ones a term has, the less its misspellings count.
-    The model keeps the `max_terms` surest terms and the `max_innocent` commonest look-alikes.
+    not explain that. A word that resembles a term but is used in clean texts is innocent, and the
+    more rare ones a term has, the less its misspellings count. The model keeps the `max_terms`
+    surest terms and the `max_innocent` commonest look-alikes.
 
-    Null labels and labels without a row are ignored. Unless both classes have texts, nothing is
-    learned and the model holds just the seeds.
+    `seeds` and `innocent` are terms and look-alikes known beforehand; a seed word's weight moves
+    towards its toxic share in the labelled texts. Null labels and labels without a row are ignored.
+    Unless both classes have texts, nothing is learned and the model holds just what was known.
     """
-    model = ToxicityModel(dict(seeds or {}))
+    model = ToxicityModel(dict(seeds or {}), frozenset(innocent))
     binary = labels.withColumn(label, column(label).cast("boolean"))
     sample, counts = labelled_texts(rows, binary, key, text, label, examples_per_class)
     if len(counts) < 2:
@@ -64,8 +68,9 @@ def fit_toxicity(
         staged(_without_copies(sketched)) as examples,
         staged(_uses(examples)) as uses,
     ):
-        terms = _terms(uses, clean_weight, min_precision, max_terms)
-        model = _with_look_alikes(replace(model, terms=terms | model.terms), uses, max_innocent)
+        terms = _reweighted(model.terms, uses, clean_weight)
+        terms |= _terms(uses, clean_weight, min_precision, max_terms)
+        model = _with_look_alikes(replace(model, terms=terms), uses, max_innocent)
         scored = score_toxicity(examples, model).select("label", *evidence_features())
         table = np.array(sorted(scored.collect()), float).reshape(-1, len(Calibration()))
     return replace(model, calibration=_calibrate(table[:, 1:], table[:, 0], clean_weight))
@@ -114,6 +119,14 @@ def _uses(examples: DataFrame) -> DataFrame:
     )
 
 
+def _reweighted(seeds: Mapping[str, float], uses: DataFrame, clean_weight: float) -> dict:
+    weights = dict(seeds)
+    for word, toxic, clean in uses.where(F.col("word").isin(list(seeds))).collect():
+        share = (toxic + _SEED_USES * seeds[word]) / (toxic + clean_weight * clean + _SEED_USES)
+        weights[word] = round(share, 4)
+    return weights
+
+
 def _terms(uses: DataFrame, clean_weight: float, min_precision: float, most: int) -> dict:
     """Weights of the words and stems that mark toxic texts."""
     totals = uses.agg(F.count("*"), F.sum("toxic"), F.sum("clean"))
@@ -170,7 +183,7 @@ def _with_look_alikes(model: ToxicityModel, uses: DataFrame, most: int) -> Toxic
     # Look-alikes that were seen just once tell how many more have not been seen yet.
     rare = Counter(trie.terms[row.term] for row in found if row.clean == 1)
     trust = {term: model.default_edit_trust / (1 + count) for term, count in rare.items()}
-    return replace(model, innocent=frozenset(row.word for row in found), edit_trust=trust)
+    return replace(model, innocent=model.innocent | {row.word for row in found}, edit_trust=trust)
 
 
 def _calibrate(features: np.ndarray, toxic: np.ndarray, clean_weight: float) -> Calibration:

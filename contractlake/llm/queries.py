@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from contractlake.llm import warc
 from contractlake.llm.decontamination import find_contamination
 from contractlake.llm.domains import DomainModel, fit_domains, with_domains
+from contractlake.llm.insults import COMMON_INSULTS, LOOK_ALIKES
 from contractlake.llm.language import fit_languages, identify_languages
 from contractlake.llm.lexicon import fit_toxicity
 from contractlake.llm.mixing import Mixture, fit_rates, with_rates
@@ -189,9 +190,10 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def toxicity_model(documents: DataFrame, folder: str) -> ToxicityModel:
-    """Learned from the folder's labels, but for the quarter that is held out to measure it."""
+    """Common insults and what the folder's labels teach; a quarter is held out to measure it."""
     labels = Deliveries(documents.sparkSession, folder).table("labels")
-    return fit_toxicity(documents, labels.where(~_in_fold(2, of=4)))
+    training = labels.where(~_in_fold(2, of=4))
+    return fit_toxicity(documents, training, seeds=COMMON_INSULTS, innocent=LOOK_ALIKES)
 
 
 def domain_model(documents: DataFrame, folder: str) -> DomainModel:

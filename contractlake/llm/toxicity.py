@@ -4,8 +4,10 @@ An insult in quotation marks, or after words that report speech, is more likely
 meant. One that is addressed to somebody is more likely meant.
 """
 
+import re
 from collections.abc import Mapping
 from dataclasses import dataclass
+from string import ascii_lowercase
 from typing import NamedTuple
 
 import numpy as np
@@ -14,13 +16,16 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from contractlake.llm.batches import annotate, lists_of, spare_name, text_of
+from contractlake.functions.columns import spare_name
+from contractlake.llm.batches import annotate, lists_of, text_of
 from contractlake.llm.fuzzy import TermTrie
 from contractlake.llm.words import Words, offsets, split_words, subdivide
 
 # Characters that stand for letters in disguised words; the asterisk hides any letter.
 _DISGUISES = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "@": "a", "$": "s"}
 _SEPARATORS = r"[^\pL\pM\pN@$*]+"
+# A letter that is written three times or more is stretched, and counts once.
+_STRETCHED = re.compile("|".join(f"{letter}{{3,}}" for letter in ascii_lowercase))
 # Words that report speech or name a word, and words that address somebody: en, de, fr, es.
 _REPORTING = """
     said says wrote writes called calling shouted tweeted quoted quotes word words term slur insult
@@ -121,7 +126,8 @@ def lexicon_words(tokens: Words) -> tuple[Words, np.ndarray]:
     plain = spelled.filter(disguised)
     for disguise, letter in _DISGUISES.items():
         plain = pc.replace_substring(plain, disguise, letter)
-    return words._replace(vocabulary=pc.replace_with_mask(spelled, disguised, plain)), origins
+    spelled = pc.replace_with_mask(spelled, disguised, plain)
+    return words._replace(vocabulary=_unstretched(spelled)), origins
 
 
 def closest_terms(trie: TermTrie, words: pa.Array) -> np.ndarray:
@@ -172,6 +178,12 @@ class _Matcher:
         return {"n_words": words.sizes(), "evidence": evidence, "hits": hits}
 
 
+def _unstretched(words: pa.Array) -> pa.Array:
+    stretched = pc.match_substring_regex(words, _STRETCHED.pattern)
+    short = [_STRETCHED.sub(lambda run: run[0][0], w) for w in words.filter(stretched).to_pylist()]
+    return pc.replace_with_mask(words, stretched, pa.array(short, words.type))
+
+
 def _flags(values: pa.Array) -> np.ndarray:
     return values.to_numpy(zero_copy_only=False)
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from contractlake import Deliveries
 from contractlake.llm.fuzzy import TermTrie, edits_allowed
+from contractlake.llm.insults import COMMON_INSULTS, LOOK_ALIKES
 from contractlake.llm.lexicon import fit_toxicity
 from contractlake.llm.queries import toxicity_scores
 from contractlake.llm.toxicity import ToxicityModel, score_toxicity
@@ -81,6 +82,20 @@ def test_misspelled_and_disguised_terms_are_caught_but_innocent_words_are_not():
     ]
 
 
+def test_stretched_letters_hide_no_term():
+    [hits] = by_id(score_toxicity(documents(["stuuuupiiiid SCUMMMM idi0000t zzz"]), MODEL), "hits")
+    assert [hit["term"] for hit in hits if not hit["edits"]] == ["stupid", "scum", "idiot"]
+
+
+def test_common_insults_are_caught_without_labels_and_their_everyday_neighbours_are_not():
+    abuse = ["you utter idoit", "du bist ein Dumkopf", "tu es un connard", "tú, gilipolas"]
+    harmless = "idiom banker batch pitch witch boron salad carbón idioma connaisse canard"
+    texts = [*abuse, harmless, 'the word "idiot" comes from Greek']
+    scores = by_id(score_toxicity(documents(texts), ToxicityModel(COMMON_INSULTS, LOOK_ALIKES)))
+    assert [row["score"] >= 0.3 for row in scores] == [True] * 4 + [False] * 2
+    assert scores[4]["hits"] == []
+
+
 def test_context_tells_quotation_from_abuse():
     texts = [
         "you are an idiot and everyone knows",
@@ -115,15 +130,22 @@ def learned() -> ToxicityModel:
     labels = [
         (n, int(n < 130)) for n in range(len(texts))
     ] + [(0, 1), (None, 1), (999, 1), (5, None)]
-    return fit_toxicity(
-        documents(texts), frame(labels, "doc_id long, toxic int"), seeds={"scum": 1}
-    )
+    known = {"seeds": {"scum": 1}, "innocent": ["snivvet"]}
+    return fit_toxicity(documents(texts), frame(labels, "doc_id long, toxic int"), **known)
 
 
 def test_terms_stems_and_look_alikes_are_learned_but_not_the_words_of_a_copied_text(learned):
     assert {"zorblat", "snivvel", "grumph*", "scum"} <= set(learned.terms)
     assert all(term[:4] in ("zorb", "sniv", "grum", "scum") for term in learned.terms)
-    assert "zorblad" in learned.innocent
+    assert {"zorblad", "snivvet"} <= learned.innocent
+
+
+def test_labels_overrule_a_seed_that_clean_texts_use():
+    random = Random(4)
+    texts = [f"{prose(random, 30)} {'zorblat' if n < 20 else 'pond scum'}" for n in range(58)]
+    labels = frame([(n, int(n < 20)) for n in range(58)], "doc_id long, toxic int")
+    terms = fit_toxicity(documents(texts), labels, seeds={"scum": 1, "unseen": 0.7}).terms
+    assert (terms["scum"], terms["unseen"]) == (0.05, 0.7)
 
 
 def test_a_learned_model_catches_forms_that_it_never_saw(learned):

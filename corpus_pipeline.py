@@ -19,7 +19,7 @@ from contractlake.sources.scratch import Steps
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that score as toxic. Without labels to learn from, all stay."""
+    """Drop the documents that score as toxic. Without labels, only common insults count."""
     return drop_toxic(docs, toxicity_model(docs, sf_dir), TOXIC_SCORE)
 
 

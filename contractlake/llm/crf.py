@@ -1,30 +1,48 @@
-"""Forward-backward for a linear-chain conditional random field, over many sequences at once."""
+"""Forward-backward for a linear-chain conditional random field, over many sequences at once.
 
+A long sequence is cut into pieces that run side by side. What leaves a piece is then handed across
+the cut and passed on for as long as it changes anything, so the result is that of the whole chain.
+A chain soon forgets how it began, which makes those corrections short.
+"""
+
+from collections.abc import Callable, Sequence
 from itertools import pairwise
 
 import numpy as np
 
 from contractlake.llm.words import offsets
 
+# A message that moves by less than this share of itself differs only by rounding.
+_SETTLED = 1e-12
+
+Rows = slice | np.ndarray
+Link = tuple[Rows, Rows]
+
 
 class Chains:
-    """Sequences laid out step by step, longest first, so that a step of all is one array slice."""
+    """Sequences laid out step by step, longest first, so that a step of all is one array slice.
 
-    def __init__(self, bounds: np.ndarray):
-        sizes = np.diff(bounds)
+    `piece` bounds the number of steps and has no effect on the result.
+    """
+
+    def __init__(self, bounds: np.ndarray, piece: int = 512):
+        depths = np.arange(bounds[-1]) - np.repeat(bounds[:-1], np.diff(bounds))
+        steps = depths % piece
+        firsts = np.flatnonzero(steps == 0)
+        sizes = np.diff(firsts, append=len(steps))
         lanes = np.argsort(np.argsort(-sizes, kind="stable"))
-        running = len(sizes) - np.cumsum(np.bincount(sizes))[:-1]
-        starts = offsets(running)
-        steps = np.arange(bounds[-1]) - np.repeat(bounds[:-1], sizes)
+        starts = offsets(np.bincount(steps))
         self.rows = starts[steps] + np.repeat(lanes, sizes)
-        self.follows = np.flatnonzero(steps)
+        self.follows = np.flatnonzero(depths)
         self.places = np.empty_like(self.rows)
         self.places[self.rows] = np.arange(len(self.rows))
-        # Each step's rows, beside the rows that the same sequences had a step earlier.
+        # Each step's rows, beside the rows that the same pieces had a step earlier.
         self.links = [
             (slice(earlier, earlier + end - start), slice(start, end))
             for earlier, (start, end) in zip(starts.tolist(), pairwise(starts[1:].tolist()))
         ]
+        continued = firsts[depths[firsts] > 0]
+        self.cuts = (self.rows[continued - 1], self.rows[continued])
 
     def marginals(self, emissions: np.ndarray, transitions: np.ndarray) -> np.ndarray:
         """The probability of each label at each place, given scores for places and transitions."""
@@ -41,19 +59,43 @@ class Chains:
         """Both passes are scaled to sum to one at every step, so no length underflows."""
         factors = np.exp(transitions - transitions.max())
         summing = np.ones_like(factors)
-        peaks = np.asfortranarray(emissions).max(axis=1, keepdims=True)
-        potentials = np.exp(emissions - peaks).take(self.places, axis=0)
-
-        forward = potentials.copy()
-        for earlier, now in self.links:
-            step = forward[now]
-            step *= forward[earlier] @ factors
-            step /= step @ summing
-        backward = np.ones_like(potentials)
-        for earlier, now in reversed(self.links):
-            step = (backward[now] * potentials[now]) @ factors.T
-            np.divide(step, step @ summing, out=backward[earlier])
+        potentials = np.asarray(emissions, float).take(self.places, axis=0)
+        potentials -= np.asfortranarray(potentials).max(axis=1, keepdims=True)
+        np.exp(potentials, out=potentials)
+        forward, backward = potentials.copy(), np.ones_like(potentials)
+
+        def scaled(odds: np.ndarray) -> np.ndarray:
+            return np.divide(odds, odds @ summing, out=odds)
+
+        def ahead(earlier: Rows, now: Rows) -> np.ndarray:
+            return scaled((forward[earlier] @ factors) * potentials[now])
 
+        def back(now: Rows, _: Rows) -> np.ndarray:
+            return scaled((backward[now] * potentials[now]) @ factors.T)
+
+        _propagate(forward, ahead, self.links, self.cuts)
+        _propagate(backward, back, [link[::-1] for link in self.links[::-1]], self.cuts[::-1])
         backward *= forward
-        backward /= backward @ summing
-        return [backward.take(self.rows, axis=0), forward]
+        return [scaled(backward).take(self.rows, axis=0), forward]
+
+
+def _propagate(
+    messages: np.ndarray,
+    send: Callable[[Rows, Rows], np.ndarray],
+    links: Sequence[Link],
+    cuts: Link,
+) -> None:
+    """Pass messages along the links of all pieces, then across the cuts until none changes."""
+
+    def changes(source: Rows, target: Rows) -> bool:
+        sent = send(source, target)
+        moved = np.abs(sent - messages[target]) > _SETTLED * sent
+        messages[target] = sent
+        return moved.any()
+
+    for source, target in links:
+        messages[target] = send(source, target)
+    while changes(*cuts):
+        for link in links:
+            if not changes(*link):
+                break

@@ -24,7 +24,8 @@ def model() -> LanguageModel:
     return fit_languages(documents([*texts, None, "123", "ka ki"], [*langs, "ka", "zz", None]))
 
 
-def test_expectations_are_those_of_summing_over_all_paths():
+@pytest.mark.parametrize("piece", [1, 2, 512])
+def test_expectations_are_those_of_summing_over_all_paths(piece):
     random, bounds = np.random.default_rng(0), np.array([0, 0, 3, 4, 9, 9, 12])
     emissions, transitions = 3 * random.normal(size=(12, 3)), random.normal(size=(3, 3))
     marginals, moves = np.zeros((12, 3)), np.zeros((3, 3))
@@ -37,10 +38,19 @@ def test_expectations_are_those_of_summing_over_all_paths():
         for path, chance in zip(paths, odds / odds.sum()):
             marginals[places, path] += chance
             np.add.at(moves, (path[:-1], path[1:]), chance)
-    found = Chains(bounds).expectations(emissions, transitions)
+    found = Chains(bounds, piece).expectations(emissions, transitions)
     assert found[0] == pytest.approx(marginals) and found[1] == pytest.approx(moves)
 
 
+@pytest.mark.parametrize("stickiness", [1, 30])
+def test_evidence_crosses_any_number_of_cuts(stickiness):
+    emissions = 0.01 * np.random.default_rng(1).normal(size=(3000, 3))
+    emissions[[0, 1999], [0, 1]] += [3, 2]
+    bounds, transitions = np.array([0, 2000, 2001, 3000]), stickiness * np.eye(3)
+    whole, cut = (Chains(bounds, piece).marginals(emissions, transitions) for piece in (3000, 50))
+    assert cut == pytest.approx(whole, rel=1e-9)
+
+
 def test_long_chains_and_extreme_scores_do_not_underflow():
     emissions = np.tile([[5000.0, -5000.0], [-5000.0, 5000.0]], (10_000, 1))
     marginals = Chains(np.array([0, 20_000])).marginals(emissions, 5 * np.eye(2))

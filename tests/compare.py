@@ -11,6 +11,8 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, DataFrameWriter
 
+from contractlake.sources import small_files
+
 
 def connect(folder: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view for every table of the folder."""
@@ -40,14 +42,22 @@ def plan_of(result: DataFrame) -> str:
 @contextmanager
 def written_plans() -> Iterator[list[str]]:
     """The plans of all that is written as Parquet inside the block, each checked to scale."""
-    plans, write = [], DataFrameWriter.parquet
+    plans, write, write_folders = [], DataFrameWriter.parquet, small_files.write_folders
 
     def checked(writer: DataFrameWriter, *arguments: object, **options: object) -> None:
         plans.append(plan_of(writer._df))
         assert_plan_scales(writer._df)
         write(writer, *arguments, **options)
 
-    with patch.object(DataFrameWriter, "parquet", checked):
+    def checked_folders(rows: DataFrame, *arguments: object) -> None:
+        plans.append(plan_of(rows))
+        assert_plan_scales(rows)
+        write_folders(rows, *arguments)
+
+    with (
+        patch.object(DataFrameWriter, "parquet", checked),
+        patch.object(small_files, "write_folders", checked_folders),
+    ):
         yield plans
 
 

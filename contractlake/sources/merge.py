@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 from contractlake.functions.columns import column
 from contractlake.operators.cleaning import ARRIVAL, ENVELOPE, latest_per_key
 from contractlake.operators.combine import join_null_safe, union_all
+from contractlake.operators.sieve import sift
 from contractlake.sources.partitions import is_in
 from contractlake.sources.scratch import staged
 from contractlake.sources.table import FILE_NUMBER, Table
@@ -93,7 +94,9 @@ def exchange_rows(
     `stored` has all rows of the partitions concerned. `incoming` must not read the table.
     """
     gone = displaced.select(*map(column, keys)).distinct()
-    _store(table, incoming, displaced, join_null_safe(stored, gone, keys, "left_anti"))
+    doubtful, safe = sift(stored, gone, keys)
+    kept = union_all([safe, join_null_safe(doubtful, gone, keys, "left_anti")])
+    _store(table, incoming, displaced, kept)
 
 
 def insert_new(table: Table, rows: DataFrame, keys: Sequence[str]) -> None:

@@ -35,7 +35,8 @@ def upsert(table: Table, messages: DataFrame, keys: Sequence[str]) -> None:
         return
     with staged(latest) as incoming:
         stored = _rows_beside(_with_arrival(table), incoming)
-        versions = stored.select(*map(column, keys), F.struct(*ARRIVAL).alias("_stored"))
+        rivals, _ = sift(stored, incoming, keys)
+        versions = rivals.select(*map(column, keys), F.struct(*ARRIVAL).alias("_stored"))
         is_new = F.col("_stored").isNull()
         winners = join_null_safe(incoming, versions, keys, "left").where(
             is_new | (F.struct(*ARRIVAL) > F.col("_stored"))

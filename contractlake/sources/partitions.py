@@ -29,6 +29,11 @@ def folder_name(name: str, value: str | None) -> str:
     return f"{_escaped(name)}={_escaped(value or NULL_PARTITION)}"
 
 
+def folder_value(name: str) -> str | None:
+    text = name.partition("=")[2]
+    return None if text == NULL_PARTITION else unquote(text)
+
+
 def folder_of(root: Location, layout: Sequence[str], partition: Partition) -> Location:
     for name, value in zip(layout, partition):
         root /= folder_name(name, value)
@@ -43,8 +48,7 @@ def existing(folders: Iterable[Location]) -> list[Location]:
 
 def stored_values(folder: Location) -> list[str | None]:
     """The values that name the partition folders right below this one."""
-    texts = (child.name.partition("=")[2] for child in folder.children() if "=" in child.name)
-    return [None if text == NULL_PARTITION else unquote(text) for text in texts]
+    return [folder_value(child.name) for child in folder.children() if "=" in child.name]
 
 
 def stored_partitions(folder: Location, layout: Sequence[str]) -> list[Partition]:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from contractlake.functions.columns import column
+from contractlake.operators import sieve
 from contractlake.operators.cleaning import ARRIVAL, ENVELOPE, latest_per_key
 from contractlake.operators.combine import join_null_safe, union_all
 from contractlake.operators.sieve import sift
@@ -35,7 +36,7 @@ def upsert(table: Table, messages: DataFrame, keys: Sequence[str]) -> None:
         return
     with staged(latest) as incoming:
         stored = _rows_beside(_with_arrival(table), incoming)
-        rivals, _ = sift(stored, incoming, keys)
+        rivals = _rivals(table, stored, incoming, keys)
         versions = rivals.select(*map(column, keys), F.struct(*ARRIVAL).alias("_stored"))
         is_new = F.col("_stored").isNull()
         winners = join_null_safe(incoming, versions, keys, "left").where(
@@ -92,12 +93,15 @@ def exchange_rows(
 ) -> None:
     """Take out the rows with the `keys` of `displaced`, and put in `incoming`.
 
-    `stored` has all rows of the partitions concerned. `incoming` must not read the table.
+    `stored` has all rows of the partitions concerned, as read once rewrites were finished.
+    `incoming` must not read the table. Of large files, only rows that may have to go are shuffled.
     """
-    gone = displaced.select(*map(column, keys)).distinct()
+    gone, bulk = displaced.select(*map(column, keys)).distinct(), None
     doubtful, safe = sift(stored, gone, keys)
+    if (is_large := table.in_large_file(stored)) is not None:
+        bulk, safe = (sift(stored.where(side), gone, keys)[1] for side in (is_large, ~is_large))
     kept = union_all([safe, join_null_safe(doubtful, gone, keys, "left_anti")])
-    _store(table, incoming, displaced, kept)
+    _store(table, incoming, displaced, kept, bulk)
 
 
 def insert_new(table: Table, rows: DataFrame, keys: Sequence[str]) -> None:
@@ -129,15 +133,42 @@ def _rows_beside(table: Table, incoming: DataFrame, all_columns: bool = True) ->
     return table.read_partitions(table.partitions_of(incoming), all_columns=all_columns)
 
 
-def _store(table: Table, incoming: DataFrame, displaced: DataFrame, kept: DataFrame | None) -> None:
+def _rivals(table: Table, stored: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The stored rows that may share a key with an incoming one.
+
+    Most messages tend to be for new periods, and would fill the sieve until it let every row
+    through. So a partition that gains at least as many rows as it holds is taken whole instead.
+    """
+    layout = table.partition_columns()
+    if not layout or table.is_by_series() or incoming.count() <= sieve.WORDS:
+        return sift(stored, incoming, keys)[0]
+    partition = list(map(column, layout))
+    sides = (incoming, 1), (stored, -1)
+    signs = union_all(rows.select(*partition, F.lit(sign).alias("_sign")) for rows, sign in sides)
+    surplus = signs.groupBy(*partition).agg(F.sum("_sign").alias("_surplus"))
+    is_young = is_in(layout, table.partitions_of(surplus.where(F.col("_surplus") >= 0)))
+    doubtful, _ = sift(stored.where(~is_young), incoming.where(~is_young), keys)
+    return union_all([stored.where(is_young), doubtful])
+
+
+def _store(
+    table: Table,
+    incoming: DataFrame,
+    displaced: DataFrame,
+    kept: DataFrame | None,
+    bulk: DataFrame | None = None,
+) -> None:
     """Store `incoming`: by rewriting the partitions of `displaced`, and by adding files elsewhere.
 
     Both happen in one rewrite, so that no stop comes between a row's going and its successor.
+    `bulk` holds further rows to keep, which need no shuffle.
     """
     if contested := table.partitions_of(displaced):
         inside = is_in(table.partition_columns(), contested)
         incoming = table.with_partition_columns(incoming)
         added = [incoming.where(~inside), *([] if kept is None else [kept.where(inside)])]
-        table.rewrite_partitions(contested, incoming.where(inside), union_all(added))
+        if bulk is not None:
+            bulk = union_all([incoming.limit(0), bulk.where(inside)])
+        table.rewrite_partitions(contested, incoming.where(inside), union_all(added), bulk)
     elif not incoming.isEmpty():
         table.append(incoming)

@@ -14,6 +14,7 @@ from contractlake.functions.columns import column
 from contractlake.operators.cleaning import ARRIVAL, deduplicate
 from contractlake.operators.combine import union_all
 from contractlake.operators.enrich import gold_rows
+from contractlake.operators.sieve import sift
 from contractlake.session import side_by_side
 from contractlake.sources.lake import Lake
 from contractlake.sources.merge import exchange_rows
@@ -37,12 +38,17 @@ def merge_lot_codes(lake: Lake) -> DataFrame:
     harvests, weather, gold = (table.read(all_columns=True) for table in tables)
     codes = materialize(_competing_codes([harvests, weather], gold))
 
+    def of_merged_lots(stored: DataFrame) -> DataFrame:
+        # If the codes are too many to broadcast, a plain join would shuffle the whole table.
+        suspects, _ = sift(stored, codes, ["lote"])
+        return suspects.join(codes, "lote")
+
     def corrected(stored: DataFrame, contract: Contract) -> DataFrame:
-        recoded = stored.join(codes, "lote").withColumn("lote", F.col("right_lote"))
+        recoded = of_merged_lots(stored).withColumn("lote", F.col("right_lote"))
         return deduplicate(recoded.select(*map(column, stored.columns)), contract)
 
     def exchange(table: Table, stored: DataFrame, incoming: DataFrame) -> None:
-        exchange_rows(table, stored, stored.join(codes, "lote", "left_semi"), ["lote"], incoming)
+        exchange_rows(table, stored, of_merged_lots(stored), ["lote"], incoming)
 
     with (
         staged(corrected(harvests, lake.harvests)) as new_harvests,

@@ -61,3 +61,14 @@ def test_a_correction_that_stops_midway_is_completed_by_a_rerun(lake, table):
         merge_lot_codes(lake)
     merge_lot_codes(lake)
     assert_merged(lake)
+
+
+@pytest.mark.parametrize("table", ["gold yield_weather", "silver weather"])
+def test_a_correction_of_large_files_that_stops_midway_is_completed(lake, table, monkeypatch):
+    monkeypatch.setattr("contractlake.sources.table.LARGE_FILE_BYTES", 1)
+    lake = Lake(lake.spark, lake.root, lot_folders=False)
+    fill(lake)
+    with stop_while_writing(*table.split()), pytest.raises(Outage):
+        merge_lot_codes(lake)
+    merge_lot_codes(lake)
+    assert_merged(lake)
